@@ -28,9 +28,11 @@ class LabelGrammar:
 
     def is_decodable(self, label: Column) -> Column:
         """Whether a token follows the class. Never null, and cheap enough for every row."""
-        cut = F.instr(label, self.delimiter)
-        remainder = F.substr(label, cut + len(self.delimiter))
-        return F.coalesce((cut > 0) & ~remainder.isin(*self.compound_endings), F.lit(False))
+        remainder = F.substr(label, F.instr(label, self.delimiter) + len(self.delimiter))
+        decodable = label.isNotNull() & label.contains(self.delimiter)
+        for ending in self.compound_endings:
+            decodable &= ~(label.endswith(ending) & (remainder == ending))
+        return decodable
 
     def base_class(self, tokens: Column) -> Column:
         """The land class without its water use."""

@@ -6,7 +6,7 @@ Spark reduces cells to distinct positions and groups them by tile, which bounds
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 UNREACHED = np.iinfo(np.int32).max
@@ -15,10 +15,9 @@ UNREACHED = np.iinfo(np.int32).max
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _neighbour_table(positions: pd.DataFrame) -> np.ndarray:
-    """For each position, the row numbers of its four neighbours; its own where there is none."""
-    rows, cols = positions["grid_row"].to_numpy(), positions["grid_col"].to_numpy()
-    table = np.repeat(np.arange(len(positions))[:, None], 4, axis=1)
+def _neighbour_table(rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
+    """For each position, the indices of its four neighbours; its own where there is none."""
+    table = np.repeat(np.arange(len(rows))[:, None], 4, axis=1)
     for side, (fixed, moving) in ((0, (rows, cols)), (2, (cols, rows))):
         order = np.lexsort((moving, fixed))
         adjacent = (np.diff(fixed[order]) == 0) & (np.diff(moving[order]) == 1)
@@ -28,7 +27,7 @@ def _neighbour_table(positions: pd.DataFrame) -> np.ndarray:
 
 
 def _connected_groups(links: np.ndarray) -> np.ndarray:
-    """Label each row with the lowest row it is linked to, by hooking and pointer jumping."""
+    """Number the groups of linked rows from 0, by hooking and pointer jumping."""
     root = np.arange(len(links))
     one, other = np.repeat(root, links.shape[1]), links.ravel()
     while (apart := root[one] != root[other]).any():
@@ -36,47 +35,61 @@ def _connected_groups(links: np.ndarray) -> np.ndarray:
         np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
         while not np.array_equal(jumped := root[root], root):
             root = jumped
-    return root
+    return np.unique(root, return_inverse=True)[1]
 
 
-def merge_patches(pieces: pd.DataFrame, tile_bits: int | None) -> pd.DataFrame:
+def _with_columns(table: pa.Table, **columns: np.ndarray) -> pa.Table:
+    arrays = [columns.get(name, table[name]) for name in table.column_names]
+    return pa.Table.from_arrays(arrays, schema=table.schema)
+
+
+def merge_patches(pieces: pa.Table, tile_bits: int | None) -> pa.Table:
     """Merge the pieces of one class and tile that touch or already share a ``patch_id``.
 
     A patch inside the tile comes back as one closed row. A patch that reaches the tile's edge
     comes back as its edge positions, one of which carries its totals. ``tile_bits`` is None for
     a tile with nothing around it.
     """
-    _, first_piece, same_patch = np.unique(
-        pieces["patch_id"], return_index=True, return_inverse=True
-    )
-    links = np.column_stack([_neighbour_table(pieces), first_piece[same_patch]])
+    rows, cols, ids = (pieces[name].to_numpy() for name in ("grid_row", "grid_col", "patch_id"))
+    _, first_with_id, id_rank = np.unique(ids, return_index=True, return_inverse=True)
+    links = np.column_stack([_neighbour_table(rows, cols), first_with_id[id_rank]])
+    patch = _connected_groups(links)
+
     on_edge = np.zeros(len(pieces), dtype=bool)
     if tile_bits is not None:
         last = 2**tile_bits - 1
-        within_tile = pieces[["grid_row", "grid_col"]].to_numpy() & last
-        on_edge = np.isin(within_tile, (0, last)).any(axis=1)
-
-    merged = pieces.assign(patch=_connected_groups(links), is_open=on_edge)
-    merged = merged.sort_values("is_open", ascending=False, kind="stable")
-    patches = merged.groupby("patch")
-    carries_totals = ~merged["patch"].duplicated()
-    merged = merged.assign(
-        patch_id=patches["patch_id"].transform("min"),
-        cell_count=patches["cell_count"].transform("sum").where(carries_totals, 0),
-        area_km2=patches["area_km2"].transform("sum").where(carries_totals, 0.0),
+        on_edge = np.isin(rows & last, (0, last)) | np.isin(cols & last, (0, last))
+
+    edges_first = np.lexsort((~on_edge, patch))
+    starts = np.flatnonzero(np.diff(patch[edges_first], prepend=-1))
+    carriers = edges_first[starts]
+
+    def carried(name: str) -> np.ndarray:
+        values = pieces[name].to_numpy()
+        totals = np.zeros_like(values)
+        totals[carriers] = np.add.reduceat(values[edges_first], starts)
+        return totals
+
+    merged = _with_columns(
+        pieces,
+        patch_id=np.minimum.reduceat(ids[edges_first], starts)[patch],
+        cell_count=carried("cell_count"),
+        area_km2=carried("area_km2"),
+        is_open=on_edge,
     )
-    return merged[carries_totals | merged["is_open"]].drop(columns="patch")
+    return merged.take(np.union1d(carriers, np.flatnonzero(on_edge)))
 
 
-def spread_subregions(gaps: pd.DataFrame) -> pd.DataFrame:
+def spread_subregions(gaps: pa.Table) -> pa.Table:
     """Give every position of a tile the least ``(hops, region_id, basin_id)`` that reaches it."""
-    ids = ["region_id", "basin_id"]
-    subregions, rank = np.unique(gaps[ids].to_numpy(), axis=0, return_inverse=True)
+    ids = np.column_stack([gaps["region_id"].to_numpy(), gaps["basin_id"].to_numpy()])
+    subregions, rank = np.unique(ids, axis=0, return_inverse=True)
     one_hop = len(subregions)
-    cost = gaps["hops"].to_numpy(np.int64) * one_hop + rank.ravel()
-    neighbours = _neighbour_table(gaps)
+    hops = gaps["hops"].to_numpy().astype(np.int64)
+    cost = hops * one_hop + rank.ravel()
+    neighbours = _neighbour_table(gaps["grid_row"].to_numpy(), gaps["grid_col"].to_numpy())
 
-    frontier = np.flatnonzero(gaps["hops"] != UNREACHED)
+    frontier = np.flatnonzero(hops != UNREACHED)
     while frontier.size:
         targets, offers = neighbours[frontier].ravel(), np.repeat(cost[frontier] + one_hop, 4)
         better = offers < cost[targets]
@@ -84,4 +97,5 @@ def spread_subregions(gaps: pd.DataFrame) -> pd.DataFrame:
         frontier = np.unique(targets[better])
 
     hops, rank = np.divmod(cost, one_hop)
-    return gaps.assign(hops=hops, **dict(zip(ids, subregions[rank].T)))
+    region_id, basin_id = subregions[rank].T
+    return _with_columns(gaps, hops=hops, region_id=region_id, basin_id=basin_id)

@@ -43,11 +43,8 @@ class DeliveryTable:
 
     def load(self, lines: DataFrame) -> None:
         """Add the files in ``lines`` whose names have not been loaded before."""
-        if self._table.exists():
-            loaded = self._table.read().select("file_name").distinct()
-            lines = join_dimension(lines, loaded, ["file_name"], "anti")
         rejected = F.col("reason").isNotNull()
-        judged = judge_lines(lines, self._layout).select(
+        judged = judge_lines(self._table.unseen(lines, "file_name"), self._layout).select(
             *LINE_KEY,
             *self._layout.names,
             *(["years", "areas"] if self._layout.has_years else []),

@@ -8,7 +8,6 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.distributed.joins import Dimension
 from landloom.distributed.ranking import number_within
 from landloom.distributed.staging import checkpointed, run_together
 from landloom.functions.labels import STANDARD_GRAMMAR, LabelGrammar
@@ -18,7 +17,7 @@ from landloom.operators.lookups import Lookups
 from landloom.schema import MODEL_YEARS, SUBREGION, quoted
 from landloom.sources.csv_files import read_csv, write_csv, write_csv_by_run
 from landloom.sources.folders import Location
-from landloom.sources.outputs import write_table, write_table_by_run
+from landloom.sources.outputs import write_table
 from landloom.sources.readers import (
     STANDARD_FIELDS,
     LookupFields,
@@ -109,7 +108,7 @@ def extract_runs(
 ) -> DataFrame:
     """Write every run's projected file, skipping the runs that an earlier call finished.
 
-    Each run gets a CSV folder below ``<output>/runs``, and its undecodable rows one below
+    Each run gets a CSV folder below ``<output>/runs``, and undecodable rows go to the stored table
     ``<output>/undecodable``. Runs are written in waves, and a wave is entered in the ledger (see
     ``finished_runs``) only after all its files are in place. Returns the rows of all finished
     runs, numbered within each run by ``line_no``.
@@ -120,20 +119,17 @@ def extract_runs(
     _require_same_settings(Location(spark, output), {"years": years, **asdict(fields)})
 
     ledger = StoredTable(spark, f"{output}/finished")
+    set_aside = StoredTable(spark, f"{output}/undecodable")
     resumed = ledger.exists()
-    if resumed:
-        finished = Dimension.of_stored(ledger.read().select("scenario"))
-        rows = finished.join_onto(rows, ["scenario"], "anti")
-    pending = rename_fields(
+    rows = ledger.unseen(rows, "scenario")
+    extracted = rename_fields(
         extract_land(rows, lookups, years, ["scenario"]), fields.region_name, fields.basin_name
     )
     pending, runs, _ = run_together(
         spark,
-        lambda: checkpointed(pending),
+        lambda: checkpointed(extracted),
         lambda: checkpointed(rows.select("scenario").distinct()),
-        lambda: write_table_by_run(
-            undecodable_rows(rows, years), f"{output}/undecodable", keep_other_runs=True
-        ),
+        lambda: set_aside.append(set_aside.unseen(undecodable_rows(rows, years), "scenario")),
     )
 
     waves = min(math.ceil(runs.count() / runs_per_wave), _MAX_WAVES)

@@ -14,11 +14,11 @@ from landloom.functions.years import year_names, years_of
 from landloom.operators.extraction import extract_land
 from landloom.operators.lookups import Lookups
 from landloom.operators.resurveys import merge_cover_updates, resplit_rows, share_changes
-from landloom.operators.revisions import merge_revisions, valid_revisions
+from landloom.operators.revisions import invalid_revisions, merge_revisions, valid_revisions
 from landloom.operators.split import BLOCK, UNTOUCHED, split_in_blocks
-from landloom.schema import MODEL_YEARS, SUBREGION, quoted
+from landloom.schema import MODEL_YEARS, PROJECTED_KEY, SUBREGION, quoted
 from landloom.sources.folders import Location
-from landloom.sources.outputs import write_table_by_run
+from landloom.sources.outputs import write_table, write_table_by_run
 from landloom.sources.stored import StoredTable
 
 # Split rows are stored in this many parts by region, apart from the rows that were not split.
@@ -29,7 +29,11 @@ _UNSPLIT_PART = -1
 def store_merged_allocations(
     allocations: DataFrame, revisions: DataFrame, output: str
 ) -> DataFrame:
-    """Store the allocations with the whole feed applied, as the table ``<output>/allocations``."""
+    """Store the allocations with the whole feed applied, as the table ``<output>/allocations``.
+
+    Revisions that cannot be applied go to ``<output>/invalid`` with the reason.
+    """
+    write_table(invalid_revisions(revisions), f"{output}/invalid")
     return _store(merge_revisions(allocations, revisions), f"{output}/allocations")
 
 
@@ -61,7 +65,7 @@ def refresh_revised_runs(
         return projected.withColumn("refreshed", F.lit(refreshed))
 
     if not folder.is_complete():
-        write_table_by_run(extracted(allocations, False), folder.path)
+        write_table_by_run(extracted(allocations, False), folder.path, PROJECTED_KEY)
         folder.mark_complete()
 
     revised = Dimension.measure(valid_revisions(revisions).select("scenario").distinct())
@@ -69,7 +73,7 @@ def refresh_revised_runs(
     # A folder is replaced only if it gets a row, so each revised run also gets one without a class.
     # That empties the runs whose rows were all deleted.
     fresh = extracted(corrected, True).unionByName(revised.rows, allowMissingColumns=True)
-    write_table_by_run(fresh, folder.path, keep_other_runs=True)
+    write_table_by_run(fresh, folder.path, PROJECTED_KEY, keep_other_runs=True)
 
     stored = spark.read.schema(fresh.schema).parquet(folder.path, recursiveFileLookup=True)
     return stored.where("landclass IS NOT NULL")

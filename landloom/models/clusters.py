@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landloom.distributed.joins import join_dimension
 from landloom.distributed.ranking import number_rows
 from landloom.distributed.staging import checkpointed
-from landloom.functions.years import add_years, years_of
+from landloom.functions.years import each_year, years_of
 from landloom.models.kmeans import Clustering, refine_clusters
 from landloom.operators.cover_summaries import cell_mixtures
 from landloom.operators.series import sum_series, with_cover_class
@@ -16,35 +16,35 @@ TRAJECTORY_CLASSES = ("forest", "grass", "crops")
 
 
 def cluster_cover_types(observed: DataFrame) -> Clustering:
-    """Cluster cells by their mixture of classes, starting from one cluster per dominant class."""
-    mixtures = checkpointed(cell_mixtures(observed).drop("region_id"))
-    shares = F.array(*COVER_CLASSES)
-    dominant = F.array_position(shares, F.array_max(shares)) - 1
-    members, centres = refine_clusters(mixtures, COVER_CLASSES, dominant)
-    return Clustering(members.select("cell_id", "cluster_id", "distance"), centres)
+    """Cluster cells by their mixture of classes, starting from one cluster per dominant class.
+
+    The centres have each cluster's ``size`` and its mean share of every class.
+    """
+    shares = F.col("features")
+    dominant = (F.array_position(shares, F.array_max(shares)) - 1).cast("int")
+    points = cell_mixtures(observed).select("cell_id", F.array(*COVER_CLASSES).alias("features"))
+    members, centres = refine_clusters(checkpointed(points.withColumn("cluster_id", dominant)))
+    mixture = (F.get("mean", position).alias(name) for position, name in enumerate(COVER_CLASSES))
+    return Clustering(members, centres.select("cluster_id", "size", *mixture))
 
 
 def run_trajectories(series: DataFrame, class_map: DataFrame) -> DataFrame:
-    """Per run, ``<class>_<year>``: each later area of forest, grass and crops over its first.
+    """Each run's ``features``: every later area of forest, grass and crops over the class's first.
 
     Only runs that have all three classes in every year, starting above 0, can be described.
     """
-    years = years_of(series)
-    base, *later = years
+    base, *later = years_of(series)
     mapped = with_cover_class(series, class_map, TRAJECTORY_CLASSES)
-    complete = sum_series(mapped, "scenario", "cover_class").where(
-        (F.col(str(base)) > 0) & add_years("{area}", years).isNotNull()
-    )
-    ratios = [
-        F.expr(f"max(`{year}` / `{base}`) FILTER (WHERE cover_class = '{name}') AS {name}_{year}")
-        for name in TRAJECTORY_CLASSES
-        for year in later
+    ratios = F.array(*each_year(f"if(`{base}` > 0, {{area}} / `{base}`, NULL)", later))
+    by_class = [
+        F.expr(f"first(ratios) FILTER (WHERE cover_class = '{name}')") for name in TRAJECTORY_CLASSES
     ]
     return (
-        complete.groupBy("scenario")
-        .agg(F.count("*").alias("classes"), *ratios)
-        .where(F.col("classes") == len(TRAJECTORY_CLASSES))
-        .drop("classes")
+        sum_series(mapped, "scenario", "cover_class")
+        .withColumn("ratios", ratios)
+        .groupBy("scenario")
+        .agg(F.concat(*by_class).alias("features"))
+        .where("forall(features, ratio -> abs(ratio) < double('inf'))")
     )
 
 
@@ -53,16 +53,14 @@ def cluster_runs(series: DataFrame, class_map: DataFrame, clusters: int = 4) ->
 
     The start is equal groups in the order of cropland's growth by the last year.
     """
-    trajectories = checkpointed(run_trajectories(series, class_map))
-    features = trajectories.drop("scenario").columns
-    ranked = number_rows(trajectories, [f"crops_{years_of(series)[-1]}", "scenario"], "rank")
-
-    size, larger_groups = divmod(trajectories.count(), clusters)
+    trajectories = run_trajectories(series, class_map)
+    ranked = number_rows(trajectories, [F.element_at("features", -1), "scenario"], "rank")
+    size, larger_groups = divmod(ranked.count(), clusters)
     last_ranks = [(group + 1) * size + min(group + 1, larger_groups) for group in range(clusters)]
     start = F.expr(" + ".join(f"int(rank > {last})" for last in last_ranks))
-    clustering = refine_clusters(ranked, features, start)
 
-    members = checkpointed(clustering.members.select("scenario", "cluster_id", "distance"))
+    clustering = refine_clusters(ranked.withColumn("cluster_id", start).drop("rank"))
+    members = checkpointed(clustering.members)
     central = members.groupBy("cluster_id").agg(
         F.min(F.struct("distance", "scenario"))["scenario"].alias("central")
     )

@@ -5,63 +5,104 @@ the result repeatable, and since every step of Lloyd's algorithm lowers the sum
 distances, never worse than that grouping.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+# The batch functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Clustering(NamedTuple):
-    """``members`` has each point's ``cluster_id`` and ``distance``; ``centres`` each mean and size."""
+    """``members`` has each point's ``cluster_id`` and ``distance``; ``centres`` each cluster."""
 
     members: DataFrame
     centres: DataFrame
 
 
-def refine_clusters(
-    points: DataFrame, features: Sequence[str], start: Column, tolerance: float = 0.02
-) -> Clustering:
-    """Improve the grouping ``start`` until at most ``tolerance`` of the points would still move.
+def refine_clusters(points: DataFrame, tolerance: float = 0.02) -> Clustering:
+    """Improve a grouping until at most ``tolerance`` of the points would still move.
 
-    Each step is one aggregation over ``points``, which should be cheap to read again. Only the
-    clusters' means are collected. Distances are to the exact mean of a point's own cluster.
+    ``points`` has an array of finite ``features`` and a starting ``cluster_id`` from 0, and should
+    be cheap to read again. Each step is one pass in which tasks sum their points per cluster, and
+    only the clusters' totals are collected. Distances are to the exact mean of the own cluster.
     """
     if tolerance <= 0:
         raise ValueError("the tolerance must be positive")
-    summary = [F.count("*").alias("size"), *(F.expr(f"avg({x}) AS {x}") for x in features)]
-
-    def regroup(new: Column, old: Column) -> DataFrame:
-        grouped = points.select(*features, new.alias("cluster_id"), old.alias("old_id"))
-        moved = F.expr("count_if(cluster_id != old_id) AS moved")
-        return grouped.groupBy("cluster_id").agg(*summary, moved)
-
-    assignment = start.cast("int")
-    first_grouping = regroup(assignment, assignment)
-    clusters = sorted(first_grouping.collect())
-    while clusters:
-        proposal = _nearest(clusters, features)
-        proposed = sorted(regroup(proposal, assignment).collect())
-        if sum(row.moved for row in proposed) <= tolerance * sum(row.size for row in proposed):
+    grouped_by = None
+    sizes, means, _ = _step(points, None, None)
+    while sizes.any():
+        next_sizes, next_means, moved = _step(points, grouped_by, means)
+        if moved <= tolerance * sizes.sum():
             break
-        assignment, clusters = proposal, proposed
-
-    own_centre = [
-        F.when(F.col("cluster_id") == row.cluster_id, _squared_distance(row, features))
-        for row in clusters
-    ]
-    members = points.withColumn("cluster_id", assignment).withColumn(
-        "distance", F.sqrt(F.coalesce(*own_centre, F.lit(None)))
+        grouped_by, sizes, means = means, next_sizes, next_means
+
+    def with_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cluster = _clusters(batch, grouped_by)
+            distance = np.linalg.norm(_features(batch) - means[cluster], axis=1)
+            kept = batch.drop_columns(["features", "cluster_id"])
+            yield kept.append_column("cluster_id", cluster).append_column("distance", distance)
+
+    fields = points.drop("features", "cluster_id").schema.fields
+    schema = StructType([*fields, points.schema["cluster_id"], StructField("distance", DoubleType())])
+    centres = [(int(k), int(sizes[k]), means[k].tolist()) for k in np.flatnonzero(sizes)]
+    return Clustering(
+        points.mapInArrow(with_distances, schema),
+        points.sparkSession.createDataFrame(
+            centres, "cluster_id int, size bigint, mean array<double>"
+        ),
     )
-    centres = points.sparkSession.createDataFrame(clusters, first_grouping.schema)
-    return Clustering(members, centres.drop("moved"))
 
 
-def _squared_distance(centre: Row, features: Sequence[str]) -> Column:
-    return F.expr(" + ".join(f"pow({x} - double('{centre[x]!r}'), 2)" for x in features))
+def _features(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["features"].flatten().to_numpy().reshape(len(batch), -1)
+
+
+def _clusters(batch: pa.RecordBatch, centres: np.ndarray | None) -> np.ndarray:
+    """Each point's nearest centre, or without centres its starting cluster."""
+    if centres is None:
+        return batch["cluster_id"].to_numpy()
+    features = _features(batch)
+    distances = [np.square(features - centre).sum(axis=1) for centre in centres]
+    return np.argmin(distances, axis=0).astype(np.int32)
+
 
+def _step(
+    points: DataFrame, before: np.ndarray | None, after: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Group by the centres ``after``: the sizes, the means, and the points moved since ``before``.
 
-def _nearest(centres: Sequence[Row], features: Sequence[str]) -> Column:
-    distances = F.array(*(_squared_distance(centre, features) for centre in centres))
-    position = F.array_position(distances, F.array_min(distances)).cast("int")
-    return F.element_at(F.lit([centre.cluster_id for centre in centres]), position)
+    An empty cluster's mean is infinite, so that no point is ever nearest to it.
+    """
+
+    def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cluster = _clusters(batch, after)
+            moved = cluster != _clusters(batch, before)
+            terms = np.column_stack([np.ones(len(batch)), moved, _features(batch)])
+            totals = np.array([np.bincount(cluster, weights=term) for term in terms.T])
+            term, cluster_id = np.indices(totals.shape).reshape(2, -1)
+            yield pa.record_batch({"cluster_id": cluster_id, "term": term, "total": totals.ravel()})
+
+    rows = (
+        points.select("features", "cluster_id")
+        .mapInArrow(partial_totals, "cluster_id bigint, term bigint, total double")
+        .groupBy("cluster_id", "term")
+        .agg(F.sum("total"))
+        .collect()
+    )
+    if not rows:
+        return np.zeros(0), np.zeros((0, 0)), 0
+    last_cluster, last_term, _ = max(rows)
+    totals = np.array(sorted(rows))[:, 2].reshape(last_cluster + 1, last_term + 1)
+    sizes, sums = totals[:, 0], totals[:, 2:]
+    means = np.divide(sums, sizes[:, None], out=np.full_like(sums, np.inf), where=sizes[:, None] > 0)
+    return sizes, means, totals[:, 1].sum()

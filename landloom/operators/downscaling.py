@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landloom.distributed.joins import Dimension, join_dimension
 from landloom.distributed.staging import checkpointed
-from landloom.functions.areas import each_class, positive, row_total, stack_classes
+from landloom.functions.areas import each_class, positive, stack_classes
 from landloom.operators.extraction import drop_unmapped
 from landloom.operators.series import cover_totals
 from landloom.schema import COVER_CLASSES, SUBREGION
@@ -64,57 +64,42 @@ def balance_cells(
 
     After any pass, an area equals its observed value times one factor for its class and one for
     its cell, and the cell's factor follows from the class factors. So only the class factors are
-    carried from pass to pass, and the grid is never rewritten. The cell factor also cancels any
-    scale common to a subregion's targets, so they need not be in the grid's unit.
+    carried from pass to pass, and the grid is never rewritten.
     """
-    totals = cover_totals(series, class_map, year).select(
-        *SUBREGION, *each_class("greatest(model_{name}, 0D)")
-    )
+    wanted = [f"greatest(model_{name}, 0D)" for name in COVER_CLASSES]
     start = Dimension.measure(
-        totals.withColumn("total", row_total(COVER_CLASSES))
-        .where("total > 0")
+        cover_totals(series, class_map, year)
+        .withColumn("total", F.expr(" + ".join(wanted)))
         .select(
             *SUBREGION,
-            *each_class("{name} / total", "target_"),
-            *each_class("double({name} > 0)", "factor_"),
+            *each_class("if(model_{name} > 0, model_{name} / total, 0D)", "mix_"),
+            *each_class("if(model_{name} > 0, 1D, 0D)", "factor_"),
         )
     )
     cells = _positive_cells(observed)
 
-    taking_part = " + ".join(f"if(target_{name} > 0, {name}, 0D)" for name in COVER_CLASSES)
-    scaled = " + ".join(f"{name} * factor_{name}" for name in COVER_CLASSES)
-    cell_factor = F.expr(f"try_divide({taking_part}, {scaled})")
+    cell_total = F.expr(" + ".join(f"if(mix_{name} > 0, {name}, 0D)" for name in COVER_CLASSES))
+    scaled_total = F.expr(" + ".join(f"{name} * factor_{name}" for name in COVER_CLASSES))
+    to_target = "try_divide(max(mix_{name}) * sum(cell_total), sum({name} * cell_factor))"
     next_factors = [
-        *each_class("max(target_{name})", "target_"),
-        *each_class(
-            "coalesce(try_divide(max(target_{name}), sum({name} * cell_factor)), 0D)", "factor_"
-        ),
+        *each_class("max(mix_{name})", "mix_"),
+        *each_class(f"coalesce({to_target}, 0D)", "factor_"),
     ]
 
     def fitted(factors: DataFrame) -> DataFrame:
-        joined = Dimension(factors, start.fits).join_onto(cells, SUBREGION)
-        return joined.withColumn("cell_factor", cell_factor)
+        return (
+            Dimension(factors, start.fits)
+            .join_onto(cells, SUBREGION)
+            .withColumn("cell_total", cell_total)
+            .withColumn("cell_factor", F.try_divide("cell_total", scaled_total))
+        )
 
     factors = start.rows
     for _ in range(passes):
-        factors = checkpointed(_normalised(fitted(factors).groupBy(*SUBREGION).agg(*next_factors)))
+        factors = checkpointed(fitted(factors).groupBy(*SUBREGION).agg(*next_factors))
 
     entries = stack_classes(
-        observed_km2="if(target_{name} > 0, {name}, 0D)",
+        observed_km2="if(mix_{name} > 0, {name}, 0D)",
         balanced_km2="{name} * factor_{name} * cell_factor",
     )
     return fitted(factors).select("cell_id", *SUBREGION, entries).where("observed_km2 > 0")
-
-
-def _normalised(factors: DataFrame) -> DataFrame:
-    """Scale each subregion's factors to a largest of 1, so that many passes cannot underflow."""
-    largest = F.greatest(*(f"factor_{name}" for name in COVER_CLASSES))
-    return (
-        factors.withColumn("largest", largest)
-        .where("largest > 0")
-        .select(
-            *SUBREGION,
-            *each_class("target_{name}", "target_"),
-            *each_class("factor_{name} / largest", "factor_"),
-        )
-    )

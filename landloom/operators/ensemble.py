@@ -25,8 +25,8 @@ _SKETCH_BITS = 14
 
 def with_study(series: DataFrame, runs: DataFrame) -> DataFrame:
     """The class series of registered runs, with each run's ``study``."""
-    studies = runs.select("scenario", "study")
-    return join_dimension(sum_series(series, *SERIES_KEY), studies, ["scenario"])
+    studies = Dimension.of_stored(runs.select("scenario", "study"))
+    return studies.join_onto(sum_series(series, *SERIES_KEY), ["scenario"])
 
 
 def ensemble_spread(series: DataFrame) -> DataFrame:
@@ -124,14 +124,14 @@ def delta_from_parent(series: DataFrame, runs: DataFrame) -> DataFrame:
         years,
         area="coalesce({area}, 0D)",
         parent_area="coalesce(parent_{year}, 0D)",
-        in_both="both_{year}",
+        is_compared="both_{year} AND coalesce({area}, parent_{year}) IS NOT NULL",
     )
     return (
         own.join(inherited, keys, "full")
         .select("*", *each_year(in_both, years, "both_"))
         .select(*keys, per_year)
-        .where("in_both")
-        .drop("in_both")
+        .where("is_compared")
+        .drop("is_compared")
         .withColumn("delta", F.col("area") - F.col("parent_area"))
         .withColumn("relative_delta", F.try_divide("delta", "parent_area"))
     )

@@ -4,19 +4,14 @@ These take series tables (see ``series``). Their windows span the classes or bas
 numbers that the model fixes and that do not grow with the ensemble.
 """
 
-from pyspark.sql import DataFrame, Window
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landloom.distributed.staging import checkpointed
 from landloom.functions.labels import HIGH_MANAGEMENT, IRRIGATED, STANDARD_GRAMMAR
-from landloom.functions.years import (
-    add_years,
-    consecutive,
-    each_year,
-    known_points,
-    stack_years,
-    years_of,
-)
+from landloom.functions.years import consecutive, each_year, known_points, stack_years, years_of
 from landloom.operators.series import sum_series, with_cover_class
 from landloom.schema import BASE_YEAR, END_YEAR, SERIES_KEY, SUBREGION
 
@@ -92,49 +87,38 @@ def land_transitions(series: DataFrame) -> DataFrame:
     total gain keeps any class from sending or receiving more than it changed. All steps travel in
     one row, so a shrinking and a growing class meet once per subregion, not once per step.
     """
-    years = years_of(series)
-    steps = years[1:]
+    steps = [(f"`{before}`", f"`{after}`") for before, after in pairwise(years_of(series))]
     place = ["scenario", *SUBREGION]
-    pairs = list(zip(years, steps))
-    change = [
-        F.expr(f"coalesce(`{year}`, 0D) - coalesce(`{before}`, 0D) AS change_{year}")
-        for before, year in pairs
-    ]
-    directions = {
-        "shrinks": add_years("least(change_{year}, 0D)", steps) < 0,
-        "grows": add_years("greatest(change_{year}, 0D)", steps) > 0,
-    }
-    changes = checkpointed(
-        sum_series(series, *SERIES_KEY).select("*", *change).withColumns(directions)
-    )
+
+    def per_step(template: str) -> list[str]:
+        return [template.format(i=i, before=a, after=b) for i, (a, b) in enumerate(steps)]
+
+    def as_array(template: str, name: str) -> Column:
+        return F.expr(f"array({', '.join(per_step(template))}) AS {name}")
+
+    change = as_array("coalesce({after}, 0D) - coalesce({before}, 0D)", "change")
+    changes = checkpointed(sum_series(series, *SERIES_KEY).select("*", change))
 
     # A step's turnover is null, and its flows are skipped, unless both of its years have rows.
-    turnover = changes.groupBy(*place).agg(
-        *(
-            F.expr(
-                f"if(count(`{before}`) > 0 AND count(`{year}`) > 0, greatest("
-                f"sum(greatest(change_{year}, 0D)), sum(greatest(-change_{year}, 0D))"
-                f"), NULL) AS turnover_{year}"
-            )
-            for before, year in pairs
-        )
+    turnover = as_array(
+        "if(count({before}) > 0 AND count({after}) > 0,"
+        " greatest(sum(greatest(change[{i}], 0D)), sum(greatest(-change[{i}], 0D))), NULL)",
+        "turnover",
     )
-    part_of_turnover = "coalesce(try_divide(greatest(-change_{year}, 0D), turnover_{year}), 0D)"
+    part = as_array("coalesce(try_divide(greatest(-change[{i}], 0D), turnover[{i}]), 0D)", "part")
     shrinking = (
-        changes.where("shrinks")
-        .join(turnover, place)
-        .withColumnRenamed("landclass", "from_class")
-        .select(*place, "from_class", *each_year(part_of_turnover, steps, "part_"))
+        changes.where("array_min(change) < 0")
+        .join(changes.groupBy(*place).agg(turnover), place)
+        .select(*place, F.col("landclass").alias("from_class"), part)
     )
-    growing = (
-        changes.where("grows")
-        .withColumnRenamed("landclass", "to_class")
-        .select(*place, "to_class", *each_year("greatest(change_{year}, 0D)", steps, "gain_"))
+    growing = changes.where("array_max(change) > 0").select(
+        *place, F.col("landclass").alias("to_class"), as_array("greatest(change[{i}], 0D)", "gain")
     )
+    flow = F.expr(" + ".join(per_step("part[{i}] * gain[{i}]")))
     return (
         shrinking.join(growing, place)
         .groupBy("scenario", "from_class", "to_class")
-        .agg(F.sum(add_years("part_{year} * gain_{year}", steps)).alias("area"))
+        .agg(F.sum(flow).alias("area"))
         .where("area > 0")
     )
 

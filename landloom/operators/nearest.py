@@ -26,7 +26,7 @@ from landloom.operators.ensemble import PLACE_AND_CLASS, with_study
 
 _SKETCH_SLOTS = 64
 _AXES = ("axis_0", "axis_1", "axis_2")
-_CURVE_BITS = 16
+_CURVE_BITS = 20
 _CURVE_REACH = 4
 
 # Bounds are widened by this part of a run's size, so that rounding cannot hide a tie.
@@ -90,9 +90,10 @@ def _sketch_distance(other: str) -> Column:
 
 
 def _with_coordinates(runs: DataFrame) -> DataFrame:
-    """Add each run's sketch distances to pivots picked from its study by hash."""
+    """Add each run's sketch distances to pivots picked from its study, and a bound on them."""
     pivots = runs.groupBy("study").agg(
-        *(F.min_by("sketch", F.xxhash64(F.lit(axis), "scenario")).alias(axis) for axis in _AXES)
+        *(F.min_by("sketch", F.xxhash64(F.lit(axis), "scenario")).alias(axis) for axis in _AXES),
+        (2 * F.max("size")).alias("extent"),
     )
     placed = join_dimension(runs, pivots, ["study"])
     return placed.withColumns({axis: _sketch_distance(axis) for axis in _AXES})
@@ -100,7 +101,6 @@ def _with_coordinates(runs: DataFrame) -> DataFrame:
 
 def _along_curve(points: DataFrame) -> DataFrame:
     """Add each run's ``place`` on a Z-order curve through its study's coordinates."""
-    extents = points.groupBy("study").agg(F.max(F.greatest(*_AXES)).alias("extent"))
     steps = {
         f"{axis}_step": F.zeroifnull(F.floor(F.try_divide(axis, "extent") * (2**_CURVE_BITS - 1)))
         for axis in _AXES
@@ -110,11 +110,7 @@ def _along_curve(points: DataFrame) -> DataFrame:
         for offset, step in enumerate(steps)
         for bit in range(_CURVE_BITS)
     )
-    curved = (
-        join_dimension(points, extents, ["study"])
-        .withColumns(steps)
-        .select(*points.columns, F.expr(interleaved).alias("curve"))
-    )
+    curved = points.withColumns(steps).select(*points.columns, F.expr(interleaved).alias("curve"))
     return number_rows(curved, ["study", "curve", "scenario"], "place")
 
 

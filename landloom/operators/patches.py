@@ -66,4 +66,4 @@ def _pieces_by_position(observed: DataFrame) -> DataFrame:
 
 def _merge_in_tiles(pieces: DataFrame, tile_bits: int | None) -> DataFrame:
     tiles = pieces.groupBy("cover_class", *(() if tile_bits is None else tile(tile_bits)))
-    return tiles.applyInPandas(lambda rows: merge_patches(rows, tile_bits), pieces.schema)
+    return tiles.applyInArrow(lambda rows: merge_patches(rows, tile_bits), pieces.schema)

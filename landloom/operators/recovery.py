@@ -68,7 +68,7 @@ def _first_hops(unidentified: DataFrame, identified: DataFrame) -> DataFrame:
 
 
 def _search_tiles(gaps: DataFrame, tile_bits: int) -> DataFrame:
-    return gaps.groupBy(*tile(tile_bits)).applyInPandas(spread_subregions, gaps.schema)
+    return gaps.groupBy(*tile(tile_bits)).applyInArrow(spread_subregions, gaps.schema)
 
 
 def _offers_across_edges(gaps: DataFrame, tile_bits: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landloom.sources.outputs import RUN_FOLDER, folder_name, replacing
+from landloom.sources.outputs import RUN_FOLDER, arranged_by_run, replacing
 
 _DIALECT = {
     "header": True,
@@ -67,15 +67,10 @@ def write_csv_by_run(
 ) -> None:
     """Write one CSV folder per ``scenario``, replacing earlier output.
 
-    Rows are divided by range, so a large run is written by many tasks as consecutive parts. With
-    ``keep_other_runs``, only the folders of the runs in ``rows`` are replaced.
+    With ``keep_other_runs``, only the folders of the runs in ``rows`` are replaced.
     """
-    ordered = (
-        rows.withColumn(RUN_FOLDER, folder_name(F.col("scenario")))
-        .repartitionByRange(RUN_FOLDER, *order_by)
-        .sortWithinPartitions(RUN_FOLDER, *order_by)
-    )
-    _csv_writer(ordered.drop(*without), path, keep_other_runs).partitionBy(RUN_FOLDER).csv(path)
+    ordered = arranged_by_run(rows, order_by).drop(*without)
+    _csv_writer(ordered, path, keep_other_runs).partitionBy(RUN_FOLDER).csv(path)
 
 
 def _csv_writer(rows: DataFrame, path: str, keep_other_folders: bool = False) -> DataFrameWriter:

@@ -1,5 +1,7 @@
 """Rules that all written output follows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -54,12 +56,26 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_table_by_run(rows: DataFrame, path: str, keep_other_runs: bool = False) -> None:
+def arranged_by_run(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Add ``RUN_FOLDER`` and sort into ranges for a write with one folder per ``scenario``.
+
+    A large run is written by many tasks as consecutive parts. The number of ranges is fixed,
+    because creating many small files takes many tasks even when the data is small.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumn(RUN_FOLDER, folder_name(F.col("scenario")))
+        .repartitionByRange(ranges, RUN_FOLDER, *order_by)
+        .sortWithinPartitions(RUN_FOLDER, *order_by)
+    )
+
+
+def write_table_by_run(
+    rows: DataFrame, path: str, order_by: Sequence[Column | str], keep_other_runs: bool = False
+) -> None:
     """Write one Parquet folder per ``scenario``, replacing earlier output.
 
-    Rebalancing gives a small run one file and shares a large run among tasks. With
-    ``keep_other_runs``, only the folders of the runs in ``rows`` are replaced.
+    With ``keep_other_runs``, only the folders of the runs in ``rows`` are replaced.
     """
-    placed = rows.withColumn(RUN_FOLDER, folder_name(F.col("scenario")))
-    writer = replacing(placed.hint("rebalance", RUN_FOLDER), path, keep_other_runs)
+    writer = replacing(arranged_by_run(rows, order_by), path, keep_other_runs)
     writer.partitionBy(RUN_FOLDER).parquet(path)

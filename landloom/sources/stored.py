@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landloom.distributed.joins import join_dimension
 from landloom.sources.folders import Location, OwnFolder
 
 _PART = "table_part"
@@ -57,6 +58,12 @@ class StoredTable:
             return self._spark.createDataFrame([], schema).where(F.lit(False))
         return self._spark.read.schema(schema).parquet(*paths)
 
+    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """The ``rows`` whose ``key`` is not in the table yet, which makes an append repeatable."""
+        if not self.exists():
+            return rows
+        return join_dimension(rows, self.read().select(key).distinct(), [key], "anti")
+
     def replace(
         self,
         rows: DataFrame,
@@ -68,16 +75,17 @@ class StoredTable:
         latest = self._latest()
         replaced = set(latest["parts"] if only is None else map(str, only))
         kept = {name: folders for name, folders in latest["parts"].items() if name not in replaced}
-        labelled = _labelled(rows, part)
-        # Rebalancing gives a small part one file and shares a large part among tasks.
-        arranged = labelled if part is None else labelled.hint("rebalance", _PART)
-        self._commit(arranged, kept, latest["version"] + 1, batch_id)
+        if part is not None:
+            # Rebalancing gives a small part one file and shares a large part among tasks.
+            rows = rows.withColumn(_PART, part).hint("rebalance", _PART)
+        self._commit(rows, kept, latest["version"] + 1, batch_id)
 
     def append(self, rows: DataFrame, part: Column | None = None) -> None:
         """Add ``rows`` to the table."""
         latest = self._latest()
-        version = latest["version"] + 1
-        self._commit(_labelled(rows, part), latest["parts"], version, latest["batch_id"])
+        if part is not None:
+            rows = rows.withColumn(_PART, part)
+        self._commit(rows, latest["parts"], latest["version"] + 1, latest["batch_id"])
 
     def _latest(self) -> dict:
         if self._own_records:
@@ -87,9 +95,12 @@ class StoredTable:
             return {"version": 0, "batch_id": None, "parts": {}}
         return json.loads((self._records / names[-1]).read_text())
 
-    def _commit(self, labelled: DataFrame, kept: dict, version: int, batch_id: int | None) -> None:
+    def _commit(self, rows: DataFrame, kept: dict, version: int, batch_id: int | None) -> None:
         folder = OwnFolder(self._root, f"v{version}")
-        labelled.write.partitionBy(_PART).parquet(folder.path)
+        if _PART in rows.columns:
+            rows.write.partitionBy(_PART).parquet(folder.path)
+        else:
+            rows.write.parquet(f"{folder.path}/{_PART}={_WHOLE}")
         parts = dict(kept)
         for entry in folder.names():
             if entry.startswith(f"{_PART}="):
@@ -99,7 +110,7 @@ class StoredTable:
             "version": version,
             "batch_id": batch_id,
             "parts": parts,
-            "schema": labelled.drop(_PART).schema.jsonValue(),
+            "schema": rows.drop(_PART).schema.jsonValue(),
         }
         (self._records / f"{version:012d}.json").create_text(json.dumps(record))
         self._own_records.append(record)
@@ -117,7 +128,3 @@ class StoredTable:
         for folder in [folder for folder in self._own_folders if folder.name not in in_use]:
             folder.discard()
             self._own_folders.remove(folder)
-
-
-def _labelled(rows: DataFrame, part: Column | None) -> DataFrame:
-    return rows.withColumn(_PART, F.lit(_WHOLE) if part is None else part)

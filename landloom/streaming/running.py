@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class StreamJob:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger)
         settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": self._fixed_partitions()}
-        with _settings_in_force(self.spark, settings):
+        with _STARTING, _settings_in_force(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.output}/checkpoints/{name}")
 
     def _fixed_partitions(self) -> int:
