@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landloom.distributed.staging import checkpointed
+from landloom.distributed.staging import checkpointed, shuffle_partitions
 from landloom.functions.columns import as_column
 
 BROADCAST_SETTING = "spark.landloom.broadcastBytes"
@@ -93,7 +93,7 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how:
     it separates even identical rows, and unlike a random salt it is the same when a lost task is
     run again.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(facts.sparkSession)
     key = F.xxhash64(*(as_column(name).cast(facts.schema[name].dataType) for name in on))
     probe = facts.select(key.alias("key")).sample(_PROBE_FRACTION, seed=0)
     commonest = probe.groupBy("key").count().where("count > 1").orderBy(F.desc("count"))

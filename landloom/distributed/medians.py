@@ -17,10 +17,10 @@ from landloom.distributed.staging import checkpointed
 from landloom.functions.years import each_year, stack_years, years_of
 
 GROUP_ROWS_SETTING = "spark.landloom.inMemoryGroupRows"
-DEFAULT_GROUP_ROWS = 20_000
+DEFAULT_GROUP_ROWS = 5_000
 
 # The bracket reaches this many standard errors to either side of the sample's middle.
-_BRACKET_ERRORS = 5
+_BRACKET_ERRORS = 4
 
 
 def yearly_medians(wide: DataFrame, keys: Sequence[str], member: str) -> DataFrame:

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from landloom.sources.folders import Location, OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -49,12 +51,18 @@ def staged(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table, for loops that join a result to itself.
 
     A checkpoint inherits its plan's size estimate, which a self-join squares in every iteration
-    until planning stalls. A written table reports its true size.
+    until planning stalls. A written table reports its true size. It lasts as long as the process.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "staged")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = OwnFolder(Location(spark, shared_folder(spark)), "staged")
+    rows.write.parquet(folder.path)
+    folder.discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

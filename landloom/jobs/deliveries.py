@@ -6,7 +6,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.distributed.joins import join_dimension
 from landloom.distributed.staging import checkpointed, run_together
 from landloom.functions.csv_text import without_carriage_return
 from landloom.operators.deliveries import (
@@ -17,7 +16,7 @@ from landloom.operators.deliveries import (
     accepted_rows,
     file_headers,
     file_report,
-    judge_lines,
+    check_lines,
     observed_layout,
     rejected_lines,
     split_lines,
@@ -44,14 +43,14 @@ class DeliveryTable:
     def load(self, lines: DataFrame) -> None:
         """Add the files in ``lines`` whose names have not been loaded before."""
         rejected = F.col("reason").isNotNull()
-        judged = judge_lines(self._table.unseen(lines, "file_name"), self._layout).select(
+        checked = check_lines(self._table.unseen(lines, "file_name"), self._layout).select(
             *LINE_KEY,
             *self._layout.names,
             *(["years", "areas"] if self._layout.has_years else []),
             F.when(rejected, F.col("line_text")).alias("line_text"),
             "reason",
         )
-        self._table.append(judged, F.when(rejected, _REJECTED).otherwise(_ACCEPTED))
+        self._table.append(checked, F.when(rejected, _REJECTED).otherwise(_ACCEPTED))
 
     def accepted(self) -> DataFrame:
         """The typed rows, each with its file and line number."""
@@ -89,8 +88,8 @@ def split_deliveries(
     observed_files = observed_layout(classes, metric)
     observed, projected = run_together(
         spark,
-        lambda: checkpointed(judge_lines(lines, observed_files)),
-        lambda: checkpointed(judge_lines(lines, PROJECTED_FILES)),
+        lambda: checkpointed(check_lines(lines, observed_files)),
+        lambda: checkpointed(check_lines(lines, PROJECTED_FILES)),
     )
     rows = split_lines(projected, accepted_rows(observed, observed_files), target, classes, metric)
     rejected = rejected_lines(observed).unionByName(rejected_lines(projected))

@@ -12,7 +12,13 @@ from landloom.distributed.ranking import number_within
 from landloom.distributed.staging import checkpointed, run_together
 from landloom.functions.labels import STANDARD_GRAMMAR, LabelGrammar
 from landloom.functions.years import ascending_years
-from landloom.operators.extraction import extract_land, rename_fields, undecodable_rows
+from landloom.operators.extraction import (
+    extract_land,
+    project_series,
+    raw_series,
+    rename_fields,
+    undecodable_rows,
+)
 from landloom.operators.lookups import Lookups
 from landloom.schema import MODEL_YEARS, SUBREGION, quoted
 from landloom.sources.csv_files import read_csv, write_csv, write_csv_by_run
@@ -76,23 +82,22 @@ def extract(
     rows = read_allocations(spark, allocations)
     lookups = read_lookups(spark, region_lookup, basin_lookup, fields)
 
-    undecodable = undecodable_rows(rows, years, grammar)
-    if strict and (culprit := undecodable.first()):
+    # The series show whether any label is bad, so a clean export is read only once.
+    series = checkpointed(raw_series(rows, years))
+    culprit = series.where(~grammar.is_decodable(F.col("land_allocation"))).first()
+    if strict and culprit:
         raise UndecodableLabelError(f"the label {culprit.land_allocation!r} names no basin")
 
-    projected = extract_land(rows, lookups, years, (), keep_empty_years, grammar)
+    projected = project_series(series, lookups, years, (), keep_empty_years, grammar)
     projected = rename_fields(projected, fields.region_name, fields.basin_name)
-    if write is False or not output:
-        return projected
-
-    def write_projected() -> DataFrame:
-        table = checkpointed(projected)
-        write_csv(table, f"{output}/projected", key_order(fields))
-        return table
-
-    return run_together(
-        spark, write_projected, lambda: write_table(undecodable, f"{output}/undecodable")
-    )[0]
+    if output and write is not False:
+        undecodable = undecodable_rows(rows, years, grammar).where(F.lit(culprit is not None))
+        run_together(
+            spark,
+            lambda: write_csv(projected, f"{output}/projected", key_order(fields)),
+            lambda: write_table(undecodable, f"{output}/undecodable"),
+        )
+    return projected
 
 
 def extract_runs(

@@ -37,7 +37,8 @@ def run_trajectories(series: DataFrame, class_map: DataFrame) -> DataFrame:
     mapped = with_cover_class(series, class_map, TRAJECTORY_CLASSES)
     ratios = F.array(*each_year(f"if(`{base}` > 0, {{area}} / `{base}`, NULL)", later))
     by_class = [
-        F.expr(f"first(ratios) FILTER (WHERE cover_class = '{name}')") for name in TRAJECTORY_CLASSES
+        F.expr(f"first(ratios) FILTER (WHERE cover_class = '{name}')")
+        for name in TRAJECTORY_CLASSES
     ]
     return (
         sum_series(mapped, "scenario", "cover_class")

@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 # The batch functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,15 +50,17 @@ def refine_clusters(points: DataFrame, tolerance: float = 0.02) -> Clustering:
             kept = batch.drop_columns(["features", "cluster_id"])
             yield kept.append_column("cluster_id", cluster).append_column("distance", distance)
 
-    fields = points.drop("features", "cluster_id").schema.fields
-    schema = StructType([*fields, points.schema["cluster_id"], StructField("distance", DoubleType())])
-    centres = [(int(k), int(sizes[k]), means[k].tolist()) for k in np.flatnonzero(sizes)]
-    return Clustering(
-        points.mapInArrow(with_distances, schema),
-        points.sparkSession.createDataFrame(
-            centres, "cluster_id int, size bigint, mean array<double>"
-        ),
+    kept_columns = points.drop("features", "cluster_id").schema.toDDL()
+    members = points.mapInArrow(with_distances, f"{kept_columns}, cluster_id int, distance double")
+    used = np.flatnonzero(sizes)
+    centres = pa.table(
+        {
+            "cluster_id": pa.array(used, pa.int32()),
+            "size": sizes[used].astype(np.int64),
+            "mean": pa.array(means[used].tolist(), pa.list_(pa.float64())),
+        }
     )
+    return Clustering(members, points.sparkSession.createDataFrame(centres))
 
 
 def _features(batch: pa.RecordBatch) -> np.ndarray:
@@ -103,6 +104,6 @@ def _step(
         return np.zeros(0), np.zeros((0, 0)), 0
     last_cluster, last_term, _ = max(rows)
     totals = np.array(sorted(rows))[:, 2].reshape(last_cluster + 1, last_term + 1)
-    sizes, sums = totals[:, 0], totals[:, 2:]
-    means = np.divide(sums, sizes[:, None], out=np.full_like(sums, np.inf), where=sizes[:, None] > 0)
-    return sizes, means, totals[:, 1].sum()
+    sizes, moved, sums = np.hsplit(totals, [1, 2])
+    means = np.divide(sums, sizes, out=np.full_like(sums, np.inf), where=sizes > 0)
+    return sizes.ravel(), means, moved.sum()

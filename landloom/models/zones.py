@@ -5,12 +5,14 @@ has a zone, it asks ever larger blocks of the grid, then its region, then all ce
 table of vote counts and a prediction is a join to it, so neither is bound to one machine.
 """
 
+from collections.abc import Iterable
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.distributed.joins import Dimension
+from landloom.distributed.staging import checkpointed
 from landloom.functions.grid import with_position
 
 # The blocks that are asked in turn are 2**bits positions wide.
@@ -19,23 +21,29 @@ _REGION_LEVEL = len(_BLOCK_BITS) + 1
 _BALLOT_BOX = ("level", "box_row", "box_col")
 
 
-def _ballot_boxes(moves: list[tuple[int, int]]) -> Column:
-    """Generator: the positions at ``moves`` from a cell, its blocks and its region."""
-    boxes = [f"0, grid_row + {down}, grid_col + {across}" for down, across in moves]
-    boxes += [
+def _positions(moves: Iterable[tuple[int, int]]) -> list[str]:
+    return [f"0, grid_row + {down}, grid_col + {across}" for down, across in moves]
+
+
+def _blocks_and_region() -> list[str]:
+    blocks = [
         f"{level}, shiftright(grid_row, {bits}), shiftright(grid_col, {bits})"
         for level, bits in enumerate(_BLOCK_BITS, start=1)
     ]
-    boxes.append(f"{_REGION_LEVEL}, coalesce(region_id, 0L), bigint(region_id IS NULL)")
-    return F.expr(f"stack({len(boxes)}, {', '.join(boxes)}) AS ({', '.join(_BALLOT_BOX)})")
+    return [*blocks, f"{_REGION_LEVEL}, coalesce(region_id, 0L), bigint(region_id IS NULL)"]
+
+
+def _at_boxes(cells: DataFrame, boxes: list[str], kept: str) -> DataFrame:
+    """One row per cell and ballot box. Cells off the grid have only their region's box."""
+    generator = f"stack({len(boxes)}, {', '.join(boxes)}) AS ({', '.join(_BALLOT_BOX)})"
+    return with_position(cells).selectExpr(kept, generator).where("box_row IS NOT NULL")
 
 
 def count_votes(training: DataFrame) -> DataFrame:
     """The model: how many training cells of each zone lie in each position, block and region."""
+    boxes = _positions([(0, 0)]) + _blocks_and_region()
     return (
-        with_position(training.where("aez_id IS NOT NULL"))
-        .select(F.col("aez_id").alias("zone"), _ballot_boxes([(0, 0)]))
-        .where("box_row IS NOT NULL")
+        _at_boxes(training.where("aez_id IS NOT NULL"), boxes, "aez_id AS zone")
         .groupBy(*_BALLOT_BOX, "zone")
         .agg(F.count("*").alias("votes"))
     )
@@ -43,22 +51,24 @@ def count_votes(training: DataFrame) -> DataFrame:
 
 def predict_zones(votes: DataFrame, cells: DataFrame) -> DataFrame:
     """Each cell's ``aez_id`` as given and its ``predicted_aez_id``; ties go to the lowest zone."""
-    model = Dimension.measure(votes)
-    commonest = (
-        model.rows.where(F.col("level") == _REGION_LEVEL)
-        .groupBy("zone")
-        .agg(F.sum("votes").alias("votes"))
-        .agg(F.min_by("zone", F.struct(-F.col("votes"), "zone")))
-        .first()[0]
-    )
-    around = list(product((-1, 0, 1), repeat=2))
-    asked = with_position(cells).select("cell_id", "aez_id", _ballot_boxes(around))
-    standing = F.when(F.col("zone").isNotNull(), F.struct("level", -F.col("votes"), "zone"))
-    winner = F.coalesce(F.min_by("zone", standing), F.lit(commonest))
-    return (
-        model.join_onto(asked, _BALLOT_BOX, "left")
-        .groupBy("cell_id", "aez_id", "level", "zone")
-        .agg(F.sum("votes").alias("votes"))
-        .groupBy("cell_id", "aez_id")
-        .agg(winner.alias("predicted_aez_id"))
+    votes = checkpointed(votes)
+    winner = F.min_by("zone", F.struct("level", -F.col("votes"), "zone"))
+
+    def tally(ballots: DataFrame, *keys: str) -> DataFrame:
+        totals = ballots.groupBy(*keys, "level", "zone").agg(F.sum("votes").alias("votes"))
+        return totals.groupBy(*keys).agg(winner.alias("zone"))
+
+    def ask(voters: DataFrame, boxes: list[str], levels: str, name: str) -> DataFrame:
+        model = Dimension.of_stored(votes.where(levels))
+        ballots = model.join_onto(_at_boxes(voters, boxes, "cell_id"), _BALLOT_BOX)
+        return tally(ballots, "cell_id").withColumnRenamed("zone", name)
+
+    cells = cells.select("cell_id", "aez_id", "region_id", "latitude", "longitude")
+    nearby = ask(cells, _positions(product((-1, 0, 1), repeat=2)), "level = 0", "nearby")
+    cells = checkpointed(cells.join(nearby, "cell_id", "left"))
+    wider = ask(cells.where("nearby IS NULL"), _blocks_and_region(), "level > 0", "wider")
+    commonest = tally(votes.where(F.col("level") == _REGION_LEVEL)).first().zone
+    prediction = F.coalesce("nearby", "wider", F.lit(commonest))
+    return cells.join(wider, "cell_id", "left").select(
+        "cell_id", "aez_id", prediction.alias("predicted_aez_id")
     )

@@ -2,7 +2,7 @@
 
 The input has one row per ``file_name`` and ``line_no``, with ``file_kind`` and ``line_text``. Line
 1 of each file is read into column positions, which are joined to the file's other lines. Lines are
-then judged one by one, so a huge file is never gathered in one task.
+then checked one by one, so a huge file is never gathered in one task.
 """
 
 from collections.abc import Sequence
@@ -130,29 +130,30 @@ def file_headers(lines: DataFrame, layout: Layout) -> DataFrame:
         columns.append(years.cast("array<int>").alias("years"))
         columns.append(F.transform(years, position).alias("year_positions"))
 
-    headers = _split_lines(lines.where(F.col("line_no") == 1), layout).dropna(subset=["fields"])
+    headers = _with_fields(_of_kind(lines, layout).where("line_no = 1")).where("fields IS NOT NULL")
     return headers.withColumn("titles", F.transform("fields", field_text)).select(
         "file_name", "line_text", *columns
     )
 
 
-def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Every data line of the layout's kind with its typed values and a ``reason``.
 
     The reason is null on accepted lines. Wide layouts give the arrays ``years`` and ``areas``.
     """
-    return _judge(lines.where(is_data_line()), file_headers(lines, layout), layout)
+    return _check(lines.where(is_data_line()), file_headers(lines, layout), layout)
 
 
-def accepted_rows(judged: DataFrame, layout: Layout) -> DataFrame:
+def accepted_rows(checked: DataFrame, layout: Layout) -> DataFrame:
     """The typed rows of the accepted lines; one per line and year for a wide layout."""
-    per_year = [_year_cells(F.col("areas"))] if layout.has_years else []
-    return judged.where(F.col("reason").isNull()).select(*LINE_KEY, *layout.names, *per_year)
+    cells = F.arrays_zip(F.col("years").alias("year"), F.col("areas").alias("area"))
+    per_year = [F.inline(cells)] if layout.has_years else []
+    return checked.where(F.col("reason").isNull()).select(*LINE_KEY, *layout.names, *per_year)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(checked: DataFrame) -> DataFrame:
     """File, line number, text and reason of each rejected line."""
-    return judged.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def file_report(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -164,7 +165,7 @@ def file_report(lines: DataFrame, layout: Layout) -> DataFrame:
 
     everything = F.lit(",".join(layout.required_titles))
     return (
-        _judge(lines, file_headers(lines, layout), layout)
+        _check(lines, file_headers(lines, layout), layout)
         .withColumn("is_data", is_data_line())
         .withColumn("missing_columns", F.coalesce("missing_columns", everything))
         .groupBy("file_name", "file_kind", "missing_columns")
@@ -178,13 +179,13 @@ def file_report(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def split_lines(
-    judged: DataFrame, observed: DataFrame, target: str, classes: Sequence[str], metric: str
+    checked: DataFrame, observed: DataFrame, target: str, classes: Sequence[str], metric: str
 ) -> DataFrame:
     """Split the accepted lines of projected files, whatever columns and years each file has.
 
     A new line gets its scaled ``areas`` and a ``line_text`` in its own file's layout.
     """
-    accepted = judged.where(F.col("reason").isNull())
+    accepted = checked.where(F.col("reason").isNull())
     rows = fan_out_classes(join_fractions(accepted, observed, classes, metric), target, classes)
     rows = rows.withColumn("share", block_share()).withColumn(
         "areas", F.transform("areas", lambda area: area * F.col("share"))
@@ -205,21 +206,19 @@ def split_lines(
     return rows.withColumn("line_text", F.array_join(text, ","))
 
 
-def _year_cells(areas: Column) -> Column:
-    return F.inline(F.arrays_zip(F.col("years").alias("year"), areas.alias("area")))
+def _of_kind(lines: DataFrame, layout: Layout) -> DataFrame:
+    return lines.where(F.col("file_kind") == layout.kind)
 
 
-def _split_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    return (
-        lines.where(F.col("file_kind") == layout.kind)
-        .withColumn("fields", without_carriage_return(F.col("line_text")))
-        .withColumn("fields", evaluated_once(raw_fields(F.col("fields"))))
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", without_carriage_return(F.col("line_text"))).withColumn(
+        "fields", evaluated_once(raw_fields(F.col("fields")))
     )
 
 
-def _judge(lines: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
-    rows = join_dimension(
-        _split_lines(lines, layout), headers.drop("line_text"), ["file_name"], "left"
+def _check(lines: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
+    rows = _with_fields(
+        join_dimension(_of_kind(lines, layout), headers.drop("line_text"), ["file_name"], "left")
     )
 
     def text_at(position: Column) -> Column:

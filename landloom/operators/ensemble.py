@@ -11,7 +11,7 @@ from landloom.distributed.joins import Dimension, join_dimension
 from landloom.distributed.medians import yearly_medians
 from landloom.distributed.staging import checkpointed
 from landloom.functions.areas import area_sum
-from landloom.functions.years import add_years, each_year, stack_years, years_of
+from landloom.functions.years import each_year, stack_years, years_of
 from landloom.operators.series import sum_series
 from landloom.schema import BASE_YEAR, MID_YEAR, RUN_PARAMETERS, SERIES_KEY, SUBREGION
 
@@ -25,8 +25,7 @@ _SKETCH_BITS = 14
 
 def with_study(series: DataFrame, runs: DataFrame) -> DataFrame:
     """The class series of registered runs, with each run's ``study``."""
-    studies = Dimension.of_stored(runs.select("scenario", "study"))
-    return studies.join_onto(sum_series(series, *SERIES_KEY), ["scenario"])
+    return sum_series(series, *SERIES_KEY).join(runs.select("scenario", "study"), "scenario")
 
 
 def ensemble_spread(series: DataFrame) -> DataFrame:
@@ -79,18 +78,20 @@ def outlier_areas(
     series = checkpointed(with_study(series, runs))
 
     run_counts = series.groupBy(*peers).agg(*each_year("count({area})", years, "runs_"))
-    enough = run_counts.where(add_years(f"int(runs_{{year}} >= {least_runs})", years) > 0)
+    if_enough_runs = f"if(runs_{{year}} >= {least_runs}, {{area}}, NULL)"
     medians = (
         yearly_medians(series, peers, "scenario")
-        .join(enough, peers)
-        .select(*peers, *each_year(f"if(runs_{{year}} >= {least_runs}, {{area}}, NULL)", years, "m"))
+        .join(run_counts, peers)
+        .select(*peers, *each_year(if_enough_runs, years, "median_"))
     )
-    centred = join_dimension(series, medians, peers)
-    distances = centred.select("scenario", *peers, *each_year("abs({area} - m{year})", years))
+    centred = checkpointed(join_dimension(series, medians, peers))
+    distances = centred.select("scenario", *peers, *each_year("abs({area} - median_{year})", years))
     typical = yearly_medians(distances, peers, "scenario").select(
-        *peers, *each_year("{area}", years, "d")
+        *peers, *each_year("{area}", years, "deviation_")
+    )
+    per_year = stack_years(
+        years, area="{area}", median_area="median_{year}", median_deviation="deviation_{year}"
     )
-    per_year = stack_years(years, area="{area}", median_area="m{year}", median_deviation="d{year}")
     distance = F.abs(F.col("area") - F.col("median_area"))
     return (
         join_dimension(centred, typical, peers)
@@ -107,7 +108,7 @@ def delta_from_parent(series: DataFrame, runs: DataFrame) -> DataFrame:
     years = years_of(series)
     regional = checkpointed(sum_series(series, "scenario", "region_id", "landclass"))
     families = runs.where("parent_scenario != scenario").select("scenario", "parent_scenario")
-    own = join_dimension(regional, families, ["scenario"])
+    own = regional.join(families, "scenario")
     # Very many runs may vary one baseline, so the runs are the side that can be skewed.
     parents = regional.select(
         F.col("scenario").alias("parent_scenario"),

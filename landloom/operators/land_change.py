@@ -61,7 +61,7 @@ def land_rollup(series: DataFrame) -> DataFrame:
 
 
 def change_by_step(series: DataFrame) -> DataFrame:
-    """Each series' change since its previous year present, and since its first. Gaps are bridged."""
+    """Each series' change since its previous year present, bridging gaps, and since its first."""
     steps = (
         sum_series(series, *SERIES_KEY)
         .withColumn("points", known_points(years_of(series)))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from landloom.distributed.joins import Dimension, join_dimension
 from landloom.distributed.ranking import number_rows
-from landloom.distributed.staging import checkpointed
+from landloom.distributed.staging import checkpointed, shuffle_partitions
 from landloom.functions.years import add_years, each_year, year_names, years_of
 from landloom.operators.ensemble import PLACE_AND_CLASS, with_study
 
@@ -46,13 +46,14 @@ def nearest_runs(series: DataFrame, runs: DataFrame) -> DataFrame:
         F.max("size").alias("size"),
     )
     points = _along_curve(_with_coordinates(originals))
+    areas = Dimension.of_stored(series)
 
-    measured = _measure(series, _twins(sketches, points).unionByName(_likely_partners(points)))
+    measured = _twins(sketches, points).unionByName(_measure(areas, _likely_partners(points)))
     candidates = checkpointed(_within_radius(points, _radii(measured)))
     most_promising = _least(_unmeasured(candidates, measured), "bound")
-    measured = measured.unionByName(_measure(series, most_promising))
+    measured = measured.unionByName(_measure(areas, most_promising))
     undecided = candidates.join(_radii(measured), "scenario").where("bound <= radius")
-    measured = measured.unionByName(_measure(series, _unmeasured(undecided, measured)))
+    measured = measured.unionByName(_measure(areas, _unmeasured(undecided, measured)))
     return _least(measured, "distance").select(
         "scenario", "study", F.col("other").alias("nearest_scenario"), "distance"
     )
@@ -86,7 +87,8 @@ def _sketches(series: DataFrame) -> DataFrame:
 
 
 def _sketch_distance(other: str) -> Column:
-    return F.expr(f"aggregate(zip_with(sketch, {other}, (a, b) -> abs(a - b)), 0D, (s, d) -> s + d)")
+    gaps = f"zip_with(sketch, {other}, (a, b) -> abs(a - b))"
+    return F.expr(f"aggregate({gaps}, 0D, (total, gap) -> total + gap)")
 
 
 def _with_coordinates(runs: DataFrame) -> DataFrame:
@@ -120,10 +122,11 @@ def _as_other(points: DataFrame, *kept: str) -> DataFrame:
 
 
 def _twins(sketches: DataFrame, originals: DataFrame) -> DataFrame:
-    """Pair each copy of a run with the first of its identical runs."""
-    firsts = originals.select("study", "fingerprint", F.col("scenario").alias("other"))
+    """Pair each copy of a run with the first of its identical runs, at distance 0."""
+    firsts = originals.select("study", "fingerprint", F.col("scenario").alias("low"))
     copies = Dimension.of_stored(firsts).join_onto(sketches, ["study", "fingerprint"])
-    return copies.where("scenario != other").select("study", "scenario", "other")
+    pairs = copies.selectExpr("study", "low", "scenario AS high", "0D AS distance")
+    return _both_ways(checkpointed(pairs.where("low != high")))
 
 
 def _likely_partners(points: DataFrame) -> DataFrame:
@@ -145,23 +148,24 @@ def _within_radius(points: DataFrame, radii: DataFrame) -> DataFrame:
     at most two cells per axis. Every run is entered in each grid that its study searches.
     """
     slack = _ROUNDING * (F.col("size") + F.col("radius"))
-    seekers = (
+    seekers = checkpointed(
         points.join(radii.where("radius > 0"), "scenario")
         .withColumn("reach", F.col("radius") + slack)
         .withColumn("width", F.pow(2.0, F.ceil(F.log2("reach")) + 1))
     )
     cells = {f"{axis}_cell": axis for axis in _AXES}
-    entries = join_dimension(
-        _as_other(points), seekers.select("study", "width").distinct(), ["study"]
-    ).withColumns({cell: F.expr(f"floor(other_{axis} / width)") for cell, axis in cells.items()})
+    others = _as_other(points).repartition(shuffle_partitions(points.sparkSession), "other")
+    entries = join_dimension(others, seekers.select("study", "width").distinct(), ["study"])
+    entries = entries.withColumns(
+        {cell: F.expr(f"floor(other_{axis} / width)") for cell, axis in cells.items()}
+    )
 
     def probe(rows: DataFrame, cell: str) -> DataFrame:
         ends = (F.expr(f"floor(({cells[cell]} {sign} reach) / width)") for sign in "-+")
         return rows.withColumn(cell, F.explode(F.array_distinct(F.array(*ends))))
 
     return (
-        reduce(probe, cells, seekers)
-        .join(entries, ["study", "width", *cells])
+        join_dimension(entries, reduce(probe, cells, seekers), ["study", "width", *cells])
         .where("scenario != other")
         .where(" AND ".join(f"abs({axis} - other_{axis}) <= reach" for axis in _AXES))
         .withColumn("bound", _sketch_distance("other_sketch") - slack)
@@ -170,23 +174,32 @@ def _within_radius(points: DataFrame, radii: DataFrame) -> DataFrame:
     )
 
 
-def _measure(series: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The exact ``distance`` of each pair, worked out once and listed in both directions."""
-    years = years_of(series)
+def _measure(areas: Dimension, pairs: DataFrame) -> DataFrame:
+    """The exact ``distance`` of each pair, worked out once and listed in both directions.
+
+    One run may be in very many pairs, so the pairs are the side that is spread over the tasks.
+    """
+    years = years_of(areas.rows)
     pair = ["study", "low", "high"]
-    members = (
+    members = checkpointed(
         pairs.selectExpr("least(scenario, other) AS low", "greatest(scenario, other) AS high")
+        .repartition(shuffle_partitions(pairs.sparkSession), "low", "high")
         .distinct()
         .selectExpr("low", "high", "stack(2, low, 1D, high, -1D) AS (scenario, sign)")
     )
-    return checkpointed(
-        join_dimension(series, members, ["scenario"])
+    distances = (
+        areas.join_onto(members, ["scenario"])
         .groupBy(*pair, *PLACE_AND_CLASS)
         .agg(*each_year("sum(sign * {area})", years))
         .groupBy(*pair)
         .agg(F.sum(add_years("abs({area})", years)).alias("distance"))
-        .selectExpr("study", "stack(2, low, high, high, low) AS (scenario, other)", "distance")
     )
+    return _both_ways(checkpointed(distances))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    directions = "stack(2, low, high, high, low) AS (scenario, other)"
+    return pairs.selectExpr("study", directions, "distance")
 
 
 def _radii(measured: DataFrame) -> DataFrame:

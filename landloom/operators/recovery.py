@@ -44,6 +44,15 @@ def recover_subregions(observed: DataFrame, tile_bits: int = 8) -> DataFrame:
     )
 
 
+def with_recovered_subregions(observed: DataFrame) -> DataFrame:
+    """The observed cover with the ids from ``recover_subregions`` wherever it found any."""
+    found = recover_subregions(observed).selectExpr(
+        "cell_id", "region_id AS found_region_id", "basin_id AS found_basin_id"
+    )
+    ids = {name: F.coalesce(f"found_{name}", name) for name in ("region_id", "basin_id")}
+    return observed.join(found, "cell_id", "left").withColumns(ids).select(*observed.columns)
+
+
 def _finding(hops: Column) -> Column:
     return F.struct(hops.alias("hops"), "region_id", "basin_id")
 

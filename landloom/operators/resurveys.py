@@ -37,13 +37,10 @@ def merge_cover_updates(observed: DataFrame, updates: DataFrame) -> DataFrame:
         "cell_id", F.struct(*restated).alias("update")
     )
     update = F.col("update")
-    return (
-        observed.join(winners, "cell_id", "full")
-        .withColumns(
-            {name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in restated}
-        )
-        .drop("update")
-    )
+    current = {
+        name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in restated
+    }
+    return observed.join(winners, "cell_id", "full").withColumns(current).drop("update")
 
 
 def share_changes(

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landloom.distributed.staging import fresh_folder
 from landloom.jobs.deliveries import DeliveryTable, report_deliveries, split_deliveries
+from landloom.jobs.extract import extract
 from landloom.operators.deliveries import ALLOCATION_FILES, OBSERVED_FILES, PROJECTED_FILES, Layout
-from landloom.plans.inputs import BARREN, BARREN_CLASSES
+from landloom.plans.inputs import BARREN, BARREN_CLASSES, load_lookups
 from landloom.sources.tables import load_table
 
 
@@ -33,6 +34,16 @@ def delivered_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_deliveries(load_table(spark, data_dir, "inbox_lines"))
 
 
+def extract_delivered_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run the extraction from raw CSV text to CSV output, over all delivered model exports."""
+    output = output or fresh_folder(spark, "extract_delivered_files")
+    allocations = load_allocation_files(spark, data_dir, output)
+    lookups = load_lookups(spark, data_dir)
+    return extract(spark, allocations, *lookups, output, keep_empty_years=True)
+
+
 def split_delivered_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
+from landloom.plans.extraction_sql import EXTRACT_LAND
+
 _FIELD = '("([^"]|"")*"|[^",]*)'
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -34,7 +36,7 @@ def _unreadable(title: str, data_type: str) -> str:
     return f"({written} AND {_value(title, data_type)} IS NULL)"
 
 
-def _judged(kind: str, required: Sequence[str], numbers: Mapping[str, str], wide: bool) -> str:
+def _checked(kind: str, required: Sequence[str], numbers: Mapping[str, str], wide: bool) -> str:
     """Every line of a kind with its ``outcome``; header and empty lines have none."""
     checks = [_unreadable(repr(title), data_type) for title, data_type in numbers.items()]
     if wide:
@@ -56,19 +58,19 @@ def _judged(kind: str, required: Sequence[str], numbers: Mapping[str, str], wide
     )"""
 
 
-_ALLOCATION_LINES = _judged(
+_ALLOCATION_LINES = _checked(
     "allocation",
     ["region", "land-allocation", "Year", "value"],
     {"Year": "INTEGER", "value": "DOUBLE"},
     wide=False,
 )
-_OBSERVED_LINES = _judged(
+_OBSERVED_LINES = _checked(
     "observed",
     ["region_id", "basin_id", "snow", "sparse"],
     {"region_id": "BIGINT", "basin_id": "BIGINT", "snow": "DOUBLE", "sparse": "DOUBLE"},
     wide=False,
 )
-_PROJECTED_LINES = _judged(
+_PROJECTED_LINES = _checked(
     "projected",
     ["region_id", "metric_id", "landclass"],
     {"region_id": "BIGINT", "metric_id": "BIGINT"},
@@ -111,6 +113,8 @@ DELIVERED_FILE_REPORT = " UNION ALL ".join(
     for lines in (_ALLOCATION_LINES, _OBSERVED_LINES, _PROJECTED_LINES)
 )
 
+EXTRACT_DELIVERED_FILES = f"WITH allocations AS ({LOAD_ALLOCATION_FILES}) {EXTRACT_LAND}"
+
 SPLIT_DELIVERED_FILES = f"""
     WITH sums AS (
         SELECT region_id, basin_id AS metric_id,

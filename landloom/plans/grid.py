@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.distributed.staging import checkpointed, fresh_folder
-from landloom.operators import cover_summaries, downscaling, patches, recovery
-from landloom.plans.inputs import load_series
+from landloom.operators import cover_summaries, downscaling, patches, recovery, shares
+from landloom.plans.inputs import BARREN_CLASSES, load_series
 from landloom.schema import MID_YEAR
 from landloom.sources.csv_files import write_csv
 from landloom.sources.tables import load_table
@@ -42,7 +42,7 @@ def coarsen_observed_grid(
 
 
 def sampled_cover_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's cover mix, previewed from a random tenth of its cells."""
+    """Each region's cover mix, estimated from a random tenth of its cells."""
     return cover_summaries.sampled_shares(load_table(spark, data_dir, "observed_cover"))
 
 
@@ -51,6 +51,12 @@ def recover_cell_subregions(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.recover_subregions(load_table(spark, data_dir, "observed_cover"))
 
 
+def recovered_fractions_basin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snow and sparse shares per basin, counting the cells whose subregion was recovered."""
+    cells = recovery.with_recovered_subregions(load_table(spark, data_dir, "observed_cover"))
+    return shares.observed_fractions(cells, BARREN_CLASSES, "basin_id")
+
+
 def cover_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contiguous patches of each dominant cover class, showing how fragmented it is."""
     return patches.cover_patches(load_table(spark, data_dir, "observed_cover"))

@@ -43,7 +43,8 @@ LAND_TRANSITIONS = f"""
         SELECT scenario, region_id, metric_id, step, landclass, sum(side * area) AS change
         FROM (
             SELECT * FROM sides
-            QUALIFY count(DISTINCT side) OVER (PARTITION BY scenario, region_id, metric_id, step) = 2
+            QUALIFY count(DISTINCT side)
+                OVER (PARTITION BY scenario, region_id, metric_id, step) = 2
         ) GROUP BY ALL
     ), scales AS (
         SELECT scenario, region_id, metric_id, step,

@@ -1,4 +1,4 @@
-"""What the models learn from, in DuckDB SQL. Their results are judged against these figures."""
+"""What the models learn from, in DuckDB SQL. Their results are checked against these figures."""
 
 from landloom.plans.inputs_sql import COVER_AREAS
 

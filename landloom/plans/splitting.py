@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.distributed.staging import fresh_folder
+from landloom.distributed.staging import checkpointed, fresh_folder
 from landloom.functions.years import year_names
 from landloom.jobs import split as jobs
 from landloom.operators import split
+from landloom.operators.extraction import extract_land
 from landloom.plans.inputs import (
     BARREN,
     BARREN_CLASSES,
     RANGELAND,
     RANGELAND_CLASSES,
+    load_lookups,
     load_projected_by,
 )
 from landloom.schema import MID_YEAR, MODEL_YEARS, SUBREGION
@@ -60,6 +62,19 @@ def extract_then_split(spark: SparkSession, data_dir: str, output: str | None =
     return jobs.extract_then_split(spark, *inputs, BARREN, BARREN_CLASSES, output)
 
 
+def split_landclass_per_run(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The downscaling model's input for every run: each extracted, split and written apart."""
+    output = output or fresh_folder(spark, "split_landclass_per_run")
+    allocations = load_table(spark, data_dir, "allocations")
+    projected = checkpointed(
+        extract_land(allocations, load_lookups(spark, data_dir), by=["scenario"])
+    )
+    observed = table_path(data_dir, "observed_cover")
+    return jobs.split(spark, observed, projected, BARREN, BARREN_CLASSES, output=output)
+
+
 def split_by_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split every class that the rules table names, in basin and zone projections alike."""
     output = output or fresh_folder(spark, "split_by_rules")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from landloom.plans.extraction_sql import EXTRACT_LAND, PROJECTED_KEYS
+from landloom.plans.extraction_sql import EXTRACT_LAND, EXTRACT_LAND_PER_RUN, PROJECTED_KEYS
 from landloom.plans.inputs_sql import known, listed, per_year, shares, subregion_classes
 from landloom.schema import COVER_CLASSES
 
@@ -61,6 +61,14 @@ EXTRACT_THEN_SPLIT = f"""
     )
 """
 
+_EXTRACTED_PER_RUN = f"(SELECT *, 'basin_id' AS metric FROM ({EXTRACT_LAND_PER_RUN}))"
+
+SPLIT_LANDCLASS_PER_RUN = f"""
+    SELECT scenario, region_name, glu_name, region_id, metric_id,
+        coalesce(cover_class, landclass) AS landclass, {per_year('"@" * factor')}
+    FROM {fanned_out(_EXTRACTED_PER_RUN, "RockIceDesert", ["snow", "sparse"])}
+"""
+
 SPLIT_BY_RULES = f"""
     WITH rules AS (
         SELECT DISTINCT target_landclass AS landclass, cover_class FROM split_rules
@@ -71,7 +79,8 @@ SPLIT_BY_RULES = f"""
     )
     SELECT {split_columns()} FROM (
         SELECT *,
-            CASE WHEN cover_class IS NULL THEN 1 WHEN total = 0 THEN 0 ELSE km2 / total END AS factor
+            CASE WHEN cover_class IS NULL THEN 1
+                 WHEN total = 0 THEN 0 ELSE km2 / total END AS factor
         FROM projected_land LEFT JOIN rules USING (landclass)
         LEFT JOIN parts USING (landclass, cover_class, metric, region_id, metric_id)
     )

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.distributed.staging import fresh_folder
+from landloom.distributed.staging import fresh_folder, shuffle_partitions
 from landloom.plans.inputs import BARREN, BARREN_CLASSES, load_lookups
 from landloom.sources.arrivals import replay_table
 from landloom.sources.folders import Location
@@ -79,7 +79,6 @@ def _replay(
     """The feed as a stream, and a job sized for it and for the tables that seed its state."""
     output = output or fresh_folder(spark, f"stream_{feed}")
     size = sum(Location(spark, table_path(data_dir, name)).size() for name in (feed, *seeds))
-    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _LEAST_PARTITIONS)
-    partitions = min(max(math.ceil(size / _PARTITION_BYTES), _LEAST_PARTITIONS), most)
-    job = StreamJob(spark, output, partitions=partitions)
+    needed = min(math.ceil(size / _PARTITION_BYTES), shuffle_partitions(spark))
+    job = StreamJob(spark, output, partitions=max(needed, _LEAST_PARTITIONS))
     return job, replay_table(spark, data_dir, feed, f"{output}/arrivals")

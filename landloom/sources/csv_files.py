@@ -7,7 +7,6 @@ in the requested order. Missing values are empty fields, and text is never trimm
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landloom.sources.outputs import RUN_FOLDER, arranged_by_run, replacing

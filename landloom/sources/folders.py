@@ -91,3 +91,6 @@ class OwnFolder(Location):
 
     def discard(self) -> None:
         self._files.delete(self._path, True)
+
+    def discard_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)

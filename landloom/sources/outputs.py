@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from landloom.distributed.staging import shuffle_partitions
 from landloom.sources.folders import COMPLETE_MARKER, Location
 
 RUN_FOLDER = "run_folder"
@@ -62,10 +63,9 @@ def arranged_by_run(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFr
     A large run is written by many tasks as consecutive parts. The number of ranges is fixed,
     because creating many small files takes many tasks even when the data is small.
     """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.withColumn(RUN_FOLDER, folder_name(F.col("scenario")))
-        .repartitionByRange(ranges, RUN_FOLDER, *order_by)
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), RUN_FOLDER, *order_by)
         .sortWithinPartitions(RUN_FOLDER, *order_by)
     )
 

@@ -10,7 +10,7 @@ from landloom.operators.extraction import drop_unmapped
 from landloom.operators.resurveys import latest_updates
 from landloom.operators.shares import check_classes, class_fractions, class_sums
 from landloom.schema import SUBREGION
-from landloom.streaming.running import StreamJob, merge_batch
+from landloom.streaming.running import StreamJob, first_sightings, merge_batch
 
 _DAY_MICROS = 86_400_000_000
 
@@ -83,8 +83,8 @@ def start_daily_progress(job: StreamJob, updates: DataFrame) -> list[StreamingQu
         F.date_from_unix_date(F.floor(observed / _DAY_MICROS).cast("int")).alias("survey_day"),
         (received - observed > _DAY_MICROS).alias("is_late"),
     )
-    new_updates = sightings.dropDuplicates(["update_id"]).select(*day, "update_id", "is_late")
-    new_cells = sightings.select(*day, "cell_id").dropDuplicates()
+    new_updates = first_sightings(sightings.select(*day, "update_id", "is_late"), ["update_id"])
+    new_cells = first_sightings(sightings.select(*day, "cell_id"), [*day, "cell_id"])
     progress = (
         new_updates.unionByName(new_cells, allowMissingColumns=True)
         .groupBy(*day)

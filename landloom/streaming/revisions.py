@@ -11,7 +11,7 @@ from landloom.operators.revisions import (
     merge_bursts,
     valid_revisions,
 )
-from landloom.streaming.running import StreamJob, merge_batch
+from landloom.streaming.running import StreamJob, first_sightings, merge_batch
 
 
 def start_latest_revisions(job: StreamJob, revisions: DataFrame) -> list[StreamingQuery]:
@@ -47,4 +47,4 @@ def start_revision_bursts(
         merge_batch(table, batch, bucket, lambda rows: merge_bursts(rows, quiet_minutes), batch_id)
 
     needed = revisions.select("revision_id", "scenario", "revised_at", "change_kind")
-    return [job.each_batch(as_bursts(needed.dropDuplicates(["revision_id"])), "bursts", extend)]
+    return [job.each_batch(as_bursts(first_sightings(needed, ["revision_id"])), "bursts", extend)]

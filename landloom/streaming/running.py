@@ -1,10 +1,11 @@
-"""Starting streaming queries, and the sinks that they share."""
+"""Starting streaming queries, and the steps that they share."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -102,6 +103,22 @@ def _settings_in_force(spark: SparkSession, settings: Mapping[str, object]) -> I
                 spark.conf.set(name, value)
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each message once, however often and late it is repeated. Equal keys mean equal rows.
+
+    Streaming deduplication shuffles every row to its key's task. Copies are therefore thinned out
+    where they are read, so that one endlessly repeated message cannot swamp that task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(keys))
+
+
 def merge_batch(
     table: StoredTable,
     changes: DataFrame,

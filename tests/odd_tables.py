@@ -51,7 +51,8 @@ def _settings() -> dict[str, list[dict]]:
     rules += [("snow", "water"), ("Rangeland", "Grass"), ("Rangeland", None)]
     return {
         "region_lookup": [
-            {"line_no": n, "region_name": name, "region_id": i} for n, (name, i) in enumerate(regions)
+            {"line_no": n, "region_name": name, "region_id": i}
+            for n, (name, i) in enumerate(regions)
         ],
         "basin_lookup": [
             {"line_no": n, "glu_name": name, "basin_id": i} for n, (name, i) in enumerate(basins)

@@ -95,9 +95,8 @@ def test_suggestions_equal_those_of_comparing_all_names(spark):
     draw = random.Random(2)
     names = sorted({"".join(draw.choices("abAé😀", k=draw.randrange(9))) for _ in range(500)})
     valid = draw.sample(names, 60)
-    expected = [
-        (name, best[1]) for name in names if (best := min((edits(name, v), v) for v in valid))[0] <= 2
-    ]
+    closest = {name: min((edits(name, other), other) for other in valid) for name in names}
+    expected = [(name, other) for name, (distance, other) in closest.items() if distance <= 2]
 
     def listed(values):
         return spark.createDataFrame([("basin", v) for v in values], "lookup string, name string")

@@ -7,11 +7,11 @@ import pytest
 from landloom.operators.cover_summaries import sampled_shares
 from landloom.operators.patches import cover_patches
 from landloom.operators.recovery import recover_subregions
-from landloom.plans import grid, grid_sql, projections
+from landloom.plans import grid, grid_sql, projections, splitting_sql
 from landloom.plans.inputs import load_projected_by
 from landloom.schema import COVER_CLASSES
 from landloom.sources.tables import load_table
-from tests.support import assert_same_rows, run_sql, table, tuples
+from tests.support import assert_same_rows, run_sql, save_table, table, tuples
 
 
 def cell(number: int, row: int, col: int, **values) -> dict:
@@ -95,6 +95,19 @@ def test_patches_and_recovered_subregions_equal_brute_force(spark, request, fold
     assert tuples(grid.recover_cell_subregions(spark, data)) == subregions_by_searching(cells)
 
 
+def test_recovered_cells_count_towards_the_shares(spark, odd_dir, tmp_path):
+    cells = run_sql(odd_dir, "SELECT * FROM observed_cover").to_pylist()
+    found = {
+        cell_id: {"region_id": region, "basin_id": basin}
+        for cell_id, region, basin, _ in subregions_by_searching(cells)
+    }
+    save_table(tmp_path, "observed_cover", [one | found.get(one["cell_id"], {}) for one in cells])
+    assert_same_rows(
+        grid.recovered_fractions_basin(spark, odd_dir).toArrow(),
+        run_sql(tmp_path, splitting_sql.OBSERVED_FRACTIONS_BASIN),
+    )
+
+
 def test_a_patch_that_winds_through_many_tiles(spark):
     draw = random.Random(3)
     path = set(serpent(40, 40))

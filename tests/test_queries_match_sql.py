@@ -27,6 +27,7 @@ NOT_STATED_IN_SQL = {
     "emulate_forest_change",
     "predict_missing_aez",
     "recover_cell_subregions",
+    "recovered_fractions_basin",
     "sampled_cover_shares",
 }
 

@@ -115,7 +115,8 @@ def test_a_fractional_id_stops_the_job(spark, tmp_path):
 
 def test_the_projected_table_is_not_shuffled(spark, data_dir):
     observed = load_table(spark, data_dir, "observed_cover")
-    assert shuffles(split_landclass(load_projected(spark, data_dir), observed, TARGET, CLASSES)) == 0
+    projected = load_projected(spark, data_dir)
+    assert shuffles(split_landclass(projected, observed, TARGET, CLASSES)) == 0
 
 
 def test_each_run_is_written_in_blocks_by_row_id(spark, data_dir, tmp_path):

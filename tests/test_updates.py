@@ -54,7 +54,8 @@ def test_history_periods_meet_across_hours_and_end_at_deletes(spark):
 
 def test_a_refresh_rewrites_only_revised_runs(spark, tmp_path):
     runs = ["calm", "revised", "emptied"]
-    allocations = table(spark, "allocations", [KEY | {"scenario": run, "value": 9.0} for run in runs])
+    rows = [KEY | {"scenario": run, "value": 9.0} for run in runs]
+    allocations = table(spark, "allocations", rows)
     lookups = Lookups(
         table(spark, "region_lookup", [{"line_no": 1, "region_name": "North", "region_id": 1}]),
         table(spark, "basin_lookup", [{"line_no": 1, "glu_name": "Alpha", "basin_id": 1}]),
