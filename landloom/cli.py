@@ -12,7 +12,6 @@ from landloom.jobs.split import extract_then_split, fractions, split
 from landloom.plans.catalogue import all_queries
 from landloom.schema import MODEL_YEARS
 from landloom.session import build_session
-from landloom.sources.outputs import write_table
 from landloom.sources.readers import LookupFields
 
 
@@ -57,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, job: object, *shared: argparse.ArgumentParser):
         options = commands.add_parser(name, help=_summary(job), parents=shared)
-        options.add_argument("--save", help="also store the result here, as Parquet")
+        options.add_argument("--save", help="also store the result in this new folder, as Parquet")
         options.set_defaults(job=job)
         return options
 
@@ -102,6 +101,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["fields"] = LookupFields(*(options.pop(f.name) for f in fields(LookupFields)))
     try:
         result = job(build_session(), **options)
-        (write_table(result, save) if save else result).show()
+        if save:
+            result.write.parquet(save)
+            result = result.sparkSession.read.parquet(save)
+        result.show()
     except (ValueError, FileExistsError) as refusal:
         parser.exit(2, f"landloom: {refusal}\n")

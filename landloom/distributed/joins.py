@@ -48,11 +48,13 @@ class Dimension:
 
     def join_onto(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts`` to this table; ``how`` is inner, left, semi or anti."""
+        # Spark cannot always tell a checkpoint's key columns from those it was computed from.
+        rows = self.rows.withColumns({name: as_column(name) for name in on})
         if self.fits:
-            return facts.join(F.broadcast(self.rows), list(on), how)
+            return facts.join(F.broadcast(rows), list(on), how)
         if facts.isStreaming:
-            return facts.join(self.rows, list(on), how)
-        return _salted_join(facts, self.rows, on, how)
+            return facts.join(rows, list(on), how)
+        return _salted_join(facts, rows, on, how)
 
 
 def join_dimension(

@@ -147,7 +147,8 @@ def parameter_sensitivity(
     """
     whole_run = Window.partitionBy("scenario")
     responses = (
-        series.groupBy("scenario", "landclass")
+        series.dropna("all", subset=[str(start), str(end)])
+        .groupBy("scenario", "landclass")
         .agg(area_sum(str(start)).alias("before"), area_sum(str(end)).alias("after"))
         .withColumns({f"all_{name}": F.sum(name).over(whole_run) for name in ("before", "after")})
         .where("all_before > 0 AND all_after > 0")

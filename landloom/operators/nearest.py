@@ -151,7 +151,7 @@ def _within_radius(points: DataFrame, radii: DataFrame) -> DataFrame:
     seekers = checkpointed(
         points.join(radii.where("radius > 0"), "scenario")
         .withColumn("reach", F.col("radius") + slack)
-        .withColumn("width", F.pow(2.0, F.ceil(F.log2("reach")) + 1))
+        .withColumn("width", F.pow(2.0, F.ceil(F.log2(2 * F.col("reach")))))
     )
     cells = {f"{axis}_cell": axis for axis in _AXES}
     others = _as_other(points).repartition(shuffle_partitions(points.sparkSession), "other")

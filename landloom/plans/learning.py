@@ -7,7 +7,7 @@ from landloom.distributed.staging import checkpointed, fresh_folder
 from landloom.models import clusters, emulator, loss_rules, zones
 from landloom.plans.inputs import load_series
 from landloom.schema import BASE_YEAR, END_YEAR, MID_YEAR, RUN_PARAMETERS
-from landloom.sources.outputs import write_table
+from landloom.sources.outputs import claim_output, write_table
 from landloom.sources.tables import load_table
 
 # One cell in this many is held out of training, to measure the zone model's accuracy.
@@ -19,7 +19,7 @@ def emulate_forest_change(
 ) -> DataFrame:
     """Each run's actual and predicted forest change to 2050. Saves the model for new settings.
 
-    The model goes to ``<output>/model``, which must not exist yet.
+    Load ``<output>/model`` as a ``PipelineModel`` and pass it to ``emulator.score_settings``.
     """
     output = output or fresh_folder(spark, "emulate_forest_change")
     runs = checkpointed(
@@ -31,7 +31,8 @@ def emulate_forest_change(
     )
     model = emulator.fit_emulator(runs.where(~F.col("is_test")))
     if model is not None:
-        model.save(f"{output}/model")
+        claim_output(spark, f"{output}/model")
+        model.write().overwrite().save(f"{output}/model")
     return emulator.score_settings(model, runs).drop(*RUN_PARAMETERS)
 
 

@@ -14,6 +14,7 @@ from landloom.plans.inputs import BARREN, BARREN_CLASSES
 from landloom.plans.splitting import split_landclass_basin
 from landloom.schema import MODEL_YEARS, SUBREGION
 from landloom.sources import readers
+from landloom.sources.csv_files import read_csv
 from landloom.sources.tables import load_table, table_path
 
 
@@ -104,8 +105,8 @@ def order_split_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_split_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the split by basin as CSV, and return it as the downscaling model will read it."""
     output = output or fresh_folder(spark, "sink_split_csv")
-    split_landclass_basin(spark, data_dir, output)
-    return readers.read_projected(spark, f"{output}/split").drop(readers.FILE_ORDER)
+    written = split_landclass_basin(spark, data_dir, output)
+    return read_csv(spark, f"{output}/split", written.schema)
 
 
 def _with_shares(spark: SparkSession, data_dir: str, projected: DataFrame) -> DataFrame:

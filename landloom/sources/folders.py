@@ -15,10 +15,14 @@ class Location:
         self.path = str(path)
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.name = self._path.getName()
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def parent(self) -> "Location":
+        return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -35,7 +39,7 @@ class Location:
     def first_data_file(self) -> str | None:
         """The name of this file, or of the first visible file below this folder."""
         if self._files.isFile(self._path):
-            return self._path.getName()
+            return self.name
         if not self.exists():
             return None
         entries = self._files.listStatusIterator(self._path)
@@ -86,8 +90,7 @@ class OwnFolder(Location):
     """A new, uniquely named folder. It holds only what its maker writes, who may discard that."""
 
     def __init__(self, parent: Location, prefix: str):
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
-        super().__init__(parent.spark, (parent / self.name).path)
+        super().__init__(parent.spark, (parent / f"{prefix}-{uuid.uuid4().hex}").path)
 
     def discard(self) -> None:
         self._files.delete(self._path, True)

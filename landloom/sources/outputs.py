@@ -2,28 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.distributed.staging import shuffle_partitions
-from landloom.sources.folders import COMPLETE_MARKER, Location
+from landloom.sources.folders import Location
 
 RUN_FOLDER = "run_folder"
 FILE_FOLDER = "file_folder"
 
-# How the entries of a finished or interrupted output folder begin.
-_OUTPUT_ENTRIES = (
-    "part-",
-    ".part-",
-    "_SUCCESS",
-    "._SUCCESS",
-    "_temporary",
-    ".spark-staging-",
-    COMPLETE_MARKER,
-    f"{RUN_FOLDER}=",
-    f"{FILE_FOLDER}=",
-)
-
 
 def folder_name(name: Column) -> Column:
     """A folder name that is short, portable and unique, whatever characters ``name`` holds.
@@ -36,17 +23,29 @@ def folder_name(name: Column) -> Column:
     return F.concat_ws("-", readable, F.left(F.sha2(text, 256), F.lit(24)))
 
 
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Reserve ``path`` for output that later calls may replace.
+
+    The claim is a marker beside the folder, so it survives an interrupted write. A path that
+    exists without one holds someone else's data, and is refused.
+    """
+    if not path:
+        raise ValueError("an output path is needed to write a result")
+    folder = Location(spark, path)
+    marker = folder.parent() / f"_{folder.name}.output"
+    if marker.exists():
+        return
+    if folder.exists():
+        raise FileExistsError(f"{path} exists and is not earlier output of these jobs")
+    marker.create_text("")
+
+
 def replacing(rows: DataFrame, path: str, keep_other_folders: bool = False) -> DataFrameWriter:
     """A writer that replaces earlier output at ``path``, and refuses to replace anything else.
 
     With ``keep_other_folders``, a partitioned write replaces only the folders it has rows for.
     """
-    if not path:
-        raise ValueError("an output path is needed to write a result")
-    found = Location(rows.sparkSession, path).names()
-    foreign = [name for name in found if not name.startswith(_OUTPUT_ENTRIES)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not earlier output")
+    claim_output(rows.sparkSession, path)
     mode = "dynamic" if keep_other_folders else "static"
     return rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
 

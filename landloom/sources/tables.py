@@ -83,8 +83,12 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's declared columns, refusing files that lack one."""
     table = spark.read.parquet(table_path(data_dir, name))
     require_columns(table, TABLES[name], name)
+    found = dict(table.dtypes)
     return table.selectExpr(
-        *(f"CAST({column} AS {kind}) AS {column}" for column, kind in TABLES[name].items())
+        *(
+            column if found[column] == wanted else f"CAST({column} AS {wanted}) AS {column}"
+            for column, wanted in TABLES[name].items()
+        )
     )
 
 

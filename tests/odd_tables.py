@@ -186,13 +186,18 @@ def _inbox(draw: Random) -> list[dict]:
         "projected": ["glu_name", "region_id", "metric_id", "landclass", "2010", "1999", "2010"],
     }
     fields = ["1", "1.0", '"2"', "2e0"] * 8 + ["", '""', "NA", "nan", "-.25", "x", '"a,""b"', 'a"']
+    names = {
+        "landclass": ["RockIceDesert", "NA", ""],
+        "region": ["North", '"NA"', " North", ""],
+        "land-allocation": [label or "" for label in LABELS],
+    }
     rows = []
     for number in range(30):
         kind = list(headers)[number % 3]
         titles = draw.sample(headers[kind], len(headers[kind]) - (number % 4 == 0))
         lines = [",".join(titles)]
         for _ in range(draw.choice([0, 20, 20])):
-            pools = (["RockIceDesert", "NA", ""] if t == "landclass" else fields for t in titles)
+            pools = (names.get(title, fields) for title in titles)
             lines.append(",".join(map(draw.choice, pools))[: draw.choice([0, 4, *[99] * 12])])
         ending = "\r" * (number % 2)
         rows += [

@@ -24,7 +24,7 @@ NOTHING_FITS = {
     BROADCAST_SETTING: 0,
     GROUP_ROWS_SETTING: 2,
     "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.adaptive.enabled": False,
 }
 
 _ARROW_TYPES = {

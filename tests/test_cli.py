@@ -40,8 +40,9 @@ def test_prepare_does_both(tmp_path):
 
 
 def test_a_query_result_can_be_saved(spark, data_dir, tmp_path):
-    main(["query", "resolve_lookups", "--data", data_dir, "--save", str(tmp_path)])
-    assert "shares_id" in spark.read.parquet(str(tmp_path)).columns
+    saved = str(tmp_path / "names")
+    main(["query", "resolve_lookups", "--data", data_dir, "--save", saved])
+    assert "shares_id" in spark.read.parquet(saved).columns
 
 
 def test_a_refusal_is_one_line(tmp_path, capsys):

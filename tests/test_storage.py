@@ -51,12 +51,14 @@ def test_reading_a_table_that_was_never_stored(spark, tmp_path):
 
 @pytest.mark.parametrize("write", [write_csv, write_table])
 def test_only_earlier_output_is_ever_replaced(spark, tmp_path, write):
-    precious = tmp_path / "field notes.txt"
-    precious.write_text("keep")
-    for path in (tmp_path, precious):
+    notes, foreign_table = tmp_path / "field notes.txt", tmp_path / "table"
+    notes.write_text("keep")
+    spark.range(5).write.parquet(str(foreign_table))
+    for path in (notes, foreign_table):
         with pytest.raises(FileExistsError):
             write(spark.range(1), str(path))
-    assert precious.read_text() == "keep"
+    assert notes.read_text() == "keep"
+    assert spark.read.parquet(str(foreign_table)).count() == 5
     with pytest.raises(ValueError, match="output path"):
         write(spark.range(1), "")
 
