@@ -1,216 +1,204 @@
-"""Each run's most similar run in its study, found exactly without measuring every pair.
+"""Each run's most similar run in its study, found exactly and without listing pairs of runs.
 
-The distance is the sum of absolute differences over all series and years. Adding areas up can only
-shrink it, so a run's totals per class, its *sketch*, give a cheap lower bound. So do, by the
-triangle inequality, the sketch's distances to a few pivot runs, which serve as its coordinates.
+The distance is the sum of absolute differences over all series and years. A run's areas added up
+with a fixed sign per land class can differ between two runs by no more than that distance, so a
+few such sums serve as the run's coordinates.
 
-1. Identical runs are paired off, and one of them stands for the rest.
-2. Each run is measured against a likely partner from a space-filling order of the coordinates.
-   That gives a radius within which its nearest run must lie.
-3. A grid join on the coordinates finds the runs whose lower bound is within the radius.
-4. The most promising of them is measured, which shrinks the radius, and then all that remain.
+1. Identical runs are paired off, and the first of them stands for the rest.
+2. A study's runs are ordered along a space-filling curve through their coordinates and cut into
+   blocks of bounded size. Most studies are a single block.
+3. A task finds each run's nearest run in its own block. Any nearer run lies within that radius.
+4. A grid join finds the other blocks that reach into the radius, and the run visits only those.
 
-Nothing is capped: a pair is skipped only when its lower bound proves that it cannot win or tie.
+Nothing is capped: a block or run is skipped only when a lower bound proves it cannot win or tie.
 """
 
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from landloom.distributed.joins import Dimension, join_dimension
-from landloom.distributed.ranking import number_rows
-from landloom.distributed.staging import checkpointed, shuffle_partitions
-from landloom.functions.years import add_years, each_year, year_names, years_of
+from landloom.distributed.ranking import number_within
+from landloom.distributed.staging import checkpointed
+from landloom.functions.distances import ROUNDING, nearest_residents
+from landloom.functions.years import add_years, year_names, years_of
 from landloom.operators.ensemble import PLACE_AND_CLASS, with_study
 
-_SKETCH_SLOTS = 64
-_AXES = ("axis_0", "axis_1", "axis_2")
+# Every axis can rule a block out, but only the first few span the curve and the grid.
+_AXES = tuple(f"axis_{number}" for number in range(12))
+_GRID_AXES = _AXES[:3]
+_CELL = tuple(f"{axis}_cell" for axis in _GRID_AXES)
 _CURVE_BITS = 20
-_CURVE_REACH = 4
 
-# Bounds are widened by this part of a run's size, so that rounding cannot hide a tie.
-_ROUNDING = 1e-9
+# Long runs make smaller blocks, so that a block holds about this many series at most.
+_BLOCK_SERIES = 200_000
+# With even blocks of up to four runs, no run is left alone in its block.
+_LEAST_BLOCK_RUNS = 4
 
+_BLOCK = ("study", "block")
+_PARTNERS = "scenario string, study string, other string, distance double"
 
-def nearest_runs(series: DataFrame, runs: DataFrame) -> DataFrame:
+
+def nearest_runs(series: DataFrame, runs: DataFrame, block_runs: int = 256) -> DataFrame:
     """The ``nearest_scenario`` and its ``distance`` for each run that is not alone in its study.
 
     An area that one of two runs lacks counts as 0. Ties go to the first name.
     """
-    series = checkpointed(with_study(series, runs).fillna(0.0, year_names(years_of(series))))
-    sketches = checkpointed(_sketches(series))
-    originals = sketches.groupBy("study", "fingerprint").agg(
-        F.min("scenario").alias("scenario"),
-        F.min_by("sketch", "scenario").alias("sketch"),
-        F.max("size").alias("size"),
+    years = year_names(years_of(series))
+    series = checkpointed(with_study(series, runs).fillna(0.0, years))
+    areas = series.select(
+        "scenario",
+        F.concat_ws(" ", *PLACE_AND_CLASS).alias("series"),
+        F.array(*years).alias("areas"),
     )
-    points = _along_curve(_with_coordinates(originals))
-    areas = Dimension.of_stored(series)
-
-    measured = _twins(sketches, points).unionByName(_measure(areas, _likely_partners(points)))
-    candidates = checkpointed(_within_radius(points, _radii(measured)))
-    most_promising = _least(_unmeasured(candidates, measured), "bound")
-    measured = measured.unionByName(_measure(areas, most_promising))
-    undecided = candidates.join(_radii(measured), "scenario").where("bound <= radius")
-    measured = measured.unionByName(_measure(areas, _unmeasured(undecided, measured)))
-    return _least(measured, "distance").select(
-        "scenario", "study", F.col("other").alias("nearest_scenario"), "distance"
+    profiles = checkpointed(_profiles(series))
+    placed = _in_blocks(_originals(profiles), block_runs)
+
+    residents = areas.join(placed.select("scenario", *_BLOCK), "scenario")
+    residents = residents.withColumn("radius", F.lit(float("inf")))
+    at_home = checkpointed(
+        residents.groupBy(*_BLOCK).applyInArrow(lambda own: nearest_residents(own, own), _PARTNERS)
     )
+    partners = at_home.unionByName(_twins(profiles, placed))
+    divided = placed.where("blocks > 1")
+    if not divided.isEmpty():
+        visits = checkpointed(_blocks_in_reach(divided, at_home))
+        partners = partners.unionByName(_visit(visits, areas, residents))
 
+    best = F.min(F.struct("distance", "other")).alias("best")
+    return (
+        partners.groupBy("scenario", "study")
+        .agg(best)
+        .selectExpr("scenario", "study", "best.other AS nearest_scenario", "best.distance")
+    )
 
-def _sketches(series: DataFrame) -> DataFrame:
-    """Per run: its sketch, its total absolute area, and a 128-bit digest of its non-zero series."""
+
+def _profiles(series: DataFrame) -> DataFrame:
+    """Per run: its series, total absolute area, coordinates and a 128-bit digest of its areas."""
     years = years_of(series)
-    size = add_years("abs({area})", years)
-    digests = {
-        f"digest_{seed}": F.xxhash64(F.lit(seed), *PLACE_AND_CLASS, *year_names(years))
+    size = F.col("size")
+    digests = [
+        F.bit_xor(F.when(size != 0, F.xxhash64(F.lit(seed), *PLACE_AND_CLASS, *year_names(years))))
         for seed in range(2)
-    }
-    slot = F.pmod(F.hash("landclass"), F.lit(_SKETCH_SLOTS)).alias("slot")
-    slots = series.groupBy("study", "scenario", slot).agg(
-        F.sum(add_years("{area}", years)).alias("total"),
-        F.sum(size).alias("size"),
-        *(F.bit_xor(F.when(size != 0, digest)).alias(name) for name, digest in digests.items()),
-    )
-    dense = f"transform(sequence(0, {_SKETCH_SLOTS - 1}), slot -> coalesce(totals[slot], 0D))"
+    ]
+    coordinates = [
+        F.expr(f"sum(signum(xxhash64('{axis}', landclass)) * total) AS {axis}") for axis in _AXES
+    ]
+    sums = {"size": add_years("abs({area})", years), "total": add_years("{area}", years)}
     return (
-        slots.groupBy("study", "scenario")
+        series.withColumns(sums)
+        .groupBy("study", "scenario")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", "total"))).alias("totals"),
-            F.sum("size").alias("size"),
-            F.concat_ws(":", *map(F.bit_xor, digests)).alias("fingerprint"),
+            F.count("*").alias("series_count"),
+            F.sum(size).alias("size"),
+            F.concat_ws(":", *digests).alias("digest"),
+            *coordinates,
         )
-        .withColumn("sketch", F.expr(dense))
-        .drop("totals")
     )
 
 
-def _sketch_distance(other: str) -> Column:
-    gaps = f"zip_with(sketch, {other}, (a, b) -> abs(a - b))"
-    return F.expr(f"aggregate({gaps}, 0D, (total, gap) -> total + gap)")
+def _originals(profiles: DataFrame) -> DataFrame:
+    """The first of each set of identical runs."""
+    first = F.min(F.struct("scenario", "series_count", "size", *_AXES)).alias("first")
+    return profiles.groupBy("study", "digest").agg(first).select("study", "digest", "first.*")
 
 
-def _with_coordinates(runs: DataFrame) -> DataFrame:
-    """Add each run's sketch distances to pivots picked from its study, and a bound on them."""
-    pivots = runs.groupBy("study").agg(
-        *(F.min_by("sketch", F.xxhash64(F.lit(axis), "scenario")).alias(axis) for axis in _AXES),
-        (2 * F.max("size")).alias("extent"),
+def _twins(profiles: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each copy of a run and its original, as each other's partners at distance 0."""
+    firsts = Dimension.of_stored(originals.selectExpr("study", "digest", "scenario AS original"))
+    both_ways = "stack(2, scenario, original, original, scenario) AS (scenario, other)"
+    return (
+        firsts.join_onto(profiles, ["study", "digest"])
+        .where("scenario != original")
+        .selectExpr("study", both_ways, "0D AS distance")
     )
-    placed = join_dimension(runs, pivots, ["study"])
-    return placed.withColumns({axis: _sketch_distance(axis) for axis in _AXES})
 
 
-def _along_curve(points: DataFrame) -> DataFrame:
-    """Add each run's ``place`` on a Z-order curve through its study's coordinates."""
+def _in_blocks(runs: DataFrame, block_runs: int) -> DataFrame:
+    """Add each run's ``block``, and the number of ``blocks`` in its study."""
+    capacity = F.least(F.floor(_BLOCK_SERIES / F.max("series_count")), F.lit(block_runs))
+    studies = runs.groupBy("study").agg(
+        F.ceil(F.count("*") / F.greatest(capacity, F.lit(_LEAST_BLOCK_RUNS))).alias("blocks"),
+        F.count("*").alias("run_count"),
+        *_bounding_box(_GRID_AXES),
+    )
+    sized = checkpointed(join_dimension(runs, studies, ["study"]))
+    whole = sized.where("blocks = 1").selectExpr(*runs.columns, "blocks", "0L AS block")
+    large = sized.where("blocks > 1")
+    if large.isEmpty():
+        return whole
+    ranked = number_within(_along_curve(large), ["study"], ["curve", "scenario"], "rank")
+    block = "(rank - 1) * blocks DIV run_count AS block"
+    return checkpointed(whole.unionByName(ranked.selectExpr(*runs.columns, "blocks", block)))
+
+
+def _along_curve(runs: DataFrame) -> DataFrame:
+    """Add each run's place on a Z-order ``curve`` through its study's bounding box."""
     steps = {
-        f"{axis}_step": F.zeroifnull(F.floor(F.try_divide(axis, "extent") * (2**_CURVE_BITS - 1)))
-        for axis in _AXES
+        f"{axis}_step": F.expr(
+            f"zeroifnull(floor({2**_CURVE_BITS - 1}"
+            f" * try_divide({axis} - {axis}_low, {axis}_high - {axis}_low)))"
+        )
+        for axis in _GRID_AXES
     }
-    interleaved = " + ".join(
+    interleaved_bits = " + ".join(
         f"shiftleft({step} & {1 << bit}, {bit * (len(steps) - 1) + offset})"
         for offset, step in enumerate(steps)
         for bit in range(_CURVE_BITS)
     )
-    curved = points.withColumns(steps).select(*points.columns, F.expr(interleaved).alias("curve"))
-    return number_rows(curved, ["study", "curve", "scenario"], "place")
-
+    return runs.withColumns(steps).withColumn("curve", F.expr(interleaved_bits))
 
-def _as_other(points: DataFrame, *kept: str) -> DataFrame:
-    renamed = (F.col(name).alias(f"other_{name}") for name in ("sketch", *_AXES))
-    return points.select("study", F.col("scenario").alias("other"), *renamed, *kept)
 
+def _bounding_box(axes: Sequence[str]) -> list[Column]:
+    ends = (("min", "low"), ("max", "high"))
+    return [F.expr(f"{pick}({axis}) AS {axis}_{end}") for axis in axes for pick, end in ends]
 
-def _twins(sketches: DataFrame, originals: DataFrame) -> DataFrame:
-    """Pair each copy of a run with the first of its identical runs, at distance 0."""
-    firsts = originals.select("study", "fingerprint", F.col("scenario").alias("low"))
-    copies = Dimension.of_stored(firsts).join_onto(sketches, ["study", "fingerprint"])
-    pairs = copies.selectExpr("study", "low", "scenario AS high", "0D AS distance")
-    return _both_ways(checkpointed(pairs.where("low != high")))
-
-
-def _likely_partners(points: DataFrame) -> DataFrame:
-    """Pair each run with the one of least sketch distance among its neighbours on the curve."""
-    places = F.sequence(F.col("place") - _CURVE_REACH, F.col("place") + _CURVE_REACH)
-    neighbours = (
-        points.withColumn("place", F.explode(places))
-        .join(_as_other(points, "place"), ["study", "place"])
-        .where("scenario != other")
-        .withColumn("bound", _sketch_distance("other_sketch"))
-    )
-    return _least(neighbours, "bound").drop("bound")
 
-
-def _within_radius(points: DataFrame, radii: DataFrame) -> DataFrame:
-    """All pairs whose lower ``bound`` is within the first run's radius.
+def _blocks_in_reach(placed: DataFrame, at_home: DataFrame) -> DataFrame:
+    """Each run with its ``radius`` and every other ``block`` that may hold a run within it.
 
     A run searches the grid whose cells are the next power of two above its diameter, so it meets
-    at most two cells per axis. Every run is entered in each grid that its study searches.
+    at most two cells per axis. Every block is entered in each grid that its study searches.
     """
-    slack = _ROUNDING * (F.col("size") + F.col("radius"))
-    seekers = checkpointed(
-        points.join(radii.where("radius > 0"), "scenario")
-        .withColumn("reach", F.col("radius") + slack)
+    radii = at_home.selectExpr("scenario", "distance AS radius")
+    seekers = (
+        placed.withColumnRenamed("block", "home")
+        .join(radii, "scenario")
+        .withColumn("reach", F.col("radius") + ROUNDING * (F.col("radius") + F.col("size")))
         .withColumn("width", F.pow(2.0, F.ceil(F.log2(2 * F.col("reach")))))
     )
-    cells = {f"{axis}_cell": axis for axis in _AXES}
-    others = _as_other(points).repartition(shuffle_partitions(points.sparkSession), "other")
-    entries = join_dimension(others, seekers.select("study", "width").distinct(), ["study"])
-    entries = entries.withColumns(
-        {cell: F.expr(f"floor(other_{axis} / width)") for cell, axis in cells.items()}
+    own_cell = [F.expr(f"floor({axis} / width) AS {axis}_cell") for axis in _GRID_AXES]
+    entries = (
+        join_dimension(placed, seekers.select("study", "width").distinct(), ["study"])
+        .groupBy(*_BLOCK, "width", *own_cell)
+        .agg(*_bounding_box(_AXES))
     )
-
-    def probe(rows: DataFrame, cell: str) -> DataFrame:
-        ends = (F.expr(f"floor(({cells[cell]} {sign} reach) / width)") for sign in "-+")
-        return rows.withColumn(cell, F.explode(F.array_distinct(F.array(*ends))))
-
+    probes = seekers
+    for axis, cell in zip(_GRID_AXES, _CELL):
+        ends = f"floor(({axis} - reach) / width), floor(({axis} + reach) / width)"
+        probes = probes.withColumn(cell, F.expr(f"explode(array_distinct(array({ends})))"))
+    overlaps = (f"{axis} BETWEEN {axis}_low - reach AND {axis}_high + reach" for axis in _AXES)
     return (
-        join_dimension(entries, reduce(probe, cells, seekers), ["study", "width", *cells])
-        .where("scenario != other")
-        .where(" AND ".join(f"abs({axis} - other_{axis}) <= reach" for axis in _AXES))
-        .withColumn("bound", _sketch_distance("other_sketch") - slack)
-        .where("bound <= radius")
-        .select("study", "scenario", "other", "bound")
-    )
-
-
-def _measure(areas: Dimension, pairs: DataFrame) -> DataFrame:
-    """The exact ``distance`` of each pair, worked out once and listed in both directions.
-
-    One run may be in very many pairs, so the pairs are the side that is spread over the tasks.
-    """
-    years = years_of(areas.rows)
-    pair = ["study", "low", "high"]
-    members = checkpointed(
-        pairs.selectExpr("least(scenario, other) AS low", "greatest(scenario, other) AS high")
-        .repartition(shuffle_partitions(pairs.sparkSession), "low", "high")
+        join_dimension(probes, entries, ["study", "width", *_CELL])
+        .where(" AND ".join(["block != home", *overlaps]))
+        .select("scenario", "series_count", "radius", *_BLOCK)
         .distinct()
-        .selectExpr("low", "high", "stack(2, low, 1D, high, -1D) AS (scenario, sign)")
-    )
-    distances = (
-        areas.join_onto(members, ["scenario"])
-        .groupBy(*pair, *PLACE_AND_CLASS)
-        .agg(*each_year("sum(sign * {area})", years))
-        .groupBy(*pair)
-        .agg(F.sum(add_years("abs({area})", years)).alias("distance"))
     )
-    return _both_ways(checkpointed(distances))
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    directions = "stack(2, low, high, high, low) AS (scenario, other)"
-    return pairs.selectExpr("study", directions, "distance")
-
-
-def _radii(measured: DataFrame) -> DataFrame:
-    return measured.groupBy("scenario").agg(F.min("distance").alias("radius"))
 
 
-def _unmeasured(pairs: DataFrame, measured: DataFrame) -> DataFrame:
-    return pairs.join(measured, ["scenario", "other"], "anti")
+def _visit(visits: DataFrame, areas: DataFrame, residents: DataFrame) -> DataFrame:
+    """Compare runs with the blocks they visit. A much-visited block receives them in parties."""
+    parties = F.ceil(F.sum("series_count") / _BLOCK_SERIES).alias("parties")
+    crowds = Dimension.measure(visits.groupBy(*_BLOCK).agg(parties))
+    visitors = areas.join(crowds.join_onto(visits, _BLOCK), "scenario")
+    columns = [*_BLOCK, "scenario", "radius", "series", "areas"]
 
+    def by_party(rows: DataFrame, party: str) -> GroupedData:
+        # Both sides stem from one table, and a cogroup needs each to have columns of its own.
+        own_columns = (f"{name} AS {name}" for name in columns)
+        return rows.selectExpr(*own_columns, f"{party} AS party").groupBy(*_BLOCK, "party")
 
-def _least(pairs: DataFrame, measure: str) -> DataFrame:
-    """Each run's partner of least ``measure``, ties going to the first name."""
-    best = pairs.groupBy("study", "scenario").agg(F.min(F.struct(measure, "other")).alias("best"))
-    return best.select("study", "scenario", "best.*")
+    guests = by_party(visitors, "pmod(xxhash64(scenario), parties)")
+    hosts = by_party(crowds.join_onto(residents, _BLOCK), "explode(sequence(0L, parties - 1))")
+    return guests.cogroup(hosts).applyInArrow(nearest_residents, _PARTNERS)

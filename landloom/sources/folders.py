@@ -1,5 +1,6 @@
 """Listings and small marker files on any file system that the Spark session can reach."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path)
+        self.path = os.fspath(path)
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.name = self._path.getName()

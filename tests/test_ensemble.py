@@ -17,7 +17,7 @@ SERIES_SCHEMA = (
 )
 
 
-def nearest_in_one_study(spark, areas: np.ndarray) -> list[tuple]:
+def nearest_in_one_study(spark, areas: np.ndarray, block_runs: int) -> list[tuple]:
     """``areas`` is indexed by run, class and year; NaN stands for an absent row."""
     names = [f"run{number:05}" for number in range(len(areas))]
     rows = [
@@ -27,7 +27,7 @@ def nearest_in_one_study(spark, areas: np.ndarray) -> list[tuple]:
         if position == 0 or not np.isnan(years).all()
     ]
     runs = table(spark, "model_runs", [{"scenario": name, "study": "study"} for name in names])
-    found = nearest.nearest_runs(spark.createDataFrame(rows, SERIES_SCHEMA), runs)
+    found = nearest.nearest_runs(spark.createDataFrame(rows, SERIES_SCHEMA), runs, block_runs)
     return [(names.index(row[2]), row[3]) for row in tuples(found)]
 
 
@@ -38,28 +38,28 @@ def nearest_by_brute_force(areas: np.ndarray) -> list[tuple]:
     return list(zip(distances.argmin(axis=1).tolist(), distances.min(axis=1).tolist()))
 
 
-def test_nearest_runs_with_ties_gaps_and_negative_areas(spark):
+@pytest.mark.parametrize("block_runs", [4, 256])
+def test_nearest_runs_with_ties_gaps_and_negative_areas(spark, nothing_fits, block_runs):
     areas = np.random.default_rng(0).choice([np.nan, -1.0, -0.0, 0.0, 1.0, 2.0], size=(150, 3, 2))
     areas[:2] = [[[np.nan, 0.0]], [[0.0, -0.0]]]
-    assert nearest_in_one_study(spark, areas) == nearest_by_brute_force(areas)
+    assert nearest_in_one_study(spark, areas, block_runs) == nearest_by_brute_force(areas)
 
 
-def test_a_large_study_with_many_copies_measures_few_pairs(spark, monkeypatch):
+def test_runs_of_a_large_study_with_many_copies_visit_few_blocks(spark, monkeypatch):
     draw = np.random.default_rng(1)
     responses = draw.normal(size=(3, 8, 1)) * np.array([20, 40])
     areas = np.round(8 * (100 + np.tensordot(draw.random((1500, 3)), responses, axes=1))) / 8
     areas[500:1000] = areas[1200]
 
-    measure, measured = nearest._measure, []
+    visit, counts = nearest._visit, []
 
-    def counting(series, pairs):
-        distances = measure(series, pairs)
-        measured.append(distances.count() // 2)
-        return distances
+    def counting(visits, *tables):
+        counts.append(visits.count())
+        return visit(visits, *tables)
 
-    monkeypatch.setattr(nearest, "_measure", counting)
-    assert nearest_in_one_study(spark, areas) == nearest_by_brute_force(areas)
-    assert sum(measured) < 3 * len(areas)
+    monkeypatch.setattr(nearest, "_visit", counting)
+    assert nearest_in_one_study(spark, areas, block_runs=32) == nearest_by_brute_force(areas)
+    assert 0 < sum(counts) < 3 * len(areas)
 
 
 def test_lineage_of_long_chains_loops_and_a_popular_baseline(spark):
