@@ -61,9 +61,6 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     single = command("extract", extract, _extraction_options())
-    single.add_argument("--strict", action="store_true", help="stop at an undecodable label")
-    single.add_argument("--keep-empty-years", action="store_true")
-
     command("extract-runs", extract_runs, _extraction_options())
 
     command("fractions", fractions, _share_options()).add_argument("--metric", default="basin_id")
@@ -77,7 +74,11 @@ def _parser() -> argparse.ArgumentParser:
 
     both = command("prepare", extract_then_split, _extraction_options(), _share_options())
     both.add_argument("--target", required=True)
-    both.add_argument("--strict", action="store_true", help="stop at an undecodable label")
+    for options in (single, both):
+        options.add_argument("--strict", action="store_true", help="stop at an undecodable label")
+        options.add_argument(
+            "--keep-empty-years", action="store_true", help="give years without rows a column of 0"
+        )
 
     query = command("query", run_query)
     query.add_argument("name", choices=all_queries(), metavar="name")

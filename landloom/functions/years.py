@@ -16,10 +16,10 @@ AREA_SUM = "coalesce(sum(nanvl({area}, NULL)), 0D)"
 
 
 def ascending_years(years: Iterable[int | str]) -> list[int]:
-    """The distinct years in ascending order. Refuses an empty list."""
+    """The distinct years in ascending order. Refuses an empty list and impossible years."""
     ordered = sorted({int(year) for year in years})
-    if not ordered:
-        raise ValueError("the list of years is empty")
+    if not ordered or ordered[0] < 1 or ordered[-1] > 9999:
+        raise ValueError(f"a non-empty list of years from 1 to 9999 is needed, not {ordered}")
     return ordered
 
 
@@ -30,7 +30,7 @@ def year_names(years: Iterable[int]) -> list[str]:
 
 def years_of(wide: DataFrame) -> list[int]:
     """The years for which ``wide`` has a column, ascending."""
-    return sorted(int(name) for name in wide.columns if re.fullmatch("[1-9][0-9]{3}", name))
+    return sorted(int(name) for name in wide.columns if re.fullmatch("[1-9][0-9]{0,3}", name))
 
 
 def _fill(template: str, year: int) -> str:

@@ -90,14 +90,20 @@ def extract(
 
     projected = project_series(series, lookups, years, (), keep_empty_years, grammar)
     projected = rename_fields(projected, fields.region_name, fields.basin_name)
-    if output and write is not False:
+    if write is False or not output:
+        return projected
+
+    def write_projected() -> DataFrame:
+        table = checkpointed(projected)
+        write_csv(table, f"{output}/projected", key_order(fields))
+        return table
+
+    def set_aside() -> None:
         undecodable = undecodable_rows(rows, years, grammar).where(F.lit(culprit is not None))
-        run_together(
-            spark,
-            lambda: write_csv(projected, f"{output}/projected", key_order(fields)),
-            lambda: write_table(undecodable, f"{output}/undecodable"),
-        )
-    return projected
+        write_table(undecodable, f"{output}/undecodable")
+
+    written, _ = run_together(spark, write_projected, set_aside)
+    return written
 
 
 def extract_runs(

@@ -77,6 +77,7 @@ def extract_then_split(
     *,
     years: Iterable[int] = MODEL_YEARS,
     fields: LookupFields = STANDARD_FIELDS,
+    keep_empty_years: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Go from a model export to the downscaling model's input, split by basin.
@@ -90,18 +91,16 @@ def extract_then_split(
     cells = read_observed(spark, observed, classes, "basin_id")
 
     inputs = (allocations, region_lookup, basin_lookup)
-    origin = json.dumps(
-        [years, asdict(fields), strict, *(Location(spark, path).signature() for path in inputs)]
-    )
+    options = {"years": years, "keep_empty_years": keep_empty_years, "strict": strict}
+    signatures = [Location(spark, path).signature() for path in inputs]
+    origin = json.dumps([options, asdict(fields), signatures])
     handover = Location(spark, f"{output}/projected")
     if not handover.is_complete(origin):
-        extract(
-            spark, *inputs, output, years=years, fields=fields, keep_empty_years=True, strict=strict
-        )
+        extract(spark, *inputs, output, fields=fields, **options)
         handover.mark_complete(origin)
 
-    projected = read_projected(spark, handover.path, years).drop(FILE_ORDER)
-    blocks = split_in_blocks(projected, cells, target, classes, "basin_id", years)
+    projected = read_projected(spark, handover.path).drop(FILE_ORDER)
+    blocks = split_in_blocks(projected, cells, target, classes, "basin_id")
     numbered = number_rows(blocks, [block_order(), *key_order(fields)], "line_no")
     write_csv(numbered, f"{output}/split", without=[BLOCK, "line_no"])
     return numbered.select("line_no", *map(quoted, projected.columns))

@@ -1,5 +1,6 @@
 """A cheap stand-in for the land-use model: forest change predicted from a run's parameters."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -8,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.operators.series import with_cover_class
+from landloom.operators.series import forest_areas
 from landloom.schema import BASE_YEAR, MID_YEAR, RUN_PARAMETERS
 
 TEST_RUNS_FROM = datetime(2025, 4, 1, tzinfo=timezone.utc)
@@ -21,24 +22,21 @@ def forest_ratios(
     series: DataFrame,
     class_map: DataFrame,
     runs: DataFrame,
-    test_from: datetime = TEST_RUNS_FROM,
-    start: int = BASE_YEAR,
     end: int = MID_YEAR,
+    by: Sequence[str] = (),
+    test_from: datetime = TEST_RUNS_FROM,
 ) -> DataFrame:
-    """Each registered run's parameters and ``actual_ratio`` of forest at ``end`` to ``start``.
+    """Per registered run and ``by``: its parameters and ``actual_ratio`` of forest to that of 2010.
 
     Runs started at or after ``test_from`` are marked ``is_test``.
     """
-    forest = (
-        with_cover_class(series, class_map, ["forest"])
-        .groupBy("scenario")
-        .agg(F.sum(str(start)).alias("before"), F.sum(str(end)).alias("after"))
-        .where("before > 0 AND after IS NOT NULL")
-    )
-    return forest.join(runs, "scenario").select(
+    forest = forest_areas(series, class_map, ["scenario", *by], BASE_YEAR, end)
+    comparable = forest.where("start_area > 0 AND end_area IS NOT NULL")
+    return comparable.join(runs, "scenario").select(
         "scenario",
+        *by,
         (F.col("started_at") >= test_from).alias("is_test"),
-        (F.col("after") / F.col("before")).alias("actual_ratio"),
+        (F.col("end_area") / F.col("start_area")).alias("actual_ratio"),
         *RUN_PARAMETERS,
     )
 

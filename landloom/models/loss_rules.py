@@ -14,34 +14,19 @@ from pyspark.sql import functions as F
 from landloom.distributed.joins import join_dimension
 from landloom.distributed.staging import checkpointed
 from landloom.functions.areas import known
-from landloom.models.emulator import TEST_RUNS_FROM
-from landloom.operators.series import with_cover_class
-from landloom.schema import BASE_YEAR, END_YEAR, RUN_PARAMETERS
+from landloom.models.emulator import forest_ratios
+from landloom.schema import END_YEAR, RUN_PARAMETERS
 
 _CUT_QUANTILES = [step / 8 for step in range(1, 8)]
 _COUNTS = ("run_count", "severe_count", "test_count", "test_severe_count")
 
 
 def regional_forest_loss(
-    series: DataFrame,
-    class_map: DataFrame,
-    runs: DataFrame,
-    start: int = BASE_YEAR,
-    end: int = END_YEAR,
+    series: DataFrame, class_map: DataFrame, runs: DataFrame, end: int = END_YEAR
 ) -> DataFrame:
     """Per registered run and region: its parameters and the part of its forest lost (``loss``)."""
-    forest = (
-        with_cover_class(series, class_map, ["forest"])
-        .groupBy("scenario", "region_id")
-        .agg(F.sum(str(start)).alias("before"), F.sum(str(end)).alias("after"))
-        .where("before > 0 AND after IS NOT NULL")
-    )
-    return forest.join(runs, "scenario").select(
-        "region_id",
-        (1 - F.col("after") / F.col("before")).alias("loss"),
-        (F.col("started_at") >= TEST_RUNS_FROM).alias("is_test"),
-        *RUN_PARAMETERS,
-    )
+    ratios = forest_ratios(series, class_map, runs, end, by=["region_id"])
+    return ratios.selectExpr("region_id", "1 - actual_ratio AS loss", "is_test", *RUN_PARAMETERS)
 
 
 def discover_rules(
@@ -57,9 +42,12 @@ def discover_rules(
     """
     losses = checkpointed(losses)
     histogram = checkpointed(_histogram(losses, severe_quantile))
+    regions = histogram.groupBy("region_id", "severe_loss").agg(
+        F.sum("run_count").alias("all_runs"), F.sum("severe_count").alias("all_severe")
+    )
     uncovered, found = histogram, []
     for rule_no in range(1, max_rules + 1):
-        best = checkpointed(_best_rules(uncovered, least_severe))
+        best = checkpointed(_best_rules(uncovered, regions, least_severe))
         found.append(best.withColumn("rule_no", F.lit(rule_no)))
         uncovered = (
             uncovered.join(best.select("region_id", "conditions"), "region_id")
@@ -68,7 +56,7 @@ def discover_rules(
         )
     return (
         reduce(DataFrame.unionByName, found)
-        .join(_region_totals(histogram), "region_id")
+        .join(regions, "region_id")
         .selectExpr(
             "region_id",
             "rule_no",
@@ -112,14 +100,8 @@ def _histogram(losses: DataFrame, severe_quantile: float) -> DataFrame:
     )
 
 
-def _region_totals(histogram: DataFrame) -> DataFrame:
-    return histogram.groupBy("region_id", "severe_loss").agg(
-        F.sum("run_count").alias("all_runs"), F.sum("severe_count").alias("all_severe")
-    )
-
-
-def _best_rules(histogram: DataFrame, least_severe: int) -> DataFrame:
-    """Each region's rule with the most severe runs beyond those that chance would give it."""
+def _best_rules(histogram: DataFrame, regions: DataFrame, least_severe: int) -> DataFrame:
+    """Each region's rule with the most severe runs beyond those that the region's rate predicts."""
     singles = [f"transform({name}, a -> array(a))" for name in RUN_PARAMETERS]
     doubles = [
         f"flatten(transform({one}, a -> transform({other}, b -> array(a, b))))"
@@ -132,7 +114,7 @@ def _best_rules(histogram: DataFrame, least_severe: int) -> DataFrame:
         histogram.withColumn("conditions", rules_met)
         .groupBy("region_id", "conditions")
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        .join(_region_totals(histogram), "region_id")
+        .join(regions, "region_id")
         .where((F.col("severe_count") >= least_severe) & (surplus > 0))
         .groupBy("region_id")
         .agg(F.min_by(F.struct("conditions", *_COUNTS), preference).alias("best"))

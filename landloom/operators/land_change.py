@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landloom.distributed.staging import checkpointed
 from landloom.functions.labels import HIGH_MANAGEMENT, IRRIGATED, STANDARD_GRAMMAR
 from landloom.functions.years import consecutive, each_year, known_points, stack_years, years_of
-from landloom.operators.series import sum_series, with_cover_class
+from landloom.operators.series import forest_areas, sum_series
 from landloom.schema import BASE_YEAR, END_YEAR, SERIES_KEY, SUBREGION
 
 
@@ -132,9 +132,7 @@ def top_forest_loss(
 ) -> DataFrame:
     """The ``basins`` whole basins of each run that lose the most forest, ties to the lower id."""
     losses = (
-        with_cover_class(series, class_map, ["forest"])
-        .groupBy("scenario", "metric_id")
-        .agg(F.sum(str(start)).alias("start_area"), F.sum(str(end)).alias("end_area"))
+        forest_areas(series, class_map, ["scenario", "metric_id"], start, end)
         .withColumn("loss", F.col("start_area") - F.col("end_area"))
         .where("loss > 0")
     )

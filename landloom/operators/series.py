@@ -59,6 +59,17 @@ def cover_totals(series: DataFrame, class_map: DataFrame, year: int) -> DataFram
     return with_cover_class(series, class_map).groupBy(*SUBREGION).agg(*sums)
 
 
+def forest_areas(
+    series: DataFrame, class_map: DataFrame, keys: Sequence[str], start: int, end: int
+) -> DataFrame:
+    """The forest's ``start_area`` and ``end_area`` per ``keys``; null for a year without forest."""
+    return (
+        with_cover_class(series, class_map, ["forest"])
+        .groupBy(*keys)
+        .agg(F.sum(str(start)).alias("start_area"), F.sum(str(end)).alias("end_area"))
+    )
+
+
 def class_areas_long(
     allocations: DataFrame, lookups: Lookups, years: Sequence[int] = MODEL_YEARS
 ) -> DataFrame:

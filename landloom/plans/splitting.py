@@ -59,7 +59,9 @@ def extract_then_split(spark: SparkSession, data_dir: str, output: str | None =
     output = output or fresh_folder(spark, "extract_then_split")
     tables = ("allocations", "region_lookup", "basin_lookup", "observed_cover")
     inputs = (table_path(data_dir, name) for name in tables)
-    return jobs.extract_then_split(spark, *inputs, BARREN, BARREN_CLASSES, output)
+    return jobs.extract_then_split(
+        spark, *inputs, BARREN, BARREN_CLASSES, output, keep_empty_years=True
+    )
 
 
 def split_landclass_per_run(

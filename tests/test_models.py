@@ -157,7 +157,7 @@ def test_rule_figures_can_be_recounted_and_hold_on_test_runs(spark, data_root):
     data = str(data_root / "sf0.1")
     losses = run_sql(data, learning_sql.REGIONAL_FOREST_LOSS).to_pandas()
     rules = learning.discover_loss_drivers(spark, data).toPandas()
-    assert rules.region_id.nunique() > 10
+    assert rules.region_id.nunique() > 10 and (rules.lift > 1).all()
     flagged, tested = [], []
     for region, listed in rules.sort_values("rule_no").groupby("region_id"):
         runs = losses[losses.region_id == region]
