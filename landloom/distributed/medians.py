@@ -29,15 +29,48 @@ def yearly_medians(wide: DataFrame, keys: Sequence[str], member: str) -> DataFra
     ``member`` is a column that tells a group's rows apart. ``wide`` is read several times, so it
     should be cheap to compute. An even count gives the mean of the two middle values.
     """
-    limit = int(wide.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    small, crowded = _by_size(wide, keys)
+    medians = _sorted_in_memory(small, keys)
+    return medians if crowded is None else medians.unionByName(_selected(crowded, keys, member))
+
+
+def with_medians(wide: DataFrame, keys: Sequence[str], member: str, **templates: str) -> DataFrame:
+    """Add to each row its group's median of every year template, as ``<name>_<year>``.
+
+    A template may use the medians of those before it, and all of them together shuffle small
+    groups only once. ``count_<year>`` is added too: the number of the group's non-null areas.
+    """
+    years = years_of(wide)
+    small, crowded = _by_size(wide, keys)
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    small = small.select("*", *each_year(f"count({{area}}) {group}", years, "count_"))
+    for name, template in templates.items():
+        small = small.select("*", *each_year(f"median({template}) {group}", years, f"{name}_"))
+    if crowded is None:
+        return small
+
+    counts = crowded.groupBy(*keys).agg(*each_year("count({area})", years, "count_"))
+    for name, template in templates.items():
+        values = crowded.select(*keys, member, "group_rows", *each_year(template, years))
+        medians = _selected(values, keys, member)
+        crowded = join_dimension(
+            crowded, medians.select(*keys, *each_year("{area}", years, f"{name}_")), keys
+        )
+    return small.unionByName(join_dimension(crowded, counts, keys).drop("group_rows"))
+
+
+def _group_limit(wide: DataFrame) -> int:
+    return int(wide.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
+def _by_size(wide: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that fit in memory, and any others with their ``group_rows``."""
     sizes = wide.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    crowded = checkpointed(sizes.where(F.col("group_rows") > limit))
+    crowded = checkpointed(sizes.where(F.col("group_rows") > _group_limit(wide)))
     if crowded.isEmpty():
-        return _sorted_in_memory(wide, keys)
+        return wide, None
     rows = Dimension.of_stored(crowded).join_onto(wide, keys, "left")
-    return _sorted_in_memory(rows.where("group_rows IS NULL"), keys).unionByName(
-        _selected(rows.where("group_rows IS NOT NULL"), keys, member, limit // 2)
-    )
+    return rows.where("group_rows IS NULL").drop("group_rows"), rows.where("group_rows IS NOT NULL")
 
 
 def _sorted_lists(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,11 +84,11 @@ def _sorted_in_memory(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _sorted_lists(wide, keys).select(*keys, *each_year(middle, years_of(wide)))
 
 
-def _selected(wide: DataFrame, keys: Sequence[str], member: str, sample_rows: int) -> DataFrame:
+def _selected(wide: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     years = years_of(wide)
     cell = [*keys, "year"]
     values = wide.select(*keys, member, stack_years(years, area="{area}")).where("area IS NOT NULL")
-    guesses = _sampled_brackets(wide, keys, member, sample_rows)
+    guesses = _sampled_brackets(wide, keys, member)
     brackets = Dimension.measure(_confirmed_brackets(values, guesses, cell))
     inside = brackets.join_onto(values, cell).where("NOT holds OR area BETWEEN low AND high")
     inside = checkpointed(inside.select(*cell, member, "area", "lower_rank", "upper_rank"))
@@ -67,11 +100,9 @@ def _selected(wide: DataFrame, keys: Sequence[str], member: str, sample_rows: in
     )
 
 
-def _sampled_brackets(
-    wide: DataFrame, keys: Sequence[str], member: str, sample_rows: int
-) -> DataFrame:
+def _sampled_brackets(wide: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Per group and year, values ``low`` and ``high`` that very likely enclose the median."""
-    sample = wide.where(F.pmod(F.xxhash64(member), "group_rows") < sample_rows)
+    sample = wide.where(F.pmod(F.xxhash64(member), "group_rows") < _group_limit(wide) // 2)
     reach = f"{_BRACKET_ERRORS / 2}D * sqrt(size(areas))"
     return (
         _sorted_lists(sample, keys)

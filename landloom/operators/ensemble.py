@@ -7,8 +7,8 @@ the runs of a group in one task unless it has counted them first.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landloom.distributed.joins import Dimension, join_dimension
-from landloom.distributed.medians import yearly_medians
+from landloom.distributed.joins import Dimension
+from landloom.distributed.medians import with_medians, yearly_medians
 from landloom.distributed.staging import checkpointed
 from landloom.functions.areas import area_sum
 from landloom.functions.years import each_year, stack_years, years_of
@@ -75,28 +75,26 @@ def outlier_areas(
     """
     years = years_of(series)
     peers = ["study", *PLACE_AND_CLASS]
-    series = checkpointed(with_study(series, runs))
-
-    run_counts = series.groupBy(*peers).agg(*each_year("count({area})", years, "runs_"))
-    if_enough_runs = f"if(runs_{{year}} >= {least_runs}, {{area}}, NULL)"
-    medians = (
-        yearly_medians(series, peers, "scenario")
-        .join(run_counts, peers)
-        .select(*peers, *each_year(if_enough_runs, years, "median_"))
-    )
-    centred = checkpointed(join_dimension(series, medians, peers))
-    distances = centred.select("scenario", *peers, *each_year("abs({area} - median_{year})", years))
-    typical = yearly_medians(distances, peers, "scenario").select(
-        *peers, *each_year("{area}", years, "deviation_")
+    compared = with_medians(
+        checkpointed(with_study(series, runs)),
+        peers,
+        "scenario",
+        median="{area}",
+        deviation="abs({area} - median_{year})",
     )
     per_year = stack_years(
-        years, area="{area}", median_area="median_{year}", median_deviation="deviation_{year}"
+        years,
+        area="{area}",
+        median_area="median_{year}",
+        median_deviation="deviation_{year}",
+        run_count="count_{year}",
     )
     distance = F.abs(F.col("area") - F.col("median_area"))
     return (
-        join_dimension(centred, typical, peers)
-        .select("scenario", *peers, per_year)
+        compared.select("scenario", *peers, per_year)
+        .where(F.col("run_count") >= least_runs)
         .where((distance > deviations * F.col("median_deviation")) & (distance > least_distance))
+        .drop("run_count")
     )
 
 
