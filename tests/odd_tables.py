@@ -188,6 +188,7 @@ def _inbox(draw: Random) -> list[dict]:
     fields = ["1", "1.0", '"2"', "2e0"] * 8 + ["", '""', "NA", "nan", "-.25", "x", '"a,""b"', 'a"']
     names = {
         "landclass": ["RockIceDesert", "NA", ""],
+        "Year": ["2010", "2015.0", "2.1e3", "2012", "2010.5", "NA"],
         "region": ["North", '"NA"', " North", ""],
         "land-allocation": [label or "" for label in LABELS],
     }
