@@ -1,5 +1,9 @@
 """All lines in this module are made up for the tests, and many are corrupted on purpose."""
 
+from contextlib import suppress
+from decimal import Decimal, InvalidOperation
+from itertools import product
+
 from pyspark.sql import functions as F
 
 from landloom.functions.csv_text import decimal_number, field_text, raw_fields, whole_number
@@ -68,6 +72,43 @@ def test_whole_numbers(spark):
     assert evaluate(spark, whole_number, expected) == expected
 
 
+def all_texts(alphabet: str, longest: int) -> list[str]:
+    lengths = range(1, longest + 1)
+    return ["".join(letters) for n in lengths for letters in product(alphabet, repeat=n)]
+
+
+def test_every_short_line_splits_as_its_fields_would_be_written(spark):
+    longest = 7
+    spellings = [("a" * n, "a" * n) for n in range(longest + 1)]
+    spellings += [
+        ('"' + text.replace('"', '""') + '"', text) for text in ["", *all_texts('a,"', longest - 2)]
+    ]
+
+    def well_formed(room):
+        for written, text in spellings:
+            if len(written) <= room:
+                yield written, [text or None]
+                for rest, fields in well_formed(room - len(written) - 1):
+                    yield f"{written},{rest}", [text or None, *fields]
+
+    expected = dict.fromkeys(all_texts('a,"', longest)) | dict(well_formed(longest))
+    fields = evaluate(spark, lambda text: F.transform(raw_fields(text), field_text), expected)
+    assert fields == expected
+
+
+def test_every_short_number_reads_as_in_exact_arithmetic(spark):
+    texts = all_texts("017.e-+", 5)
+    decimals, wholes = dict.fromkeys(texts), dict.fromkeys(texts)
+    for text in texts:
+        with suppress(InvalidOperation):
+            number = Decimal(text)
+            decimals[text] = float(number)
+            if number == int(number) and abs(number) < 2**63:
+                wholes[text] = int(number)
+    assert evaluate(spark, decimal_number, texts) == decimals
+    assert evaluate(spark, whole_number, texts) == wholes
+
+
 ALLOCATION_LINES = [
     'value,"Year",note,region,land-allocation,value\r',
     "1.5,2010.0,x,NA,Forest_Alpha,ignored\r",

@@ -1,10 +1,11 @@
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from landloom.distributed.staging import fresh_folder, shared_folder
-from landloom.sources.csv_files import write_csv
+from landloom.sources.csv_files import read_csv, write_csv
 from landloom.sources.outputs import write_table
 from landloom.sources.readers import read_observed
 from landloom.sources.stored import StoredTable
@@ -63,6 +64,18 @@ def test_only_earlier_output_is_ever_replaced(spark, tmp_path, write):
         write(spark.range(1), "")
 
 
+def test_any_text_and_area_survive_a_csv_folder(spark, tmp_path):
+    # Text made up for the test from the characters that CSV handles worst.
+    characters = [*'",\\#\'\r\n\t aé😀', "\ufeff", "\u2028", "\x01", "NA"]
+    texts = [None, "", "x" * 100_000]
+    texts += ["".join(letters) for n in (1, 2, 3) for letters in product(characters, repeat=n)]
+    areas = [None, 0.1, -1e-320, 1.7976931348623157e308, 1 / 3, float("inf")]
+    rows = [(text, number, areas[number % len(areas)], text) for number, text in enumerate(texts)]
+    written = spark.createDataFrame(rows, "first string, number long, area double, last string")
+    write_csv(written, str(tmp_path / "csv"), ["number"])
+    assert tuples(read_csv(spark, str(tmp_path / "csv"), written.schema)) == tuples(written)
+
+
 def test_csv_files_with_different_column_orders_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("region_id,basin_id,snow\n1,2,3\n")
     (tmp_path / "b.csv").write_text("snow,basin_id,region_id\n3,2,1\n")
