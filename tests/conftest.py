@@ -10,9 +10,12 @@ from tests.support import NOTHING_FITS, settings
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+    small_data = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
+        "spark.driver.memory": "6g",
+    }
+    session = build_session("local[*]", small_data)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -51,7 +51,7 @@ SIZE_DEPENDENT = [
 
 def run_all(spark, data_dir: str, names) -> dict[str, Future]:
     """Run queries a few at a time, since on small tables most of their time goes to planning."""
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return {
             name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
             for name in names
