@@ -90,25 +90,37 @@ def refresh_split(
 ) -> DataFrame:
     """Redo a stored split only where ``updates`` change a subregion's shares.
 
-    ``observed`` is the cover that the table ``<output>/split`` reflects; the first call makes the
-    table from it. Changed rows are upserted by ``row_id`` and class, which rewrites only the split
-    rows of the regions concerned. Returns the changed rows with their old and new shares.
+    The first call stores the split by ``observed`` as the table ``<output>/split``. Every call
+    takes the whole feed so far and upserts the changed rows by ``row_id`` and class, rewriting only
+    the split rows of the regions concerned. Returns the changed rows with old and new shares.
     """
     table = StoredTable(projected.sparkSession, f"{output}/split")
     region_part = F.pmod(F.xxhash64("region_id"), F.lit(_SPLIT_PARTS))
-    if not table.exists():
-        blocks = split_in_blocks(projected, observed, target, classes, metric)
-        was_split = blocks.withColumn("was_split", F.col(BLOCK) != UNTOUCHED).drop(BLOCK)
-        table.replace(was_split, F.when(F.col("was_split"), region_part).otherwise(_UNSPLIT_PART))
+    key = ["row_id", "landclass"]
+
+    def by_old_shares(rows: DataFrame) -> DataFrame:
+        blocks = split_in_blocks(rows, observed, target, classes, metric)
+        origin = F.when(F.col(BLOCK) != UNTOUCHED, "observed")
+        return blocks.withColumn("split_by", origin).drop(BLOCK)
+
+    refreshed_before = table.exists()
+    if not refreshed_before:
+        part = F.when(F.col("split_by").isNull(), _UNSPLIT_PART).otherwise(region_part)
+        table.replace(by_old_shares(projected), part)
 
     cells = observed.select("cell_id", "region_id", metric, *classes)
     changes = share_changes(cells, merge_cover_updates(cells, updates), classes, metric)
     changed = checkpointed(resplit_rows(projected, changes, target))
-
-    parts = [part for (part,) in changed.select(region_part).distinct().collect()]
+    upserts = changed.select(*map(quoted, projected.columns), F.lit("updates").alias("split_by"))
+    if refreshed_before:
+        # A later update can move a share back, which returns its rows to the original split.
+        earlier = table.read(range(_SPLIT_PARTS)).where("split_by = 'updates'")
+        restored = by_old_shares(projected.join(earlier, "row_id", "semi"))
+        upserts = checkpointed(upserts.unionByName(restored.join(changed, key, "anti")))
+
+    parts = [part for (part,) in upserts.select(region_part).distinct().collect()]
     if parts:
-        upserts = changed.select(*map(quoted, projected.columns), F.lit(True).alias("was_split"))
-        kept = table.read(parts).join(upserts, ["row_id", "landclass"], "anti")
+        kept = table.read(parts).join(upserts, key, "anti")
         table.replace(upserts.unionByName(kept), region_part, only=parts)
     return changed.select(
         "row_id",

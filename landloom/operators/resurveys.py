@@ -56,6 +56,7 @@ def share_changes(
         return sums.select(*SUBREGION, F.array(*class_fractions(classes)).alias(name))
 
     old, new = F.col("old_share"), F.col("new_share")
+    moved = F.coalesce(F.abs(new - old) > SHARE_TOLERANCE, old.isNull() != new.isNull())
     return (
         shares(before, "old")
         .join(shares(after, "new"), list(SUBREGION), "full")
@@ -63,7 +64,7 @@ def share_changes(
         .selectExpr(
             *SUBREGION, "landclass", "old[position] AS old_share", "new[position] AS new_share"
         )
-        .where((F.abs(new - old) > SHARE_TOLERANCE) | (old.isNull() != new.isNull()))
+        .where(moved)
     )
 
 

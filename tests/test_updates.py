@@ -1,11 +1,11 @@
 from landloom import Lookups, split_landclass
-from landloom.jobs.updates import refresh_revised_runs
+from landloom.jobs.updates import refresh_revised_runs, refresh_split
 from landloom.operators.resurveys import merge_cover_updates
 from landloom.operators.revisions import merge_revisions, revision_history
 from landloom.plans import updates
 from landloom.plans.inputs import BARREN, BARREN_CLASSES, load_projected_by
 from landloom.sources.stored import StoredTable
-from landloom.sources.tables import load_table
+from landloom.sources.tables import load_table, with_bare_years
 from tests.support import assert_same_rows, at, data_files, table, tuples
 
 KEY = {"region": "North", "land_allocation": "Forest_Alpha", "year": 2010}
@@ -92,3 +92,23 @@ def test_a_refreshed_split_equals_a_new_one(spark, odd_dir, tmp_path):
     stored = StoredTable(spark, str(tmp_path / "split")).read()
     assert_same_rows(stored.select(*expected.columns).toArrow(), expected.toArrow())
     assert len(list((tmp_path / "split").glob("v*/table_part=-1"))) == 1
+
+
+def test_a_share_that_moves_back_restores_the_stored_rows(spark, tmp_path, nothing_fits):
+    cell = {"cell_id": 1, "region_id": 1, "basin_id": 1, "snow": 1.0, "sparse": 3.0}
+    observed = table(spark, "observed_cover", [cell])
+    row = {"row_id": 1, "region_id": 1, "metric_id": 1, "landclass": BARREN, "y2010": 8.0}
+    projected = with_bare_years(table(spark, "projected_land", [row]))
+
+    def refresh(snow_areas):
+        feed = [
+            cell | {"update_id": number, "observed_at": at(number), "snow": snow}
+            for number, snow in enumerate(snow_areas)
+        ]
+        resurveys = table(spark, "cover_updates", feed)
+        refresh_split(projected, observed, resurveys, BARREN, BARREN_CLASSES, str(tmp_path))
+        return tuples(StoredTable(spark, str(tmp_path / "split")).read(), "landclass", "2010")
+
+    assert refresh([5.0]) == [("snow", 5.0), ("sparse", 3.0)]
+    assert refresh([5.0]) == [("snow", 5.0), ("sparse", 3.0)]
+    assert refresh([5.0, 1.0]) == [("snow", 2.0), ("sparse", 6.0)]
