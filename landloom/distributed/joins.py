@@ -81,7 +81,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
 def _row_bytes(schema: T.StructType) -> Column:
     size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)).cast("bigint")
     for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.ArrayType, T.StructType)):
+        if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.StructType)):
             size += F.zeroifnull(F.octet_length(as_column(field.name).cast("string")))
         if isinstance(field.dataType, T.ArrayType):
             size += F.zeroifnull(F.array_size(as_column(field.name))) * _FIELD_BYTES

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -53,11 +54,26 @@ def staged(rows: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which a self-join squares in every iteration
     until planning stalls. A written table reports its true size. It lasts as long as the process.
     """
+    folder, table = _write_staged(rows)
+    folder.discard_at_exit()
+    return table
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``staged``, for a large table that is discarded at the end of the block."""
+    folder, table = _write_staged(rows)
+    try:
+        yield table
+    finally:
+        folder.discard()
+
+
+def _write_staged(rows: DataFrame) -> tuple[OwnFolder, DataFrame]:
     spark = rows.sparkSession
     folder = OwnFolder(Location(spark, shared_folder(spark)), "staged")
     rows.write.parquet(folder.path)
-    folder.discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder, spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -24,6 +24,10 @@ class Location:
     def parent(self) -> "Location":
         return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -67,11 +71,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
