@@ -105,7 +105,7 @@ def _first_meet_here(tile: pa.Table, pairs: np.ndarray) -> np.ndarray:
     bits, is_shared, columns = _bit_rows(
         prefixes.value_parent_indices().to_numpy()[order], shingle[order], len(tile) + 1
     )
-    led_here = columns[leader[order][is_shared] == tile["leader"][0].as_py()]
+    led_here = sorted_distinct(columns[leader[order][is_shared] == tile["leader"][0].as_py()])
     _set_bits(bits, np.full(len(led_here), len(tile)), led_here)
 
     found = [np.empty(0, bool)]
@@ -146,6 +146,7 @@ def _bit_rows(owners: np.ndarray, values: np.ndarray, rows: int) -> tuple[np.nda
 
 
 def _set_bits(bits: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> None:
+    """Set bits by adding, which is fastest but needs each to be named just once."""
     places = rows * bits.shape[1] + columns // 64
     np.add.at(bits.reshape(-1), places, np.uint64(1) << (columns % 64).astype(np.uint64))
 
