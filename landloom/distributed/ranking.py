@@ -13,14 +13,17 @@ from landloom.distributed.staging import checkpointed
 _POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order_by: Sequence[Column | str], name: str, ranges: int | None = None
+) -> DataFrame:
     """Add each row's position in ``order_by``, counted from 1 without gaps.
 
     The rows are sorted into ranges and checkpointed, so a lost executor cannot renumber them.
-    Only one count per range is collected. The result's partitions are in ascending order.
+    Only one count per range is collected. The result's partitions are in ascending order;
+    Spark chooses their number unless ``ranges`` does.
     """
     placed = checkpointed(
-        rows.repartitionByRange(*order_by)
+        rows.repartitionByRange(*([ranges] if ranges else []), *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn(name, F.monotonically_increasing_id())
     )
@@ -38,7 +41,11 @@ def number_within(
 
     A large group spans as many sorted ranges as it needs.
     """
-    numbered = number_rows(rows, [*keys, *order_by], name)
+    return restart_numbers(number_rows(rows, [*keys, *order_by], name), keys, name)
+
+
+def restart_numbers(numbered: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Count from 1 again in every group of ``keys``, whose rows are numbered consecutively."""
     starts = numbered.groupBy(*keys).agg(F.min(name).alias("_start"))
     return (
         join_dimension(numbered, starts, keys)

@@ -48,13 +48,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table, for loops that join a result to itself.
 
     A checkpoint inherits its plan's size estimate, which a self-join squares in every iteration
     until planning stalls. A written table reports its true size. It lasts as long as the process.
+    A filter on the columns in ``partition_by`` reads only its own files.
     """
-    folder, table = _write_staged(rows)
+    folder, table = _write_staged(rows, *partition_by)
     folder.discard_at_exit()
     return table
 
@@ -69,10 +70,10 @@ def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
-def _write_staged(rows: DataFrame) -> tuple[OwnFolder, DataFrame]:
+def _write_staged(rows: DataFrame, *partition_by: str) -> tuple[OwnFolder, DataFrame]:
     spark = rows.sparkSession
     folder = OwnFolder(Location(spark, shared_folder(spark)), "staged")
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=partition_by or None)
     return folder, spark.read.schema(rows.schema).parquet(folder.path)
 
 

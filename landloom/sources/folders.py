@@ -31,6 +31,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
@@ -43,7 +46,7 @@ class Location:
 
     def first_data_file(self) -> str | None:
         """The name of this file, or of the first visible file below this folder."""
-        if self._files.isFile(self._path):
+        if self.is_file():
             return self.name
         if not self.exists():
             return None
@@ -63,6 +66,16 @@ class Location:
             facts += [content.getLength(), content.getFileCount()]
         return facts
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Rename the files below this folder, for writers that do not let the caller name them."""
+        entries = self._files.listFiles(self._path, True)
+        while entries.hasNext():
+            file = entries.next().getPath()
+            if (name := file.getName()).endswith(old):
+                renamed = file.getParent().suffix(f"/{name.removesuffix(old)}{new}")
+                if not self._files.rename(file, renamed):
+                    raise OSError(f"{file.toString()} could not be renamed")
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -84,6 +97,12 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"another writer has created {self.path}")
 
+    def keeps_text(self, text: str) -> bool:
+        """Create this file unless it exists, and say whether it then holds ``text``."""
+        if not self.exists():
+            self.create_text(text)
+        return self.read_text() == text
+
     def mark_complete(self, note: str = "") -> None:
         """Record that this folder was written to the end, with a note on what it was made from."""
         (self / COMPLETE_MARKER).create_text(note)

@@ -42,6 +42,17 @@ class StoredTable:
         stored = self._latest()["batch_id"]
         return stored is not None and stored >= batch_id
 
+    def note(self) -> dict | None:
+        """What the writer last recorded beside the rows, such as what they were made from."""
+        return self._latest().get("note")
+
+    def part_sizes(self) -> dict[str, int]:
+        """The stored bytes of each part."""
+        return {
+            name: sum((self._root / folder / f"{_PART}={name}").size() for folder in folders)
+            for name, folders in self._latest()["parts"].items()
+        }
+
     def read(self, parts: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of all parts or of the given ones."""
         record = self._latest()
@@ -70,6 +81,7 @@ class StoredTable:
         part: Column | None = None,
         only: Iterable[object] | None = None,
         batch_id: int | None = None,
+        note: dict | None = None,
     ) -> None:
         """Make ``rows`` the content of the whole table, or of the parts in ``only``."""
         latest = self._latest()
@@ -78,14 +90,20 @@ class StoredTable:
         if part is not None:
             # Rebalancing gives a small part one file and shares a large part among tasks.
             rows = rows.withColumn(_PART, part).hint("rebalance", _PART)
-        self._commit(rows, kept, latest["version"] + 1, batch_id)
+        self._commit(rows, kept, latest | {"batch_id": batch_id} | ({"note": note} if note else {}))
+
+    def add_part(self, name: object, rows: DataFrame, instead_of: list[str], batch_id: int) -> None:
+        """Write ``rows``, partitioned as they are, as one new part that supersedes some others."""
+        latest = self._latest()
+        kept = {part: folders for part, folders in latest["parts"].items() if part not in instead_of}
+        self._commit(rows, kept, latest | {"batch_id": batch_id}, name)
 
     def append(self, rows: DataFrame, part: Column | None = None) -> None:
         """Add ``rows`` to the table."""
         latest = self._latest()
         if part is not None:
             rows = rows.withColumn(_PART, part)
-        self._commit(rows, latest["parts"], latest["version"] + 1, latest["batch_id"])
+        self._commit(rows, latest["parts"], latest)
 
     def _latest(self) -> dict:
         if self._own_records:
@@ -95,20 +113,20 @@ class StoredTable:
             return {"version": 0, "batch_id": None, "parts": {}}
         return json.loads((self._records / names[-1]).read_text())
 
-    def _commit(self, rows: DataFrame, kept: dict, version: int, batch_id: int | None) -> None:
+    def _commit(self, rows: DataFrame, kept: dict, basis: dict, sole_part: object = _WHOLE) -> None:
+        version = basis["version"] + 1
         folder = OwnFolder(self._root, f"v{version}")
         if _PART in rows.columns:
             rows.write.partitionBy(_PART).parquet(folder.path)
         else:
-            rows.write.parquet(f"{folder.path}/{_PART}={_WHOLE}")
+            rows.write.parquet(f"{folder.path}/{_PART}={sole_part}")
         parts = dict(kept)
         for entry in folder.names():
             if entry.startswith(f"{_PART}="):
                 name = entry.removeprefix(f"{_PART}=")
                 parts[name] = [*parts.get(name, []), folder.name]
-        record = {
+        record = basis | {
             "version": version,
-            "batch_id": batch_id,
             "parts": parts,
             "schema": rows.drop(_PART).schema.jsonValue(),
         }

@@ -3,6 +3,7 @@
 import csv
 import math
 import re
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -88,6 +89,22 @@ def shuffles(frame) -> int:
     return len(re.findall(r"(?<!Broadcast)Exchange", physical_plan(frame)))
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """Gives a list that afterwards holds the rows which each stage of the block shuffled."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+
 @contextmanager
 def settings(spark, values: dict):
     before = {name: spark.conf.get(name, None) for name in values}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from landloom.distributed.staging import fresh_folder, shared_folder
 from landloom.sources.csv_files import read_csv, write_csv
+from landloom.sources.layered import LayeredTable
 from landloom.sources.outputs import write_table
 from landloom.sources.readers import read_observed
 from landloom.sources.stored import StoredTable
@@ -45,6 +46,17 @@ def test_a_writer_discards_only_its_own_superseded_versions(spark, tmp_path):
     assert len(list(tmp_path.glob("v*"))) == 6
 
 
+def test_layers_are_merged_without_losing_or_repeating_a_batch(spark, tmp_path):
+    def totals(rows):
+        return rows.groupBy("id").agg(F.sum("seen").alias("seen"))
+
+    for batch_id in [0, 1, 1, *range(2, 10)]:
+        table = LayeredTable(spark, str(tmp_path), totals)
+        table.upsert(spark.range(2).withColumn("seen", F.lit(1)), batch_id)
+    assert tuples(table.read()) == [(0, 10), (1, 10)]
+    assert len(StoredTable(spark, str(tmp_path)).part_sizes()) <= 5
+
+
 def test_reading_a_table_that_was_never_stored(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
