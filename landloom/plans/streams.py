@@ -11,10 +11,15 @@ from landloom.sources.folders import Location
 from landloom.sources.tables import load_table, table_path, with_bare_years
 from landloom.streaming.projections import start_extraction, start_split
 from landloom.streaming.resurveys import start_daily_progress, start_observed_fractions
-from landloom.streaming.revisions import start_latest_revisions, start_revision_bursts
+from landloom.streaming.revisions import (
+    bursts_table,
+    latest_table,
+    start_latest_revisions,
+    start_revision_bursts,
+)
 from landloom.streaming.running import StreamJob, await_all
 
-# Each partition of state and each bucket of a stored table covers about this much stored input.
+# Each partition of state covers about this much stored input.
 _PARTITION_BYTES = 32 * 1024 * 1024
 _LEAST_PARTITIONS = 4
 
@@ -52,7 +57,7 @@ def stream_latest_revisions(
     """Keep the newest correction of every key from a feed with late and repeated messages."""
     job, feed = _replay(spark, data_dir, output, "allocation_revisions")
     await_all(start_latest_revisions(job, feed))
-    return job.table("latest").read()
+    return latest_table(job).read()
 
 
 def stream_daily_survey_progress(
@@ -70,7 +75,7 @@ def stream_revision_bursts(
     """Group each run's corrections into bursts, showing when the run went quiet."""
     job, feed = _replay(spark, data_dir, output, "allocation_revisions")
     await_all(start_revision_bursts(job, feed))
-    return job.table("bursts").read()
+    return bursts_table(job).read()
 
 
 def _replay(

@@ -1,5 +1,6 @@
 """Feeds that arrive as Parquet files in a folder, read as streams."""
 
+import json
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,18 +23,26 @@ def replay_table(
 ) -> DataFrame:
     """Stream a stored table's rows unchanged, in several batches, to backfill a streaming job.
 
-    A table of enough files is read in place. One of fewer is first copied to ``spool`` in pieces,
-    because a stream reads whole files.
+    A folder is read in place, however few files it has, so a later call goes on with the files that
+    were added. A table that is one file is copied to ``spool`` in pieces, because a stream reads
+    whole files from a folder. A checkpoint has one source for life: another folder, or a change to
+    the single file, is refused.
     """
     rows = load_table(spark, data_dir, table)
-    files = len(rows.inputFiles())
-    if files >= batches:
-        return read_arrivals(spark, table_path(data_dir, table), table, math.ceil(files / batches))
-
-    folder = Location(spark, spool)
-    if not folder.is_complete():
+    source, copy = Location(spark, table_path(data_dir, table)), Location(spark, spool)
+    origin = json.dumps(source.signature() if source.is_file() else source.uri())
+    if not (copy.parent() / f"_{copy.name}.source").keeps_text(origin):
+        raise ValueError(
+            f"{source.path} is not the table with which {copy.parent().path} was begun; "
+            "use a new output, or keep the table as a folder to which files are only added"
+        )
+    if not source.is_file():
+        files = len(rows.inputFiles())
+        return read_arrivals(spark, source.path, table, math.ceil(files / batches))
+
+    if not copy.is_complete():
         piece_rows = math.ceil(rows.count() / batches)
         replacing(rows, spool).option("maxRecordsPerFile", piece_rows).parquet(spool)
-        folder.mark_complete()
-    pieces = sum(name.endswith(".parquet") for name in folder.names())
+        copy.mark_complete()
+    pieces = sum(name.endswith(".parquet") for name in copy.names())
     return read_arrivals(spark, spool, table, math.ceil(pieces / batches))

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from landloom.distributed.joins import Dimension
 from landloom.operators.extraction import drop_unmapped
+from landloom.operators.provenance import fingerprint
 from landloom.operators.resurveys import latest_updates
+from landloom.operators.revisions import newest
 from landloom.operators.shares import check_classes, class_fractions, class_sums
-from landloom.schema import SUBREGION
-from landloom.streaming.running import StreamJob, first_sightings, merge_batch
+from landloom.schema import SUBREGION, quoted
+from landloom.sources.layered import LayeredTable
+from landloom.streaming.running import StreamJob, first_sightings
 
 _DAY_MICROS = 86_400_000_000
 
-# Neighbouring cells have close ids and are resurveyed together, so runs of ids share a bucket.
-_CELL_RUN_BITS = 10
+# Neighbouring cells have close ids and are resurveyed together, so they are summed in strips.
+_STRIP_BITS = 10
 
 # The id under which the static cover is stored, ahead of the stream's first batch.
 _SEED_BATCH = -1
@@ -30,26 +34,33 @@ def start_observed_fractions(
 ) -> list[StreamingQuery]:
     """Keep each subregion's cell count and class shares current in the table ``shares``.
 
-    The table ``cells`` holds every cell's current state, and ``totals`` each bucket's sums per
-    subregion. A batch sums again only the buckets it touches. Nothing is ever subtracted, so
-    rounding cannot build up and a total that should be zero is zero.
+    The static cover is stored once, and a later start with another one is refused. A batch writes
+    its own cells, and new sums for the strips of cell ids that it touches. Nothing is ever
+    subtracted, so rounding cannot build up and a total that should be zero is zero.
     """
     check_classes(classes)
-    cells, totals, shares = map(job.table, ("cells", "totals", "shares"))
-    bucket = job.bucket(F.shiftright("cell_id", _CELL_RUN_BITS))
-    state = ["cell_id", "region_id", F.col(metric).alias("metric_id"), *classes]
-
-    def publish(touched: list[int] | None, batch_id: int) -> None:
-        if not totals.has_batch(batch_id):
-            sums = (
-                drop_unmapped(cells.read(touched))
-                .groupBy(bucket.alias("bucket"), *SUBREGION)
-                .agg(F.count("*").alias("cell_count"), *class_sums(classes))
-            )
-            totals.replace(sums, F.col("bucket"), only=touched, batch_id=batch_id)
+    areas = list(map(quoted, classes))
+    state = ["cell_id", "region_id", F.col(metric).alias("metric_id"), *areas]
+    strip = F.shiftright("cell_id", _STRIP_BITS).alias("strip")
+    cover = _stored_cover(job, observed.select(strip, *state))
+    resurveyed = LayeredTable(job.spark, f"{job.output}/resurveyed", latest_updates)
+    totals = LayeredTable(
+        job.spark, f"{job.output}/totals", lambda rows: newest(rows, ["strip"], ["batch_id"])
+    )
+    shares = job.table("shares")
+
+    def publish(cells: DataFrame, batch_id: int) -> None:
+        # Cells without ids are summed too, so that a strip which loses its last id is restated.
+        sums = (
+            cells.groupBy("strip", *SUBREGION)
+            .agg(F.count("*").alias("cell_count"), *class_sums(classes))
+            .groupBy("strip")
+            .agg(F.collect_list(F.struct(*SUBREGION, "cell_count", *areas)).alias("sums"))
+        )
+        totals.upsert(sums.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         if not shares.has_batch(batch_id):
             current = (
-                totals.read()
+                drop_unmapped(totals.read().select(F.inline("sums")))
                 .groupBy(*SUBREGION)
                 .agg(F.sum("cell_count").alias("cell_count"), *class_sums(classes))
                 .select(*SUBREGION, "cell_count", *class_fractions(classes))
@@ -57,14 +68,31 @@ def start_observed_fractions(
             shares.replace(current, batch_id=batch_id)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        publish(merge_batch(cells, batch, bucket, latest_updates, batch_id), batch_id)
-
-    if not cells.exists():
-        # Nulls sort first, so any update beats the static cover.
-        never = [F.expr("timestamp(NULL) AS observed_at"), F.expr("bigint(NULL) AS update_id")]
-        cells.replace(observed.select(*state, *never), bucket, batch_id=_SEED_BATCH)
-    publish(None, _SEED_BATCH)
-    return [job.each_batch(updates.select(*state, "observed_at", "update_id"), "shares", apply)]
+        resurveyed.upsert(batch, batch_id)
+        strips = Dimension.measure(batch.select("strip").distinct())
+        first, last = strips.rows.agg(F.min("strip"), F.max("strip")).first()
+
+        def touched(cells: DataFrame) -> DataFrame:
+            in_reach = cells.where(F.col("strip").between(F.lit(first), F.lit(last)))
+            return strips.join_onto(in_reach, ["strip"], "semi")
+
+        fresh = resurveyed.read(touched).drop("observed_at", "update_id")
+        publish(touched(cover).join(fresh, "cell_id", "anti").unionByName(fresh), batch_id)
+
+    publish(cover, _SEED_BATCH)
+    feed = updates.select(strip, *state, "observed_at", "update_id")
+    return [job.each_batch(feed, "shares", apply)]
+
+
+def _stored_cover(job: StreamJob, cells: DataFrame) -> DataFrame:
+    """The job's own copy of the static cover, sorted so that a batch can skip most of it."""
+    table = job.table("cover")
+    origin = cells.agg(fingerprint(*cells.columns)).first().asDict()
+    if not table.exists():
+        table.replace(cells.sortWithinPartitions("cell_id"), note=origin)
+    if table.note() != origin:
+        raise ValueError(f"{job.output} was begun with another observed cover; use a new output")
+    return table.read()
 
 
 def start_daily_progress(job: StreamJob, updates: DataFrame) -> list[StreamingQuery]:

@@ -11,40 +11,48 @@ from landloom.operators.revisions import (
     merge_bursts,
     valid_revisions,
 )
-from landloom.streaming.running import StreamJob, first_sightings, merge_batch
+from landloom.sources.layered import LayeredTable
+from landloom.streaming.running import StreamJob, first_sightings
 
+QUIET_MINUTES = 30
 
-def start_latest_revisions(job: StreamJob, revisions: DataFrame) -> list[StreamingQuery]:
-    """Upsert each key's newest revision into the table ``latest``; invalid ones go to ``invalid``.
 
-    Corrections come in bursts for a few runs, so the table is divided by run and a batch rewrites
-    few of its buckets.
-    """
-    table, bucket = job.table("latest"), job.bucket("scenario")
+def latest_table(job: StreamJob) -> LayeredTable:
+    """The newest revision of each key, as ``start_latest_revisions`` keeps it."""
+    return LayeredTable(job.spark, f"{job.output}/latest", latest_revisions)
+
+
+def bursts_table(job: StreamJob, quiet_minutes: int = QUIET_MINUTES) -> LayeredTable:
+    """The bursts of each run, as ``start_revision_bursts`` keeps them."""
+    path = f"{job.output}/bursts"
+    return LayeredTable(job.spark, path, lambda rows: merge_bursts(rows, quiet_minutes))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, batch, bucket, latest_revisions, batch_id)
 
+def start_latest_revisions(job: StreamJob, revisions: DataFrame) -> list[StreamingQuery]:
+    """Upsert each key's newest revision into ``latest_table``; invalid ones go to ``invalid``.
+
+    A batch writes only its own winners, dealt out by their whole key, so a much-revised run is
+    spread over all tasks.
+    """
     return [
-        job.each_batch(valid_revisions(revisions), "latest", upsert),
+        job.each_batch(valid_revisions(revisions), "latest", latest_table(job).upsert),
         job.append_to_folder(invalid_revisions(revisions), "invalid"),
     ]
 
 
 def start_revision_bursts(
-    job: StreamJob, revisions: DataFrame, quiet_minutes: int = 30
+    job: StreamJob, revisions: DataFrame, quiet_minutes: int = QUIET_MINUTES
 ) -> list[StreamingQuery]:
-    """Keep each run's bursts of revisions current in the table ``bursts``.
+    """Keep each run's bursts of revisions current in ``bursts_table``.
 
     A gap of more than ``quiet_minutes`` ends a burst. New revisions are merged with the stored
     bursts rather than with all earlier revisions, and a late one can join two bursts.
     """
-    table, bucket = job.table("bursts"), job.bucket("scenario")
+    table = bursts_table(job, quiet_minutes)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        # Read the batch once: a second read would run the stateful step before it again.
-        batch = checkpointed(batch)
-        merge_batch(table, batch, bucket, lambda rows: merge_bursts(rows, quiet_minutes), batch_id)
+        # The stateful step before this one must run exactly once, even for a replayed batch.
+        table.upsert(checkpointed(batch), batch_id)
 
     needed = revisions.select("revision_id", "scenario", "revised_at", "change_kind")
     return [job.each_batch(as_bursts(first_sightings(needed, ["revision_id"])), "bursts", extend)]

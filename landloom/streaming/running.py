@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from threading import Lock
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from landloom.sources.folders import Location
@@ -27,8 +26,8 @@ class StreamJob:
     """Where a streaming job keeps its results and checkpoints, and how it runs.
 
     Without an ``interval`` such as ``"1 minute"``, it processes what has arrived and ends.
-    ``partitions`` divides its state and stored tables. It defaults to the session's parallelism
-    and is fixed by the first start.
+    ``partitions`` divides its state. It defaults to the session's parallelism and is fixed by the
+    first start.
     """
 
     spark: SparkSession
@@ -40,10 +39,6 @@ class StreamJob:
         """One of the job's stored tables."""
         return StoredTable(self.spark, f"{self.output}/{name}")
 
-    def bucket(self, *keys: Column | str) -> Column:
-        """The part of a stored table in which the rows with these keys live."""
-        return F.pmod(F.xxhash64(*keys), F.lit(self._fixed_partitions()))
-
     def each_batch(
         self,
         stream: DataFrame,
@@ -119,25 +114,6 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(keys))
 
 
-def merge_batch(
-    table: StoredTable,
-    changes: DataFrame,
-    bucket: Column,
-    combine: Callable[[DataFrame], DataFrame],
-    batch_id: int,
-) -> list[int]:
-    """Fold a batch into the buckets it touches, and return their numbers.
-
-    ``combine`` reduces those buckets' stored rows together with ``changes`` to their new content.
-    Other buckets are neither read nor written.
-    """
-    touched = [number for (number,) in changes.select(bucket).distinct().collect()]
-    if not table.has_batch(batch_id):
-        rows = changes.unionByName(table.read(touched)) if table.exists() else changes
-        table.replace(combine(rows), bucket, only=touched, batch_id=batch_id)
-    return touched
-
-
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

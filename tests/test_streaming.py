@@ -1,17 +1,27 @@
 """Each job gets its feed in instalments, is started afresh for each, and replays every batch."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from landloom import Lookups
+from landloom.plans import streams, streams_sql
 from landloom.sources.arrivals import read_arrivals, replay_table
 from landloom.sources.stored import StoredTable
 from landloom.sources.tables import with_bare_years
 from landloom.streaming.projections import start_extraction, start_split
 from landloom.streaming.resurveys import start_daily_progress, start_observed_fractions
-from landloom.streaming.revisions import start_latest_revisions, start_revision_bursts
+from landloom.streaming.revisions import (
+    bursts_table,
+    latest_table,
+    start_latest_revisions,
+    start_revision_bursts,
+)
 from landloom.streaming.running import StreamJob, await_all
-from tests.support import NAN, at, save_table, table, tuples
+from tests.support import NAN, assert_same_rows, at, data_files, run_sql, save_table, table, tuples
 from tests.test_updates import KEY, revision
 
 
@@ -81,7 +91,7 @@ def test_an_older_set_never_revives_a_deleted_key(spark, tmp_path):
     feed = Feed(spark, tmp_path, "allocation_revisions", start_latest_revisions)
     feed.deliver([revision(1, 50, "delete"), revision(2, 50, scenario="b"), revision(3, 99, None)])
     feed.deliver([revision(4, 10), revision(5, 50, scenario="b"), revision(1, 50, "delete")])
-    latest = feed.job.table("latest").read()
+    latest = latest_table(feed.job).read()
     assert tuples(latest, "revision_id", "change_kind") == [(1, "delete"), (5, "set")]
     assert tuples(feed.folder("invalid"), "revision_id", "reason") == [(3, "unknown_change_kind")]
 
@@ -90,7 +100,7 @@ def test_a_late_revision_joins_two_bursts(spark, tmp_path):
     feed = Feed(spark, tmp_path, "allocation_revisions", start_revision_bursts)
 
     def bursts():
-        rows = feed.job.table("bursts").read().drop("scenario").toArrow().to_pylist()
+        rows = bursts_table(feed.job).read().drop("scenario").toArrow().to_pylist()
         return sorted(tuple(row.values()) for row in rows)
 
     feed.deliver([revision(1, 0), revision(1, 0), revision(2, 60, None), revision(3, 90.001)])
@@ -121,26 +131,97 @@ def test_shares_follow_moving_cells_through_a_failure(spark, tmp_path, monkeypat
     feed.deliver([update(1, 1, 50, snow=NAN), update(2, 9, 50, snow=0.0)])
     assert tuples(feed.job.table("shares").read()) == [(1, 1, 2, 0, 0), (1, 2, 1, 0.25, 0.75)]
 
-    replace = StoredTable.replace
+    add_part = StoredTable.add_part
 
-    def fail_on_totals(self, rows, *arguments, **options):
-        if "bucket" in rows.columns:
+    def fail_on_totals(self, name, rows, *arguments):
+        if "sums" in rows.columns:
             raise OSError("storage went away")
-        replace(self, rows, *arguments, **options)
+        add_part(self, name, rows, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, "replace", fail_on_totals)
+        patch.setattr(StoredTable, "add_part", fail_on_totals)
         feed.deliver([update(3, 1, 10, snow=9.0), update(4, 5000, 10, basin_id=3, sparse=2.0)])
     feed.run()
     assert tuples(feed.job.table("shares").read()) == [(1, 1, 2, 0, 0), (1, 3, 1, 0.0, 1.0)]
 
 
+def rows_written(feed, rows) -> list[int]:
+    """Deliver a batch, and count the rows of each file that it adds."""
+    before = data_files(Path(feed.job.output))
+    feed.deliver(rows)
+    added = data_files(Path(feed.job.output)).keys() - before
+    return [pq.read_metadata(file).num_rows for file in added]
+
+
+def test_a_batch_of_revisions_writes_only_itself_and_spreads_a_hot_run(spark, tmp_path, nothing_fits):
+    feed = Feed(spark, tmp_path, "allocation_revisions", start_latest_revisions)
+    first = rows_written(feed, [revision(number, 0, year=number) for number in range(1000)])
+    assert sum(first) == 1000 and max(first) < 600
+    assert sum(rows_written(feed, [revision(1000 + n, 1, year=n % 5) for n in range(20)])) == 5
+    assert latest_table(feed.job).read().count() == 1000
+
+
+def test_a_batch_of_resurveys_does_not_rewrite_the_grid(spark, tmp_path):
+    def start(job, stream):
+        return start_observed_fractions(job, stream, grid, ["snow", "sparse"])
+
+    areas = ["1L AS region_id", "1L AS basin_id", "1D AS snow", "3D AS sparse"]
+    grid = spark.range(20_000).selectExpr("id AS cell_id", *areas)
+    feed = Feed(spark, tmp_path, "cover_updates", start)
+    feed.deliver([update(number, number * 100, 0, snow=1.0, sparse=3.0) for number in range(200)])
+    moves = [update(200 + n, n * 5000, 1, basin_id=None) for n in range(4)]
+    assert sum(rows_written(feed, moves)) == 4 + 4 + 1
+    assert tuples(feed.job.table("shares").read()) == [(1, 1, 19_996, 0.25, 0.75)]
+
+    grid = grid.limit(5)
+    with pytest.raises(ValueError, match="another observed cover"):
+        feed.run()
+
+
+FEEDS = ["allocations", "projected_land", "cover_updates", "allocation_revisions"]
+
+
+def test_every_stream_query_follows_a_table_that_grows(spark, odd_dir, tmp_path):
+    data = tmp_path / "data"
+    data.mkdir()
+    for name in ("region_lookup", "basin_lookup", "observed_cover"):
+        (data / f"{name}.parquet").symlink_to(f"{odd_dir}/{name}.parquet")
+    names = [name for name in vars(streams) if name.startswith("stream_")]
+
+    def check(name):
+        result = getattr(streams, name)(spark, str(data), str(tmp_path / name))
+        assert_same_rows(result.toArrow(), run_sql(data, getattr(streams_sql, name.upper())))
+
+    for new_files in ([0], [1], [2, 3]):
+        for feed in FEEDS:
+            rows = pq.read_table(f"{odd_dir}/{feed}.parquet")
+            (data / f"{feed}.parquet").mkdir(exist_ok=True)
+            for number in new_files:
+                piece = rows.take(list(range(number, len(rows), 4)))
+                pq.write_table(piece, data / f"{feed}.parquet" / f"{number}.parquet")
+        with ThreadPoolExecutor(len(names)) as pool:
+            assert len(list(pool.map(check, names))) == 6
+
+
+def test_a_changed_single_file_is_refused(spark, tmp_path):
+    place = (str(tmp_path), "cover_updates", str(tmp_path / "out" / "spool"))
+    save_table(tmp_path, "cover_updates", [update(1, 1, 0)])
+    replay_table(spark, *place)
+    replay_table(spark, *place)
+    save_table(tmp_path, "cover_updates", [update(1, 1, 0), update(2, 2, 0)])
+    with pytest.raises(ValueError, match="use a new output"):
+        replay_table(spark, *place)
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_delivers_all_rows_in_several_batches(spark, tmp_path, files):
     rows = [update(number, number, 0) for number in range(12)]
-    for number in range(files):
-        folder = tmp_path / "cover_updates.parquet"
-        save_table(folder, "cover_updates", rows[number::files], f"part{number}")
+    if files == 1:
+        save_table(tmp_path, "cover_updates", rows)
+    else:
+        for number in range(files):
+            folder = tmp_path / "cover_updates.parquet"
+            save_table(folder, "cover_updates", rows[number::files], f"part{number}")
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     batches = []
     stream = replay_table(spark, str(tmp_path), "cover_updates", str(tmp_path / "spool"))
