@@ -28,9 +28,13 @@ def year_names(years: Iterable[int]) -> list[str]:
     return [str(year) for year in years]
 
 
-def years_of(wide: DataFrame) -> list[int]:
-    """The years for which ``wide`` has a column, ascending."""
-    return sorted(int(name) for name in wide.columns if re.fullmatch("[1-9][0-9]{0,3}", name))
+def years_of(wide: DataFrame, listed: Iterable[int] = ()) -> list[int]:
+    """The years for which ``wide`` has a column, ascending.
+
+    A column is a year if it is named by four digits or is ``listed``. One named ``1`` is not.
+    """
+    names = set(year_names(listed))
+    return sorted(int(n) for n in wide.columns if n in names or re.fullmatch("[1-9][0-9]{3}", n))
 
 
 def _fill(template: str, year: int) -> str:
@@ -61,9 +65,9 @@ def stack_years(years: Sequence[int], **templates: str) -> Column:
     return F.expr(f"stack({len(years)}, {cells}) AS (year, {', '.join(templates)})")
 
 
-def unpivot_years(wide: DataFrame, keep: Iterable[str]) -> DataFrame:
+def unpivot_years(wide: DataFrame, keep: Iterable[str], listed: Iterable[int] = ()) -> DataFrame:
     """One row of ``keep``, ``year`` and ``area`` per year column. A missing area is null."""
-    years = years_of(wide)
+    years = years_of(wide, listed)
     if not years:
         nothing = [F.expr("int(NULL) AS year"), F.expr("double(NULL) AS area")]
         return wide.select(*keep, *nothing).where(F.lit(False))

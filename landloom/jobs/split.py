@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.distributed.ranking import number_rows
-from landloom.functions.years import ascending_years
+from landloom.functions.years import ascending_years, years_of
 from landloom.jobs.extract import extract, key_order
 from landloom.operators.shares import check_classes, observed_fractions
 from landloom.operators.split import BLOCK, block_order, split_in_blocks
@@ -18,6 +18,7 @@ from landloom.sources.readers import (
     FILE_ORDER,
     STANDARD_FIELDS,
     LookupFields,
+    MultilineCsv,
     Source,
     read_observed,
     read_projected,
@@ -75,12 +76,15 @@ def extract_then_split(
     classes: Sequence[str],
     output: str,
     *,
+    metric: str = "basin_id",
     years: Iterable[int] = MODEL_YEARS,
     fields: LookupFields = STANDARD_FIELDS,
     keep_empty_years: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Go from a model export to the downscaling model's input, split by basin.
+    """Go from a model export to the downscaling model's input.
+
+    ``metric`` is the observed column that the ids of the basin lookup refer to.
 
     The extracted table is handed over as CSV in ``<output>/projected``. A later call reuses it if
     it was finished, with the same settings and from unchanged files, and otherwise redoes it. The
@@ -88,7 +92,7 @@ def extract_then_split(
     """
     check_classes(classes)
     years = ascending_years(years)
-    cells = read_observed(spark, observed, classes, "basin_id")
+    cells = read_observed(spark, observed, classes, metric)
 
     inputs = (allocations, region_lookup, basin_lookup)
     options = {"years": years, "keep_empty_years": keep_empty_years, "strict": strict}
@@ -99,8 +103,10 @@ def extract_then_split(
         extract(spark, *inputs, output, fields=fields, **options)
         handover.mark_complete(origin)
 
-    projected = read_projected(spark, handover.path).drop(FILE_ORDER)
-    blocks = split_in_blocks(projected, cells, target, classes, "basin_id")
+    projected = read_projected(spark, MultilineCsv(handover.path)).drop(FILE_ORDER)
+    years = years_of(projected, years)
+    projected = read_projected(spark, projected, years)
+    blocks = split_in_blocks(projected, cells, target, classes, metric, years or None)
     numbered = number_rows(blocks, [block_order(), *key_order(fields)], "line_no")
     write_csv(numbered, f"{output}/split", without=[BLOCK, "line_no"])
     return numbered.select("line_no", *map(quoted, projected.columns))

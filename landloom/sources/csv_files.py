@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from landloom.sources.folders import Location
 from landloom.sources.outputs import RUN_FOLDER, arranged_by_run, replacing
 
 _DIALECT = {
@@ -30,13 +31,18 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder, as text unless a ``schema`` is given.
 
-    Files whose headers disagree are refused rather than bound by position. Without
-    ``line_breaks`` inside quoted fields, Spark can divide one large file among many tasks.
+    Files whose headers disagree are refused rather than bound by position, and a record with the
+    wrong number of fields stops the job and is named. Without ``line_breaks`` inside quoted fields,
+    Spark can divide one large file among many tasks.
     """
     reader = spark.read.options(
         **_DIALECT,
         multiLine=line_breaks,
         enforceSchema=False,
+        mode="FAILFAST",
+        # Spark counts a record's fields only if it parses them all.
+        columnPruning=False,
+        unescapedQuoteHandling="RAISE_ERROR",
         nullValue=_UNUSED_NULL_TOKEN,
         recursiveFileLookup=True,
     )
@@ -68,8 +74,18 @@ def write_csv_by_run(
 
     With ``keep_other_runs``, only the folders of the runs in ``rows`` are replaced.
     """
-    ordered = arranged_by_run(rows, order_by).drop(*without)
-    _csv_writer(ordered, path, keep_other_runs).partitionBy(RUN_FOLDER).csv(path)
+    write_arranged_csv(arranged_by_run(rows, order_by).drop(*without), path, keep_other_runs)
+
+
+def write_arranged_csv(rows: DataFrame, path: str, keep_other_runs: bool = False) -> None:
+    """``write_csv_by_run`` for rows that already lie in sorted ranges, by ``RUN_FOLDER`` first."""
+    _csv_writer(rows, path, keep_other_runs).partitionBy(RUN_FOLDER).csv(path)
+
+
+def write_csv_lines(lines: DataFrame, path: str, folder_column: str) -> None:
+    """Write one column of finished CSV text as it is, in a folder per value of the other."""
+    replacing(lines, path).partitionBy(folder_column).text(path)
+    Location(lines.sparkSession, path).change_suffixes(".txt", ".csv")
 
 
 def _csv_writer(rows: DataFrame, path: str, keep_other_folders: bool = False) -> DataFrameWriter:

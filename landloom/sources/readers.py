@@ -1,12 +1,13 @@
 """Readers for a job's inputs, each given as a DataFrame or as a path to Parquet or CSV.
 
 CSV columns are bound by header name, whatever their order. Required columns are checked before
-any rows are processed, and an unreadable number stops the job instead of becoming null.
+any rows are processed. A misshapen record or an unreadable number stops the job and is named.
 """
 
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,17 @@ from landloom.sources.csv_files import read_csv
 from landloom.sources.folders import Location
 from landloom.sources.tables import TABLES, with_bare_years
 
+
+@dataclass(frozen=True)
+class MultilineCsv(os.PathLike):
+    """The path of CSV whose quoted fields may hold line breaks. Each file is read by one task."""
+
+    path: str | os.PathLike
+
+    def __fspath__(self) -> str:
+        return os.fspath(self.path)
+
+
 Source = DataFrame | str | os.PathLike
 
 # The headers of the model's CSV export that differ from the table's column names.
@@ -100,7 +112,7 @@ def _read_lookup(
     spark: SparkSession, source: Source, names: Mapping[str, str], what: str
 ) -> DataFrame:
     name_field, id_field = names
-    lines = _open(spark, source, in_order=True)
+    lines = source if isinstance(source, DataFrame) else _open(spark, MultilineCsv(source), True)
     lines = _typed(lines, {name_field: "string", id_field: "bigint"}, what)
     columns = [as_column(field).alias(name) for field, name in names.items()]
     order = next((name for name in (FILE_ORDER, "line_no") if name in lines.columns), None)
@@ -114,12 +126,19 @@ def _open(spark: SparkSession, source: Source, in_order: bool = False) -> DataFr
     if isinstance(source, DataFrame):
         return source
     path = os.fspath(source)
-    if (Location(spark, path).first_data_file() or path).endswith(".parquet"):
+    location = Location(spark, path)
+    if (location.first_data_file() or path).endswith(".parquet"):
         return spark.read.parquet(path)
-    rows = read_csv(spark, path, line_breaks=in_order)
+    rows = read_csv(spark, path, line_breaks=isinstance(source, MultilineCsv))
     if not in_order:
         return rows
-    place = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("record"))
+    # All files' paths begin alike, and that part need not travel with every row.
+    common = len(unquote(urlsplit(location.uri()).path)) if location.exists() else 0
+    place = F.struct(
+        F.substr("_metadata.file_path", F.lit(common + 1)).alias("file"),
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("record"),
+    )
     return rows.withColumn(FILE_ORDER, place)
 
 

@@ -3,7 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from landloom import extract_then_split, fractions, split, split_landclass
+from landloom import MultilineCsv, extract_then_split, fractions, split, split_landclass
 from landloom.operators.split import split_by_rules, split_conserving_area
 from landloom.plans import grid, splitting
 from landloom.sources.folders import Location
@@ -51,7 +51,8 @@ def test_extra_columns_and_input_order_pass_through(spark, tmp_path):
         "#007\\,2.0,,1,1\n"
     )
     files = write_example(tmp_path, projected=projected)
-    split(spark, files.observed, files.projected, TARGET, CLASSES, output=str(files.output))
+    source = MultilineCsv(files.projected)
+    split(spark, files.observed, source, TARGET, CLASSES, output=str(files.output))
     assert csv_rows(files.output / "split") == [
         ["note", "2010", "landclass", "metric_id", "region_id"],
         ["NA", "6.0", "sparse", "1", "1"],
