@@ -8,22 +8,33 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.distributed.ranking import number_within
-from landloom.distributed.staging import checkpointed, run_together
+from landloom.distributed.joins import Dimension, join_dimension
+from landloom.distributed.ranking import number_rows, restart_numbers
+from landloom.distributed.staging import checkpointed, run_together, shuffle_partitions, staged
 from landloom.functions.labels import STANDARD_GRAMMAR, LabelGrammar
-from landloom.functions.years import ascending_years
+from landloom.functions.years import ascending_years, year_names
 from landloom.operators.extraction import (
-    extract_land,
+    RAW_SERIES_KEY,
+    drop_unmapped,
+    identify,
+    pivot_years,
+    project_identified,
     project_series,
     raw_series,
     rename_fields,
     undecodable_rows,
 )
 from landloom.operators.lookups import Lookups
+from landloom.operators.provenance import (
+    MADE_FROM,
+    run_fingerprint,
+    run_fingerprints,
+    series_fingerprint,
+)
 from landloom.schema import MODEL_YEARS, SUBREGION, quoted
-from landloom.sources.csv_files import read_csv, write_csv, write_csv_by_run
+from landloom.sources.csv_files import read_csv, write_arranged_csv, write_csv
 from landloom.sources.folders import Location
-from landloom.sources.outputs import write_table
+from landloom.sources.outputs import RUN_FOLDER, folder_name, write_table
 from landloom.sources.readers import (
     STANDARD_FIELDS,
     LookupFields,
@@ -34,8 +45,6 @@ from landloom.sources.readers import (
 )
 from landloom.sources.stored import StoredTable
 
-_MAX_WAVES = 16
-
 
 class UndecodableLabelError(ValueError):
     """A strict extraction met a label that names no basin."""
@@ -115,56 +124,118 @@ def extract_runs(
     *,
     years: Iterable[int] = MODEL_YEARS,
     fields: LookupFields = STANDARD_FIELDS,
+    strict: bool = False,
+    grammar: LabelGrammar = STANDARD_GRAMMAR,
     runs_per_wave: int = 1000,
 ) -> DataFrame:
     """Write every run's projected file, skipping the runs that an earlier call finished.
 
-    Each run gets a CSV folder below ``<output>/runs``, and undecodable rows go to the stored table
-    ``<output>/undecodable``. Runs are written in waves, and a wave is entered in the ledger (see
+    Each run gets a CSV folder below ``<output>/runs``. Undecodable rows go to the stored table
+    ``<output>/undecodable``, or with ``strict`` stop the job before it writes any run. Runs are
+    written in waves of about ``runs_per_wave``, and a wave is entered in the ledger (see
     ``finished_runs``) only after all its files are in place. Returns the rows of all finished
     runs, numbered within each run by ``line_no``.
+
+    A finished run is written again if its rows, or the ids that the lookups give them, have
+    changed. A call with other settings, or one that would leave a written run without rows, is
+    refused.
     """
     years = ascending_years(years)
     rows = read_allocations(spark, allocations, needs_scenario=True)
     lookups = read_lookups(spark, region_lookup, basin_lookup, fields)
-    _require_same_settings(Location(spark, output), {"years": years, **asdict(fields)})
-
-    ledger = StoredTable(spark, f"{output}/finished")
-    set_aside = StoredTable(spark, f"{output}/undecodable")
-    resumed = ledger.exists()
-    rows = ledger.unseen(rows, "scenario")
-    extracted = rename_fields(
-        extract_land(rows, lookups, years, ["scenario"]), fields.region_name, fields.basin_name
-    )
-    pending, runs, _ = run_together(
-        spark,
-        lambda: checkpointed(extracted),
-        lambda: checkpointed(rows.select("scenario").distinct()),
-        lambda: set_aside.append(set_aside.unseen(undecodable_rows(rows, years), "scenario")),
-    )
-
-    waves = min(math.ceil(runs.count() / runs_per_wave), _MAX_WAVES)
-    for wave in range(waves):
-        in_wave = F.pmod(F.xxhash64("scenario"), F.lit(waves)) == wave
-        table = pending.where(in_wave)
-        write_csv_by_run(table, f"{output}/runs", key_order(fields), keep_other_runs=True)
-        counts = table.groupBy("scenario").agg(F.count("*").alias("row_count"))
-        ledger.append(runs.where(in_wave).join(counts, "scenario", "left").fillna(0))
-
-    projected = read_csv(spark, f"{output}/runs", pending.schema) if resumed else pending
-    numbered = number_within(projected, ["scenario"], key_order(fields), "line_no")
-    return numbered.select("scenario", "line_no", *map(quoted, projected.columns[1:]))
+    settings = Location(spark, output) / "_settings.json"
+    if not settings.keeps_text(json.dumps({"years": years, **asdict(fields), **asdict(grammar)})):
+        raise ValueError(f"{output} was begun with other settings: {settings.read_text()}")
+
+    ledger = _Ledger(spark, output)
+    resumed = ledger.finished.exists()
+    if resumed:
+        ledger.withdraw_outdated(run_fingerprints(rows, lookups, grammar))
+        rows = join_dimension(rows, finished_runs(spark, output), ["scenario"], "anti")
+
+    # One pass over the export gives the sums, the list of runs and their fingerprints.
+    raw = pivot_years(rows, ["scenario", *RAW_SERIES_KEY], years, series_fingerprint())
+    series = checkpointed(identify(raw, lookups, grammar))
+    is_listed = F.coalesce(*year_names(years)).isNotNull()
+    bad_label = F.when(is_listed & F.col("glu_name").isNull(), F.struct("land_allocation"))
+    run_count, culprit = series.agg(F.count_distinct("scenario"), F.min(bad_label)).first()
+    if strict and culprit:
+        raise UndecodableLabelError(f"the label {culprit.land_allocation!r} names no basin")
+    if resumed:
+        ledger.refuse_emptied(drop_unmapped(series.where(is_listed)))
+
+    def projected(own: DataFrame) -> DataFrame:
+        table = project_identified(own.where(is_listed), years, ["scenario"])
+        return rename_fields(table, fields.region_name, fields.basin_name)
+
+    def numbered(table: DataFrame) -> DataFrame:
+        placed = table.withColumn(RUN_FOLDER, folder_name(F.col("scenario")))
+        order = [RUN_FOLDER, *key_order(fields)]
+        return number_rows(placed, order, "line_no", shuffle_partitions(spark))
+
+    def write_wave(own: DataFrame) -> DataFrame:
+        lines = numbered(checkpointed(projected(own)))
+        files = lines.sortWithinPartitions(RUN_FOLDER, "line_no").drop("line_no")
+        write_arranged_csv(files, f"{output}/runs", keep_other_runs=True)
+        ledger.enter(own.groupBy("scenario").agg(run_fingerprint()), lines)
+        return lines
+
+    undecodable = undecodable_rows(rows, years, grammar).where(F.lit(culprit is not None))
+    ledger.set_aside(undecodable)
+    waves = math.ceil(run_count / runs_per_wave)
+    if waves <= 1:
+        lines = write_wave(series)
+    else:
+        wave = F.pmod(F.xxhash64("scenario"), F.lit(waves))
+        by_wave = staged(series.withColumn("wave", wave).hint("rebalance", "wave"), "wave")
+        for number in range(waves):
+            write_wave(by_wave.where(F.col("wave") == number))
+    table = projected(series)
+    if resumed or waves > 1:
+        lines = numbered(read_csv(spark, f"{output}/runs", table.schema))
+    restarted = restart_numbers(lines, ["scenario"], "line_no")
+    return restarted.select("scenario", "line_no", *map(quoted, table.columns[1:]))
 
 
 def finished_runs(spark: SparkSession, output: str) -> DataFrame:
     """The ledger of ``extract_runs``: each finished ``scenario`` with its ``row_count``."""
-    return StoredTable(spark, f"{output}/finished").read()
-
-
-def _require_same_settings(output: Location, settings: dict) -> None:
-    """Refuse to resume with other settings, which would mix files of different layouts."""
-    record, text = output / "_settings.json", json.dumps(settings)
-    if not record.exists():
-        record.create_text(text)
-    elif record.read_text() != text:
-        raise ValueError(f"{output.path} was begun with other settings: {record.read_text()}")
+    return _Ledger(spark, output).current().select("scenario", "row_count")
+
+
+class _Ledger:
+    """Each written run with what it was made from; that is null while it awaits a rewrite."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._output = output
+        self.finished = StoredTable(spark, f"{output}/finished")
+        self._undecodable = StoredTable(spark, f"{output}/undecodable")
+
+    def current(self) -> DataFrame:
+        return self.finished.read().where(F.col(MADE_FROM).isNotNull())
+
+    def withdraw_outdated(self, fingerprints: DataFrame) -> None:
+        now = fingerprints.withColumnRenamed(MADE_FROM, "now")
+        entries = self.finished.read().join(now, "scenario", "left")
+        unchanged = F.when(F.col(MADE_FROM) == F.col("now"), F.col("now"))
+        self.finished.replace(entries.withColumn(MADE_FROM, unchanged).drop("now"))
+
+    def refuse_emptied(self, kept_series: DataFrame) -> None:
+        withdrawn = self.finished.read().where(F.col(MADE_FROM).isNull() & F.expr("row_count > 0"))
+        refilled = kept_series.select("scenario").distinct()
+        if emptied := withdrawn.join(refilled, "scenario", "anti").first():
+            raise ValueError(
+                f"the run {emptied.scenario!r} has files in {self._output} but no longer any rows; "
+                "use a new output"
+            )
+
+    def set_aside(self, pending_rows: DataFrame) -> None:
+        """Store the undecodable rows of the runs to be written, beside those of finished runs."""
+        if self.finished.exists():
+            finished = Dimension.of_stored(self.current().select("scenario"))
+            earlier = finished.join_onto(self._undecodable.read(), ["scenario"], "semi")
+            pending_rows = pending_rows.unionByName(earlier)
+        self._undecodable.replace(pending_rows)
+
+    def enter(self, fingerprints: DataFrame, lines: DataFrame) -> None:
+        counts = lines.groupBy("scenario").agg(F.count("*").alias("row_count"))
+        self.finished.append(fingerprints.join(counts, "scenario", "left").fillna(0, ["row_count"]))

@@ -7,7 +7,7 @@ series instead of once per row.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.distributed.staging import checkpointed
@@ -33,14 +33,16 @@ def drop_columns(allocations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return allocations.select(*needed)
 
 
-def pivot_years(rows: DataFrame, keys: Sequence[str], years: Sequence[int]) -> DataFrame:
-    """Sum ``value`` into one column per year.
+def pivot_years(
+    rows: DataFrame, keys: Sequence[str], years: Sequence[int], *others: Column
+) -> DataFrame:
+    """Sum ``value`` into one column per year, beside any ``others`` aggregates.
 
     Missing values count as 0, so a cell is null exactly when the year has no row. Filtered sums
     need one shuffle where ``pivot`` needs two.
     """
-    sums = each_year("sum(value) FILTER (WHERE year = {year})", years)
-    return rows.withColumn("value", or_zero("value")).groupBy(*keys).agg(*sums)
+    sums = each_year("sum(_area) FILTER (WHERE year = {year})", years)
+    return rows.withColumn("_area", or_zero("value")).groupBy(*keys).agg(*sums, *others)
 
 
 def raw_series(allocations: DataFrame, years: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
@@ -106,8 +108,15 @@ def project_series(
     grammar: LabelGrammar = STANDARD_GRAMMAR,
 ) -> DataFrame:
     """Turn ``raw_series`` into the projected table. See ``extract_land``."""
+    return project_identified(identify(series, lookups, grammar), years, by, keep_empty_years)
+
+
+def project_identified(
+    series: DataFrame, years: Sequence[int], by: Sequence[str] = (), keep_empty_years: bool = True
+) -> DataFrame:
+    """``project_series`` for series that have already been through ``identify``."""
     keys = [*by, *PROJECTED_KEY]
-    kept = drop_unmapped(identify(series, lookups, grammar))
+    kept = drop_unmapped(series)
     wide = sum_management(kept.withColumnRenamed("region", "region_name"), keys, years)
     if not keep_empty_years:
         wide = checkpointed(wide)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.distributed.staging import fresh_folder
-from landloom.functions.years import unpivot_years
+from landloom.functions.years import ascending_years, unpivot_years
 from landloom.jobs.extract import extract, extract_runs, key_order
 from landloom.operators import extraction, lookups, series
 from landloom.plans.inputs import export_lookups, load_lookups
 from landloom.sources.outputs import write_table
-from landloom.sources.readers import LookupFields
+from landloom.sources.readers import LookupFields, read_allocations
 from landloom.sources.tables import load_table, table_path
 
 REQUESTED_YEARS = (2050, 2005, 2012, 2030, 2110)
@@ -18,8 +18,8 @@ CATCHMENT_FIELDS = LookupFields("zone_name", "zone_code", "catchment", "catchmen
 def extract_land(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The wide projected table: one row per region, basin and class, one column per model year."""
     output = output or fresh_folder(spark, "extract_land")
+    allocations = read_allocations(spark, table_path(data_dir, "allocations"))
     regions, basins = export_lookups(spark, data_dir, output)
-    allocations = table_path(data_dir, "allocations")
     return extract(spark, allocations, regions, basins, output, keep_empty_years=True)
 
 
@@ -35,10 +35,11 @@ def extract_land_with_options(
     The written table has columns only for the years that some kept row has.
     """
     output = output or fresh_folder(spark, "extract_land_with_options")
+    years = ascending_years(years)
+    allocations = read_allocations(spark, table_path(data_dir, "allocations"))
     regions, basins = export_lookups(spark, data_dir, output, fields)
-    allocations = table_path(data_dir, "allocations")
     projected = extract(spark, allocations, regions, basins, output, years=years, fields=fields)
-    return unpivot_years(projected, key_order(fields))
+    return unpivot_years(projected, key_order(fields), years)
 
 
 def extract_land_per_run(

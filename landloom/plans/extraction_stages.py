@@ -47,11 +47,6 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.drop_columns(scan_land_allocation(spark, data_dir))
 
 
-def pivot_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw region and label with one summed column per model year, null for a gap."""
-    return extraction.raw_series(scan_land_allocation(spark, data_dir), MODEL_YEARS)
-
-
 def decode_landclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each allocation's class, which takes two tokens for tubers and biomass crops."""
     return _decoded(spark, data_dir).select(*ALLOCATION_KEY, "base_class")
@@ -93,21 +88,28 @@ def drop_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sum_management(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area per region, basin, class and year present, with management levels merged."""
-    series = extraction.identify(pivot_years(spark, data_dir), load_lookups(spark, data_dir))
+    raw = extraction.raw_series(scan_land_allocation(spark, data_dir), MODEL_YEARS)
+    series = extraction.identify(raw, load_lookups(spark, data_dir))
     kept = extraction.drop_unmapped(series).withColumnRenamed("region", "region_name")
     sums = extraction.sum_management(kept, PROJECTED_KEY, MODEL_YEARS)
     return unpivot_years(sums, PROJECTED_KEY).where("area IS NOT NULL")
 
 
+def pivot_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sums per region, basin and class with one column per model year, and 0 for a gap."""
+    allocations = load_table(spark, data_dir, "allocations")
+    return extraction.extract_land(allocations, load_lookups(spark, data_dir))
+
+
 def rename_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projected table with a caller's own names for the region and basin columns."""
     names = (CATCHMENT_FIELDS.region_name, CATCHMENT_FIELDS.basin_name)
-    return extraction.rename_fields(_projected(spark, data_dir), *names)
+    return extraction.rename_fields(pivot_years(spark, data_dir), *names)
 
 
 def order_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projected table with each row's ``line_no`` in the order of its five keys."""
-    return number_rows(_projected(spark, data_dir), PROJECTED_KEY, "line_no")
+    return number_rows(pivot_years(spark, data_dir), PROJECTED_KEY, "line_no")
 
 
 def sink_projected_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -120,8 +122,3 @@ def sink_projected_csv(spark: SparkSession, data_dir: str, output: str | None =
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.decode_labels(scan_land_allocation(spark, data_dir))
-
-
-def _projected(spark: SparkSession, data_dir: str) -> DataFrame:
-    allocations = load_table(spark, data_dir, "allocations")
-    return extraction.extract_land(allocations, load_lookups(spark, data_dir))

@@ -25,11 +25,6 @@ FILTER_YEARS = f"{SCAN_LAND_ALLOCATION} WHERE year IN ({YEARS})"
 
 DROP_COLUMNS = "SELECT region, land_allocation, year, value FROM allocations"
 
-PIVOT_YEARS = f"""
-    SELECT region, land_allocation, {per_year(area_sum("value") + " FILTER (year = @)")}
-    FROM ({FILTER_YEARS}) GROUP BY ALL
-"""
-
 DECODE_LANDCLASS = f"SELECT {KEY}, base_class FROM {DECODED}"
 
 DECODE_BASIN = f"SELECT {KEY}, glu_name FROM {DECODED}"
@@ -48,6 +43,11 @@ SUM_MANAGEMENT = f"""
     SELECT {PROJECTED_KEYS}, year, {area_sum("value")} AS area FROM {KEPT} GROUP BY ALL
 """
 
+PIVOT_YEARS = f"""
+    SELECT {PROJECTED_KEYS}, {per_year("coalesce(max(area) FILTER (year = @), 0)")}
+    FROM ({SUM_MANAGEMENT}) GROUP BY ALL
+"""
+
 RENAME_FIELDS = f"""
     SELECT * RENAME (region_name AS zone_name, glu_name AS catchment) FROM ({EXTRACT_LAND})
 """

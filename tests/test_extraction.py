@@ -15,6 +15,7 @@ from landloom import (
 from landloom.functions.labels import STANDARD_GRAMMAR, LabelGrammar
 from landloom.operators.extraction import decode_labels
 from landloom.operators.lookups import dedupe_lookup
+from landloom.plans import extraction as queries
 from landloom.plans.inputs import load_lookups
 from landloom.sources.stored import StoredTable
 from landloom.sources.tables import load_table
@@ -112,6 +113,16 @@ def test_an_absent_column_is_refused_before_anything_is_written(spark, tmp_path,
     assert not files.output.exists()
 
 
+@pytest.mark.parametrize("query", [queries.extract_land, queries.extract_land_with_options])
+def test_a_query_checks_the_allocations_before_it_writes_lookups(spark, data_dir, tmp_path, query):
+    for name in ("region_lookup", "basin_lookup"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
+    spark.range(1).write.parquet(str(tmp_path / "allocations.parquet"))
+    with pytest.raises(ValueError, match="land_allocation"):
+        query(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_write_needs_an_output_path(spark, tmp_path):
     with pytest.raises(ValueError, match="output path"):
         extract(spark, *write_example(tmp_path).extraction, write=True)
@@ -179,7 +190,7 @@ def ensemble(spark):
 def test_runs_resume_after_a_stop_without_redoing_finished_ones(
     spark, tmp_path, ensemble, monkeypatch
 ):
-    write = extract_jobs.write_csv_by_run
+    write = extract_jobs.write_arranged_csv
     calls = []
 
     def stop_after_second_write(*arguments, **options):
@@ -189,7 +200,7 @@ def test_runs_resume_after_a_stop_without_redoing_finished_ones(
             raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(extract_jobs, "write_csv_by_run", stop_after_second_write)
+        patch.setattr(extract_jobs, "write_arranged_csv", stop_after_second_write)
         extract_runs(spark, *ensemble, str(tmp_path), years=[2010], runs_per_wave=4)
     first_wave = calls[0]
     recorded = finished_runs(spark, str(tmp_path)).where("row_count > 0").count()
@@ -214,3 +225,40 @@ def test_runs_resume_after_a_stop_without_redoing_finished_ones(
 
     with pytest.raises(ValueError, match="other settings"):
         extract_runs(spark, *ensemble, str(tmp_path), years=[2015])
+
+
+def test_a_resume_redoes_just_the_runs_that_a_corrected_lookup_affects(spark, tmp_path):
+    export = "scenario,region,land-allocation,Year,value\nn,North,Bog_Alpha,2010,1\n"
+    files = write_example(tmp_path, allocations=export + "s,South,Bog_Alpha,2010,2\n")
+    extract_runs(spark, *files.extraction, str(files.output), years=[2010])
+    (north,) = (files.output / "runs").glob("run_folder=n-*")
+    untouched = data_files(north)
+
+    (tmp_path / "regions.csv").write_text("region_id,region_name\n1,North\n9,South\n")
+    result = extract_runs(spark, *files.extraction, str(files.output), years=[2010])
+    assert tuples(result, "scenario", "region_id") == [("n", 1), ("s", 9)]
+    assert tuples(finished_runs(spark, str(files.output))) == [("n", 1), ("s", 1)]
+    assert data_files(north) == untouched
+
+    (tmp_path / "allocations.csv").write_text(export)
+    with pytest.raises(ValueError, match="'s' has files"):
+        extract_runs(spark, *files.extraction, str(files.output), years=[2010])
+
+
+def test_a_strict_job_writes_no_run(spark, tmp_path, ensemble):
+    with pytest.raises(UndecodableLabelError, match="'Corn'"):
+        extract_runs(spark, *ensemble, str(tmp_path), years=[2010], strict=True)
+    assert not (tmp_path / "runs").exists()
+
+
+def test_waves_stay_small_however_many_runs_there_are(spark, tmp_path, ensemble, monkeypatch):
+    def stop_at_the_first_wave(rows, *arguments, **options):
+        raise InterruptedError(rows.count())
+
+    allocations, *lookups = ensemble
+    names = F.explode(F.sequence(F.lit(1), F.lit(2000)).cast("array<string>"))
+    many = allocations.limit(1).withColumn("scenario", names)
+    monkeypatch.setattr(extract_jobs, "write_arranged_csv", stop_at_the_first_wave)
+    with pytest.raises(InterruptedError) as stop:
+        extract_runs(spark, many, *lookups, str(tmp_path), years=[2010], runs_per_wave=40)
+    assert 20 < stop.value.args[0] < 60
