@@ -1,12 +1,17 @@
 """Jobs on delivered CSV files: load them into tables, report on them, or split them."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.distributed.staging import checkpointed, run_together
+from landloom.distributed.joins import Dimension
+from landloom.distributed.staging import checkpointed, run_together, shuffle_partitions
 from landloom.functions.csv_text import without_carriage_return
 from landloom.operators.deliveries import (
     LAYOUTS,
@@ -14,9 +19,9 @@ from landloom.operators.deliveries import (
     PROJECTED_FILES,
     Layout,
     accepted_rows,
+    check_lines,
     file_headers,
     file_report,
-    check_lines,
     observed_layout,
     rejected_lines,
     split_lines,
@@ -24,11 +29,15 @@ from landloom.operators.deliveries import (
 from landloom.operators.shares import check_classes
 from landloom.operators.split import BLOCK, block_order
 from landloom.schema import SUBREGION
-from landloom.sources.outputs import FILE_FOLDER, folder_name, replacing, write_table
+from landloom.sources.csv_files import write_csv_lines
+from landloom.sources.outputs import FILE_FOLDER, folder_name, write_table
 from landloom.sources.stored import StoredTable
 
 _ACCEPTED, _REJECTED = "accepted", "rejected"
 
+# The batch function travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class DeliveryTable:
     """All lines loaded so far from one kind of file, kept at ``path``.
@@ -75,13 +84,13 @@ def split_deliveries(
     classes: Sequence[str],
     output: str,
     metric: str = "basin_id",
-    lines_per_chunk: int = 1_000_000,
 ) -> DataFrame:
     """Split every delivered projected file by the shares of all delivered observed files.
 
-    Each file with a usable header is written below ``<output>/split`` with its own columns, in
-    chunks of ``lines_per_chunk`` input lines that each have the header. Rejected lines of both
-    kinds go to ``<output>/rejected``. Returns one row per written line and year.
+    Each file with a usable header becomes one CSV folder below ``<output>/split``, with its own
+    columns. Taken in name order, its parts list the new classes from last to first and then the
+    untouched lines, however long it is. Rejected lines of both kinds go to ``<output>/rejected``.
+    Returns one row per written line and year.
     """
     check_classes(classes)
     spark = lines.sparkSession
@@ -96,7 +105,7 @@ def split_deliveries(
     headers = file_headers(lines, PROJECTED_FILES).where("missing_columns = ''")
     run_together(
         spark,
-        lambda: _write_files(rows, headers, f"{output}/split", lines_per_chunk),
+        lambda: _write_files(rows, headers, f"{output}/split"),
         lambda: write_table(rejected, f"{output}/rejected"),
     )
     return accepted_rows(rows, PROJECTED_FILES).select(
@@ -104,21 +113,34 @@ def split_deliveries(
     )
 
 
-def _write_files(rows: DataFrame, headers: DataFrame, path: str, lines_per_chunk: int) -> None:
-    """Write all files in one pass as text, since no one schema fits their differing columns."""
-    chunk = F.floor(F.col("line_no") / lines_per_chunk).alias("chunk")
-    body = rows.select("file_name", chunk, BLOCK, "line_no", "line_text")
-    heads = (
-        headers.select("file_name", without_carriage_return(F.col("line_text")).alias("line_text"))
-        .join(body.select("file_name", "chunk").distinct(), "file_name", "left")
-        .fillna(0, ["chunk"])
-    )
-    is_header = F.col("line_no").isNull()
+def _write_files(rows: DataFrame, headers: DataFrame, path: str) -> None:
+    """Write all files in one pass as finished lines, since no one schema fits their columns."""
+    header = without_carriage_return(F.col("line_text")).alias("header")
+    files = Dimension.measure(headers.select("file_name", header))
+    body = files.join_onto(rows.select("file_name", BLOCK, "line_no", "line_text"), ["file_name"])
+    order = [FILE_FOLDER, F.isnotnull("line_no"), block_order(), "line_no"]
     text = (
-        body.unionByName(heads, allowMissingColumns=True)
+        body.unionByName(files.rows, allowMissingColumns=True)
         .withColumn(FILE_FOLDER, folder_name(F.col("file_name")))
-        .repartition(FILE_FOLDER, "chunk")
-        .sortWithinPartitions(FILE_FOLDER, "chunk", is_header.desc(), block_order(), "line_no")
-        .select(FILE_FOLDER, "chunk", "line_text")
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .select(FILE_FOLDER, "header", "line_text", F.monotonically_increasing_id().alias("place"))
+        .mapInArrow(_with_headers, f"{FILE_FOLDER} string, place bigint, text string")
+        .sortWithinPartitions(FILE_FOLDER, "place")
+        .drop("place")
     )
-    replacing(text, path).partitionBy(FILE_FOLDER, "chunk").text(path)
+    write_csv_lines(text, path, FILE_FOLDER)
+
+
+def _with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put a file's header before the first of its lines that this task writes."""
+    previous = pa.nulls(1, pa.string())
+    for batch in batches:
+        folders = batch[FILE_FOLDER]
+        is_first = pc.not_equal(folders, pa.concat_arrays([previous, folders[:-1]])).fill_null(True)
+        headed = pc.binary_join_element_wise(
+            batch["header"], batch["line_text"], "\n", null_handling="skip"
+        )
+        text = pc.if_else(is_first, headed, batch["line_text"])
+        yield batch.select([FILE_FOLDER, "place"]).append_column("text", text)
+        previous = folders[-1:]

@@ -195,18 +195,19 @@ def test_split_files_keep_their_own_columns(spark, tmp_path):
         ("bare", "projected", ["region_id,metric_id,landclass,2050"]),
         ("useless", "projected", ["region_id,2050", "1,2"]),
     )
-    split_deliveries(lines, "RockIceDesert", ["snow", "sparse"], str(tmp_path), lines_per_chunk=4)
+    split_deliveries(lines, "RockIceDesert", ["snow", "sparse"], str(tmp_path))
 
     bare, wide = sorted((tmp_path / "split").glob("file_folder=*"))
     assert csv_rows(bare) == [["region_id", "metric_id", "landclass", "2050"]]
     assert csv_rows(wide) == [
         ["note", "2015", "landclass", "metric_id", "region_id", "2010"],
         ['a, "b"', "6.0", "sparse", "7.0", "1", ""],
-        ['a, "b"', "2.0", "snow", "7.0", "1", ""],
-        ["kept", "1e0", "Forest", "7", "1", "NA"],
         ["unobserved", "", "sparse", "9", "1", ""],
+        ['a, "b"', "2.0", "snow", "7.0", "1", ""],
         ["unobserved", "", "snow", "9", "1", ""],
+        ["kept", "1e0", "Forest", "7", "1", "NA"],
     ]
+    assert len(list(wide.glob("part-*.csv"))) > 2
     rejected = spark.read.parquet(str(tmp_path / "rejected"))
     assert tuples(rejected, "file_name", "line_no", "reason") == [
         ("in/wide.csv", 5, "bad_shape"),
