@@ -1,17 +1,19 @@
 """Spark jobs that prepare, check and compare land-use projections."""
 
 from landloom.jobs.extract import UndecodableLabelError, extract, extract_runs, finished_runs
+from landloom.jobs.intake import ingest_folder
 from landloom.jobs.split import extract_then_split, fractions, split
 from landloom.operators.extraction import extract_land
 from landloom.operators.lookups import Lookups
 from landloom.operators.shares import observed_fractions
 from landloom.operators.split import split_landclass
 from landloom.session import build_session
-from landloom.sources.readers import LookupFields
+from landloom.sources.readers import LookupFields, MultilineCsv
 
 __all__ = [
     "LookupFields",
     "Lookups",
+    "MultilineCsv",
     "UndecodableLabelError",
     "build_session",
     "extract",
@@ -20,6 +22,7 @@ __all__ = [
     "extract_then_split",
     "finished_runs",
     "fractions",
+    "ingest_folder",
     "observed_fractions",
     "split",
     "split_landclass",

@@ -8,11 +8,18 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.jobs.extract import extract, extract_runs
+from landloom.jobs.intake import (
+    FILE_KINDS,
+    ingest_folder,
+    load_ingested,
+    report_ingested,
+    split_ingested,
+)
 from landloom.jobs.split import extract_then_split, fractions, split
 from landloom.plans.catalogue import all_queries
 from landloom.schema import MODEL_YEARS
 from landloom.session import build_session
-from landloom.sources.readers import LookupFields
+from landloom.sources.readers import LookupFields, MultilineCsv
 
 
 def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
@@ -44,8 +51,8 @@ def _extraction_options() -> argparse.ArgumentParser:
 
 def _share_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--observed", required=True, help="observed cover, Parquet or CSV")
     options.add_argument("--classes", nargs="+", required=True)
+    options.add_argument("--metric", default="basin_id")
     return options
 
 
@@ -61,24 +68,41 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     single = command("extract", extract, _extraction_options())
-    command("extract-runs", extract_runs, _extraction_options())
-
-    command("fractions", fractions, _share_options()).add_argument("--metric", default="basin_id")
+    per_run = command("extract-runs", extract_runs, _extraction_options())
+    shares = command("fractions", fractions, _share_options())
 
     splitting = command("split", split, _share_options())
     splitting.add_argument("--projected", required=True, help="projected table, Parquet or CSV")
     splitting.add_argument("--target", required=True)
-    splitting.add_argument("--metric", default="basin_id")
     splitting.add_argument("--years", type=int, nargs="+", help="default: every year column")
     splitting.add_argument("--output", required=True)
 
     both = command("prepare", extract_then_split, _extraction_options(), _share_options())
     both.add_argument("--target", required=True)
     for options in (single, both):
-        options.add_argument("--strict", action="store_true", help="stop at an undecodable label")
         options.add_argument(
             "--keep-empty-years", action="store_true", help="give years without rows a column of 0"
         )
+    for options in (single, per_run, both):
+        options.add_argument("--strict", action="store_true", help="stop at an undecodable label")
+    for options in (shares, splitting, both):
+        options.add_argument("--observed", required=True, help="observed cover, Parquet or CSV")
+    for options in (single, per_run, shares, splitting, both):
+        options.add_argument(
+            "--line-breaks", action="store_true", help="quoted CSV fields may span lines"
+        )
+
+    ingest = command("ingest", ingest_folder)
+    ingest.add_argument("--folder", required=True, help="the delivered CSV files")
+    report = command("report-files", report_ingested)
+    load = command("load-files", load_ingested)
+    load.add_argument("--kind", required=True, choices=FILE_KINDS)
+    split_files = command("split-files", split_ingested, _share_options())
+    split_files.add_argument("--target", required=True)
+    for options in (report, load, split_files):
+        options.add_argument("--ingested", required=True, help="the output of ingest")
+    for options in (ingest, load, split_files):
+        options.add_argument("--output", required=True)
 
     query = command("query", run_query)
     query.add_argument("name", choices=all_queries(), metavar="name")
@@ -98,6 +122,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     save = options.pop("save")
+    if options.pop("line_breaks", False):
+        for name in options.keys() & {"allocations", "observed", "projected"}:
+            options[name] = MultilineCsv(options[name])
     if "region_lookup" in options:
         options["fields"] = LookupFields(*(options.pop(f.name) for f in fields(LookupFields)))
     try:
