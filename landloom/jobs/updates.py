@@ -4,6 +4,7 @@ None of them changes its sources, and each can simply be run again after a stop.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,19 @@ from pyspark.sql import functions as F
 from landloom.distributed.joins import Dimension
 from landloom.distributed.staging import checkpointed
 from landloom.functions.years import year_names, years_of
+from landloom.jobs.extract import extract_runs
 from landloom.operators.extraction import extract_land
 from landloom.operators.lookups import Lookups
+from landloom.operators.provenance import (
+    MADE_FROM,
+    fingerprint,
+    part_fingerprints,
+    run_fingerprints,
+)
+from landloom.operators.replays import received_by
 from landloom.operators.resurveys import merge_cover_updates, resplit_rows, share_changes
 from landloom.operators.revisions import invalid_revisions, merge_revisions, valid_revisions
-from landloom.operators.split import BLOCK, UNTOUCHED, split_in_blocks
+from landloom.operators.split import BLOCK, UNTOUCHED, is_target, split_in_blocks
 from landloom.schema import MODEL_YEARS, PROJECTED_KEY, SUBREGION, quoted
 from landloom.sources.folders import Location
 from landloom.sources.outputs import write_table, write_table_by_run
@@ -25,6 +34,8 @@ from landloom.sources.stored import StoredTable
 _SPLIT_PARTS = 16
 _UNSPLIT_PART = -1
 
+_REVISED_BY = "revised_by"
+
 
 def store_merged_allocations(
     allocations: DataFrame, revisions: DataFrame, output: str
@@ -53,30 +64,56 @@ def refresh_revised_runs(
 ) -> DataFrame:
     """Keep one projected table per run in ``<output>/runs``, rewriting only the revised runs.
 
-    The first call stores the unrevised extraction. Every call then extracts the runs that
-    ``revisions`` touch from their corrected rows, and replaces just their folders. Returns all
-    stored rows, with ``refreshed`` saying whether their run was rewritten.
+    The first call stores the unrevised extraction. Every call then replaces the folders of just
+    those runs whose revisions, allocations or ids differ from what they were made from, so the
+    result always equals that of a first call. Returns all stored rows, with ``refreshed`` saying
+    whether their run has any valid revision.
     """
     spark = allocations.sparkSession
     folder = Location(spark, f"{output}/runs")
+    revisions = valid_revisions(revisions)
+    exported = checkpointed(run_fingerprints(allocations, lookups))
+
+    def with_origins(rows: DataFrame, origins: DataFrame) -> DataFrame:
+        """Each folder also gets a row without a class, which says what the folder was made from.
 
-    def extracted(rows: DataFrame, refreshed: bool) -> DataFrame:
+        So a run is emptied, too, when its rows are all gone.
+        """
         projected = extract_land(rows, lookups, MODEL_YEARS, ["scenario"])
-        return projected.withColumn("refreshed", F.lit(refreshed))
+        return projected.unionByName(origins, allowMissingColumns=True)
 
+    never = F.lit(None).cast("bigint")
+    unrevised = with_origins(allocations, exported.withColumn(_REVISED_BY, never))
     if not folder.is_complete():
-        write_table_by_run(extracted(allocations, False), folder.path, PROJECTED_KEY)
+        write_table_by_run(unrevised, folder.path, PROJECTED_KEY)
         folder.mark_complete()
 
-    revised = Dimension.measure(valid_revisions(revisions).select("scenario").distinct())
-    corrected = merge_revisions(revised.join_onto(allocations, ["scenario"], "semi"), revisions)
-    # A folder is replaced only if it gets a row, so each revised run also gets one without a class.
-    # That empties the runs whose rows were all deleted.
-    fresh = extracted(corrected, True).unionByName(revised.rows, allowMissingColumns=True)
+    def stored() -> DataFrame:
+        return spark.read.schema(unrevised.schema).parquet(folder.path, recursiveFileLookup=True)
+
+    feeds = revisions.groupBy("scenario").agg(fingerprint(*revisions.columns).alias(_REVISED_BY))
+    origin = F.struct(MADE_FROM, _REVISED_BY)
+    written = stored().where("landclass IS NULL").select("scenario", origin.alias("written"))
+    runs = checkpointed(exported.join(feeds, "scenario", "full").join(written, "scenario", "full"))
+    outdated = Dimension.of_stored(runs.where(~origin.eqNullSafe(F.col("written"))).drop("written"))
+    own = (outdated.join_onto(rows, ["scenario"], "semi") for rows in (allocations, revisions))
+    fresh = checkpointed(with_origins(merge_revisions(*own), outdated.rows))
     write_table_by_run(fresh, folder.path, PROJECTED_KEY, keep_other_runs=True)
 
-    stored = spark.read.schema(fresh.schema).parquet(folder.path, recursiveFileLookup=True)
-    return stored.where("landclass IS NOT NULL")
+    flags = Dimension.of_stored(runs.select("scenario", F.isnotnull(_REVISED_BY).alias("refreshed")))
+    rows = stored().where("landclass IS NOT NULL").drop(MADE_FROM, _REVISED_BY)
+    return flags.join_onto(rows, ["scenario"])
+
+
+def extract_as_of(
+    allocations: DataFrame, lookups: Lookups, revisions: DataFrame, instant: datetime, output: str
+) -> DataFrame:
+    """Write every run's projected file as it stood at ``instant``, as ``extract_runs`` does.
+
+    A revision counts if it had been received by then, whenever it was made.
+    """
+    corrected = merge_revisions(allocations, received_by(revisions, instant))
+    return extract_runs(allocations.sparkSession, corrected, *lookups, output).drop("line_no")
 
 
 def refresh_split(
@@ -92,7 +129,8 @@ def refresh_split(
 
     The first call stores the split by ``observed`` as the table ``<output>/split``. Every call
     takes the whole feed so far and upserts the changed rows by ``row_id`` and class, rewriting only
-    the split rows of the regions concerned. Returns the changed rows with old and new shares.
+    the split rows of the regions concerned. Parts whose projected rows or observed cells have
+    changed since are first stored anew. Returns the changed rows with old and new shares.
     """
     table = StoredTable(projected.sparkSession, f"{output}/split")
     region_part = F.pmod(F.xxhash64("region_id"), F.lit(_SPLIT_PARTS))
@@ -103,12 +141,22 @@ def refresh_split(
         origin = F.when(F.col(BLOCK) != UNTOUCHED, "observed")
         return blocks.withColumn("split_by", origin).drop(BLOCK)
 
+    cells = observed.select("cell_id", "region_id", metric, *classes)
+    part = F.when(is_target(target), region_part).otherwise(_UNSPLIT_PART)
+    surveyed = part_fingerprints(cells, region_part, cells.columns)
+    origins = {
+        name: [rows, surveyed.get(name), target, metric, *classes]
+        for name, rows in part_fingerprints(projected, part, projected.columns).items()
+    }
     refreshed_before = table.exists()
-    if not refreshed_before:
-        part = F.when(F.col("split_by").isNull(), _UNSPLIT_PART).otherwise(region_part)
-        table.replace(by_old_shares(projected), part)
+    earlier_origins = (table.note() or {}).get(MADE_FROM, {})
+    names = origins.keys() | earlier_origins.keys()
+    outdated = [name for name in names if origins.get(name) != earlier_origins.get(name)]
+    if outdated or not refreshed_before:
+        rows = by_old_shares(projected.where(part.cast("string").isin(outdated)))
+        stored_part = F.when(F.col("split_by").isNull(), _UNSPLIT_PART).otherwise(region_part)
+        table.replace(rows, stored_part, only=outdated, note={MADE_FROM: origins})
 
-    cells = observed.select("cell_id", "region_id", metric, *classes)
     changes = share_changes(cells, merge_cover_updates(cells, updates), classes, metric)
     changed = checkpointed(resplit_rows(projected, changes, target))
     upserts = changed.select(*map(quoted, projected.columns), F.lit("updates").alias("split_by"))
@@ -118,7 +166,7 @@ def refresh_split(
         restored = by_old_shares(projected.join(earlier, "row_id", "semi"))
         upserts = checkpointed(upserts.unionByName(restored.join(changed, key, "anti")))
 
-    parts = [part for (part,) in upserts.select(region_part).distinct().collect()]
+    parts = [number for (number,) in upserts.select(region_part).distinct().collect()]
     if parts:
         kept = table.read(parts).join(upserts, key, "anti")
         table.replace(upserts.unionByName(kept), region_part, only=parts)

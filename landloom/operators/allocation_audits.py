@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landloom.distributed.joins import join_dimension
+from landloom.distributed.screens import may_be_among
 from landloom.distributed.staging import checkpointed
 from landloom.functions.areas import area_sum, known
-from landloom.functions.years import stack_years, year_names, years_of
+from landloom.functions.years import ascending_years, stack_years, year_names, years_of
 from landloom.operators.extraction import RAW_SERIES_KEY, identify
 from landloom.operators.lookups import Lookups, resolve_names
 from landloom.operators.series import sum_series
 from landloom.operators.spelling import closest_names
 from landloom.schema import ALLOCATION_KEY, MODEL_YEARS, SUBREGION
 
+_YEARS_PER_MASK = 63
+
 
 def extract_area_balance(
     allocations: DataFrame, lookups: Lookups, years: Sequence[int] = MODEL_YEARS
@@ -69,24 +71,37 @@ def unmapped_names(allocations: DataFrame, lookups: Lookups, max_edits: int = 2)
 def repeated_keys(allocations: DataFrame) -> DataFrame:
     """The keys exported more than once, nulls being equal, and whether their values conflict.
 
-    Nearly all keys are unique, so a first pass shuffles only a hash of each key. The full keys
-    and their values are compared just for the rows whose hash repeats.
+    One aggregation of fixed size per key settles nearly everything: its extremes show whether a
+    key has one distinct value or more. Values are counted one by one only for the few keys that
+    conflict in three rows or more, which a Bloom filter picks out without a further shuffle of all.
     """
-    hashed = allocations.withColumn("key_hash", F.xxhash64(*ALLOCATION_KEY))
-    suspects = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
-    return (
-        join_dimension(hashed, suspects, ["key_hash"], "semi")
-        .groupBy(*ALLOCATION_KEY, known("value").alias("value"))
-        .count()
-        .groupBy(*ALLOCATION_KEY)
+    key = F.struct(*ALLOCATION_KEY).alias("key")
+    value = known("value") + 0.0
+    repeats = checkpointed(
+        allocations.groupBy(*ALLOCATION_KEY)
         .agg(
-            F.sum("count").alias("row_count"),
-            F.count("value").alias("value_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
+            F.count("*").alias("row_count"),
+            F.count(value).alias("known_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
         )
         .where("row_count > 1")
-        .withColumn("is_conflict", F.col("value_count") > 1)
+        .withColumn("is_conflict", F.expr("NOT min_value <=> max_value"))
+    )
+    unsettled = repeats.where("is_conflict AND known_count > 2")
+    counted = (
+        allocations.where(may_be_among(unsettled, ["scenario"]))
+        .where(may_be_among(unsettled, ALLOCATION_KEY))
+        .groupBy(key)
+        .agg(F.count_distinct(value).alias("counted"))
+        .where("counted > 2")
+    )
+    evident = F.when(F.col("is_conflict"), 2).otherwise(F.least("known_count", F.lit(1)))
+    return (
+        repeats.select("*", key)
+        .join(counted, "key", "left")
+        .withColumn("value_count", F.coalesce("counted", evident))
+        .select(*ALLOCATION_KEY, "row_count", "value_count", "min_value", "max_value", "is_conflict")
     )
 
 
@@ -98,21 +113,28 @@ def run_completeness(
     A series is gappy if it has usable values in fewer years than its run as a whole. Sets of years
     are held as bit masks, which add up without any distinct count.
     """
-    if len(years) > 63:
-        raise ValueError("completeness can be checked for at most 63 years at a time")
-    bits = {year: 1 << position for position, year in enumerate(sorted(years))}
-    year_bit = F.expr(f"CASE year {' '.join(f'WHEN {y} THEN {b}L' for y, b in bits.items())} END")
+    bits = {
+        year: (f"mask_{place // _YEARS_PER_MASK}", 1 << place % _YEARS_PER_MASK)
+        for place, year in enumerate(ascending_years(years))
+    }
+    masks = list(dict.fromkeys(mask for mask, _ in bits.values()))
+
+    def years_present(mask: str) -> Column:
+        cases = (f"WHEN {year} THEN {bit}L" for year, (own, bit) in bits.items() if own == mask)
+        return F.expr(f"bit_or(CASE year {' '.join(cases)} ELSE 0L END) AS {mask}")
+
+    length = " + ".join(f"bit_count({mask})" for mask in masks)
     by_length = (
         allocations.where(F.col("year").isin(*years) & known("value").isNotNull())
         .groupBy("scenario", *RAW_SERIES_KEY)
-        .agg(F.bit_or(year_bit).alias("years"))
-        .groupBy("scenario", F.bit_count("years").alias("length"))
-        .agg(F.count("*").alias("series"), F.bit_or("years").alias("years"))
-        .withColumn("years", F.bit_or("years").over(Window.partitionBy("scenario")))
+        .agg(*map(years_present, masks))
+        .groupBy("scenario", F.expr(f"{length} AS length"))
+        .agg(F.count("*").alias("series"), *(F.bit_or(mask).alias(mask) for mask in masks))
+        .withColumns({mask: F.bit_or(mask).over(Window.partitionBy("scenario")) for mask in masks})
     )
-    coverage = by_length.groupBy("scenario", "years").agg(
+    coverage = by_length.groupBy("scenario", *masks).agg(
         F.sum("series").alias("series_count"),
-        F.expr("sum(series) FILTER (WHERE length < bit_count(years)) AS gappy_series"),
+        F.expr(f"sum(series) FILTER (WHERE length < {length}) AS gappy_series"),
     )
     sizes = (
         allocations.groupBy("scenario", "units")
@@ -121,7 +143,7 @@ def run_completeness(
         .agg(F.sum("count").alias("row_count"), F.count("units").alias("unit_count"))
     )
     register = runs.select("scenario", F.lit(True).alias("is_registered"))
-    absent = (F.expr(f"if((years & {bit}L) = 0, '{year}', NULL)") for year, bit in bits.items())
+    absent = (F.expr(f"if(({mask} & {bit}L) = 0, '{y}', NULL)") for y, (mask, bit) in bits.items())
     return (
         sizes.join(coverage, "scenario", "left")
         .join(register, "scenario", "full")

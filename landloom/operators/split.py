@@ -76,9 +76,9 @@ def fan_out_classes(projected: DataFrame, target: str, classes: Sequence[str]) -
     return rows.withColumn("landclass", F.coalesce(new_class, "landclass"))
 
 
-def block_share() -> Column:
+def block_share(shares: str = SHARES) -> Column:
     """The part of the original area that a fanned-out row keeps."""
-    return F.when(F.col(BLOCK) == UNTOUCHED, 1.0).otherwise(F.get(SHARES, F.col(BLOCK)))
+    return F.when(F.col(BLOCK) == UNTOUCHED, 1.0).otherwise(F.get(shares, F.col(BLOCK)))
 
 
 def block_order() -> Column:

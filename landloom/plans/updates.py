@@ -1,14 +1,18 @@
 """Queries that apply corrections and resurveys in batch."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.distributed.staging import fresh_folder
 from landloom.jobs import updates as jobs
-from landloom.operators import resurveys, revisions
+from landloom.operators import replays, resurveys, revisions
 from landloom.plans.inputs import BARREN, BARREN_CLASSES, load_lookups, load_projected_by
 from landloom.sources.outputs import write_table
 from landloom.sources.tables import load_table
 
+EARLIER_DELIVERY = datetime(2025, 5, 10, tzinfo=timezone.utc)
+
 
 def merge_allocation_revisions(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -63,6 +67,38 @@ def refresh_split_after_survey(
     )
 
 
+def allocations_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    instant: datetime = EARLIER_DELIVERY,
+) -> DataFrame:
+    """Reproduce an earlier delivery: each run's projected file with the corrections known then."""
+    return jobs.extract_as_of(
+        load_table(spark, data_dir, "allocations"),
+        load_lookups(spark, data_dir),
+        load_table(spark, data_dir, "allocation_revisions"),
+        instant,
+        output or fresh_folder(spark, "allocations_as_of"),
+    )
+
+
+def explain_delivery_changes(
+    spark: SparkSession, data_dir: str, instant: datetime = EARLIER_DELIVERY
+) -> DataFrame:
+    """The split areas that changed since an earlier delivery, by corrections and by resurveys."""
+    return replays.delivery_changes(
+        load_table(spark, data_dir, "allocations"),
+        load_lookups(spark, data_dir),
+        load_table(spark, data_dir, "allocation_revisions"),
+        load_table(spark, data_dir, "observed_cover"),
+        load_table(spark, data_dir, "cover_updates"),
+        instant,
+        BARREN,
+        BARREN_CLASSES,
+    )
+
+
 def cover_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How resurveyed cells moved from one dominant cover class to another, per region."""
     return resurveys.cover_transitions(

@@ -1,8 +1,8 @@
 """The results of the correction and resurvey queries in DuckDB SQL."""
 
 from landloom.plans.extraction_sql import PROJECTED_KEYS, YEAR_SUMS
-from landloom.plans.inputs_sql import KEPT, area_sum, cell_classes, known, per_year, shares
-from landloom.schema import COVER_CLASSES
+from landloom.plans.inputs_sql import KEPT, YEARS, area_sum, cell_classes, known, per_year, shares
+from landloom.schema import COVER_CLASSES, MODEL_YEARS
 
 KEY = "scenario, region, land_allocation, year"
 
@@ -86,6 +86,54 @@ REFRESH_SPLIT_AFTER_SURVEY = f"""
         OR (earlier.share IS NULL) != (later.share IS NULL)
 """
 
+EARLIER_DELIVERY = "TIMESTAMPTZ '2025-05-10 00:00:00+00'"
+
+
+def _received_earlier(statement: str, feed: str) -> str:
+    return statement.replace(feed, f"(SELECT * FROM {feed} WHERE received_at <= {EARLIER_DELIVERY})")
+
+
+def _extracted(merged: str) -> str:
+    return f"""
+        WITH merged AS ({merged}) SELECT * FROM (
+            WITH allocations AS (SELECT * FROM merged)
+            SELECT scenario, {PROJECTED_KEYS}, {YEAR_SUMS} FROM {KEPT} GROUP BY ALL
+        )
+    """
+
+
+def _delivered(projected: str, cells: str, area: str) -> str:
+    return f"""(
+        SELECT scenario, region_name, glu_name, region_id, metric_id, landclass AS source_class,
+            coalesce(cover_class, landclass) AS landclass, unnest([{YEARS}]) AS year,
+            unnest([{", ".join(f'"{year}"' for year in MODEL_YEARS)}])
+                * CASE WHEN cover_class IS NULL THEN 1 ELSE share END AS {area}
+        FROM (
+            SELECT *, 'basin_id' AS metric,
+                unnest(if(landclass = 'RockIceDesert', ['snow', 'sparse'], [NULL])) AS cover_class
+            FROM {projected}
+        ) LEFT JOIN {shares(["snow", "sparse"], cells)}
+            USING (metric, region_id, metric_id, cover_class)
+    )"""
+
+
+ALLOCATIONS_AS_OF = _extracted(_received_earlier(MERGE_ALLOCATION_REVISIONS, "allocation_revisions"))
+
+_DELIVERED_KEY = "scenario, region_name, glu_name, region_id, metric_id, source_class, landclass, year"
+
+EXPLAIN_DELIVERY_CHANGES = f"""
+    WITH old_runs AS ({ALLOCATIONS_AS_OF}), new_runs AS ({_extracted(MERGE_ALLOCATION_REVISIONS)}),
+        old_cells AS ({_received_earlier(MERGE_COVER_UPDATES, "cover_updates")}),
+        new_cells AS ({MERGE_COVER_UPDATES})
+    SELECT {_DELIVERED_KEY}, old_area, corrected_area, new_area
+    FROM {_delivered("old_runs", "old_cells", "old_area")} earlier
+    FULL JOIN (
+        SELECT * FROM {_delivered("new_runs", "old_cells", "corrected_area")} corrected
+        JOIN {_delivered("new_runs", "new_cells", "new_area")} resurveyed USING ({_DELIVERED_KEY})
+    ) later USING ({_DELIVERED_KEY})
+    WHERE abs(old_area - new_area) > 1e-6 OR (old_area IS NULL) != (new_area IS NULL)
+"""
+
 COVER_TRANSITIONS = f"""
     WITH latest AS {LATEST_UPDATES}
     SELECT o.region_id, coalesce(earlier.cover_class, 'none') AS from_class,

@@ -1,12 +1,13 @@
 from landloom import Lookups, split_landclass
 from landloom.jobs.updates import refresh_revised_runs, refresh_split
+from landloom.operators.allocation_audits import repeated_keys
 from landloom.operators.resurveys import merge_cover_updates
 from landloom.operators.revisions import merge_revisions, revision_history
 from landloom.plans import updates
 from landloom.plans.inputs import BARREN, BARREN_CLASSES, load_projected_by
 from landloom.sources.stored import StoredTable
 from landloom.sources.tables import load_table, with_bare_years
-from tests.support import assert_same_rows, at, data_files, table, tuples
+from tests.support import assert_same_rows, at, data_files, shuffled_rows, table, tuples
 
 KEY = {"region": "North", "land_allocation": "Forest_Alpha", "year": 2010}
 
@@ -82,6 +83,63 @@ def test_a_refresh_rewrites_only_revised_runs(spark, tmp_path):
     assert data_files(calm) == untouched
 
 
+def test_a_refresh_follows_new_runs_changed_rows_and_corrected_lookups(spark, tmp_path):
+    def refresh(areas, south):
+        rows = [
+            KEY | {"scenario": run, "value": area, "region": "South" if run == "south" else "North"}
+            for run, area in areas.items()
+        ]
+        regions = [("North", 1), ("South", south)]
+        lookups = Lookups(
+            spark.createDataFrame(regions, "region_name string, region_id long"),
+            table(spark, "basin_lookup", [{"line_no": 1, "glu_name": "Alpha", "basin_id": 1}]),
+        )
+        inputs = table(spark, "allocations", rows), lookups, table(spark, "allocation_revisions", [])
+        return tuples(refresh_revised_runs(*inputs, str(tmp_path)), "scenario", "region_id", "2010")
+
+    refresh({"calm": 1.0, "changed": 1.0, "gone": 1.0, "south": 1.0}, south=2)
+    (calm,) = (tmp_path / "runs").glob("run_folder=calm-*")
+    untouched = data_files(calm)
+    later = refresh({"calm": 1.0, "changed": 5.0, "new": 7.0, "south": 1.0}, south=3)
+    assert later == [("calm", 1, 1.0), ("changed", 1, 5.0), ("new", 1, 7.0), ("south", 3, 1.0)]
+    assert data_files(calm) == untouched
+
+
+def test_a_refreshed_split_takes_up_new_projected_rows(spark, tmp_path):
+    cell = {"cell_id": 1, "region_id": 1, "basin_id": 1, "snow": 1.0, "sparse": 3.0}
+    cover = table(spark, "observed_cover", [cell]), table(spark, "cover_updates", [])
+    row = {"row_id": 1, "region_id": 1, "metric_id": 1, "landclass": BARREN, "y2010": 8.0}
+    for rows in ([row], [row, row | {"row_id": 2, "landclass": "Forest"}]):
+        projected = with_bare_years(table(spark, "projected_land", rows))
+        refresh_split(projected, *cover, BARREN, BARREN_CLASSES, str(tmp_path))
+    stored = StoredTable(spark, str(tmp_path / "split")).read()
+    assert tuples(stored, "landclass", "2010") == [("Forest", 8.0), ("snow", 2.0), ("sparse", 6.0)]
+    assert len(list((tmp_path / "split").glob("v*/table_part=*"))) == 2
+
+
+def large_export(spark):
+    """Ten runs of 2,000 rows."""
+    keys = ["string(id % 10) AS scenario", "'North' AS region", "'Forest_Alpha' AS land_allocation"]
+    areas = ["int(id div 10) AS year", "1D AS value", "'km2' AS units"]
+    return spark.range(20_000).selectExpr(*keys, *areas)
+
+
+def test_a_merge_that_cannot_broadcast_shuffles_only_the_revised_runs(spark, nothing_fits):
+    feed = table(spark, "allocation_revisions", [revision(9, 0, scenario="3", year=7)])
+    with shuffled_rows(spark) as shuffled:
+        assert merge_revisions(large_export(spark), feed).agg({"value": "sum"}).first()[0] == 20_008
+    assert 2000 <= sum(shuffled) < 2200
+
+
+def test_the_repeat_check_shuffles_all_rows_at_most_once(spark, nothing_fits):
+    export = large_export(spark)
+    repeats = export.where("year < 500")
+    conflicts = export.where("year = 0").replace(1.0, 2.5, "value")
+    with shuffled_rows(spark) as shuffled:
+        assert len(repeated_keys(export.union(repeats).union(conflicts)).collect()) == 5000
+    assert sum(rows > 10_000 for rows in shuffled) == 1
+
+
 def test_a_refreshed_split_equals_a_new_one(spark, odd_dir, tmp_path):
     assert not updates.refresh_split_after_survey(spark, odd_dir, str(tmp_path)).isEmpty()
     resurveyed = merge_cover_updates(
