@@ -12,7 +12,13 @@ from pyspark import cloudpickle
 ROUNDING = 1e-9
 
 PARTNERS = pa.schema(
-    {"scenario": pa.string(), "study": pa.string(), "other": pa.string(), "distance": pa.float64()}
+    {
+        "scenario": pa.string(),
+        "study": pa.string(),
+        "block": pa.int64(),
+        "other": pa.string(),
+        "distance": pa.float64(),
+    }
 )
 
 # The search travels with its tasks, so executors need not have this package installed.
@@ -41,39 +47,42 @@ def nearest_residents(visitors: pa.Table, residents: pa.Table) -> pa.Table:
     """Each visiting run's nearest resident run, if one lies within the visitor's ``radius``.
 
     Both tables have a row of yearly ``areas`` per ``scenario`` and ``series``. Adding up a series'
-    years can only shrink a distance, so the totals give a cheap lower bound. Residents are
-    measured in the order of that bound, until it exceeds the best distance found.
+    years can only shrink a distance, so the totals give a cheap lower bound. The resident with the
+    least bound is measured first, and then all that can still beat it in one array operation.
     """
     all_series = pc.unique(pa.chunked_array(visitors["series"].chunks + residents["series"].chunks))
     others = _runs(residents, all_series)
+    names = np.array([other.name for other in others], object)
+    owners = np.repeat(np.arange(len(others)), [len(other.series) for other in others])
     their_series = np.concatenate([other.series for other in others])
-    their_totals = np.concatenate([other.areas.sum(axis=1) for other in others])
-    starts = np.cumsum([0, *(len(other.series) for other in others[:-1])])
-    study = residents["study"][0].as_py()
+    their_areas = np.concatenate([other.areas for other in others])
+    their_totals = their_areas.sum(axis=1)
+    block = [residents[name][0].as_py() for name in ("study", "block")]
+
+    def distances(run: _Run, is_chosen: np.ndarray) -> np.ndarray:
+        rows = np.flatnonzero(is_chosen[owners])
+        ranks = (np.cumsum(is_chosen) - 1)[owners[rows]]
+        # A series that the visitor lacks faces an added row of zeros.
+        own = np.vstack([run.areas, np.zeros_like(run.areas[:1])])
+        places = np.full(len(all_series), len(run.series))
+        places[run.series] = np.arange(len(run.series))
+        facing = places[their_series[rows]]
+        gaps = np.tile(np.abs(own).sum(axis=1), (is_chosen.sum(), 1))
+        gaps[ranks, facing] = 0
+        shared = np.abs(own[facing] - their_areas[rows]).sum(axis=1)
+        return np.bincount(ranks, shared, len(gaps)) + gaps.sum(axis=1)
 
-    own = np.zeros((len(all_series), others[0].areas.shape[1]))
     partners = []
     for run in _runs(visitors, all_series):
-        own[run.series] = run.areas
-        sizes = np.abs(run.areas).sum(axis=1)
         totals = np.bincount(run.series, run.areas.sum(axis=1), len(all_series))
         facing = totals[their_series]
-        bounds = np.add.reduceat(np.abs(facing - their_totals) - np.abs(facing), starts)
-        bounds += np.abs(totals).sum()
-
-        radius, found = run.radius, []
-        for index in np.argsort(bounds):
-            other = others[index]
-            if bounds[index] > radius + ROUNDING * (radius + sizes.sum()):
-                break
-            if other.name != run.name:
-                unshared = sizes[~np.isin(run.series, other.series)].sum()
-                distance = np.abs(own[other.series] - other.areas).sum() + unshared
-                if distance <= radius:
-                    radius = distance
-                    found.append((distance, other.name))
-        own[run.series] = 0
-        if found:
-            distance, name = min(found)
-            partners.append(dict(zip(PARTNERS.names, (run.name, study, name, distance))))
+        bounds = np.bincount(owners, np.abs(facing - their_totals) - np.abs(facing))
+        bounds = np.where(names == run.name, np.inf, bounds + np.abs(totals).sum())
+        is_other = names != run.name
+        likeliest = distances(run, is_other & (np.arange(len(names)) == bounds.argmin()))
+        radius = likeliest.min(initial=run.radius)
+        is_rival = is_other & (bounds <= radius + ROUNDING * (radius + np.abs(run.areas).sum()))
+        distance, name = min(zip(distances(run, is_rival), names[is_rival]), default=(np.nan, None))
+        if distance <= run.radius:
+            partners.append(dict(zip(PARTNERS.names, (run.name, *block, name, distance))))
     return pa.Table.from_pylist(partners, PARTNERS)

@@ -8,7 +8,8 @@ few such sums serve as the run's coordinates.
 2. A study's runs are ordered along a space-filling curve through their coordinates and cut into
    blocks of bounded size. Most studies are a single block.
 3. A task finds each run's nearest run in its own block. Any nearer run lies within that radius.
-4. A grid join finds the other blocks that reach into the radius, and the run visits only those.
+4. A grid join finds the other blocks that reach into the radius, and the run sends its
+   series' totals there. Its yearly areas follow only to the blocks that these cannot rule out.
 
 Nothing is capped: a block or run is skipped only when a lower bound proves it cannot win or tie.
 """
@@ -37,7 +38,7 @@ _BLOCK_SERIES = 200_000
 _LEAST_BLOCK_RUNS = 4
 
 _BLOCK = ("study", "block")
-_PARTNERS = "scenario string, study string, other string, distance double"
+_PARTNERS = "scenario string, study string, block bigint, other string, distance double"
 
 
 def nearest_runs(series: DataFrame, runs: DataFrame, block_runs: int = 256) -> DataFrame:
@@ -60,10 +61,10 @@ def nearest_runs(series: DataFrame, runs: DataFrame, block_runs: int = 256) -> D
     at_home = checkpointed(
         residents.groupBy(*_BLOCK).applyInArrow(lambda own: nearest_residents(own, own), _PARTNERS)
     )
-    partners = at_home.unionByName(_twins(profiles, placed))
+    partners = at_home.unionByName(_twins(profiles, placed), allowMissingColumns=True)
     divided = placed.where("blocks > 1")
     if not divided.isEmpty():
-        visits = checkpointed(_blocks_in_reach(divided, at_home))
+        visits = _worth_making(checkpointed(_blocks_in_reach(divided, at_home)), areas, residents)
         partners = partners.unionByName(_visit(visits, areas, residents))
 
     best = F.min(F.struct("distance", "other")).alias("best")
@@ -182,11 +183,19 @@ def _blocks_in_reach(placed: DataFrame, at_home: DataFrame) -> DataFrame:
     return (
         join_dimension(probes, entries, ["study", "width", *_CELL])
         .where(" AND ".join(["block != home", *overlaps]))
-        .select("scenario", "series_count", "radius", *_BLOCK)
+        .select("scenario", "series_count", "radius", "reach", *_BLOCK)
         .distinct()
     )
 
 
+def _worth_making(visits: DataFrame, areas: DataFrame, residents: DataFrame) -> DataFrame:
+    """The visits at which some resident is within reach once every series is added up."""
+    total = F.array(F.aggregate("areas", F.lit(0.0), lambda so_far, area: so_far + area))
+    totals = (rows.withColumn("areas", total) for rows in (areas, residents))
+    promising = _visit(visits.withColumn("radius", F.col("reach")), *totals)
+    return checkpointed(visits.join(promising, ["scenario", *_BLOCK], "semi"))
+
+
 def _visit(visits: DataFrame, areas: DataFrame, residents: DataFrame) -> DataFrame:
     """Compare runs with the blocks they visit. A much-visited block receives them in parties."""
     parties = F.ceil(F.sum("series_count") / _BLOCK_SERIES).alias("parties")
