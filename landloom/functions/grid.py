@@ -1,5 +1,7 @@
 """Positions of cells on the latitude and longitude grid."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,21 +11,29 @@ POSITION = ("grid_row", "grid_col")
 # Moves to the four positions that share a side with a position.
 SIDES = ((-1, 0), (1, 0), (0, -1), (0, 1))
 
-# Beyond this size a coordinate's position would not fit 64 bits. NaN compares as larger.
-_LARGEST_COORDINATE = 1e16
+# Beyond this size a coordinate's position would not fit 64 bits.
+_LARGEST_COUNTED = 1e16
 
 
 def with_position(cells: DataFrame) -> DataFrame:
     """Add ``grid_row`` and ``grid_col``. Both are null unless both coordinates are finite."""
-    on_grid = F.greatest(F.abs("latitude"), F.abs("longitude")) < _LARGEST_COORDINATE
+    on_grid = F.greatest(F.abs("latitude"), F.abs("longitude")) < math.inf
     return cells.withColumns(
         {
-            name: F.when(on_grid, F.floor(F.col(coordinate) * CELLS_PER_DEGREE))
+            name: F.when(on_grid, _grid_index(F.col(coordinate)))
             for name, coordinate in zip(POSITION, ("latitude", "longitude"))
         }
     )
 
 
+def _grid_index(coordinate: Column) -> Column:
+    """Doubles too large to count are whole and far apart, so they need only be told from each
+    other. Each gets an index from its hash, above all counted ones and never next to another."""
+    scaled = coordinate * CELLS_PER_DEGREE
+    remote = 2**61 + 4 * F.shiftrightunsigned(F.xxhash64(scaled), 6)
+    return F.when(F.abs(coordinate) < _LARGEST_COUNTED, F.floor(scaled)).otherwise(remote)
+
+
 def moved_positions(moves: tuple[tuple[int, int], ...]) -> Column:
     """Generator: the ``grid_row`` and ``grid_col`` reached by each of ``moves``."""
     targets = ", ".join(f"grid_row + {down}, grid_col + {across}" for down, across in moves)

@@ -1,5 +1,7 @@
 """Smaller views of the observed cover: a coarser grid and a random sample."""
 
+import sys
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from landloom.schema import COVER_CLASSES, METRICS
 # Each region's cells are counted in 2**12 slots of their random order.
 _SLOT_BITS = 12
 
+# Areas up to this size still have a finite total.
+_LARGEST_AREA = sys.float_info.max / (2 * len(COVER_CLASSES))
+
 
 def coarsen_grid(observed: DataFrame, blocks_per_degree: int = 20) -> DataFrame:
     """Sum cells into blocks, split along every border so that no subregion's totals change."""
@@ -24,9 +29,13 @@ def coarsen_grid(observed: DataFrame, blocks_per_degree: int = 20) -> DataFrame:
 
 
 def cell_mixtures(observed: DataFrame) -> DataFrame:
-    """Each cell's classes as shares of its positive areas. Cells without any are left out."""
+    """Each cell's classes as shares of its positive areas. Cells without any are left out.
+
+    Infinite areas share their cell equally.
+    """
+    areas = {name: F.least(positive(name), F.lit(_LARGEST_AREA)) for name in COVER_CLASSES}
     return (
-        observed.withColumns({name: positive(name) for name in COVER_CLASSES})
+        observed.withColumns(areas)
         .withColumn("total", row_total(COVER_CLASSES))
         .where("total > 0")
         .select("cell_id", "region_id", *each_class("{name} / total"))
