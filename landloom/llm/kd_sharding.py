@@ -17,15 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landloom.distributed.staging import staged, staged_briefly
-from landloom.functions.columns import as_column
-from landloom.llm.columns import (
-    LARGEST_LONG,
-    long_array,
-    packed_row,
-    rank_among,
-    text_or_empty,
-    unpacked,
-)
+from landloom.functions.columns import as_column, long_array
+from landloom.llm.columns import LARGEST_LONG, packed_row, rank_among, text_or_empty, unpacked
 from landloom.llm.offsets import with_offsets
 from landloom.schema import require_columns
 

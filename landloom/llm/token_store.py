@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landloom.distributed.staging import shuffle_partitions
-from landloom.functions.columns import as_column
-from landloom.llm.columns import long_array, text_or_empty
+from landloom.functions.columns import as_column, long_array
+from landloom.llm.columns import text_or_empty
 from landloom.llm.tasks import bounded_slices, ship_library
 from landloom.llm.token_encoder import WholeTextEncoder, encoder_for
 from landloom.schema import require_columns

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from landloom.distributed.joins import join_dimension
 from landloom.distributed.staging import shuffle_partitions, staged_briefly
-from landloom.llm.columns import id_or_last, long_array, rank_among, text_or_empty, uniform_draw
+from landloom.functions.columns import long_array
+from landloom.llm.columns import id_or_last, rank_among, text_or_empty, uniform_draw
 from landloom.llm.tasks import map_rows
 from landloom.llm.warc_records import (
     Capture,
