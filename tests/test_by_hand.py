@@ -32,7 +32,10 @@ def run(spark, tmp_path):
 
 
 def assert_rows(result, *expected):
-    assert tuples(result) == [pytest.approx(row, rel=1e-9) for row in expected]
+    def loosely(value):
+        return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+
+    assert [tuple(map(loosely, row)) for row in tuples(result)] == list(expected)
 
 
 def series(label, areas, scenario="a", region="North"):
