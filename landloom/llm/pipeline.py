@@ -17,7 +17,6 @@ from landloom.llm.language_id import identify_languages, train_language_model
 from landloom.llm.queries import SHARD_DIMENSIONS, SHARDS
 from landloom.llm.tables import load_corpus_table
 from landloom.llm.temperature_mix import mix_sources
-from landloom.sources.outputs import write_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -75,9 +74,11 @@ def run_stages(
     stages: Sequence[tuple[str, Stage]],
     output: str | None = None,
 ) -> DataFrame:
-    """Pass the folder's documents through ``stages``, each writing a table below ``output``."""
+    """Pass the folder's documents through ``stages``, each writing a new table below ``output``."""
     output = output or fresh_folder(spark, "corpus")
     docs = load_corpus_table(spark, data_dir, "documents")
     for number, (name, stage) in enumerate(stages, start=1):
-        docs = write_table(stage(spark, docs, data_dir), f"{output}/{number}-{name}")
+        path = f"{output}/{number}-{name}"
+        stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -2,19 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.schema import require_columns
 from landloom.sources.tables import table_path
 
-CORPUS_TABLES = {
-    "documents": ("doc_id", "text", "lang", "source", "n_chars"),
-    "benchmark": ("item_id", "text"),
-    "pages": ("page_id", "url", "html"),
-    "conversations": ("conv_id", "turn", "role", "text"),
-}
-
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table's declared columns, refusing files that lack one."""
-    table = spark.read.parquet(table_path(data_dir, name))
-    require_columns(table, CORPUS_TABLES[name], name)
-    return table.select(*CORPUS_TABLES[name])
+    """Read a table with all its columns. Each operator checks for those that it needs."""
+    return spark.read.parquet(table_path(data_dir, name))

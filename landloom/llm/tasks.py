@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,19 @@ from landloom.distributed.staging import shared_folder
 from landloom.sources.folders import Location, OwnFolder
 
 _ARCHIVE = "landloom-for-tasks.zip"
+_SHIPPING = Lock()
 _ROWS_AT_ONCE = 256
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on executors that do not have it installed."""
     context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        if not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            context.addPyFile(_write_archive(spark).uri())
+
+
+def _write_archive(spark: SparkSession) -> Location:
     package = Path(landloom.__file__).parent
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -33,7 +39,7 @@ def ship_library(spark: SparkSession) -> None:
     folder = OwnFolder(Location(spark, shared_folder(spark)), "library")
     (folder / _ARCHIVE).create_bytes(content.getvalue())
     folder.discard_at_exit()
-    context.addPyFile((folder / _ARCHIVE).uri())
+    return folder / _ARCHIVE
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -26,8 +26,7 @@ from landloom.llm.columns import text_or_empty
 from landloom.llm.tasks import bounded_slices, ship_library
 from landloom.llm.token_encoder import WholeTextEncoder, encoder_for
 from landloom.schema import require_columns
-from landloom.sources.folders import Location
-from landloom.sources.outputs import replacing
+from landloom.sources.folders import Location, OwnFolder
 
 _MANIFEST = "_manifest.json"
 _TOKEN_COLUMNS = "part_start bigint, part_stop bigint, n_tokens bigint, ids array<int>"
@@ -74,7 +73,8 @@ class TokenStore:
         self.manifest = json.loads(manifest.read_text())
         self._part_starts = self.manifest["part_starts"]
         self.n_tokens = self._part_starts[-1]
-        self._rows = spark.read.schema(StructType.fromJson(self.manifest["schema"])).parquet(path)
+        reader = spark.read.schema(StructType.fromJson(self.manifest["schema"]))
+        self._rows = reader.parquet((manifest.parent() / self.manifest["folder"]).path)
 
     def documents(self) -> DataFrame:
         """``doc_id``, the metadata, ``n_tokens``, ``ids`` and the position ``start`` of the first.
@@ -121,8 +121,8 @@ def write_token_store(
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file on this machine. It adds no special tokens;
     with ``specials_as_text`` it does not recognise their strings in a text either. The columns
-    named in ``metadata`` are stored as they are. Earlier output at ``path`` is replaced, and the
-    store can be opened once its manifest, which is written last, exists.
+    named in ``metadata`` are stored as they are. The files go to a new folder below ``path``, and
+    count once the manifest that names it is written. A finished store is never overwritten.
 
     A null or empty text is just ``end_id``. Null ids come last, and documents that share an id
     are ordered by a hash of their texts. A repeated row is stored again. Other columns are
@@ -132,6 +132,9 @@ def write_token_store(
     if taken := _OWN_NAMES & {name.lower() for name in metadata}:
         raise ValueError(f"{sorted(taken)} are the store's own columns and cannot be metadata")
     spark = documents.sparkSession
+    root = Location(spark, path)
+    if (root / _MANIFEST).exists():
+        raise FileExistsError(f"{path} already holds a finished token store")
     ship_library(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     vocabulary = spark.sparkContext.broadcast(definition)
@@ -149,17 +152,19 @@ def write_token_store(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _encode_part(batches, encoder_for(vocabulary.value, specials_as_text), end_id)
 
-    encoded = ordered.mapInArrow(encode, schema)
-    replacing(encoded, path).options(**layout.writer_options()).parquet(path)
+    folder = OwnFolder(root, "tokens")
+    ordered.mapInArrow(encode, schema).write.options(**layout.writer_options()).parquet(folder.path)
 
-    sizes = dict(spark.read.schema(schema).parquet(path).groupBy("part").max("part_stop").collect())
+    written = spark.read.schema(schema).parquet(folder.path)
+    sizes = dict(written.groupBy("part").max("part_stop").collect())
     manifest = {
+        "folder": folder.name,
         "tokenizer_sha256": sha256(definition.encode()).hexdigest(),
         "end_id": end_id,
         "part_starts": list(accumulate((sizes.get(part, 0) for part in range(parts)), initial=0)),
         "schema": schema.jsonValue(),
     }
-    (Location(spark, path) / _MANIFEST).create_text(json.dumps(manifest))
+    (root / _MANIFEST).create_text(json.dumps(manifest))
     return TokenStore(spark, path)
 
 

@@ -1,4 +1,4 @@
-"""Web pages as a sharded WARC archive whose every byte depends only on the pages and settings.
+"""Web pages as a sharded WARC archive whose files depend only on the pages and the settings.
 
 Records are sorted into ranges whose bounds come from the content, not from a random sample. Each
 range is rolled into files by compressed size. The commit has two phases: tasks write files under
@@ -35,10 +35,8 @@ from landloom.llm.warc_records import (
     read_pages,
 )
 from landloom.schema import require_columns
-from landloom.sources.folders import Location, OwnFolder
-from landloom.sources.outputs import replacing
+from landloom.sources.folders import COMPLETE_MARKER, Location, OwnFolder
 
-_MANIFEST = "manifest"
 _FILES = """
     file string, bytes bigint, sha256 string, records bigint,
     first_page_id bigint, last_page_id bigint
@@ -87,7 +85,7 @@ def write_archive(
     require_columns(pages, ["page_id", "url", "html"], "the pages")
     spark = pages.sparkSession
     folder = Location(spark, path)
-    if folder.is_complete():
+    if (folder / COMPLETE_MARKER).exists():
         raise FileExistsError(f"{path} already holds a finished archive")
     payload = text_or_empty("html").cast("binary")
     records = pages.select(
@@ -97,7 +95,7 @@ def write_archive(
         "url",
         payload.alias("payload"),
     )
-    drafts = OwnFolder(folder, "_drafts")
+    drafts, manifest = OwnFolder(folder, "_drafts"), OwnFolder(folder, "manifest")
     size = F.length("payload").cast("bigint")
     try:
         with staged_briefly(records.withColumn("size", size).drop("payload")) as outline:
@@ -105,11 +103,9 @@ def write_archive(
             write = partial(_write_drafts, drafts.uri(), settings)
             with staged_briefly(map_rows(ordered, write, f"{_FILES}, draft string")) as written:
                 tasks = written.count() // _FILES_PER_COMMIT_TASK + 1
-                publish = partial(_publish, folder.uri())
-                manifest = map_rows(written.coalesce(tasks), publish, _FILES)
-                manifest_path = (folder / _MANIFEST).path
-                replacing(manifest.sortWithinPartitions("file"), manifest_path).json(manifest_path)
-        folder.mark_complete()
+                files = map_rows(written.coalesce(tasks), partial(_publish, folder.uri()), _FILES)
+                files.sortWithinPartitions("file").write.json(manifest.path)
+        folder.mark_complete(manifest.name)
     finally:
         drafts.discard()
     return read_manifest(spark, path)
@@ -118,9 +114,10 @@ def write_archive(
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """The files of a finished archive, with their sizes, digests and ranges of pages."""
     folder = Location(spark, path)
-    if not folder.is_complete():
+    if not (folder / COMPLETE_MARKER).exists():
         raise FileNotFoundError(f"{path} holds no finished archive")
-    return spark.read.schema(_FILES).json((folder / _MANIFEST).path)
+    manifest = folder / (folder / COMPLETE_MARKER).read_text()
+    return spark.read.schema(_FILES).json(manifest.path)
 
 
 def read_archive(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:

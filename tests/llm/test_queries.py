@@ -14,7 +14,6 @@ import pytest
 from tokenizers import Tokenizer
 
 from landloom.llm import queries, queries_sql
-from landloom.llm.tables import CORPUS_TABLES
 from tests.llm.test_personal_data import plain_spans
 from tests.support import assert_same_rows
 
@@ -57,7 +56,7 @@ def paired(results, corpus):
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_rows_equal_the_sql(results, data_dir, name):
     with duckdb.connect() as database:
-        for table in CORPUS_TABLES:
+        for table in ("documents", "pages"):
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         expected = pa.table(database.sql(getattr(queries_sql, name.upper())))
     assert_same_rows(results[name].result(), expected)

@@ -51,7 +51,7 @@ def written(request, spark, vocabulary, tmp_path_factory):
 
 def test_the_files_hold_the_tokenizers_ids_in_document_order(written, expected):
     store, path, _ = written
-    files = pa.concat_tables(pq.read_table(file) for file in sorted(path.glob("part-*")))
+    files = pa.concat_tables(pq.read_table(file) for file in sorted(path.glob("*/part-*")))
     assert list(zip(files["doc_id"].to_pylist(), files["ids"].to_pylist())) == expected
     starts = np.cumsum([0] + [len(ids) for _, ids in expected])
     listed = records(store.metadata().orderBy("start"))
@@ -63,7 +63,7 @@ def test_the_files_hold_the_tokenizers_ids_in_document_order(written, expected):
 
 def test_the_layout_reaches_the_files(written):
     _, path, encoding = written
-    footer = pq.read_metadata(min(path.glob("part-*")))
+    footer = pq.read_metadata(min(path.glob("*/part-*")))
     group = footer.row_group(0)
     ids = group.column(group.num_columns - 1)
     assert footer.num_row_groups > 1 and ids.has_column_index and ids.has_offset_index
@@ -87,6 +87,8 @@ def test_an_empty_store_can_be_read_and_an_unfinished_one_cannot(spark, vocabula
     assert store.n_tokens == 0 and store.documents().isEmpty() and store.tokens(0, 5).isEmpty()
     with pytest.raises(FileNotFoundError):
         TokenStore(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        write_token_store(documents(spark, []), str(tmp_path / "store"), vocabulary, END)
 
 
 SNIPPETS = [*"  \n\t\xa0　\x85\x1caé7'.<😀語", "'s", " the", "<|endoftext|>"]
