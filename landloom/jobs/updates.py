@@ -100,9 +100,9 @@ def refresh_revised_runs(
     fresh = checkpointed(with_origins(merge_revisions(*own), outdated.rows))
     write_table_by_run(fresh, folder.path, PROJECTED_KEY, keep_other_runs=True)
 
-    flags = Dimension.of_stored(runs.select("scenario", F.isnotnull(_REVISED_BY).alias("refreshed")))
+    flags = runs.select("scenario", F.isnotnull(_REVISED_BY).alias("refreshed"))
     rows = stored().where("landclass IS NOT NULL").drop(MADE_FROM, _REVISED_BY)
-    return flags.join_onto(rows, ["scenario"])
+    return Dimension.of_stored(flags).join_onto(rows, ["scenario"])
 
 
 def extract_as_of(

@@ -100,8 +100,9 @@ def repeated_keys(allocations: DataFrame) -> DataFrame:
     return (
         repeats.select("*", key)
         .join(counted, "key", "left")
-        .withColumn("value_count", F.coalesce("counted", evident))
-        .select(*ALLOCATION_KEY, "row_count", "value_count", "min_value", "max_value", "is_conflict")
+        .withColumn("known_count", F.coalesce("counted", evident))
+        .withColumnRenamed("known_count", "value_count")
+        .drop("key", "counted")
     )
 
 

@@ -29,8 +29,8 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     """One row per non-empty record of ``lines`` (``file_name``, ``line_no``, ``line_text``).
 
     A record has the ``line_no`` of its first line, its ``line_count``, and its ``record_text``
-    without the final carriage return. Its ``status`` is header, accepted or rejected, and a rejected
-    one has a ``reason``. After a rejected header, every line of the file is rejected.
+    without the final carriage return. Its ``status`` is header, accepted or rejected, and a
+    rejected one has a ``reason``. After a rejected header, every line of the file is rejected.
     """
     text = without_carriage_return(F.col("line_text"))
     spans = staged(_closed_spans(lines))
@@ -58,7 +58,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         .agg(F.array_join(in_order, "\n").alias("line_text"), F.count("*").alias("line_count"))
         .withColumnRenamed("first_no", "line_no")
     )
-    records = placed.where("first_no IS NULL").selectExpr(*LINE_KEY, "line_text", "1L AS line_count")
+    lone = placed.where("first_no IS NULL").selectExpr(*LINE_KEY, "line_text", "1L AS line_count")
     fields, is_header = F.col("fields"), F.col("line_no") == F.col("header_no")
     reason = (
         F.when(F.col("width").isNull() & ~is_header, "rejected_header")
@@ -66,7 +66,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         .when(fields != F.col("width"), "wrong_field_count")
     )
     return (
-        headers.join_onto(records.unionByName(long_records).where(text != ""), ["file_name"])
+        headers.join_onto(lone.unionByName(long_records).where(text != ""), ["file_name"])
         .withColumn("fields", _field_count(text))
         .select(
             *LINE_KEY,
@@ -150,8 +150,8 @@ def _closed_spans(lines: DataFrame) -> DataFrame:
 def _spans_read(valid: DataFrame) -> DataFrame:
     """The spans, from ``first_no`` to ``last_no``, that a reading from the top would take.
 
-    A span that begins on a stop is lost if a record ends there. So a stop is sure to end a record if
-    it has another span, or if none ends at the stop before; from such a stop on, they alternate.
+    A span that begins on a stop is lost if a record ends there. So a stop is sure to end a record
+    if it has another span, or if none ends at the stop before; from such a stop on, they alternate.
     """
     stops = staged(
         valid.groupBy("file_name", "stop", "last_no").agg(

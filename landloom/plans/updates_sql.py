@@ -90,7 +90,8 @@ EARLIER_DELIVERY = "TIMESTAMPTZ '2025-05-10 00:00:00+00'"
 
 
 def _received_earlier(statement: str, feed: str) -> str:
-    return statement.replace(feed, f"(SELECT * FROM {feed} WHERE received_at <= {EARLIER_DELIVERY})")
+    known_then = f"(SELECT * FROM {feed} WHERE received_at <= {EARLIER_DELIVERY})"
+    return statement.replace(feed, known_then)
 
 
 def _extracted(merged: str) -> str:
@@ -117,9 +118,13 @@ def _delivered(projected: str, cells: str, area: str) -> str:
     )"""
 
 
-ALLOCATIONS_AS_OF = _extracted(_received_earlier(MERGE_ALLOCATION_REVISIONS, "allocation_revisions"))
+ALLOCATIONS_AS_OF = _extracted(
+    _received_earlier(MERGE_ALLOCATION_REVISIONS, "allocation_revisions")
+)
 
-_DELIVERED_KEY = "scenario, region_name, glu_name, region_id, metric_id, source_class, landclass, year"
+_DELIVERED_KEY = (
+    "scenario, region_name, glu_name, region_id, metric_id, source_class, landclass, year"
+)
 
 EXPLAIN_DELIVERY_CHANGES = f"""
     WITH old_runs AS ({ALLOCATIONS_AS_OF}), new_runs AS ({_extracted(MERGE_ALLOCATION_REVISIONS)}),

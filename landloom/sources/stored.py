@@ -95,7 +95,7 @@ class StoredTable:
     def add_part(self, name: object, rows: DataFrame, instead_of: list[str], batch_id: int) -> None:
         """Write ``rows``, partitioned as they are, as one new part that supersedes some others."""
         latest = self._latest()
-        kept = {part: folders for part, folders in latest["parts"].items() if part not in instead_of}
+        kept = {part: at for part, at in latest["parts"].items() if part not in instead_of}
         self._commit(rows, kept, latest | {"batch_id": batch_id}, name)
 
     def append(self, rows: DataFrame, part: Column | None = None) -> None:

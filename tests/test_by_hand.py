@@ -109,8 +109,8 @@ def test_run_completeness_over_all_annual_years(spark):
         for year in years
         if year not in gaps
     ]
-    result = run_completeness(table(spark, "allocations", rows), table(spark, "model_runs", []), years)
-    assert_rows(result, ("a", False, 177, 0, "2011,2099", 2, 1))
+    tables = table(spark, "allocations", rows), table(spark, "model_runs", [])
+    assert_rows(run_completeness(*tables, years), ("a", False, 177, 0, "2011,2099", 2, 1))
 
 
 def test_land_total_drift_must_exceed_a_thousandth(run):
@@ -275,7 +275,8 @@ def test_delta_from_parent_run_uses_shared_years(run):
 
 def test_parameter_sensitivity(run):
     rows, runs = series("Corn_A", {2010: 1}, "stopped"), [("stopped", "s", None, None, 5.0)]
-    for scenario, price, corn, growth in (("a", 0.0, 1, 1.0), ("b", 1.0, 3, 2.0), ("c", 2.0, 2, NAN)):
+    settings = [("a", 0.0, 1, 1.0), ("b", 1.0, 3, 2.0), ("c", 2.0, 2, NAN)]
+    for scenario, price, corn, growth in settings:
         rows += series("Forest_A", {2010: 8, 2050: 8 - corn}, scenario)
         rows += series("Corn_A", {2050: corn}, scenario)
         runs.append((scenario, "s", None, None, price, 0.1, growth))
@@ -304,7 +305,8 @@ def test_balance_cells_equals_ten_literal_rounds(run):
     rows = series("Forest_A", {2050: 1}) + series("Corn_A", {2050: 2}) * 2
     cells = [cell(1, forest=9.0, crops=0.1, water=4.0), cell(2, forest=2.0, crops=-1.0)]
     cells.append(cell(3, forest=1.0, crops=2.0))
-    start = {(1, "crops"): 0.1, (1, "forest"): 9, (2, "forest"): 2, (3, "crops"): 2, (3, "forest"): 1}
+    start = {(1, "crops"): 0.1, (1, "forest"): 9, (2, "forest"): 2}
+    start |= {(3, "crops"): 2, (3, "forest"): 1}
 
     def totals(entries, side):
         sums = defaultdict(float)
@@ -312,9 +314,9 @@ def test_balance_cells_equals_ten_literal_rounds(run):
             sums[key[side]] += area
         return sums
 
-    entries = dict(start)
+    entries, targets = dict(start), {"forest": 14.1 / 5, "crops": 14.1 * 4 / 5}
     for _ in range(10):
-        for side, wanted in ((1, {"forest": 14.1 / 5, "crops": 14.1 * 4 / 5}), (0, totals(start, 0))):
+        for side, wanted in ((1, targets), (0, totals(start, 0))):
             now = totals(entries, side)
             entries = {key: a * wanted[key[side]] / now[key[side]] for key, a in entries.items()}
     assert_rows(
@@ -386,7 +388,8 @@ def test_cover_transitions(run):
     cells = [cell(1, snow=2.0, forest=2.0, cell_km2=3.0), cell(2, forest=1.0, cell_km2=NAN)]
     cells += [cell(3, water=NAN, region_id=None, cell_km2=1.0), cell(4, water=1.0)]
     updates = [resurvey(1, 1, 5, water=1.0), resurvey(2, 1, 5, crops=1.0), resurvey(3, 1, 4)]
-    updates += [resurvey(4, 2, 0, crops=1.0)] * 2 + [resurvey(5, 3, 0, snow=-1.0), resurvey(6, 9, 0)]
+    updates += [resurvey(4, 2, 0, crops=1.0)] * 2
+    updates += [resurvey(5, 3, 0, snow=-1.0), resurvey(6, 9, 0)]
     assert_rows(
         run("cover_transitions", observed_cover=cells, cover_updates=updates),
         *((None, "none", "none", 1, 1), (1, "forest", "crops", 2, 3)),
@@ -407,7 +410,7 @@ def test_split_landclass_per_run(run):
 def test_extract_delivered_files_adds_up_the_accepted_lines(run):
     files = {
         "one": ["region,land-allocation,Year,value", *["North,Corn_A,2010,1"] * 2, "North,Corn_A"],
-        "two": ["value,Year,land-allocation,region", "4,2010.0,Corn_A,North", "x,2010,Corn_A,North"],
+        "two": ["value,Year,land-allocation,region", "4,2010.0,Corn_A,North", "x,2010,B_A,North"],
     }
     lines = [
         (name, number, "allocation", text)
@@ -438,12 +441,13 @@ def test_allocations_as_of_goes_by_arrival(run):
 
 
 def test_explain_delivery_changes_tells_corrections_from_resurveys(run):
+    even = resurvey(1, 1, DELIVERED + 1, region_id=1, basin_id=1, snow=1.0, sparse=1.0)
     result = run(
         "explain_delivery_changes",
         allocations=EXPORTED,
         allocation_revisions=CORRECTIONS,
         observed_cover=SURVEYED,
-        cover_updates=[resurvey(1, 1, DELIVERED + 1, region_id=1, basin_id=1, snow=1.0, sparse=1.0)],
+        cover_updates=[even],
     )
     assert_rows(
         result.drop("region_name", "glu_name", "region_id", "metric_id"),
@@ -457,7 +461,8 @@ def test_explain_delivery_changes_tells_corrections_from_resurveys(run):
 
 def test_pivot_years_fills_gaps_with_zero(run):
     rows = series("Corn_A_RFD_hi", {2015: 1}) + series("Corn_A_RFD_lo", {2015: 2})
-    assert_rows(run("pivot_years", allocations=rows), ("North", "A", 1, 1, "Corn_RFD", 0, 3, *[0] * 17))
+    result = run("pivot_years", allocations=rows)
+    assert_rows(result, ("North", "A", 1, 1, "Corn_RFD", 0, 3, *[0] * 17))
 
 
 def test_an_infinite_area_spoils_no_cluster(run):

@@ -68,12 +68,14 @@ def test_files_split_among_tasks_read_as_from_the_top(spark, tmp_path, monkeypat
     files |= {"worked.csv": WORKED, "empty.csv": "", "toggles.csv": "a\n" + '"\n' * 301}
     monkeypatch.setattr(running, "_BLOCK_BITS", 4)
     small_splits = {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.maxPartitionNum": 8}
+    folder = write_files(tmp_path / "in box", files)
     with settings(spark, small_splits):
-        records = ingest_folder(spark, write_files(tmp_path / "in box", files), str(tmp_path / "out"))
+        records = ingest_folder(spark, folder, str(tmp_path / "out"))
     expected = sorted(record for file in files.items() for record in read_from_the_top(*file))
     assert tuples(records) == expected
     rejected = spark.read.parquet(str(tmp_path / "out" / "rejected"))
-    assert tuples(rejected, "file_name", "line_no") == [r[:2] for r in expected if r[4] == "rejected"]
+    places = [record[:2] for record in expected if record[4] == "rejected"]
+    assert tuples(rejected, "file_name", "line_no") == places
 
 
 def test_the_command_line_reports_loads_extracts_and_splits_real_files(spark, tmp_path):

@@ -153,7 +153,7 @@ def rows_written(feed, rows) -> list[int]:
     return [pq.read_metadata(file).num_rows for file in added]
 
 
-def test_a_batch_of_revisions_writes_only_itself_and_spreads_a_hot_run(spark, tmp_path, nothing_fits):
+def test_revisions_write_only_their_batch_and_spread_a_hot_run(spark, tmp_path, nothing_fits):
     feed = Feed(spark, tmp_path, "allocation_revisions", start_latest_revisions)
     first = rows_written(feed, [revision(number, 0, year=number) for number in range(1000)])
     assert sum(first) == 1000 and max(first) < 600

@@ -94,7 +94,8 @@ def test_a_refresh_follows_new_runs_changed_rows_and_corrected_lookups(spark, tm
             spark.createDataFrame(regions, "region_name string, region_id long"),
             table(spark, "basin_lookup", [{"line_no": 1, "glu_name": "Alpha", "basin_id": 1}]),
         )
-        inputs = table(spark, "allocations", rows), lookups, table(spark, "allocation_revisions", [])
+        feed = table(spark, "allocation_revisions", [])
+        inputs = table(spark, "allocations", rows), lookups, feed
         return tuples(refresh_revised_runs(*inputs, str(tmp_path)), "scenario", "region_id", "2010")
 
     refresh({"calm": 1.0, "changed": 1.0, "gone": 1.0, "south": 1.0}, south=2)
