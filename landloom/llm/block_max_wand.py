@@ -34,7 +34,7 @@ class BlockMaxIndex:
 
     @classmethod
     def of(cls, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, n_terms: int):
-        """Index postings given as three arrays. Impacts are positive integers, so sums are exact."""
+        """Index postings given as arrays. Impacts are positive integers, so sums are exact."""
         n_blocks = int(entries.max(initial=0)) // BLOCK + 1
         keys = terms.astype(np.int64) * n_blocks + entries // BLOCK
         keys, rows = np.unique(keys, return_inverse=True)

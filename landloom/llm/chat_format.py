@@ -5,7 +5,7 @@ by many tasks. Each of its blocks is first run from every possible state, on the
 Chaining those summaries tells each block the state in which it really begins.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from hashlib import sha256
 from itertools import chain, groupby
@@ -147,12 +147,15 @@ def _chain_summaries(machine: RoleMachine, summaries: Iterator[dict]) -> Iterato
             block = following
 
 
-def _format_blocks(template: ChatTemplate, piece_chars: int, rows: Iterator[dict]) -> Iterator[dict]:
+def _format_blocks(
+    template: ChatTemplate, piece_chars: int, rows: Iterator[dict]
+) -> Iterator[dict]:
     machine = template.roles
+    whole_chat = (0, machine.start, True, True)
     for _, turns in groupby(rows, itemgetter(*_BLOCK)):
         turn = next(turns)
         conv_id, entry = turn["conv_id"], turn["entry"]
-        position, state, clean, is_last = entry.values() if entry else (0, machine.start, True, True)
+        position, state, clean, is_last = entry.values() if entry else whole_chat
         while turn:
             first_turn, segments, faults, chars = position, [], [], 0
             while turn and chars <= piece_chars:
@@ -177,7 +180,7 @@ def _format_blocks(template: ChatTemplate, piece_chars: int, rows: Iterator[dict
             }
 
 
-def _digest(template: ChatTemplate, pieces) -> dict:
+def _digest(template: ChatTemplate, pieces: Iterable[dict]) -> dict:
     turns, loss = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = 0
     for piece in pieces:

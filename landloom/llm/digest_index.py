@@ -91,7 +91,7 @@ class DigestIndex:
         return self._entries(self._apply("delete", documents))
 
     def lookup(self, documents: DataFrame) -> DataFrame:
-        """The live entries (``text_sha256``, ``keep_id``) that have the text of one of these rows."""
+        """The live entries (``text_sha256``, ``keep_id``) that have one of these texts."""
         return self._entries(self._settle("lookup", documents).where("kind = 'match'"))
 
     def entries(self) -> DataFrame:

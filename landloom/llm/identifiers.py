@@ -133,4 +133,5 @@ def _running_sums(numbers: Column) -> Column:
         return F.flatten(F.transform(each, lambda sums: F.slice(sums, 2, _SUMS_PER_BLOCK)))
 
     firsts = F.sequence(F.lit(1), F.size(numbers), F.lit(_SUMS_PER_BLOCK))
-    return let(F.transform(firsts, lambda first: F.slice(numbers, first, _SUMS_PER_BLOCK)), all_sums)
+    in_blocks = F.transform(firsts, lambda first: F.slice(numbers, first, _SUMS_PER_BLOCK))
+    return let(in_blocks, all_sums)

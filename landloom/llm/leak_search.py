@@ -104,7 +104,8 @@ class LeakSearch:
         return found
 
     def _numbered(self, words: list[str]) -> np.ndarray:
-        return np.array([self._terms.setdefault(word, len(self._terms)) for word in words], np.int32)
+        terms = self._terms
+        return np.array([terms.setdefault(word, len(terms)) for word in words], np.int32)
 
     def _known_terms(self, text: str | None) -> np.ndarray:
         stretches = (

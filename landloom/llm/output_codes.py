@@ -39,7 +39,7 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, passages: Sequence[str], labels: Sequence[str]) -> "LanguageModel":
-        """Learn from shuffled passages. Every eighth is used only after it has measured the rest."""
+        """Learn from shuffled passages. Every eighth first serves to measure the classifiers."""
         counted = (np.unique(ngram_buckets(text), return_counts=True) for text in passages)
         usable = [(*ngrams, label) for ngrams, label in zip(counted, labels) if len(ngrams[0])]
         languages = tuple(sorted({label for *_, label in usable}))

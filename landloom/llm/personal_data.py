@@ -149,7 +149,8 @@ def _seed_instances(mentions: DataFrame, seeds: DataFrame | None) -> DataFrame:
         given = seeds.where("value IS NOT NULL")
         sources.append(given.select(_instance(F.col("value")).alias("instance"), "kind"))
     labelled = reduce(DataFrame.unionByName, sources).where("kind IS NOT NULL")
-    return labelled.groupBy("instance").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence"))
+    instances = labelled.groupBy("instance").agg(F.max("kind").alias("kind"))
+    return instances.withColumn("confidence", F.lit(1.0))
 
 
 def _bootstrap(mentions: DataFrame, seeds: DataFrame, settings: Bootstrap) -> Dimension:

@@ -1,7 +1,7 @@
 """The stages that turn raw documents into shards of training text, and how they are chained.
 
 A stage takes the session, the documents that the previous stage kept, and the data folder. All but
-the last return exactly the columns they were given, whatever their names. No documents give no rows.
+the last return the very columns they were given, whatever their names. No documents give no rows.
 """
 
 from collections.abc import Callable, Sequence

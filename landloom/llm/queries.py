@@ -7,7 +7,7 @@ import os
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.distributed.ranking import number_rows
@@ -60,7 +60,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(load_corpus_table(spark, data_dir, "documents"))
     kinds = [rule.kind for rule in RULES]
 
-    def ranked(spans: str):
+    def ranked(spans: str) -> Column:
         return F.transform(
             spans,
             lambda span: F.struct(
@@ -69,11 +69,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
         )
 
-    def listed(spans):
+    def listed(spans: Column | str) -> Column:
         names = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(names, ",")
 
-    def count(kind: str):
+    def count(kind: str) -> Column:
         own = F.filter("rule_spans", lambda span: span["kind"] == kind)
         return F.size(own).cast("bigint").alias(f"n_{kind}")
 

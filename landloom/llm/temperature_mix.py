@@ -130,8 +130,9 @@ def mix_sources(
 
     schedule = _schedule(in_blocks(outline), target.seed)
     rows = in_blocks(documents.select(packed_row(), F.inline(F.array(F.struct(*keys)))))
-    draws = join_dimension(rows, schedule, _BLOCK).where("n_tokens > 0 AND key <= last_key")
-    return Mix(exponent, sources.drop("source_key"), unpacked(draws, "n_tokens", "epoch", "progress"))
+    drawn = join_dimension(rows, schedule, _BLOCK).where("n_tokens > 0 AND key <= last_key")
+    draws = unpacked(drawn, "n_tokens", "epoch", "progress")
+    return Mix(exponent, sources.drop("source_key"), draws)
 
 
 def _plan_sources(sizes: DataFrame, target: MixTarget) -> tuple[float, DataFrame]:
@@ -146,7 +147,7 @@ def _plan_sources(sizes: DataFrame, target: MixTarget) -> tuple[float, DataFrame
 
 
 def _schedule(outline: DataFrame, seed: int) -> DataFrame:
-    """Each block and ``epoch`` that is drawn, with its ``progress`` and the ``last_key`` to take."""
+    """Each drawn block and ``epoch``, with its ``progress`` and the ``last_key`` to take."""
     last_epoch = F.expr("(quota - 1) div tokens").cast("int")
     visits = staged(
         outline.where("quota > 0")

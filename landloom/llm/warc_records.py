@@ -3,7 +3,7 @@
 import uuid
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha1
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
@@ -130,7 +130,7 @@ def _record_id(name: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
-def _fields(lines) -> dict[str, str]:
+def _fields(lines: Iterable[bytes]) -> dict[str, str]:
     return dict(line.decode().split(": ", 1) for line in lines)
 
 

@@ -15,6 +15,8 @@ DOCUMENTS = pa.schema(
     }
 )
 
+SYLLABLES = "ka lo mi tu res van ob il der ne"
+
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = (
     *("id", "key", "row", "node", "block", "tie", "rank", "digest", "bucket", "part", "chat"),
@@ -44,7 +46,7 @@ def by_id(table) -> dict:
     return {row["doc_id"]: row for row in records(table)}
 
 
-def words(count: int, seed: object, syllables: str = "ka lo mi tu res van ob il der ne") -> list[str]:
+def words(count: int, seed: object, syllables: str = SYLLABLES) -> list[str]:
     chance, choices = random.Random(str(seed)), syllables.split()
     return ["".join(chance.choices(choices, k=chance.randint(1, 4))) for _ in range(count)]
 

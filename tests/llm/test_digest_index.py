@@ -47,7 +47,8 @@ def test_texts_come_and_go_while_the_filters_grow(spark, tmp_path):
 
     gone = documents(spark, [(0, "text  100"), (0, "text 101"), (0, "never there")])
     assert tuples(opened().delete(gone), "keep_id") == [(100,), (101,)]
-    assert all(digest("text 100") not in CuckooFilter(r.slots) for r in opened().filters().collect())
+    for row in opened().filters().collect():
+        assert digest("text 100") not in CuckooFilter(row.slots)
 
     later = opened().insert(documents(spark, [(1, "text 100"), (2, "text 102"), (103, "text 103")]))
     assert tuples(later, *DECISION) == [(1, 1, 1, True), (2, 102, 1, False), (103, 103, 1, False)]

@@ -33,9 +33,13 @@ def model(spark):
 
 
 def test_unseen_texts_are_identified_without_a_shuffle(spark, model):
-    rows = [(n, prose(8 + n, n, own).upper(), lang) for lang, own in SYLLABLES.items() for n in range(30)]
+    rows = [
+        (number, prose(8 + number, number, syllables).upper(), lang)
+        for lang, syllables in SYLLABLES.items()
+        for number in range(30)
+    ]
     identified = identify_languages(documents(spark, rows), model)
-    right = [row["lang"] == row["lang_pred"] and not row["ambiguous"] for row in records(identified)]
+    right = [row.lang == row.lang_pred and not row.ambiguous for row in identified.collect()]
     assert np.mean(right) >= 0.98 and shuffles(identified) == 0
 
 

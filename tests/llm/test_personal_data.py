@@ -6,7 +6,7 @@ import re
 import pytest
 
 from landloom.llm.personal_data import Bootstrap, find_personal_data
-from tests.llm.corpus import by_id, documents, prose, records, with_clashes
+from tests.llm.corpus import by_id, documents, prose, with_clashes
 from tests.support import physical_plan
 
 
@@ -38,11 +38,13 @@ def plain_spans(text):
 
 def test_rule_spans_equal_a_plain_search(spark):
     chance = random.Random(1)
-    bits = [*"..@@ +-_(é😀a1\n", "0255", "256", "a@b.c", "1.2.3.4", "4111 1111-1111 1111", "+4420 79460"]
+    bits = [*"..@@ +-_(é😀a1\n", "0255", "256", "a@b.c", "1.2.3.4"]
+    bits += ["4111 1111-1111 1111", "+4420 79460"]
     texts = ["".join(chance.choices(bits, k=chance.randrange(40))) for _ in range(600)]
     texts += [None, "", "a@b.c_d@e.f", "😀 10.0.0.1 or x@y.org; " * 3000]
     found = by_id(find_personal_data(documents(spark, enumerate(texts))))
-    assert [found[number]["rule_spans"] for number in range(len(texts))] == [*map(plain_spans, texts)]
+    for number, text in enumerate(texts):
+        assert found[number]["rule_spans"] == plain_spans(text)
     assert {span["kind"] for row in found.values() for span in row["rule_spans"]} == {*PLAIN_RULES}
 
 
@@ -51,10 +53,9 @@ def test_very_long_runs_and_odd_ids_do_no_harm(spark):
     rows = [(None, "a@b.org"), (1, "a@b.org"), (1, "a@b.org"), (1, "clean")]
     rows += [(2, f"{run} ; 1.2.3.4") for run in runs] + [(3, "x@" + "y." * 100_000 + "z")]
     found = find_personal_data(with_clashes(documents(spark, rows), "mentions", "rule_spans"))
-    kinds = [(row["doc_id"], [span["kind"] for span in row["rule_spans"]]) for row in records(found)]
-    assert sorted(kinds, key=str) == sorted(
-        [(None, ["email"]), *[(1, ["email"])] * 2, (1, []), *[(2, ["ip"])] * 5, (3, ["email"])], key=str
-    )
+    kinds = [(row.doc_id, *(span.kind for span in row.rule_spans)) for row in found.collect()]
+    expected = [(None, "email"), *[(1, "email")] * 2, (1,), *[(2, "ip")] * 5, (3, "email")]
+    assert sorted(kinds, key=str) == sorted(expected, key=str)
     assert not re.search("Python|Pandas|Arrow", physical_plan(found))
 
 

@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     copies = [clean[0], (210, clean[1][1], "aa"), (211, clean[2][1] + " kalo", "aa")]
     leak = (220, f"{prose(80, 'before')} {ITEM}", "aa")
 
-    docs = with_clashes(documents(spark, [*clean, *unreadable, *copies, leak]), "score", "leaks", "epoch")
+    results = ("score", "leaks", "epoch")
+    docs = with_clashes(documents(spark, [*clean, *unreadable, *copies, leak]), *results)
     columns, kept = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
@@ -43,7 +44,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     assert set(kept[3]) < set(kept[2]) and kept[4] == kept[3]
     placed = records(docs)
     assert len({(row["shard"], row["slot"]) for row in placed}) == len(placed)
-    assert all(row[name] == "extra" for row in placed for name in (*CLASHING, "score", "leaks", "epoch"))
+    assert all(row[name] == "extra" for row in placed for name in (*CLASHING, *results))
 
 
 def test_an_empty_corpus_passes_through_every_written_stage(spark, folder, tmp_path):

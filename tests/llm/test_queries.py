@@ -30,12 +30,13 @@ OTHERS = [
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
-    """All queries, run a few at a time since on small tables most of their time goes to planning."""
+    """All queries, a few at a time since on small tables most of their time goes to planning."""
+
+    def run(name):
+        return getattr(queries, name)(spark, data_dir).toArrow()
+
     with ThreadPoolExecutor(4) as pool:
-        return {
-            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), getattr(queries, name))
-            for name in STATED_IN_SQL + OTHERS
-        }
+        return {name: pool.submit(run, name) for name in STATED_IN_SQL + OTHERS}
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +67,8 @@ def test_token_checksums(paired):
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     start = 0
     for row, document in paired("stored_token_ids"):
-        ids = np.array([*tokenizer.encode(document["text"], add_special_tokens=False).ids, 0], "<u4")
+        encoding = tokenizer.encode(document["text"], add_special_tokens=False)
+        ids = np.array([*encoding.ids, 0], "<u4")
         assert (row["start"], row["n_tokens"], row["ids_crc32"]) == (start, len(ids), zlib.crc32(ids))
         start += len(ids)
 

@@ -75,7 +75,8 @@ def test_partitioning_changes_nothing(spark, mix, nothing_fits):
 
 def test_odd_rows_have_defined_draws(spark):
     rows = [(None, "a", None, None, 50_000), (1, "b", None, None, 25_000)]
-    rows += [rows[1], (2, "c " * 100_000, None, "tie", 100_000), (3, None, None, "none"), (4, "", None, "tie", 0)]
+    rows += [rows[1], (2, "c " * 100_000, None, "tie", 100_000)]
+    rows += [(3, None, None, "none"), (4, "", None, "tie", 0)]
     corpus = with_clashes(documents(spark, rows), "epoch", "quota")
     mixed = mix_sources(corpus, MixTarget(budget_tokens=400_000), tokens=F.col("n_chars"))
     found = records(mixed.draws)

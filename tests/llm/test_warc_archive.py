@@ -47,10 +47,12 @@ def test_every_page_is_read_back_and_each_payload_is_stored_once(spark, archive)
         pages.append((row["page_id"], payload.decode()))
     assert sorted(pages, key=str) == sorted(((n, html or "") for n, _, html in ROWS), key=str)
     assert len({row["record_id"] for row in found}) == len(ROWS)
-    assert sorted((row["page_id"], row["payload"].decode()) for row in responses.values()) == sorted(
-        (min(n for n, other in pages if other == html and n), html) for html in dict(map(reversed, pages))
-    )
-    assert {"about:blank", "http://%C3%A9.test/a%20b%0D%0AWARC-Type:%20x"} < {r["url"] for r in found}
+    assert len(responses) == len({html for _, html in pages})
+    for row in responses.values():
+        copies = [number for number, html in pages if number and html.encode() == row["payload"]]
+        assert row["page_id"] == min(copies)
+    urls = {row["url"] for row in found}
+    assert {"about:blank", "http://%C3%A9.test/a%20b%0D%0AWARC-Type:%20x"} < urls
 
 
 def test_files_roll_by_compressed_size_in_page_order(spark, archive):
@@ -89,7 +91,7 @@ def test_a_stopped_write_shows_nothing_and_a_rerun_gives_the_same_bytes(
 def test_small_payloads_can_stay_responses_and_damage_is_noticed(spark, tmp_path):
     pages = frame(spark, PAGES, [(1, "a", "tiny"), (2, "b", "tiny")])
     write_archive(pages, str(tmp_path), replace(SETTINGS, min_revisit_bytes=5, min_ranges=1))
-    assert [row.record_type for row in read_archive(spark, str(tmp_path)).collect()] == ["response"] * 2
+    assert read_archive(spark, str(tmp_path)).where("record_type = 'response'").count() == 2
     (file,) = tmp_path.glob("*.warc.gz")
     # Corrupted on purpose for the test.
     file.write_bytes(gzip.compress(gzip.decompress(file.read_bytes()).replace(b"tiny", b"tinx")))
