@@ -99,7 +99,7 @@ def _revisions(draw: Random) -> list[dict]:
             "revision_id": number,
             "change_kind": draw.choice(["set", "set", "set", "delete", "Set", None]),
             "revised_at": at(15 * draw.randrange(-150, 150)),
-            "received_at": at(9000),
+            "received_at": at(9000 if number % 3 else 200_000),
         }
         for number in range(300)
     ]
@@ -154,7 +154,7 @@ def _updates(draw: Random) -> list[dict]:
                 "update_id": number,
                 "cell_id": draw.randrange(260, 320) * 97 - 500,
                 "observed_at": at(minute),
-                "received_at": at(minute + draw.choice([-5, 1440, 1440.001, 30_000])),
+                "received_at": at(minute + draw.choice([-5, 1440, 1440.001, 200_000])),
                 **_cover(draw),
             }
         )
