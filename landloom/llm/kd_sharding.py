@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landloom.distributed.staging import staged, staged_briefly
-from landloom.functions.columns import as_column, long_array
+from landloom.functions.columns import as_column, evaluated_once, long_array
 from landloom.llm.columns import LARGEST_LONG, packed_row, rank_among, text_or_empty, unpacked
 from landloom.llm.offsets import with_offsets
 from landloom.schema import require_columns
@@ -108,7 +108,7 @@ def shard_documents(
 
     def with_shard(rows: DataFrame) -> DataFrame:
         shard = _of_node([leaf.first_shard for leaf in nodes]).cast("int")
-        return _descend(rows, levels).withColumn("shard", shard)
+        return _descend(rows, levels).withColumn("shard", evaluated_once(shard))
 
     rows = with_shard(documents.select(packed_row(), *measures).select("*", *keys))
     slotted = with_offsets(rows, ["shard"], "tie", F.lit(1), "slot", outline=with_shard(points))
@@ -196,7 +196,9 @@ def _cut_level(points: DataFrame, nodes: list[_Node], precision: float) -> None:
             .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("size"))
             .toArrow()
             .drop_null()
-            .sort_by("bin")
+            .sort_by([("node", "ascending"), ("bin", "ascending")])
         )
-        for position, own in cells.to_pandas().groupby("node"):
-            nodes[position].narrow(own[["low", "high", "size"]].to_numpy(), precision)
+        positions, firsts = np.unique(cells["node"].to_numpy(), return_index=True)
+        histograms = np.column_stack([cells[name].to_numpy() for name in ("low", "high", "size")])
+        for position, histogram in zip(positions, np.split(histograms, firsts[1:])):
+            nodes[position].narrow(histogram, precision)

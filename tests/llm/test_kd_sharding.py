@@ -62,6 +62,12 @@ def test_partitioning_changes_nothing(spark, rows, shards, nothing_fits):
     assert set(map(tuple, again.select("doc_id", "shard", "slot").collect())) == first
 
 
+def test_a_tree_of_a_thousand_leaves_cuts_at_exact_medians(spark):
+    corpus = spark.range(3000).selectExpr("id AS doc_id", "'text' AS text")
+    shards = shards_of(shard_documents(corpus, ["doc_id"], target_bytes=36))
+    assert all(row["doc_id"] // 3 == shard for shard, own in shards.items() for row in own)
+
+
 def test_odd_rows_all_get_a_place(spark):
     rows = [(None, None), (1, ""), (2, "x" * 500_000, "a"), (3, "same", "a"), (3, "same", "a")]
     scores = F.lit([None, math.nan, math.inf, -1e308])[F.zeroifnull("doc_id")]
