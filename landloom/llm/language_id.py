@@ -13,6 +13,10 @@ from landloom.schema import require_columns
 # At 80 classifiers, for this many languages, the broadcast model measures 42 MB.
 MOST_LANGUAGES = 1000
 
+# Finding a character's place takes as long as the text before it, so long texts are cut up first.
+_STRETCH_CHARS = 1 << 16
+_STRETCH = f"(?s).{{1,{_STRETCH_CHARS}}}+"
+
 _PASSAGE_STEP = 64
 _SHORTEST_PASSAGE = 8
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "lead": pa.float64()})
@@ -28,7 +32,7 @@ def train_language_model(labelled: DataFrame, sample_passages: int = 24_000) ->
     """
     require_columns(labelled, ["text", "lang"], "the labelled documents")
     texts = labelled.where(F.col("lang").isNotNull() & (F.col("text") != "")).select(
-        "lang", "text", F.xxhash64("text").alias("seed"), F.length("text").alias("chars")
+        "lang", "text", F.length("text").alias("chars")
     )
     places = F.sum(F.ceil(F.col("chars") / _PASSAGE_STEP))
     supply = dict(texts.groupBy("lang").agg(places).orderBy("lang").take(MOST_LANGUAGES + 1))
@@ -41,9 +45,13 @@ def train_language_model(labelled: DataFrame, sample_passages: int = 24_000) ->
     places_of_language = F.map_from_arrays(F.lit(list(supply)), F.lit(list(supply.values())))
     rank = uniform_draw("seed", "start") * places_of_language[F.col("lang")]
     length = _SHORTEST_PASSAGE * F.pow(PASSAGE_CHARS / _SHORTEST_PASSAGE, uniform_draw("rank"))
-    starts = F.sequence(F.lit(1), "chars", F.lit(_PASSAGE_STEP))
+    whole, stretches = F.array("text"), F.regexp_extract_all("text", F.lit(_STRETCH), 0)
+    in_stretches = F.when(F.col("chars") > _STRETCH_CHARS, stretches).otherwise(whole)
+    starts = F.sequence(F.lit(1), F.length("text"), F.lit(_PASSAGE_STEP))
     sample = (
-        texts.withColumn("start", F.explode(starts))
+        texts.select("lang", F.explode(in_stretches).alias("text"))
+        .withColumn("seed", F.xxhash64("text"))
+        .withColumn("start", F.explode(starts))
         .withColumn("rank", rank)
         .where(F.col("rank") < sample_passages)
         .select("rank", "lang", F.substr("text", "start", length.cast("int")).alias("passage"))

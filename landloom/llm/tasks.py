@@ -3,7 +3,6 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 from pathlib import Path
 from threading import Lock
 
@@ -20,6 +19,7 @@ from landloom.sources.folders import Location, OwnFolder
 _ARCHIVE = "landloom-for-tasks.zip"
 _SHIPPING = Lock()
 _ROWS_AT_ONCE = 256
+_BYTES_AT_ONCE = 1 << 23
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -78,8 +78,14 @@ def map_rows(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(function(_each_row(batches)))
-        while ready := list(islice(results, _ROWS_AT_ONCE)):
+        ready, size = [], 0
+        for result in function(_each_row(batches)):
+            ready.append(result)
+            size += _size(result.values())
+            if len(ready) == _ROWS_AT_ONCE or size > _BYTES_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(ready, arrow_schema)
+                ready, size = [], 0
+        if ready:
             yield pa.RecordBatch.from_pylist(ready, arrow_schema)
 
     return rows.mapInArrow(run, schema)
@@ -89,3 +95,14 @@ def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for first in range(0, batch.num_rows, _ROWS_AT_ONCE):
             yield from batch.slice(first, _ROWS_AT_ONCE).to_pylist()
+
+
+def _size(values: Iterable) -> int:
+    """Roughly how much the texts and arrays among ``values`` hold."""
+    size = 0
+    for value in values:
+        if isinstance(value, (str, bytes, np.ndarray)):
+            size += len(value)
+        elif isinstance(value, (list, tuple)):
+            size += _size(value)
+    return size

@@ -77,6 +77,12 @@ def test_the_sample_is_bounded_even_and_independent_of_partitioning(spark, monke
     assert len(passages) == 350 and all(25 < labels.count(lang) < 80 for lang in SYLLABLES)
 
 
+def test_the_end_of_a_very_long_text_is_sampled_too(spark, monkeypatch):
+    monkeypatch.setattr(language_id.LanguageModel, "fit", lambda *sample: sample)
+    passages, _ = train_language_model(documents(spark, [(1, "é😀\n" * 10**6 + "z" * 10**6, "aa")]))
+    assert np.mean(["z" in passage for passage in passages]) > 0.05
+
+
 def test_one_language_or_none(spark):
     assert LanguageModel.fit(["word"], ["aa"]).predict("other")[:2] == ("aa", 1.0)
     untaught = train_language_model(documents(spark, []))

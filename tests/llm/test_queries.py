@@ -69,7 +69,7 @@ def test_token_checksums(paired):
     for row, document in paired("stored_token_ids"):
         encoding = tokenizer.encode(document["text"], add_special_tokens=False)
         ids = np.array([*encoding.ids, 0], "<u4")
-        assert (row["start"], row["n_tokens"], row["ids_crc32"]) == (start, len(ids), zlib.crc32(ids))
+        assert tuple(row.values())[1:] == (start, len(ids), zlib.crc32(ids))
         start += len(ids)
 
 
