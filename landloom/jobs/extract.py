@@ -31,6 +31,7 @@ from landloom.operators.provenance import (
     run_fingerprints,
     series_fingerprint,
 )
+from landloom.operators.revisions import newest
 from landloom.schema import MODEL_YEARS, SUBREGION, quoted
 from landloom.sources.csv_files import read_csv, write_arranged_csv, write_csv
 from landloom.sources.folders import Location
@@ -173,28 +174,31 @@ def extract_runs(
         order = [RUN_FOLDER, *key_order(fields)]
         return number_rows(placed, order, "line_no", shuffle_partitions(spark))
 
-    def write_wave(own: DataFrame) -> DataFrame:
-        lines = numbered(checkpointed(projected(own)))
+    def write_wave(own: DataFrame, lines: DataFrame) -> None:
         files = lines.sortWithinPartitions(RUN_FOLDER, "line_no").drop("line_no")
         write_arranged_csv(files, f"{output}/runs", keep_other_runs=True)
         ledger.enter(own.groupBy("scenario").agg(run_fingerprint()), lines)
-        return lines
-
-    undecodable = undecodable_rows(rows, years, grammar).where(F.lit(culprit is not None))
-    ledger.set_aside(undecodable)
-    waves = math.ceil(run_count / runs_per_wave)
-    if waves <= 1:
-        lines = write_wave(series)
-    else:
-        wave = F.pmod(F.xxhash64("scenario"), F.lit(waves))
-        by_wave = staged(series.withColumn("wave", wave).hint("rebalance", "wave"), "wave")
-        for number in range(waves):
-            write_wave(by_wave.where(F.col("wave") == number))
-    table = projected(series)
-    if resumed or waves > 1:
-        lines = numbered(read_csv(spark, f"{output}/runs", table.schema))
-    restarted = restart_numbers(lines, ["scenario"], "line_no")
-    return restarted.select("scenario", "line_no", *map(quoted, table.columns[1:]))
+
+    def set_aside() -> None:
+        ledger.set_aside(undecodable_rows(rows, years, grammar).where(F.lit(culprit is not None)))
+
+    def per_run(lines: DataFrame) -> DataFrame:
+        restarted = restart_numbers(lines, ["scenario"], "line_no")
+        return restarted.select("scenario", "line_no", *map(quoted, table.columns[1:]))
+
+    table, waves = projected(series), math.ceil(run_count / runs_per_wave)
+    if waves <= 1 and not resumed:
+        # The one sort that orders the files also numbers the result.
+        lines, _ = run_together(spark, lambda: numbered(table), set_aside)
+        return run_together(spark, lambda: per_run(lines), lambda: write_wave(series, lines))[0]
+
+    set_aside()
+    wave = F.pmod(F.xxhash64("scenario"), F.lit(max(waves, 1)))
+    by_wave = staged(series.withColumn("wave", wave).hint("rebalance", "wave"), "wave")
+    for number in range(waves):
+        own = by_wave.where(F.col("wave") == number)
+        write_wave(own, numbered(projected(own)))
+    return per_run(numbered(read_csv(spark, f"{output}/runs", table.schema)))
 
 
 def finished_runs(spark: SparkSession, output: str) -> DataFrame:
@@ -215,7 +219,9 @@ class _Ledger:
 
     def withdraw_outdated(self, fingerprints: DataFrame) -> None:
         now = fingerprints.withColumnRenamed(MADE_FROM, "now")
-        entries = self.finished.read().join(now, "scenario", "left")
+        # A rewritten run still has its withdrawn entry too, whose null sorts first.
+        entries = newest(self.finished.read(), ["scenario"], [MADE_FROM])
+        entries = entries.join(now, "scenario", "left")
         unchanged = F.when(F.col(MADE_FROM) == F.col("now"), F.col("now"))
         self.finished.replace(entries.withColumn(MADE_FROM, unchanged).drop("now"))
 

@@ -235,8 +235,9 @@ def test_a_resume_redoes_just_the_runs_that_a_corrected_lookup_affects(spark, tm
     untouched = data_files(north)
 
     (tmp_path / "regions.csv").write_text("region_id,region_name\n1,North\n9,South\n")
-    result = extract_runs(spark, *files.extraction, str(files.output), years=[2010])
-    assert tuples(result, "scenario", "region_id") == [("n", 1), ("s", 9)]
+    for _ in range(2):
+        result = extract_runs(spark, *files.extraction, str(files.output), years=[2010])
+        assert tuples(result, "scenario", "region_id") == [("n", 1), ("s", 9)]
     assert tuples(finished_runs(spark, str(files.output))) == [("n", 1), ("s", 1)]
     assert data_files(north) == untouched
 
