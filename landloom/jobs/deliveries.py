@@ -2,7 +2,6 @@
 
 import sys
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -72,10 +71,7 @@ class DeliveryTable:
 
 def report_deliveries(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Tell senders, file by file, which columns are absent and how many lines fail and why."""
-    reports = run_together(
-        lines.sparkSession, *(partial(file_report, lines, layout) for layout in layouts)
-    )
-    return reduce(DataFrame.unionByName, reports)
+    return file_report(lines, layouts)
 
 
 def split_deliveries(

@@ -5,13 +5,16 @@ The input has one row per ``file_name`` and ``line_no``, with ``file_kind`` and
 then checked one by one, so a huge file is never gathered in one task.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.distributed.joins import join_dimension
+from landloom.distributed.staging import checkpointed
 from landloom.functions.columns import evaluated_once
 from landloom.functions.csv_text import (
     as_field,
@@ -32,6 +35,8 @@ BAD_NUMBER = "bad_number"
 LINE_KEY = ("file_name", "line_no")
 REJECT_COLUMNS = (*LINE_KEY, "line_text", "reason")
 
+_NUMBER_TYPES = ("int", "bigint", "double")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -156,18 +161,34 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def file_report(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Per file: the required columns it lacks, and how its data lines fare."""
-    reason = F.col("reason")
+def file_report(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Per file: the required columns it lacks, and how its data lines fare.
+
+    Each header is reduced to the positions of its numbers, so that one pass checks all kinds.
+    """
+    lines = lines.where(F.col("file_kind").isin([layout.kind for layout in layouts]))
+    first_lines = checkpointed(lines.where("line_no = 1"))
+    headers = reduce(DataFrame.union, (_number_positions(first_lines, own) for own in layouts))
+
+    def is_unreadable(data_type: str) -> Column:
+        return F.exists(
+            F.transform(f"{data_type}_positions", _text_at),
+            lambda text: ~is_missing(text) & typed_value(text, data_type).isNull(),
+        )
 
     def count_lines(condition: Column, name: str) -> Column:
         return F.count_if(F.col("is_data") & condition).alias(name)
 
-    everything = F.lit(",".join(layout.required_titles))
+    reason = F.col("reason")
+    everything = (
+        F.when(F.col("file_kind") == layout.kind, ",".join(layout.required_titles))
+        for layout in layouts
+    )
     return (
-        _check(lines, file_headers(lines, layout), layout)
+        _with_fields(join_dimension(lines, headers, ["file_name", "file_kind"], "left"))
+        .withColumn("reason", _reason(reduce(operator.or_, map(is_unreadable, _NUMBER_TYPES))))
         .withColumn("is_data", is_data_line())
-        .withColumn("missing_columns", F.coalesce("missing_columns", everything))
+        .withColumn("missing_columns", F.coalesce("missing_columns", *everything))
         .groupBy("file_name", "file_kind", "missing_columns")
         .agg(
             F.count_if("is_data").alias("data_lines"),
@@ -221,12 +242,9 @@ def _check(lines: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
         join_dimension(_of_kind(lines, layout), headers.drop("line_text"), ["file_name"], "left")
     )
 
-    def text_at(position: Column) -> Column:
-        return field_text(F.get("fields", position - 1))
-
     texts = {f"text_{index}": field for index, field in enumerate(layout.fields)}
     rows = rows.withColumns(
-        {text: text_at(F.col("positions")[index]) for index, text in enumerate(texts)}
+        {text: _text_at(F.col("positions")[index]) for index, text in enumerate(texts)}
     ).withColumns(
         {field.name: typed_value(F.col(text), field.data_type) for text, field in texts.items()}
     )
@@ -236,16 +254,36 @@ def _check(lines: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
             unreadable |= F.col(field.name).isNull() & ~is_missing(F.col(text))
 
     if layout.has_years:
-        rows = rows.withColumn("year_texts", F.transform("year_positions", text_at))
+        rows = rows.withColumn("year_texts", F.transform("year_positions", _text_at))
         rows = rows.withColumn("areas", F.transform("year_texts", decimal_number))
         failures = F.zip_with(
             "areas", "year_texts", lambda area, text: area.isNull() & ~is_missing(text)
         )
         unreadable |= F.array_contains(failures, True)
 
-    reason = (
+    return rows.withColumn("reason", _reason(unreadable)).drop(*texts, "year_texts")
+
+
+def _text_at(position: Column) -> Column:
+    return field_text(F.get("fields", position - 1))
+
+
+def _reason(is_unreadable: Column) -> Column:
+    return evaluated_once(
         F.when(~F.col("missing_columns").eqNullSafe(""), MISSING_COLUMNS)
         .when(~F.array_size("fields").eqNullSafe(F.col("width")), BAD_SHAPE)
-        .when(unreadable, BAD_NUMBER)
+        .when(is_unreadable, BAD_NUMBER)
+    )
+
+
+def _number_positions(lines: DataFrame, layout: Layout) -> DataFrame:
+    def positions(data_type: str) -> Column:
+        own = [n for n, field in enumerate(layout.fields) if field.data_type == data_type]
+        years = ["year_positions"] if layout.has_years and data_type == "double" else []
+        listed = F.array(*(F.col("positions")[index] for index in own)).cast("array<int>")
+        return F.concat(listed, *years).alias(f"{data_type}_positions")
+
+    kind = F.lit(layout.kind).alias("file_kind")
+    return file_headers(lines, layout).select(
+        "file_name", kind, "missing_columns", "width", *map(positions, _NUMBER_TYPES)
     )
-    return rows.withColumn("reason", evaluated_once(reason)).drop(*texts, "year_texts")
