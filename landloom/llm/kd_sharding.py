@@ -115,6 +115,15 @@ def shard_documents(
     return unpacked(slotted, "size", "shard", "slot")
 
 
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write the result of ``shard_documents`` as a new Parquet table with a folder per shard.
+
+    Many tasks can share a shard. In the order of their names, its files hold ascending slots.
+    """
+    ranges = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ranges.write.partitionBy("shard").parquet(path)
+
+
 def _comparable(documents: DataFrame, name: str) -> Column:
     if isinstance(documents.schema[name].dataType, T.NumericType):
         return F.nanvl(as_column(name).cast("double"), F.lit(None).cast("double"))

@@ -3,10 +3,11 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from landloom.llm.kd_sharding import shard_documents
+from landloom.llm.kd_sharding import shard_documents, write_shards
 from tests.llm.corpus import CLASHING, documents, records, with_clashes
 
 DIMENSIONS = ["source", "n_chars"]
@@ -79,5 +80,13 @@ def test_odd_rows_all_get_a_place(spark):
     assert all(row[name] == "extra" and 0 <= row["shard"] < 3 for row in kept for name in CLASHING)
 
 
+def test_written_shards_are_in_slot_order(spark, tmp_path, nothing_fits):
+    placed = spark.range(200).selectExpr("int(id % 2) AS shard", "99 - id div 2 AS slot")
+    write_shards(placed, str(tmp_path / "shards"))
+    files = sorted((tmp_path / "shards" / "shard=1").glob("part-*"))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert len(files) > 1 and slots == list(range(100))
+
+
 def test_no_documents_give_no_rows(spark):
     assert shard_documents(documents(spark, []), DIMENSIONS, shards=2).isEmpty()
