@@ -58,8 +58,9 @@ class ParquetLayout:
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
+            # Documents differ too much in length to estimate when a page or row group is full.
             "parquet.page.size.row.check.min": 1,
-            "parquet.page.size.row.check.max": 64,
+            "parquet.page.size.row.check.max": 1,
         }
 
 
