@@ -82,18 +82,21 @@ def refresh_revised_runs(
         projected = extract_land(rows, lookups, MODEL_YEARS, ["scenario"])
         return projected.unionByName(origins, allowMissingColumns=True)
 
-    never = F.lit(None).cast("bigint")
-    unrevised = with_origins(allocations, exported.withColumn(_REVISED_BY, never))
-    if not folder.is_complete():
-        write_table_by_run(unrevised, folder.path, PROJECTED_KEY)
-        folder.mark_complete()
+    origins = exported.withColumn(_REVISED_BY, F.lit(None).cast("bigint"))
+    unrevised = with_origins(allocations, origins)
 
     def stored() -> DataFrame:
         return spark.read.schema(unrevised.schema).parquet(folder.path, recursiveFileLookup=True)
 
+    if folder.is_complete():
+        origins = stored().where("landclass IS NULL")
+    else:
+        write_table_by_run(unrevised, folder.path, PROJECTED_KEY)
+        folder.mark_complete()
+
     feeds = revisions.groupBy("scenario").agg(fingerprint(*revisions.columns).alias(_REVISED_BY))
     origin = F.struct(MADE_FROM, _REVISED_BY)
-    written = stored().where("landclass IS NULL").select("scenario", origin.alias("written"))
+    written = origins.select("scenario", origin.alias("written"))
     runs = checkpointed(exported.join(feeds, "scenario", "full").join(written, "scenario", "full"))
     outdated = Dimension.of_stored(runs.where(~origin.eqNullSafe(F.col("written"))).drop("written"))
     own = (outdated.join_onto(rows, ["scenario"], "semi") for rows in (allocations, revisions))

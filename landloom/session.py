@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and stream batches repeat their plans, whose compiled code should still be at hand.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
