@@ -7,13 +7,16 @@ which shingles are listed. The join narrows the work in four steps, none of whic
    set. That removes most of a corpus while shuffling under a third of its shingles.
 2. The rest list their shingles rarest first. Every prefix shingle elects a leader among its
    holders, and a node travels once to each of its leaders, however many shingles they share.
-3. A leader's visitors are cut into blocks of bounded size. A task takes two blocks, keeps the pairs
+3. Where a leader has a crowd of visitors, those close to it form a core, whose links are known
+   without comparing them. So a huge group of near copies costs about one comparison per member.
+4. A leader's visitors are cut into blocks of bounded size. A task takes two blocks, keeps the pairs
    that share a prefix shingle under the order of rarity and under every further, shuffled order,
-   and verifies those on their whole sets.
-4. Tasks return counts and spanning trees instead of pairs, and the trees are merged into components.
+   and verifies those on their whole sets. It returns counts and spanning trees instead of pairs,
+   and the trees are merged into components.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +25,7 @@ from xxhash import xxh3_128_digest
 
 from landloom.distributed.joins import Dimension, join_dimension
 from landloom.distributed.staging import staged, staged_briefly
+from landloom.functions.columns import evaluated_once
 from landloom.llm.columns import (
     DOCUMENT_KEY,
     LARGEST_LONG,
@@ -48,8 +52,8 @@ _RARE = 4
 _SHINGLES_PER_NODE = 1000
 
 # Two visitors that have one of these traits in common need not be compared. A passive one meets
-# the leader too late in its prefix to be the smaller set of a link. A settled one links with the
-# leader itself, so its links with other settled ones join nothing new.
+# the leader too late in its prefix to be the smaller set of a link. A settled one is in the
+# same core as the leader.
 _PASSIVE, _SETTLED = 1, 2
 _TRAITS = 4
 
@@ -63,9 +67,9 @@ def similar_documents(
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and, if counted, ``n_links``.
 
     ``component_id`` is the smallest ``doc_id`` reachable by links, and ``n_links`` the number of
-    other rows linked directly. Counting makes tasks verify every link within a large group of near
-    copies; without it, most of those are skipped. ``block_nodes`` only divides the work. Shingles
-    are compared by 64-bit hashes.
+    other rows linked directly. Without counting, cores can be twice as wide, which spares more work
+    in a large and loose group of near copies. ``block_nodes`` only divides the work. Shingles are
+    compared by 64-bit hashes.
 
     A null, empty or blank text has no shingles and links with nothing. A long text is read whole.
     Repeats of a row link with each other. A null id ranks after all others, and rows that share an
@@ -240,13 +244,16 @@ def _links(
     """Rows of ``node``, ``other`` and ``links``, as ``link_tile`` gives them."""
     load = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_NODE, F.lit(1)))
     blocks = F.ceil(load / block_nodes).cast("int").alias("blocks")
-    leader = F.col("leader")
-    visits = routes.select(
-        "node", "size", "early_leaders", F.explode(F.array_distinct("prefix.leader")).alias("leader")
-    ).withColumn("traits", F.when(F.array_contains("early_leaders", leader), 0).otherwise(_PASSIVE))
+    is_early = F.array_contains("early_leaders", F.col("leader"))
+    visits = routes.withColumn("leader", F.explode(F.array_distinct("prefix.leader"))).select(
+        "node", "size", "leader", F.when(is_early, 0).otherwise(_PASSIVE).alias("traits")
+    )
     crowded = Dimension.measure(visits.groupBy("leader").agg(blocks).where("blocks > 1"))
-    if not (count_links or crowded.rows.isEmpty()):
-        visits = _with_settled(visits, crowded, sets, similarity)
+    visits, within_cores = visits.withColumn("core", -1 - F.col("node")), []
+    if not crowded.rows.isEmpty():
+        is_close = similarity.lies_within_half if count_links else similarity.links
+        cores = _cores(visits, crowded, sets, is_close)
+        visits, within_cores = _with_cores(visits, cores), [_links_within(cores)]
 
     by_traits = [F.sum(F.when(F.col("traits") == n, F.col("blocks"))) for n in range(_TRAITS)]
     layouts = (
@@ -259,7 +266,7 @@ def _links(
     itineraries = (
         join_dimension(visits, layouts, ["leader"], "left")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("leader", "traits", "layout")).alias("stops"))
+        .agg(F.collect_list(F.struct("leader", "traits", "layout", "core")).alias("stops"))
     )
     block, partners = _block_and_partners(F.col("layout"), F.col("traits"))
     tiled = (
@@ -274,26 +281,41 @@ def _links(
     verified = tiled.groupBy("leader", "low_block", "high_block").applyInArrow(
         lambda tile: link_tile(tile, similarity), "node bigint, other bigint, links bigint"
     )
-    settled = visits.where(F.col("traits") >= _SETTLED).select("node", leader.alias("other"))
-    return verified.unionByName(settled, allowMissingColumns=True)
+    return reduce(DataFrame.unionByName, within_cores, verified)
 
 
-def _with_settled(
-    visits: DataFrame, crowded: Dimension, sets: DataFrame, similarity: Similarity
+def _cores(
+    visits: DataFrame, crowded: Dimension, sets: DataFrame, is_close: Callable[..., Column]
 ) -> DataFrame:
-    """Compare the visitors of each crowded leader with that leader, and mark those that link."""
+    """The ``core`` of each ``node`` that has one: the most crowded leader to which it is close."""
     own_sets = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("leading"))
-    leading = crowded.join_onto(own_sets, ["leader"], "semi")
     guests = crowded.join_onto(visits, ["leader"], "semi").join(sets, "node")
     shared = F.size(F.array_intersect("shingles", "leading")).cast("bigint")
-    settled = (
-        join_dimension(guests, leading, ["leader"])
-        .where(similarity.links(shared, F.col("size"), F.size("leading")))
-        .select("node", "leader", F.lit(_SETTLED).alias("mark"))
+    return staged(
+        join_dimension(guests, crowded.join_onto(own_sets, ["leader"]), ["leader"])
+        .withColumn("shared", evaluated_once(shared))
+        .where(is_close(F.col("shared"), F.col("size"), F.size("leading")))
+        .groupBy("node", "copies")
+        .agg(F.max_by("leader", F.struct("blocks", "leader")).alias("core"))
     )
-    marked = visits.join(settled, ["node", "leader"], "left")
-    traits = (F.col("traits") + F.zeroifnull("mark")).alias("traits")
-    return staged(marked.select("node", "size", "leader", traits))
+
+
+def _with_cores(visits: DataFrame, cores: DataFrame) -> DataFrame:
+    """Put visitors in their cores. Every other keeps a ``core`` of its own."""
+    own = cores.selectExpr("node", "core AS own")
+    leaders = cores.selectExpr("node AS leader", "core AS leaders").join(
+        visits.select("leader").distinct(), "leader", "semi"
+    )
+    marked = join_dimension(visits.join(own, "node", "left"), leaders, ["leader"], "left")
+    traits = F.col("traits") + F.when(F.col("own") == F.col("leaders"), _SETTLED).otherwise(0)
+    core = F.coalesce("own", "core").alias("core")
+    return staged(marked.select("node", "size", "leader", traits.alias("traits"), core))
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"))
+    members = join_dimension(cores, totals, ["core"])
+    return members.selectExpr("node", "core AS other", "total - copies AS links")
 
 
 def _block_and_partners(layout: Column, traits: Column) -> tuple[Column, Column]:

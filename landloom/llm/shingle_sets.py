@@ -35,6 +35,13 @@ class Similarity:
     def links(self, shared, size, other_size):
         return 100 * shared >= self.percent * (size + other_size - shared)
 
+    def lies_within_half(self, shared, size, other_size):
+        """Whether two sets are at most half as far apart as a link allows.
+
+        The Jaccard distance is a metric, so all sets this close to a third link with each other.
+        """
+        return 200 * shared >= (100 + self.percent) * (size + other_size - shared)
+
     def can_spare(self, shingles, size):
         """Whether a set can link with one that lacks so many of its shingles."""
         return 100 * shingles <= (100 - self.percent) * size
@@ -72,14 +79,15 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Find the links between the two blocks of a tile, or within its only block.
 
     Returns, for each linked ``node``, how many documents it ``links`` with here, and one ``other``
-    node that stands for all it reaches here. The pairs themselves never leave the task.
+    node that stands for all it reaches here. The pairs themselves never leave the task. Links
+    within one ``core`` are already known, and are left out.
     """
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+    nodes, copies, blocks, cores = (tile[n].to_numpy() for n in ("node", "copies", "block", "core"))
     sets = [scalar.values.to_numpy() for scalar in tile["shingles"]]
     sizes = np.array([len(shingles) for shingles in sets])
     is_diagonal = tile["low_block"][0] == tile["high_block"][0]
     sides = nodes if is_diagonal else blocks
-    pairs = np.stack(np.nonzero(sides[:, None] < sides))
+    pairs = np.stack(np.nonzero((sides[:, None] < sides) & (cores[:, None] != cores)))
     pairs = pairs[:, similarity.links(sizes[pairs].min(axis=0), *sizes[pairs])]
 
     pairs = pairs[:, _first_meet_here(tile, pairs)]

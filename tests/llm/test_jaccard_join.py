@@ -2,12 +2,13 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from landloom.llm.components import connected_components
 from landloom.llm.jaccard_join import drop_near_duplicates, similar_documents
 from landloom.llm.shingle_sets import Similarity, shingle_set
 from tests.llm.corpus import documents, prose, with_clashes, words
-from tests.support import NOTHING_FITS, settings, tuples
+from tests.support import NOTHING_FITS, settings, shuffled_rows, tuples
 
 
 def brute_force(rows, similarity):
@@ -25,7 +26,8 @@ def brute_force(rows, similarity):
             for place in (merged := groups[a] | groups[b]):
                 groups[place] = merged
     ids = [{rows[place][0] for place in group} - {None} for group in groups]
-    found = zip((row[0] for row in rows), map(len, sets), (min(i, default=None) for i in ids), links)
+    components = (min(own, default=None) for own in ids)
+    found = zip((row[0] for row in rows), map(len, sets), components, links)
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -69,6 +71,15 @@ def test_skipping_settled_pairs_changes_no_component(spark, rows):
     assert tuples(found) == [row[:3] for row in brute_force(rows, Similarity())]
 
 
+def test_a_crowd_of_near_copies_costs_work_in_proportion_to_its_size(spark):
+    text = F.concat(F.lit(prose(60, "crowd") + " ending"), "id").alias("text")
+    crowd = spark.range(3000).select(F.col("id").alias("doc_id"), text)
+    with shuffled_rows(spark) as shuffled:
+        found = tuples(similar_documents(crowd, block_nodes=16))
+    assert found == [(number, 57, 0, 2999) for number in range(3000)]
+    assert max(shuffled) < 3 * 3000
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(50, 1)
     rows = [(3, text), (2, text + " end"), (2, text + " end"), (None, text), (4, None), (4, None)]
