@@ -228,8 +228,10 @@ def _routes(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         .where("is_meeting")
         .select("shingle", "leader")
     )
+    # There are nearly half as many leaders as postings, so a broadcast would never pay.
     return staged(
-        join_dimension(postings, leaders, ["shingle"])
+        Dimension(staged(leaders), fits=False)
+        .join_onto(postings, ["shingle"])
         .groupBy("node", "size")
         .agg(
             F.collect_list(F.struct("frequency", "shingle", "leader")).alias("prefix"),
