@@ -1,4 +1,4 @@
-"""Connected components of a large graph, by contracting it round after round."""
+"""Connected components of a large graph, by contracting it step by step."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,25 +10,25 @@ from landloom.distributed.staging import staged
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges (``node``, ``other``) a ``label`` that its component shares.
 
-    In every round each node merges into the first of itself and its neighbours. Going by id
-    collapses stars and cliques at once. Every third round goes by a hash instead, which shrinks
-    even a sorted chain by a constant factor, so the rounds grow with the logarithm of the size.
+    At every step each node merges into the first of itself and its neighbours. Going by id
+    collapses stars and cliques at once. Every third step goes by a hash instead, which shrinks
+    even a sorted chain by a constant factor, so the steps grow with the logarithm of the size.
     A node that has only a loop is left out.
     """
-    rounds: list[Dimension] = []
+    steps: list[Dimension] = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        merged = Dimension.of_stored(staged(_first_neighbours(edges, len(rounds))))
-        rounds.append(merged)
+        merged = Dimension.of_stored(staged(_first_neighbours(edges, len(steps))))
+        steps.append(merged)
         for _ in range(2):
             relabelled = merged.join_onto(edges, ["node"])
             edges = relabelled.select(F.col("other").alias("node"), F.col("label").alias("other"))
         edges = _simplified(edges)
-    if not rounds:
+    if not steps:
         return edges.toDF("node", "label")
 
-    labels = rounds[0].rows.toDF("start", "node")
-    for merged in rounds[1:]:
+    labels = steps[0].rows.toDF("start", "node")
+    for merged in steps[1:]:
         moved = merged.join_onto(labels, ["node"], "left")
         labels = moved.select("start", F.coalesce("label", "node").alias("node"))
     return labels.toDF("node", "label")
@@ -39,9 +39,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return staged(edges.where("node != other").select(*ends).distinct())
 
 
-def _first_neighbours(edges: DataFrame, round_number: int) -> DataFrame:
+def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
     def rank(node: Column) -> Column:
-        return F.xxhash64(F.lit(round_number), node) if round_number % 3 == 2 else node
+        return F.xxhash64(F.lit(step), node) if step % 3 == 2 else node
 
     node, other = F.col("node"), F.col("other")
     first = F.when(rank(other) < rank(node), other).otherwise(node)
