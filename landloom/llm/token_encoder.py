@@ -47,8 +47,8 @@ class WordwiseEncoder(WholeTextEncoder):
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._pieces = pa.array([], pa.string())
-        self._ids = np.empty(0, np.int32)
+        self._pieces = pa.chunked_array([], pa.string())
+        self._ids = np.empty(_MEMORY_BYTES // 4, np.int32)
         self._bounds = np.zeros(1, np.int32)
 
     @staticmethod
@@ -109,16 +109,18 @@ class WordwiseEncoder(WholeTextEncoder):
         entries[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         unknown = np.flatnonzero(entries < 0)
         entries[unknown] = len(self._pieces) + np.arange(len(unknown))
-        ids, bounds = self._ids, self._bounds
+        bounds = self._bounds
         if len(unknown):
-            new_pieces = pieces.take(unknown)
+            new_pieces, used = pieces.take(unknown), bounds[-1]
             new_ids, new_ends = self._encode_pieces(new_pieces)
-            bounds = np.concatenate([bounds, len(ids) + new_ends], dtype=np.int32)
-            ids = np.concatenate([ids, new_ids])
-            if self._pieces.nbytes + new_pieces.nbytes + ids.nbytes <= _MEMORY_BYTES:
-                self._pieces = pa.concat_arrays([self._pieces, new_pieces])
-                self._ids, self._bounds = ids, bounds
-        return ids, bounds[entries], bounds[entries + 1] - bounds[entries]
+            bounds = np.concatenate([bounds, used + new_ends], dtype=np.int32)
+            if bounds[-1] > len(self._ids):
+                self._ids = np.resize(self._ids, bounds[-1])
+            self._ids[used : bounds[-1]] = new_ids
+            if self._pieces.nbytes + new_pieces.nbytes + 4 * int(bounds[-1]) <= _MEMORY_BYTES:
+                self._pieces = pa.chunked_array([*self._pieces.chunks, new_pieces])
+                self._bounds = bounds
+        return self._ids, bounds[entries], bounds[entries + 1] - bounds[entries]
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode runs of pieces as one text each, and tell their ids apart by counting bytes."""

@@ -31,7 +31,7 @@ from landloom.sources.folders import Location, OwnFolder
 _MANIFEST = "_manifest.json"
 _TOKEN_COLUMNS = "part_start bigint, part_stop bigint, n_tokens bigint, ids array<int>"
 _OWN_NAMES = {"doc_id", "text", "part", "part_start", "part_stop", "start", "n_tokens", "ids"}
-_TEXT_BYTES_AT_ONCE = 1 << 22
+_TEXT_BYTES_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -187,3 +187,4 @@ def _encode_part(
                 .append_column("ids", lists)
             )
             written += bounds[-1]
+            pa.default_memory_pool().release_unused()
