@@ -2,7 +2,8 @@
 
 Spark builds a BM25 inverted index of the items. Every passage of every document is a query against
 it, answered by block-max WAND, and what it retrieves is verified by how much of the item's question
-and answer the text really holds. The index travels to the documents, which are not shuffled.
+and answer the text really holds. The index travels to the documents, which are read once and not
+shuffled as long as it fits one part.
 """
 
 import math
@@ -12,12 +13,13 @@ from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from landloom.distributed.joins import join_dimension
 from landloom.distributed.staging import staged
+from landloom.functions.columns import evaluated_once
 from landloom.llm.columns import DOCUMENT_KEY, document_key, packed_row, text_or_empty, unpacked
 from landloom.llm.leak_search import FULL_SCORE, LEAK, LeakRules, LeakSearch, words_of
 from landloom.llm.tasks import bounded_slices, map_rows
@@ -56,19 +58,29 @@ def find_leaks(
     postings = staged(_postings(excerpts, n_excerpts, n_words or 1, rules))
 
     parts = math.ceil((n_words or 1) / index_words)
-    texts = documents.select(*document_key(), text_or_empty().alias("text"))
-    passes = []
-    for part in range(parts):
+
+    def leaks_of_part(part: int) -> Column:
         is_own = F.pmod("item", F.lit(parts)) == part
         own_items = items.where(is_own).toArrow().sort_by("item_id")
         search = LeakSearch(own_items, postings.where(is_own).toArrow(), rules)
-        passes.append(_search_all(texts, search))
-
-    leaks = F.sort_array(F.collect_set("leak")).alias("leaks")
-    found = reduce(DataFrame.union, passes).groupBy(*DOCUMENT_KEY).agg(leaks)
-    rows = documents.select(packed_row(), *document_key())
-    marked = join_dimension(rows, found, DOCUMENT_KEY, "left").withColumns(
-        {"contaminated": F.isnotnull("leaks"), "leaks": F.coalesce("leaks", F.array())}
+        return _leaks_in_text(documents.sparkSession, search)
+
+    rows = documents.select(packed_row(), "doc_id", "text")
+    rows = rows.withColumn("leaks", evaluated_once(leaks_of_part(0)))
+    if parts > 1:
+        passes = (
+            staged(documents.select(*document_key(), F.explode(leaks_of_part(part)).alias("leak")))
+            for part in range(1, parts)
+        )
+        further = reduce(DataFrame.union, passes).groupBy(*DOCUMENT_KEY)
+        rows = join_dimension(
+            rows.select("*", *document_key()).drop("text"),
+            further.agg(F.collect_set("leak").alias("further")),
+            DOCUMENT_KEY,
+            "left",
+        ).withColumn("leaks", F.concat("leaks", F.coalesce("further", F.array())))
+    marked = rows.withColumns(
+        {"contaminated": F.size("leaks") > 0, "leaks": F.sort_array(F.array_distinct("leaks"))}
     )
     return unpacked(marked, "contaminated", "leaks")
 
@@ -122,30 +134,24 @@ def _postings(excerpts: DataFrame, n_excerpts: int, n_words: int, rules: LeakRul
         .groupBy("item", "excerpt", "length", "term")
         .agg(F.count("*").alias("tf"))
     )
-    frequencies = excerpts.select(F.explode(F.array_distinct("words")).alias("term")).groupBy("term")
+    terms = excerpts.select(F.explode(F.array_distinct("words")).alias("term"))
     tf, df = F.col("tf"), F.col("count")
     idf = F.log1p((n_excerpts - df + 0.5) / (df + 0.5))
     length_norm = 1 - rules.b + rules.b * F.col("length") * (n_excerpts / n_words)
     weight = idf * tf * (rules.k1 + 1) / (tf + rules.k1 * length_norm)
     share = weight / F.sum(weight).over(Window.partitionBy("item", "excerpt"))
-    return join_dimension(counts, frequencies.count(), ["term"]).select(
+    return join_dimension(counts, terms.groupBy("term").count(), ["term"]).select(
         "item", "excerpt", "term", F.ceil(share * FULL_SCORE).alias("impact")
     )
 
 
-def _search_all(texts: DataFrame, search: LeakSearch) -> DataFrame:
-    """One stored row per document and ``leak``."""
-    shared = texts.sparkSession.sparkContext.broadcast(search)
+def _leaks_in_text(spark: SparkSession, search: LeakSearch) -> Column:
+    shared = spark.sparkContext.broadcast(search)
 
-    def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.binary_length(batch["text"]).to_numpy()
-            for rows in (batch[run] for run in bounded_slices(sizes, _TEXT_BYTES_AT_ONCE)):
-                leaks = pa.array(shared.value.leaks(rows["text"].to_pylist()), _LEAKS)
-                yield rows.drop_columns("text").append_column("leaks", leaks)
+    @F.arrow_udf(from_arrow_type(_LEAKS))
+    def leaks(texts: pa.Array) -> pa.Array:
+        runs = bounded_slices(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_AT_ONCE)
+        found = (shared.value.leaks(texts[run].to_pylist()) for run in runs)
+        return pa.array(list(chain(*found)), _LEAKS)
 
-    schema = texts.drop("text").schema.add("leaks", from_arrow_type(_LEAKS))
-    searched = texts.mapInArrow(search_batches, schema)
-    found = staged(searched.select(*DOCUMENT_KEY, F.explode("leaks").alias("leak")))
-    shared.unpersist()
-    return found
+    return leaks(text_or_empty())

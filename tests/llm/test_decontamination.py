@@ -11,6 +11,7 @@ from landloom.llm import block_max_wand
 from landloom.llm.block_max_wand import BlockMaxIndex
 from landloom.llm.decontamination import find_leaks
 from tests.llm.corpus import CLASHING, by_id, documents, frame, prose, records, with_clashes, words
+from tests.support import shuffles
 
 ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 QUIZ = pa.schema({"item_id": pa.int64(), "question": pa.string(), "answer": pa.string()})
@@ -33,7 +34,7 @@ def test_block_max_wand_retrieves_exactly_what_full_scoring_does(threshold, monk
     asked = chance.random((200, 60)) < chance.random((200, 1)) / 3
     index = BlockMaxIndex.of(*impacts.nonzero(), impacts[impacts > 0], n_terms=60)
     scores = asked @ impacts
-    expected = [[query, entry, scores[query, entry]] for query, entry in np.argwhere(scores >= threshold)]
+    expected = [[*hit, scores[tuple(hit)]] for hit in np.argwhere(scores >= threshold)]
     assert expected and sorted(index.search(*asked.nonzero(), threshold).tolist()) == expected
 
 
@@ -49,7 +50,8 @@ def test_items_are_found_at_any_offset_and_clean_texts_are_left_alone(spark, ind
     disguised = [items[5][1].upper().replace(" ", "!! \n"), " ".join(reworded)]
     disguised.append(f"{prose(200_000, 'long')} {items[3][1]}")
     clean = [prose(300, ("clean", number)) for number in range(100)]
-    clean += [" ".join(sorted(items[9][1].split())), " ".join(items[9][1].split()[:7]), None, "", "?"]
+    clean += [" ".join(sorted(items[9][1].split())), " ".join(items[9][1].split()[:7])]
+    clean += [None, "", "?"]
     found = leaks_in(
         spark, planted + disguised + clean, frame(spark, ITEMS, items), index_words=index_words
     )
@@ -72,9 +74,12 @@ def test_questions_and_answers_are_verified_apart(spark):
 def test_the_score_is_bm25_and_other_columns_pass_through(spark):
     items = [words(12, 1) + ["ka", "ka"], words(9, 2) + ["ka"], words(16, 3)]
     text = " ".join(items[0][1:])
-    corpus = with_clashes(documents(spark, [(None, text), (1, text), (1, text), (1, "clean")]), "leaks")
+    odd_ids = [(None, text), (1, text), (1, text), (1, "clean")]
+    corpus = with_clashes(documents(spark, odd_ids), "leaks")
     benchmark = with_clashes(frame(spark, ITEMS, enumerate(map(" ".join, items))), "item", "answer")
-    rows = records(find_leaks(corpus, benchmark))
+    searched = find_leaks(corpus, benchmark)
+    rows = records(searched)
+    assert shuffles(searched) == 0
 
     def bm25(query):
         norm = 1.2 * (0.25 + 0.75 * len(items[0]) / np.mean([len(item) for item in items]))
@@ -87,7 +92,8 @@ def test_the_score_is_bm25_and_other_columns_pass_through(spark):
 
     score = pytest.approx(bm25(text.split()) / bm25(items[0]), abs=1e-4)
     assert [[leak["score"] for leak in row["leaks"]] for row in rows] == [[score]] * 3 + [[]]
-    assert (rows[0]["leaks"][0]["question_overlap"], rows[0]["leaks"][0]["answer_overlap"]) == (0.9, 1)
+    (leak,) = rows[0]["leaks"]
+    assert (leak["question_overlap"], leak["answer_overlap"]) == (0.9, 1)
     assert all(row[name] == "extra" for row in rows for name in CLASHING)
 
 
