@@ -16,7 +16,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` (the path below ``folder``), ``line_no`` from 1 and ``line_text`` of all files.
 
     Only a line feed ends a line. Many tasks read one large file, each numbering its own lines, and
-    the counts of the splits before it turn those numbers into the file's.
+    the counts of the splits before it turn those numbers into the file's. A byte order mark is
+    dropped, and names that begin with a dot or an underscore count as hidden.
     """
     root = Location(spark, folder)
     if root.is_file() or not root.exists():
