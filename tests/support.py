@@ -4,7 +4,7 @@ import csv
 import math
 import re
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 
 from landloom.distributed.joins import BROADCAST_SETTING
 from landloom.distributed.medians import GROUP_ROWS_SETTING
@@ -101,8 +102,10 @@ def shuffled_rows(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # In a long session Spark soon forgets the stages that it skipped, which shuffled nothing.
+        with suppress(Py4JJavaError):
+            counts.append(store.lastStageAttempt(stage).shuffleWriteRecords())
 
 
 @contextmanager
