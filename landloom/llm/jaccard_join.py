@@ -289,7 +289,7 @@ def _cores(
 ) -> DataFrame:
     """The ``core`` of each ``node`` that has one: the most crowded leader to which it is close."""
     own_sets = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("leading"))
-    guests = crowded.join_onto(visits, ["leader"], "semi").join(sets, "node")
+    guests = join_dimension(sets, crowded.join_onto(visits, ["leader"], "semi"), ["node"])
     shared = F.size(F.array_intersect("shingles", "leading")).cast("bigint")
     return staged(
         join_dimension(guests, crowded.join_onto(own_sets, ["leader"]), ["leader"])
