@@ -40,13 +40,9 @@ class LanguageModel:
     @classmethod
     def fit(cls, passages: Sequence[str], labels: Sequence[str]) -> "LanguageModel":
         """Learn from shuffled passages. Every eighth first serves to measure the classifiers."""
-        counted = (np.unique(ngram_buckets(text), return_counts=True) for text in passages)
-        usable = [(*ngrams, label) for ngrams, label in zip(counted, labels) if len(ngrams[0])]
-        languages = tuple(sorted({label for *_, label in usable}))
-        examples = [
-            (buckets, (counts * _scale(counts.sum())).astype(np.float32), languages.index(label))
-            for buckets, counts, label in usable
-        ]
+        usable = [pair for pair in zip(passages, labels) if any(map(str.isalpha, pair[0]))]
+        languages = tuple(sorted({label for _, label in usable}))
+        examples = [(*_features(text), languages.index(label)) for text, label in usable]
         code = codewords(len(languages))
         weights = np.zeros((1 << _BUCKET_BITS, code.shape[1]), np.float32)
         squares = np.full_like(weights, 1e-3)
@@ -118,6 +114,11 @@ def _letters() -> np.ndarray:
     return np.char.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
 
 
+def _features(passage: str) -> tuple[np.ndarray, np.ndarray]:
+    buckets, counts = np.unique(ngram_buckets(passage), return_counts=True)
+    return buckets, (counts * _scale(counts.sum())).astype(np.float32)
+
+
 def _scale(ngrams: int) -> float:
     """Lets margins grow with the root of a text's length, up to that of the longest passage."""
     return np.sqrt(min(ngrams, PASSAGE_CHARS * _LONGEST_NGRAM)) / ngrams
