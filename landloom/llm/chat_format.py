@@ -1,8 +1,8 @@
 """Conversations as training text with loss flags, checked by a state machine over their roles.
 
-A conversation is dealt out in blocks of consecutive turn numbers, so that a huge one is formatted
-by many tasks. Each of its blocks is first run from every possible state, on the roles alone.
-Chaining those summaries tells each block the state in which it really begins.
+A long conversation is sorted into ranges and dealt out in blocks of equally many turns, so that
+many tasks format it whatever its turn numbers are. Each block is first run from every possible
+state, on the roles alone. Chaining those summaries tells it the state in which it really begins.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.distributed.joins import Dimension, join_dimension
+from landloom.distributed.ranking import number_within
 from landloom.llm.chat_template import ChatTemplate, RoleMachine
 from landloom.llm.columns import id_or_last, text_or_empty
 from landloom.llm.tasks import map_rows
 from landloom.schema import require_columns
 
 _BLOCK = ("chat", "block")
+_TURN_ORDER = ("turn", "role", "text")
 _PIECES = """
     conv_id bigint, first_turn bigint, n_turns bigint, is_last boolean, valid boolean,
     faults array<struct<position: bigint, state: string, role: string>>,
@@ -54,7 +56,7 @@ def format_chats(
     ``loss`` flag. ``faults`` lists the turns that the template's machine does not allow; they are
     formatted all the same. ``valid`` says that there was none and that the last state accepts.
 
-    A conversation that crosses a multiple of ``block_turns`` or outgrows ``piece_chars`` comes in
+    A conversation that has more than ``block_turns`` turns or outgrows ``piece_chars`` comes in
     several pieces, cut between turns and ordered by ``first_turn``. ``valid`` then covers all that
     went before, so the piece with ``is_last`` holds the verdict.
 
@@ -69,8 +71,8 @@ def format_chats(
         id_or_last("turn").alias("turn"),
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
-    ).withColumn("block", F.expr(f"turn div {block_turns:d}"))
-    ordered = _by_block(_with_entries(rows, template.roles), "turn", "role", "text")
+    )
+    ordered = _by_block(_in_blocks(rows, template.roles, block_turns), *_TURN_ORDER)
     pieces = map_rows(ordered, partial(_format_blocks, template, piece_chars), _PIECES)
     return pieces.withColumn("text", F.array_join("segments.text", ""))
 
@@ -106,13 +108,28 @@ def _by_block(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, *order)
 
 
-def _with_entries(rows: DataFrame, machine: RoleMachine) -> DataFrame:
-    """Add how each block is entered; null where the block is its whole conversation."""
-    spans = rows.groupBy("chat").agg((F.min("block") < F.max("block")).alias("is_long"))
-    long_chats = Dimension.measure(spans.where("is_long").select("chat"))
+def _in_blocks(rows: DataFrame, machine: RoleMachine, block_turns: int) -> DataFrame:
+    """Add each turn's ``block`` and its ``entry``, which is null for a whole conversation."""
+    sizes = rows.groupBy("chat").count()
+    long_chats = Dimension.measure(sizes.where(F.col("count") > block_turns).select("chat"))
+    undivided = {"block": F.lit(0).cast("bigint"), "entry": F.lit(None).cast(_ENTRY)}
     if long_chats.rows.isEmpty():
-        return rows.withColumn("entry", F.lit(None).cast(_ENTRY))
-    roles = long_chats.join_onto(rows.select(*_BLOCK, "turn", "role"), ["chat"], "semi")
+        return rows.withColumns(undivided)
+
+    # Repeats of a row are interchangeable, so where they were read may part them among ranges.
+    long = long_chats.join_onto(rows.withColumn("origin", F.spark_partition_id()), ["chat"], "semi")
+    blocks = (
+        number_within(long, ["chat"], [*_TURN_ORDER, "origin"], "place")
+        .withColumn("block", F.expr(f"(place - 1) div {block_turns:d}"))
+        .drop("origin", "place")
+    )
+    short = long_chats.join_onto(rows, ["chat"], "anti").withColumns(undivided)
+    return short.unionByName(_with_entries(blocks, machine))
+
+
+def _with_entries(rows: DataFrame, machine: RoleMachine) -> DataFrame:
+    """Add the position and state in which each block is entered."""
+    roles = rows.select(*_BLOCK, "turn", "role")
     summaries = map_rows(_by_block(roles, "turn", "role"), partial(_summarise, machine), _SUMMARIES)
     entries = map_rows(
         summaries.repartition("chat").sortWithinPartitions(*_BLOCK),

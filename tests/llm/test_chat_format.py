@@ -7,9 +7,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from landloom.distributed.staging import staged
 from landloom.llm.chat_format import chat_digests, format_chats
 from landloom.llm.chat_template import ChatTemplate, RoleMachine
 from tests.llm.corpus import frame, records, with_clashes
+from tests.support import tuples
 
 TURNS = pa.schema(
     {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
@@ -62,6 +64,21 @@ def test_segments_flag_only_answers_and_faults_are_located_across_blocks(spark):
     assert faults == [{"position": 9, "state": "asked", "role": "user"}]
 
 
+def test_tied_and_repeated_turns_of_a_huge_conversation_are_divided_too(spark):
+    turns = [("user", "same")] * 50 + [("user", f"tied {number:02d}") for number in range(50)]
+    rows = [(1, None, *turn) for turn in reversed(turns)]
+    formatted = staged(format_chats(frame(spark, TURNS, rows), block_turns=10))
+    assert tuples(formatted, "first_turn", "n_turns") == [(n, 10) for n in range(0, 100, 10)]
+    digests = chat_digests(formatted).drop("formatted_chars")
+    assert tuples(digests) == [(1, *expected_digests(turns, False))]
+
+
+def test_gaps_between_turn_numbers_do_not_divide_a_short_conversation(spark):
+    rows = [(1, -(10**15), "user", "ask"), (1, 10**15, "assistant", "say")]
+    formatted = format_chats(frame(spark, TURNS, rows))
+    assert tuples(formatted, "n_turns", "is_last", "valid") == [(2, True, True)]
+
+
 def test_another_template_brings_its_own_roles_and_loss_rules(spark):
     moves = {"idle": {"user": "busy"}, "busy": {"tool": "busy", "bot": "idle"}}
     template = ChatTemplate(
