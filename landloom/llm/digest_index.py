@@ -7,10 +7,12 @@ overflows is rebuilt, larger, from the bucket's stored keys.
 
 Each change is written to a new folder and takes effect through one numbered record, created last.
 So a stop or a lost executor leaves the previous version whole. One writer at a time is assumed.
+A deletion only masks content; compacting the index leaves that content behind.
 """
 
 import json
 from collections.abc import Iterator
+from copy import copy
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
@@ -61,6 +63,7 @@ class DigestIndex:
         names = [name for name in self._records.names() if name.endswith(".json")]
         new = {"buckets": buckets or shuffle_partitions(spark), "capacity": capacity, "changes": []}
         self._state = json.loads((self._records / names[-1]).read_text()) if names else new
+        self._version = int(names[-1].removesuffix(".json")) if names else 0
 
     def insert(self, documents: DataFrame) -> DataFrame:
         """Add the texts that are new, and say of every row whether it is ``kept``.
@@ -90,6 +93,20 @@ class DigestIndex:
         """Withdraw these texts, so that a later copy is kept again; return the entries removed."""
         return self._entries(self._apply("delete", documents))
 
+    def compact(self, buckets: int | None = None) -> list[str]:
+        """Rewrite the live texts as a single change, in another number of ``buckets`` if given.
+
+        No answer changes. Returns the folders that the index no longer reads. They hold all
+        withdrawn content, and are left for the caller to clear once older readers have finished.
+        """
+        changes = self._state["changes"]
+        live = self._live_content(changes).select(F.col("id").alias("doc_id"), "text")
+        emptied = copy(self)
+        emptied._state = self._state | {"buckets": buckets or self._state["buckets"], "changes": []}
+        emptied._apply("insert", live)
+        self._state, self._version = emptied._state, emptied._version
+        return [(self._root / change["folder"]).path for change in changes]
+
     def lookup(self, documents: DataFrame) -> DataFrame:
         """The live entries (``text_sha256``, ``keep_id``) that have one of these texts."""
         return self._entries(self._settle("lookup", documents).where("kind = 'match'"))
@@ -115,7 +132,7 @@ class DigestIndex:
 
     def _apply(self, action: str, documents: DataFrame) -> DataFrame:
         """Write and commit one change, and return its matches."""
-        version = len(self._state["changes"]) + 1
+        version = self._version + 1
         folder = OwnFolder(self._root, f"v{version}")
         change = {"folder": folder.name, "action": action}
         changes = [*self._state["changes"], change]
@@ -131,7 +148,7 @@ class DigestIndex:
             write(self._resized_filters(overflowed.select("bucket"), changes))
         state = self._state | {"changes": changes}
         (self._records / f"{version:012d}.json").create_text(json.dumps(state))
-        self._state = state
+        self._state, self._version = state, version
         return self._read([change], "match").select("digest", "id", "copies", "was_stored")
 
     def _settle(self, action: str, documents: DataFrame) -> DataFrame:

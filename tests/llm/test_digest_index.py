@@ -1,5 +1,6 @@
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 
 from landloom.llm.cuckoo_filter import CuckooFilter
@@ -56,6 +57,22 @@ def test_texts_come_and_go_while_the_filters_grow(spark, tmp_path):
     assert tuples(opened().entries(), "keep_id") == [(n,) for n in (1, *range(102, 300))]
 
 
+def test_compacting_changes_the_buckets_and_leaves_withdrawn_texts_behind(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path), buckets=1)
+    index.insert(documents(spark, [(None, "no  id"), *((n, f"text {n}") for n in range(30))]))
+    index.delete(documents(spark, [(0, "text 0")]))
+    superseded = index.compact(buckets=3)
+
+    (current,) = (folder for folder in tmp_path.glob("v*") if str(folder) not in superseded)
+    stored = pq.read_table(current / "kind=content")["text"].to_pylist()
+    assert sorted(stored) == sorted(["no id", *(f"text {n}" for n in range(1, 30))])
+    assert tuples(index.filters(), "bucket") == [(0,), (1,), (2,)]
+
+    offered = documents(spark, [(40, "text 0"), (41, "text 1"), (42, "no id")])
+    later = tuples(DigestIndex(spark, str(tmp_path)).insert(offered), *DECISION)
+    assert later == [(40, 40, 1, True), (41, 1, 1, False), (42, None, 1, False)]
+
+
 def test_a_false_hit_neither_drops_nor_deletes_a_text(spark, tmp_path):
     tiny = CuckooFilter.holding([digest("first")], 4)
     twin = next(str(number) for number in range(10**7) if digest(number) in tiny)
