@@ -20,7 +20,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 from landloom.distributed.joins import join_dimension
 from landloom.distributed.staging import staged
 from landloom.functions.columns import evaluated_once
-from landloom.llm.columns import DOCUMENT_KEY, document_key, packed_row, text_or_empty, unpacked
+from landloom.llm.columns import (
+    DOCUMENT_KEY,
+    document_key,
+    let,
+    packed_row,
+    text_or_empty,
+    unpacked,
+)
 from landloom.llm.leak_search import FULL_SCORE, LEAK, LeakRules, LeakSearch, words_of
 from landloom.llm.tasks import bounded_slices, map_rows
 from landloom.schema import require_columns
@@ -39,8 +46,9 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and either ``question`` and ``answer``, or one ``text``. Such a
     text's answer is what follows its last question mark, or else the last third of its words. A
-    leak says what has ``leaked`` (the ``item``, or only its ``question`` or ``answer``), the
-    retrieval ``score`` and both overlaps. Case, spacing and punctuation do not matter.
+    leak says what has ``leaked`` (the ``item``, only its ``question`` or ``answer``, or a verbatim
+    ``fragment``), the retrieval ``score`` and both overlaps. Case, spacing and punctuation do not
+    matter.
 
     The index is broadcast in parts of about ``index_words`` words, with one pass over the documents
     for each. All parts use the statistics of the whole benchmark, so their number changes nothing.
@@ -110,21 +118,22 @@ def _split_items(items: Iterator[dict]) -> Iterator[dict]:
 
 
 def _excerpts(rules: LeakRules) -> Column:
-    """Even pieces of each part that can leak on its own, or else of the whole item."""
+    """Overlapping pieces of the whole item, and each shorter part that can leak on its own."""
 
     def pieces(words: Column) -> Column:
-        size = F.size(words)
-        length = F.ceil(size / F.ceil(size / rules.excerpt_words)).cast("int")
         # The last piece is moved back to full length, because a short one would match too easily.
+        last = F.greatest(F.size(words) - rules.excerpt_words + 1, F.lit(1))
         return F.transform(
-            F.sequence(F.lit(1), size, length),
-            lambda first: F.slice(words, F.least(first, size - length + 1), length),
+            F.sequence(F.lit(1), last + rules.excerpt_step - 1, F.lit(rules.excerpt_step)),
+            lambda first: F.slice(words, F.least(first, last), rules.excerpt_words),
         )
 
-    parts = F.array("question", "answer")
-    distinctive = F.filter(parts, lambda words: F.size(words) >= rules.distinctive_words)
-    indexed = F.when(F.size(distinctive) > 0, distinctive).otherwise(F.array(F.flatten(parts)))
-    return F.flatten(F.transform(F.filter(indexed, lambda words: F.size(words) > 0), pieces))
+    short_parts = F.filter(
+        F.array("question", "answer"),
+        lambda part: F.size(part).between(rules.distinctive_words, rules.excerpt_words - 1),
+    )
+    excerpts = F.concat(let(F.concat("question", "answer"), pieces), short_parts)
+    return F.filter(excerpts, lambda words: F.size(words) > 0)
 
 
 def _postings(excerpts: DataFrame, n_excerpts: int, n_words: int, rules: LeakRules) -> DataFrame:

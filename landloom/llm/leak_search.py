@@ -44,11 +44,12 @@ class LeakRules:
 
     The overlap of a question or answer is the share of its words that lie in a run of ``ngram``
     words also found near the passage. Both must reach ``joint_overlap``, or one that has
-    ``distinctive_words`` or more must reach ``sole_overlap``.
+    ``distinctive_words`` or more must reach ``sole_overlap``. Failing that, any ``verbatim_words``
+    consecutive words of an item are a leak. Excerpts overlap so that such a run holds one whole.
     """
 
-    passage_words: int = 96
-    excerpt_words: int = 32
+    passage_words: int = 56
+    excerpt_words: int = 16
     min_score: float = 0.6
     k1: float = 1.2
     b: float = 0.75
@@ -56,10 +57,18 @@ class LeakRules:
     joint_overlap: float = 0.5
     sole_overlap: float = 0.8
     distinctive_words: int = 13
+    verbatim_words: int = 24
 
     def __post_init__(self) -> None:
         if not 0 < self.excerpt_words < self.passage_words or not 0 < self.min_score <= 1:
             raise ValueError("passages must be longer than excerpts, and min_score in (0, 1]")
+        if self.verbatim_words < self.excerpt_words:
+            raise ValueError("a verbatim run shorter than an excerpt might not be retrieved")
+
+    @property
+    def excerpt_step(self) -> int:
+        """The most words from the start of one excerpt to that of the next."""
+        return min(self.verbatim_words - self.excerpt_words + 1, self.excerpt_words)
 
 
 def words_of(text: str | None) -> Iterator[list[str]]:
@@ -153,6 +162,8 @@ class LeakSearch:
         for name, part, overlap in zip(("question", "answer"), parts, overlaps):
             if len(part) >= rules.distinctive_words and overlap >= rules.sole_overlap:
                 return self._item_ids[item], name, score, *overlaps
+        if any(overlaps) and _overlap(np.concatenate(parts), nearby, rules.verbatim_words):
+            return self._item_ids[item], "fragment", score, *overlaps
         return None
 
 

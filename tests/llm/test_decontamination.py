@@ -10,6 +10,7 @@ import pytest
 from landloom.llm import block_max_wand
 from landloom.llm.block_max_wand import BlockMaxIndex
 from landloom.llm.decontamination import find_leaks
+from landloom.llm.leak_search import LeakRules
 from tests.llm.corpus import CLASHING, by_id, documents, frame, prose, records, with_clashes, words
 from tests.support import shuffles
 
@@ -71,6 +72,25 @@ def test_questions_and_answers_are_verified_apart(spark):
     ]
 
 
+def test_every_long_verbatim_fragment_is_found_and_one_word_less_is_not(spark):
+    item, length = words(150, "long item"), LeakRules().verbatim_words
+
+    def quoting(count):
+        return [
+            " ".join(["before"] * start + item[start : start + count] + ["after"] * 40)
+            for start in range(len(item) - count + 1)
+        ]
+
+    leaking, clean = quoting(length), quoting(length - 1)
+    found = leaks_in(spark, leaking + clean, frame(spark, ITEMS, [(1, " ".join(item))]))
+    assert found == [[(1, "fragment")]] * len(leaking) + [[]] * len(clean)
+
+
+def test_fragments_too_short_to_be_retrieved_cannot_be_asked_for():
+    with pytest.raises(ValueError):
+        LeakRules(excerpt_words=16, verbatim_words=15)
+
+
 def test_the_score_is_bm25_and_other_columns_pass_through(spark):
     items = [words(12, 1) + ["ka", "ka"], words(9, 2) + ["ka"], words(16, 3)]
     text = " ".join(items[0][1:])
