@@ -27,6 +27,9 @@ _HOT_KEYS = 200
 _PROBE_FRACTION = 0.01
 _SALT = "_salt"
 
+# A stream's join replicates the whole dimension, so it makes do with few salts.
+_STREAM_SALTS = 16
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -52,8 +55,6 @@ class Dimension:
         rows = self.rows.withColumns({name: as_column(name) for name in on})
         if self.fits:
             return facts.join(F.broadcast(rows), list(on), how)
-        if facts.isStreaming:
-            return facts.join(rows, list(on), how)
         return _salted_join(facts, rows, on, how)
 
 
@@ -93,14 +94,21 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how:
 
     The probe decides how work is divided, never what is joined. The salt is the input partition:
     it separates even identical rows, and unlike a random salt it is the same when a lost task is
-    run again.
+    run again. A stream cannot be probed, so all of its keys are salted.
     """
     salts = shuffle_partitions(facts.sparkSession)
-    key = F.xxhash64(*(as_column(name).cast(facts.schema[name].dataType) for name in on))
-    probe = facts.select(key.alias("key")).sample(_PROBE_FRACTION, seed=0)
-    commonest = probe.groupBy("key").count().where("count > 1").orderBy(F.desc("count"))
-    is_hot = key.isin([row.key for row in commonest.take(_HOT_KEYS)])
+    if facts.isStreaming:
+        salts, is_hot = min(salts, _STREAM_SALTS), F.lit(True)
+    else:
+        is_hot = _has_common_key(facts, on)
     spread = facts.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     replicated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return spread.join(replicated.hint("merge"), [*on, _SALT], how).drop(_SALT)
+
+
+def _has_common_key(facts: DataFrame, on: Sequence[str]) -> Column:
+    key = F.xxhash64(*(as_column(name).cast(facts.schema[name].dataType) for name in on))
+    probe = facts.select(key.alias("key")).sample(_PROBE_FRACTION, seed=0)
+    commonest = probe.groupBy("key").count().where("count > 1").orderBy(F.desc("count"))
+    return key.isin([row.key for row in commonest.take(_HOT_KEYS)])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from landloom.distributed.joins import BROADCAST_SETTING, Dimension, join_dimension
 from landloom.distributed.medians import GROUP_ROWS_SETTING, yearly_medians
 from landloom.distributed.ranking import number_rows, number_within
+from landloom.streaming.running import StreamJob, await_all
 from tests.support import physical_plan, settings, tuples
 
 
@@ -32,6 +33,20 @@ def test_a_salted_join_spreads_hot_keys(spark, skewed, nothing_fits):
     assert spread[7] >= 4 and spread[None] >= 4
 
 
+def test_a_stream_spreads_its_hot_keys_too(spark, skewed, nothing_fits, tmp_path):
+    skewed.write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(skewed.schema).parquet(str(tmp_path / "in"))
+    dimension = spark.range(100).selectExpr("id AS key", "-id AS payload")
+    joined = join_dimension(stream, dimension, ["key"], "left")
+    job = StreamJob(spark, str(tmp_path), partitions=8)
+    with settings(spark, {"spark.sql.files.minPartitionNum": 16}):
+        await_all([job.append_to_folder(joined.withColumn("task", F.spark_partition_id()), "out")])
+
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert tuples(written.drop("task")) == tuples(skewed.join(dimension, "key", "left"))
+    assert written.where("key = 7").distinct().count() >= 4
+
+
 def test_long_text_counts_against_the_broadcast_limit(spark):
     with settings(spark, {BROADCAST_SETTING: 10_000}):
         assert Dimension.measure(spark.range(10).withColumn("text", F.lit("x"))).fits
