@@ -70,6 +70,24 @@ def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+class StagedLayers:
+    """A staged table that grows by layers, for loops in which a step changes only some rows."""
+
+    def __init__(self, first: DataFrame):
+        self._paths: list[str] = []
+        self.add(first)
+
+    def add(self, rows: DataFrame) -> None:
+        """Write ``rows``, which have the columns of the first layer, as the ``newest`` one."""
+        folder, self.newest = _write_staged(rows)
+        folder.discard_at_exit()
+        self._paths.append(folder.path)
+
+    def read(self) -> DataFrame:
+        """The rows of all layers, in a single scan however many there are."""
+        return self.newest.sparkSession.read.schema(self.newest.schema).parquet(*self._paths)
+
+
 def _write_staged(rows: DataFrame, *partition_by: str) -> tuple[OwnFolder, DataFrame]:
     spark = rows.sparkSession
     folder = OwnFolder(Location(spark, shared_folder(spark)), "staged")

@@ -3,14 +3,15 @@
 This is a breadth-first search from all identified cells at once, over the distinct positions of
 the unidentified ones. Each tile of the grid is searched to the end inside a task, and tiles then
 pass what they found across their edges until nothing improves. The number of exchanges follows
-the tiles that a path crosses, not its length, and only tiles that improved are searched again.
+the tiles that a path crosses, not its length. Only tiles that improved are searched and written
+again; a finding never gets worse, so the least of those written for a position is the current one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.distributed.joins import Dimension
-from landloom.distributed.staging import checkpointed, staged
+from landloom.distributed.joins import join_dimension
+from landloom.distributed.staging import StagedLayers, checkpointed
 from landloom.functions.grid import (
     POSITION,
     SIDES,
@@ -34,12 +35,13 @@ def recover_subregions(observed: DataFrame, tile_bits: int = 8) -> DataFrame:
     identified = F.expr("region_id IS NOT NULL AND basin_id IS NOT NULL")
     unidentified = cells.where(~identified).select("cell_id", *POSITION)
 
-    gaps = staged(_search_tiles(_first_hops(unidentified, cells.where(identified)), tile_bits))
+    first_hops = _first_hops(unidentified, cells.where(identified))
+    gaps = StagedLayers(_search_tiles(first_hops, tile_bits))
     while not (offers := checkpointed(_offers_across_edges(gaps, tile_bits))).isEmpty():
-        gaps = staged(_take_up(gaps, offers, tile_bits))
+        gaps.add(_take_up(gaps.read(), offers, tile_bits))
 
-    reached = Dimension.of_stored(gaps.where(F.col("hops") != UNREACHED))
-    return reached.join_onto(unidentified, POSITION, "left").select(
+    reached = _best_per_position(gaps.read().where(F.col("hops") != UNREACHED))
+    return join_dimension(unidentified, reached, POSITION, "left").select(
         "cell_id", "region_id", "basin_id", "hops"
     )
 
@@ -80,23 +82,20 @@ def _search_tiles(gaps: DataFrame, tile_bits: int) -> DataFrame:
     return gaps.groupBy(*tile(tile_bits)).applyInArrow(spread_subregions, gaps.schema)
 
 
-def _offers_across_edges(gaps: DataFrame, tile_bits: int) -> DataFrame:
-    """The findings of edge positions that would improve on those of their neighbours."""
-    edges = gaps.where(on_tile_edge(tile_bits))
-    offers = edges.where(F.col("hops") != UNREACHED).select(
+def _offers_across_edges(gaps: StagedLayers, tile_bits: int) -> DataFrame:
+    """The newest findings of edge positions that would improve on those of their neighbours."""
+    on_edge = on_tile_edge(tile_bits)
+    offers = gaps.newest.where(on_edge & (F.col("hops") != UNREACHED)).select(
         _finding(F.col("hops") + 1).alias("offer"), moved_positions(SIDES)
     )
+    edges = _best_per_position(gaps.read().where(on_edge))
     held = edges.select(*POSITION, _finding(F.col("hops")).alias("held"))
     return offers.join(held, list(POSITION)).where("offer < held").select(*POSITION, "offer.*")
 
 
 def _take_up(gaps: DataFrame, offers: DataFrame, tile_bits: int) -> DataFrame:
-    """Search the tiles that received an offer again, and leave the others as they are."""
+    """The tiles that received an offer, searched again."""
     improved = offers.select(*tile(tile_bits)).distinct()
-    tiled = gaps.select("*", *tile(tile_bits))
-    active, settled = (
-        tiled.join(improved, improved.columns, how).select(*gaps.columns)
-        for how in ("semi", "anti")
-    )
-    searched = _search_tiles(_best_per_position(active.unionByName(offers)), tile_bits)
-    return settled.unionByName(searched)
+    active = gaps.select("*", *tile(tile_bits)).join(improved, improved.columns, "semi")
+    findings = active.select(*gaps.columns).unionByName(offers)
+    return _search_tiles(_best_per_position(findings), tile_bits)

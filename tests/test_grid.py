@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from landloom.distributed.staging import StagedLayers
 from landloom.operators.cover_summaries import sampled_shares
 from landloom.operators.patches import cover_patches
 from landloom.operators.recovery import recover_subregions
@@ -135,6 +136,23 @@ def test_a_search_that_crosses_tiles_and_ends_in_a_tie(spark):
     assert (len(path) // 2, 2**60, 9, len(path) // 2) in recovered
 
 
+def test_an_exchange_writes_only_the_tiles_that_improve(spark, monkeypatch):
+    known = {"region_id": 1, "basin_id": 1}
+    cells = [cell(0, 0, 0, **known), *(cell(col, 0, col) for col in range(1, 12))]
+    for row in range(100, 300, 4):
+        cells += [cell(row, row, 0, **known), cell(row + 1, row, 1)]
+    written, add = [], StagedLayers.add
+
+    def counting_add(layers, rows):
+        add(layers, rows)
+        written.append(layers.newest.count())
+
+    monkeypatch.setattr(StagedLayers, "add", counting_add)
+    recovered = tuples(recover_subregions(table(spark, "observed_cover", cells), tile_bits=2))
+    assert recovered == subregions_by_searching(cells)
+    assert written == [11 + 50, 4, 4]
+
+
 def test_samples_have_the_exact_size_and_a_small_error(spark, data_root):
     data = str(data_root / "sf0.1")
     exact = run_sql(data, grid_sql.MEAN_COVER_SHARES).to_pylist()
