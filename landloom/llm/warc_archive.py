@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.distributed.joins import join_dimension
-from landloom.distributed.staging import shuffle_partitions, staged_briefly
+from landloom.distributed.staging import shuffle_partitions, staged, staged_briefly
 from landloom.functions.columns import long_array
 from landloom.llm.columns import id_or_last, rank_among, text_or_empty, uniform_draw
 from landloom.llm.tasks import map_rows
@@ -127,6 +127,21 @@ def read_archive(spark: SparkSession, path: str, with_payloads: bool = True) ->
     return map_rows(files, partial(_read_files, Location(spark, path).uri()), schema)
 
 
+def restore_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The archived ``page_id``, ``url`` and ``html``, each revisit with its original's payload.
+
+    The archive is read once, and only payloads that are revisited take part in a join. Nulls and
+    URLs come back as ``write_archive`` stored them. An archive without files gives no rows.
+    """
+    key = ["payload_digest"]
+    records = staged(read_archive(spark, path).select("page_id", "url", *key, "payload"))
+    responses = records.where("payload IS NOT NULL")
+    revisits = records.where("payload IS NULL").drop("payload")
+    revisited = join_dimension(responses, revisits.select(*key).distinct(), key, "semi")
+    pages = responses.unionByName(join_dimension(revisits, revisited.select(*key, "payload"), key))
+    return pages.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+
+
 def _in_ranges(records: DataFrame, outline: DataFrame, settings: ArchiveSettings) -> DataFrame:
     """Sort the records, each revisit preceded by a row without payload that names its original.
 

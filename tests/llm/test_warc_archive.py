@@ -8,7 +8,13 @@ import pyarrow as pa
 import pytest
 
 from landloom.llm import warc_archive
-from landloom.llm.warc_archive import ArchiveSettings, read_archive, read_manifest, write_archive
+from landloom.llm.warc_archive import (
+    ArchiveSettings,
+    read_archive,
+    read_manifest,
+    restore_pages,
+    write_archive,
+)
 from tests.llm.corpus import frame, prose, records, with_clashes
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -55,6 +61,11 @@ def test_every_page_is_read_back_and_each_payload_is_stored_once(spark, archive)
     assert {"about:blank", "http://%C3%A9.test/a%20b%0D%0AWARC-Type:%20x"} < urls
 
 
+def test_restored_pages_have_their_html_even_if_they_are_revisits(spark, archive):
+    pages = [(row["page_id"], row["html"]) for row in records(restore_pages(spark, str(archive)))]
+    assert sorted(pages, key=str) == sorted(((n, html or "") for n, _, html in ROWS), key=str)
+
+
 def test_files_roll_by_compressed_size_in_page_order(spark, archive):
     manifest = sorted(records(read_manifest(spark, str(archive))), key=lambda row: row["file"])
     files = contents(archive)
