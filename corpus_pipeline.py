@@ -1,7 +1,11 @@
 """From raw documents to shards of clean, distinct and evenly mixed training text."""
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from landloom import build_session
 from landloom.llm import pipeline
 
 STAGES = [
@@ -16,3 +20,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, writing each result as Parquet."""
     return pipeline.run_stages(spark, sf_dir, STAGES, output)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages from the command line, and show the rows and bytes of every shard."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="gets one Parquet table per stage")
+    options = parser.parse_args(arguments)
+    placed = run(build_session(), options.data, options.output)
+    shards = placed.groupBy("shard").agg({"*": "count", "size": "sum"})
+    shards.orderBy("shard").show(pipeline.SHARDS)
+
+
+if __name__ == "__main__":
+    main()
