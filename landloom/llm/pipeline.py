@@ -4,6 +4,7 @@ A stage takes the session, the documents that the previous stage kept, and the d
 the last return the very columns they were given, whatever their names. No documents give no rows.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,14 @@ from landloom.llm.language_id import identify_languages, train_language_model
 from landloom.llm.queries import SHARD_DIMENSIONS, SHARDS
 from landloom.llm.tables import load_corpus_table
 from landloom.llm.temperature_mix import mix_sources
+from landloom.sources.folders import Location, OwnFolder
+from landloom.sources.tables import table_path
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_INPUT_TABLES = ("documents", "benchmark")
+_FINISHED = "_finished"
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages from the labels, and drop what cannot be assigned to one of them.
@@ -74,11 +80,33 @@ def run_stages(
     stages: Sequence[tuple[str, Stage]],
     output: str | None = None,
 ) -> DataFrame:
-    """Pass the folder's documents through ``stages``, each writing a new table below ``output``."""
-    output = output or fresh_folder(spark, "corpus")
+    """Pass the folder's documents through ``stages``, each writing a new table below ``output``.
+
+    A table counts once a record names it, which is written last. So after a stop, a call with the
+    same ``output`` goes on at the first unfinished stage. It is refused if the names of the stages
+    or the files of the documents or the benchmark have changed.
+    """
+    root = Location(spark, output or fresh_folder(spark, "corpus"))
+    tables = [Location(spark, table_path(data_dir, name)).signature() for name in _INPUT_TABLES]
+    made_from = json.dumps({"stages": [name for name, _ in stages], "tables": tables})
+    if not (root / "_made_from.json").keeps_text(made_from):
+        raise ValueError(f"{root.path} was begun with other stages or tables; use a new output")
+
     docs = load_corpus_table(spark, data_dir, "documents")
     for number, (name, stage) in enumerate(stages, start=1):
-        path = f"{output}/{number}-{name}"
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        record = root / _FINISHED / str(number)
+        if not record.exists():
+            attempt = OwnFolder(root, f"{number}-{name}")
+            stage(spark, docs, data_dir).write.parquet(attempt.path)
+            record.create_text(attempt.name)
+        docs = read_stage(spark, root.path, number)
     return docs
+
+
+def read_stage(spark: SparkSession, output: str, number: int) -> DataFrame:
+    """The table that a finished stage, counted from 1, wrote below ``output``."""
+    root = Location(spark, output)
+    record = root / _FINISHED / str(number)
+    if not record.exists():
+        raise FileNotFoundError(f"stage {number} has not finished in {output}")
+    return spark.read.parquet((root / record.read_text()).path)

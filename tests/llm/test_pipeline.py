@@ -3,10 +3,13 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from landloom.distributed.staging import staged
+from landloom.llm.pipeline import read_stage, run_stages
 from tests.llm.corpus import CLASHING, DOCUMENTS, documents, prose, records, with_clashes
+from tests.support import tuples
 
 ITEM = prose(30, "item")
 OTHER_LANGUAGE = "sch ung ein ber zu"
@@ -51,3 +54,37 @@ def test_an_empty_corpus_passes_through_every_written_stage(spark, folder, tmp_p
     placed = corpus_pipeline.run(spark, str(folder), str(tmp_path))
     assert placed.isEmpty() and placed.columns == [*DOCUMENTS.names, "size", "shard", "slot"]
     assert len(list(tmp_path.glob("[1-5]-*"))) == 5
+
+
+def test_a_stopped_run_goes_on_at_its_unfinished_stage_unless_its_input_changed(spark, tmp_path):
+    data, output, calls = str(tmp_path), str(tmp_path / "output"), Counter()
+
+    def store_documents(count):
+        table = pa.Table.from_pylist([{"doc_id": n} for n in range(count)], DOCUMENTS)
+        pq.write_table(table, tmp_path / "documents.parquet")
+
+    def thin(spark, docs, data_dir):
+        calls["thin"] += 1
+        return docs.where("doc_id > 0")
+
+    def fail_once(spark, docs, data_dir):
+        calls["fail_once"] += 1
+        return docs.where(F.assert_true(F.col("doc_id") + calls["fail_once"] > 2, "stop").isNull())
+
+    stages = [("thin", thin), ("fail_once", fail_once)]
+    store_documents(3)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        run_stages(spark, data, stages, output)
+    assert read_stage(spark, output, 1).count() == 2
+    with pytest.raises(FileNotFoundError):
+        read_stage(spark, output, 2)
+
+    for _ in range(2):
+        assert tuples(run_stages(spark, data, stages, output), "doc_id") == [(1,), (2,)]
+    assert calls == {"thin": 1, "fail_once": 2}
+
+    with pytest.raises(ValueError, match="other stages or tables"):
+        run_stages(spark, data, stages[::-1], output)
+    store_documents(5)
+    with pytest.raises(ValueError, match="other stages or tables"):
+        run_stages(spark, data, stages, output)
