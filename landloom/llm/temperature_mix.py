@@ -5,7 +5,9 @@ keeps the corpus as it is, and 0 gives all sources the same weight. The exponent
 bisection: as low as a target entropy asks, but not so low that a small source repeats too often.
 
 To realise the weights, each source's documents are hashed into blocks. Every epoch visits the
-blocks in a fresh permutation, until the source's part of the budget is spent.
+blocks in a fresh permutation, until the source's part of the budget is spent. The permutations are
+formulas, so a document needs to know only where its source stops, and texts are not shuffled unless
+the sources themselves are too many to broadcast.
 """
 
 import math
@@ -18,12 +20,18 @@ from pyspark.sql import functions as F
 
 from landloom.distributed.joins import Dimension, join_dimension
 from landloom.distributed.staging import staged
+from landloom.functions.columns import evaluated_once
 from landloom.llm.columns import LARGEST_LONG, packed_row, text_or_empty, unpacked
 from landloom.llm.offsets import with_offsets
 from landloom.schema import require_columns
 
 _BISECTIONS = 50
-_BLOCK = ("source_key", "block")
+
+# A source is drawn whole before its ``last_epoch``, and gives the ``rest`` of its quota in that one.
+_BUDGET = ("source_key", "blocks", "last_epoch", "rest")
+
+# The product of two block numbers must fit a long. A still larger source gets larger blocks.
+_MOST_BLOCK_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -122,15 +130,16 @@ def mix_sources(
     outline = staged(documents.select("source", *keys)).where("n_tokens > 0")
     sizes = staged(outline.groupBy("source_key", "source").agg(F.sum("n_tokens").alias("tokens")))
     exponent, sources = _plan_sources(sizes, target)
-    quotas = Dimension.of_stored(sources.select("source_key", "tokens", "quota"))
-
-    def in_blocks(rows: DataFrame) -> DataFrame:
-        block = F.pmod("key", F.ceil(F.col("tokens") / target.block_tokens))
-        return quotas.join_onto(rows, ["source_key"]).withColumn("block", block)
-
-    schedule = _schedule(in_blocks(outline), target.seed)
-    rows = in_blocks(documents.select(packed_row(), F.inline(F.array(F.struct(*keys)))))
-    drawn = join_dimension(rows, schedule, _BLOCK).where("n_tokens > 0 AND key <= last_key")
+    stops = _stops(outline, _budgets(sources, target.block_tokens), target.seed)
+
+    rows = documents.select(packed_row(), F.inline(F.array(F.struct(*keys))))
+    visits = F.transform(F.sequence(F.lit(0), "last_epoch"), lambda n: _visit(n, target.seed))
+    drawn = (
+        join_dimension(rows.where("n_tokens > 0"), stops, ["source_key"])
+        .select("*", F.posexplode(visits).alias("epoch", "visit"))
+        .where("visit < last_visit OR (visit = last_visit AND key <= last_key)")
+        .withColumn("progress", (F.col("visit") + 0.5) / (F.col("last_visit") + 1))
+    )
     draws = unpacked(drawn, "n_tokens", "epoch", "progress")
     return Mix(exponent, sources.drop("source_key"), draws)
 
@@ -146,35 +155,58 @@ def _plan_sources(sizes: DataFrame, target: MixTarget) -> tuple[float, DataFrame
     return exponent, sizes.withColumns({"weight": weight, "quota": quota.cast("bigint")})
 
 
-def _schedule(outline: DataFrame, seed: int) -> DataFrame:
-    """Each drawn block and ``epoch``, with its ``progress`` and the ``last_key`` to take."""
-    last_epoch = F.expr("(quota - 1) div tokens").cast("int")
+def _budgets(sources: DataFrame, block_tokens: int) -> Dimension:
+    """The ``_BUDGET`` of each source that is drawn from. Its blocks number a power of two."""
+    bits = F.ceil(F.log2(F.ceil(F.col("tokens") / block_tokens)))
+    budgets = sources.where("quota > 0").select(
+        "source_key",
+        F.pow(2, F.least(bits, F.lit(_MOST_BLOCK_BITS))).cast("bigint").alias("blocks"),
+        F.expr("(quota - 1) div tokens").cast("int").alias("last_epoch"),
+        F.expr("(quota - 1) % tokens + 1").alias("rest"),
+    )
+    return Dimension.of_stored(budgets)
+
+
+def _visit(epoch: Column, seed: int) -> Column:
+    """How many blocks a document's source visits before it reaches the document's in ``epoch``.
+
+    Modulo a power of two, an odd factor, an offset and the Gray code are each a permutation.
+    """
+    blocks = F.col("blocks")
+
+    def scrambled(block: Column, step: int) -> Column:
+        chance = F.xxhash64(F.lit(seed), "source_key", epoch, F.lit(step))
+        factor = F.pmod(chance, blocks).bitwiseOR(1)
+        return F.pmod(block * factor + F.shiftright(chance, 32), blocks)
+
+    halfway = scrambled(F.pmod("key", blocks), 0)
+    return epoch * blocks + scrambled(halfway.bitwiseXOR(F.shiftright(halfway, 1)), 1)
+
+
+def _stops(outline: DataFrame, budgets: Dimension, seed: int) -> DataFrame:
+    """Each source's budget, its ``last_visit`` to a block, and the ``last_key`` that fits there."""
+    last_round = budgets.join_onto(outline, ["source_key"]).withColumn(
+        "visit", evaluated_once(_visit(F.col("last_epoch"), seed))
+    )
     visits = staged(
-        outline.where("quota > 0")
-        .groupBy(*_BLOCK, "tokens", "quota")
+        last_round.groupBy(*_BUDGET, "visit")
         .agg(F.sum("n_tokens").alias("size"))
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("rank", F.xxhash64(F.lit(seed), *_BLOCK, "epoch"))
+        .withColumn("spread", F.expr(f"visit % blocks * ({LARGEST_LONG} div blocks)"))
     )
-    size, room, quota = F.col("size"), F.col("room"), F.col("quota")
-    permuted = staged(
-        with_offsets(visits, ["source_key", "epoch"], "rank", size, "offset")
-        .withColumn("room", quota - F.col("epoch") * F.col("tokens") - F.col("offset"))
-        .where(room > 0)
-        .withColumn("progress", (quota - room + F.least(size, room) / 2) / quota)
-        .select(*_BLOCK, "epoch", "progress", "size", "room")
+    last_visits = (
+        with_offsets(visits, ["source_key"], "spread", F.col("size"), "offset")
+        .withColumn("room", F.col("rest") - F.col("offset"))
+        .where("room BETWEEN 1 AND size")
+        .select("source_key", "visit", "room")
     )
 
-    # The quota runs out within at most one block of each source, which is cut between documents.
-    spent = F.sum("n_tokens").over(Window.partitionBy(*_BLOCK).orderBy("key"))
-    cut = (
-        join_dimension(outline, permuted.where(size > room), _BLOCK)
-        .groupBy(*_BLOCK, "epoch", "progress", "room", "key")
+    # The quota runs out within one block of each source, which is cut between documents.
+    spent = F.sum("n_tokens").over(Window.partitionBy("source_key", "visit").orderBy("key"))
+    return (
+        join_dimension(last_round, last_visits, ["source_key", "visit"])
+        .groupBy(*_BUDGET, "visit", "room", "key")
         .agg(F.sum("n_tokens").alias("n_tokens"))
-        .withColumn("fits", spent <= room)
-        .where("fits")
-        .groupBy(*_BLOCK, "epoch", "progress")
-        .agg(F.max("key").alias("last_key"))
+        .withColumn("fitting_key", F.when(spent <= F.col("room"), F.col("key")))
+        .groupBy(*_BUDGET, F.col("visit").alias("last_visit"))
+        .agg(F.max("fitting_key").alias("last_key"))
     )
-    whole = permuted.where(size <= room).withColumn("last_key", F.lit(LARGEST_LONG))
-    return cut.union(whole.select(*cut.columns))

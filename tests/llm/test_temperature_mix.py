@@ -1,12 +1,14 @@
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from landloom.distributed.joins import BROADCAST_SETTING
 from landloom.llm.temperature_mix import MixTarget, mix_sources, solve_exponent
 from tests.llm.corpus import CLASHING, documents, prose, records, with_clashes
-from tests.support import tuples
+from tests.support import NOTHING_FITS, settings, shuffles, tuples
 
 SIZES, SOURCES = np.array([100.0, 1000.0, 20_000.0]), np.array([2.0, 1.0, 1.0])
 TARGET = MixTarget(evenness=0.8, max_epochs=9, block_tokens=100)
@@ -68,6 +70,29 @@ def test_epochs_are_fresh_permutations_and_sources_interleave(draws):
     assert early == pytest.approx(len(small) / 2, rel=0.15)
 
 
+def test_every_whole_epoch_visits_the_same_blocks_once_each(draws):
+    blocks = defaultdict(set)
+    for row in draws:
+        if row["source"] == "xs":
+            blocks[row["epoch"], row["progress"]].add(row["doc_id"])
+    last_epoch, last_progress = max(blocks)
+    orders = [
+        tuple(frozenset(ids) for (epoch, _), ids in blocks.items() if epoch == wanted)
+        for wanted in range(last_epoch)
+    ]
+    assert len(set(orders)) == last_epoch > 2 and last_progress < 1
+    assert len({frozenset(order) for order in orders}) == 1
+
+
+def test_texts_are_not_shuffled_however_many_blocks_there_are(spark):
+    only_sources_fit = NOTHING_FITS | {BROADCAST_SETTING: 1000}
+    with settings(spark, only_sources_fit):
+        mixed = mix_sources(documents(spark, ROWS), replace(TARGET, block_tokens=1))
+        assert shuffles(mixed.draws) == 0
+    drawn = dict(mixed.draws.groupBy("source").sum("n_tokens").collect())
+    assert all(0 <= row["quota"] - drawn[row["source"]] < 19 for row in records(mixed.sources))
+
+
 def test_partitioning_changes_nothing(spark, mix, nothing_fits):
     again = mix_sources(documents(spark, ROWS[::-1]).repartition(5), TARGET)
     assert tuples(again.draws) == tuples(mix.draws)
