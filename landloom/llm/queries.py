@@ -154,6 +154,5 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw as many words as the corpus has in a more even mix, numbered in training order."""
     mix = mix_sources(load_corpus_table(spark, data_dir, "documents"))
-    draws = mix.draws.select("doc_id", "source", "n_tokens", "epoch", "progress")
     order = ["progress", "source", F.xxhash64("doc_id", "epoch"), "n_tokens"]
-    return number_rows(draws, order, "position").withColumn("exponent", F.lit(mix.exponent))
+    return number_rows(mix.listing, order, "position").withColumn("exponent", F.lit(mix.exponent))

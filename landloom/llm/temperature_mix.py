@@ -26,8 +26,9 @@ from landloom.llm.offsets import with_offsets
 from landloom.schema import require_columns
 
 _BISECTIONS = 50
+_RESULTS = ("n_tokens", "epoch", "progress")
 
-# A source is drawn whole before its ``last_epoch``, and gives the ``rest`` of its quota in that one.
+# A source is drawn whole before its ``last_epoch``, in which it gives the ``rest`` of its quota.
 _BUDGET = ("source_key", "blocks", "last_epoch", "rest")
 
 # The product of two block numbers must fit a long. A still larger source gets larger blocks.
@@ -57,11 +58,16 @@ class MixTarget:
 
 @dataclass(frozen=True)
 class Mix:
-    """The ``exponent`` found, the plan of the ``sources``, and the ``draws`` that realise it."""
+    """The ``exponent`` found, the plan of the ``sources``, and the ``draws`` that realise it.
+
+    ``listing`` has the same draws with only the ``doc_id`` and ``source`` of their documents, and
+    is read without touching any text.
+    """
 
     exponent: float
     sources: DataFrame
     draws: DataFrame
+    listing: DataFrame
 
 
 def solve_exponent(sizes: np.ndarray, sources: np.ndarray, target: MixTarget) -> float:
@@ -127,21 +133,23 @@ def mix_sources(
         F.xxhash64(F.lit(target.seed), "doc_id", "text").alias("key"),
         tokens.cast("bigint").alias("n_tokens"),
     ]
-    outline = staged(documents.select("source", *keys)).where("n_tokens > 0")
+    outline = staged(documents.select("doc_id", "source", *keys)).where("n_tokens > 0")
     sizes = staged(outline.groupBy("source_key", "source").agg(F.sum("n_tokens").alias("tokens")))
     exponent, sources = _plan_sources(sizes, target)
-    stops = _stops(outline, _budgets(sources, target.block_tokens), target.seed)
-
-    rows = documents.select(packed_row(), F.inline(F.array(F.struct(*keys))))
+    stops = Dimension.measure(_stops(outline, _budgets(sources, target.block_tokens), target.seed))
     visits = F.transform(F.sequence(F.lit(0), "last_epoch"), lambda n: _visit(n, target.seed))
-    drawn = (
-        join_dimension(rows.where("n_tokens > 0"), stops, ["source_key"])
-        .select("*", F.posexplode(visits).alias("epoch", "visit"))
-        .where("visit < last_visit OR (visit = last_visit AND key <= last_key)")
-        .withColumn("progress", (F.col("visit") + 0.5) / (F.col("last_visit") + 1))
-    )
-    draws = unpacked(drawn, "n_tokens", "epoch", "progress")
-    return Mix(exponent, sources.drop("source_key"), draws)
+
+    def drawn(rows: DataFrame) -> DataFrame:
+        return (
+            stops.join_onto(rows, ["source_key"])
+            .select("*", F.posexplode(visits).alias("epoch", "visit"))
+            .where("visit < last_visit OR (visit = last_visit AND key <= last_key)")
+            .withColumn("progress", (F.col("visit") + 0.5) / (F.col("last_visit") + 1))
+        )
+
+    whole = documents.select(packed_row(), F.inline(F.array(F.struct(*keys)))).where("n_tokens > 0")
+    listing = drawn(outline).select("doc_id", "source", *_RESULTS)
+    return Mix(exponent, sources.drop("source_key"), unpacked(drawn(whole), *_RESULTS), listing)
 
 
 def _plan_sources(sizes: DataFrame, target: MixTarget) -> tuple[float, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landloom.distributed.joins import BROADCAST_SETTING
 from landloom.llm.temperature_mix import MixTarget, mix_sources, solve_exponent
 from tests.llm.corpus import CLASHING, documents, prose, records, with_clashes
-from tests.support import NOTHING_FITS, settings, shuffles, tuples
+from tests.support import NOTHING_FITS, physical_plan, settings, shuffles, tuples
 
 SIZES, SOURCES = np.array([100.0, 1000.0, 20_000.0]), np.array([2.0, 1.0, 1.0])
 TARGET = MixTarget(evenness=0.8, max_epochs=9, block_tokens=100)
@@ -93,6 +93,11 @@ def test_texts_are_not_shuffled_however_many_blocks_there_are(spark):
     assert all(0 <= row["quota"] - drawn[row["source"]] < 19 for row in records(mixed.sources))
 
 
+def test_the_listing_gives_the_draws_without_reading_texts(mix):
+    assert "text" not in physical_plan(mix.listing)
+    assert tuples(mix.listing) == tuples(mix.draws, *mix.listing.columns)
+
+
 def test_partitioning_changes_nothing(spark, mix, nothing_fits):
     again = mix_sources(documents(spark, ROWS[::-1]).repartition(5), TARGET)
     assert tuples(again.draws) == tuples(mix.draws)
@@ -114,4 +119,4 @@ def test_odd_rows_have_defined_draws(spark):
 
 def test_no_documents_give_no_draws(spark):
     mixed = mix_sources(documents(spark, []))
-    assert mixed.draws.isEmpty() and mixed.sources.isEmpty()
+    assert mixed.draws.isEmpty() and mixed.listing.isEmpty() and mixed.sources.isEmpty()
