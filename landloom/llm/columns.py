@@ -1,6 +1,7 @@
 """Column expressions that several corpus operators share."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from landloom.functions.columns import long_array
 LARGEST_LONG = 2**63 - 1
 
 # Never null, and the same only for repeats of a row, even where ids are missing or reused.
-DOCUMENT_KEY = ("id", "text_hash")
+# In its order, a row without an id comes after all others.
+DOCUMENT_KEY = ("lacks_id", "id", "text_hash")
 
 _PACKED = "packed_row"
 
@@ -19,6 +21,12 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case only A to Z. Translating is slow, so it is spared where all is ASCII."""
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+
+
 def id_or_last(name: str) -> Column:
     """An id that can be joined and sorted on: a null id ranks after all others."""
     return F.coalesce(F.col(name).cast("bigint"), F.lit(LARGEST_LONG))
@@ -26,7 +34,16 @@ def id_or_last(name: str) -> Column:
 
 def document_key() -> list[Column]:
     """The columns of ``DOCUMENT_KEY``, from ``doc_id`` and ``text``."""
-    return [id_or_last("doc_id").alias("id"), F.xxhash64(text_or_empty()).alias("text_hash")]
+    return [
+        F.isnull("doc_id").alias("lacks_id"),
+        F.zeroifnull(F.col("doc_id").cast("bigint")).alias("id"),
+        F.xxhash64(text_or_empty()).alias("text_hash"),
+    ]
+
+
+def doc_id_of(key: Column) -> Column:
+    """The ``doc_id`` behind a struct of the ``DOCUMENT_KEY``."""
+    return F.when(~key["lacks_id"], key["id"])
 
 
 def packed_row() -> Column:

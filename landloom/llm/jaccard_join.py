@@ -7,41 +7,36 @@ which shingles are listed. The join narrows the work in four steps, none of whic
    set. That removes most of a corpus while shuffling under a third of its shingles.
 2. The rest list their shingles rarest first. Every prefix shingle elects a leader among its
    holders, and a node travels once to each of its leaders, however many shingles they share.
-3. Where a leader has a crowd of visitors, those close to it form a core, whose links are known
-   without comparing them. So a huge group of near copies costs about one comparison per member.
-4. A leader's visitors are cut into blocks of bounded size. A task takes two blocks, keeps the pairs
-   that share a prefix shingle under the order of rarity and under every further, shuffled order,
-   and verifies those on their whole sets. It returns counts and spanning trees instead of pairs,
-   and the trees are merged into components.
+3. What is already connected forms a core, whose members are not compared again. Cores grow in
+   trial passes (see ``meetings``), or, if links are counted, consist of the sets so close to a
+   leader that all of them link. So a huge group of near copies costs a few tiles per member.
+4. A leader's visitors are cut into blocks of bounded size. A task takes the prefixes of two blocks
+   and keeps the pairs that share a shingle under the order of rarity and under every further,
+   shuffled order. Only then are whole sets fetched to verify those. Counts and spanning trees are
+   returned instead of pairs, and the trees are merged into components.
 """
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Iterator
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from landloom.distributed.joins import Dimension, join_dimension
 from landloom.distributed.staging import staged, staged_briefly
 from landloom.functions.columns import evaluated_once
-from landloom.llm.columns import (
-    DOCUMENT_KEY,
-    LARGEST_LONG,
-    document_key,
-    packed_row,
-    text_or_empty,
-    uniform_draw,
-    unpacked,
+from landloom.llm.columns import DOCUMENT_KEY, LARGEST_LONG, doc_id_of, uniform_draw
+from landloom.llm.distinct_sets import (
+    described_sets,
+    distinct_sets,
+    keyed_texts,
+    numbered_nodes,
+    only_keepers,
+    whole_sets,
+    with_keepers,
 )
-from landloom.llm.components import connected_components
-from landloom.llm.shingle_sets import Similarity, link_tile, shingle_set
-from landloom.llm.tasks import map_rows
-from landloom.schema import require_columns
-
-# The two halves of a 128-bit digest of a whole set.
-_SET = ("set_high", "set_low")
+from landloom.llm.meetings import PASSIVE, SETTLED, Meetings
+from landloom.llm.shingle_sets import Similarity, share_prefixes, shuffled_prefixes
 
 # The screen looks at this many times the share of its shingles that a set can spare.
 _SCREEN_MARGIN = 1.5
@@ -49,14 +44,6 @@ _SCREEN_MARGIN = 1.5
 # Shingles of so few sets count as equally rare, which keeps the table of frequencies small.
 _RARE = 4
 
-_SHINGLES_PER_NODE = 1000
-
-# Two visitors that have one of these traits in common need not be compared. A passive one meets
-# the leader too late in its prefix to be the smaller set of a link. A settled one is in the
-# same core as the leader.
-_PASSIVE, _SETTLED = 1, 2
-_TRAITS = 4
-
 
 def similar_documents(
     documents: DataFrame,
@@ -67,9 +54,9 @@ def similar_documents(
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and, if counted, ``n_links``.
 
     ``component_id`` is the smallest ``doc_id`` reachable by links, and ``n_links`` the number of
-    other rows linked directly. Without counting, cores can be twice as wide, which spares more work
-    in a large and loose group of near copies. ``block_nodes`` only divides the work. Shingles are
-    compared by 64-bit hashes.
+    other rows linked directly. Counting must verify pairs that are already connected, which costs
+    far more in a large and loose group of near copies. ``block_nodes`` only divides the work.
+    Shingles are compared by 64-bit hashes.
 
     A null, empty or blank text has no shingles and links with nothing. A long text is read whole.
     Repeats of a row link with each other. A null id ranks after all others, and rows that share an
@@ -77,9 +64,9 @@ def similar_documents(
     """
     members = _grouped(documents, similarity, count_links, block_nodes)
     return members.select(
-        F.nullif("id", F.lit(LARGEST_LONG)).alias("doc_id"),
+        doc_id_of(F.struct(*DOCUMENT_KEY)).alias("doc_id"),
         F.col("size").alias("n_shingles"),
-        F.nullif("keeper.id", F.lit(LARGEST_LONG)).alias("component_id"),
+        doc_id_of(F.col("keeper")).alias("component_id"),
         *(["n_links"] if count_links else []),
     )
 
@@ -91,50 +78,27 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     words all stay. Every column passes through, whatever its name.
     """
     members = _grouped(documents, similarity, count_links=False, block_nodes=512)
-    verdicts = Dimension.measure(
-        members.where("size > 0")
-        .groupBy(*DOCUMENT_KEY, (F.struct(*DOCUMENT_KEY) == F.col("keeper")).alias("stays"))
-        .count()
-        .where("NOT stays OR count > 1")
-    )
-    rows = verdicts.join_onto(documents.select(packed_row(), *document_key()), DOCUMENT_KEY, "left")
-    kept = rows.where("stays IS NULL")
-    if not verdicts.rows.where("stays").isEmpty():
-        kept = kept.union(rows.where("stays").dropDuplicates(list(DOCUMENT_KEY)))
-    return unpacked(kept)
+    return only_keepers(documents, members)
 
 
 def _grouped(
     documents: DataFrame, similarity: Similarity, count_links: bool, block_nodes: int
 ) -> DataFrame:
     """Each row's key and ``size``, its ``n_links``, and the key of its component's ``keeper``."""
-    require_columns(documents, ["doc_id", "text"], "the documents")
-    texts = documents.select(*document_key(), text_or_empty().cast("binary").alias("text"))
+    texts = keyed_texts(documents)
     members, nodes = _screened(texts, similarity)
-    sets = _sets_of(nodes.where("may_link"), texts, similarity)
+    sets = whole_sets(nodes.where("may_link"), texts, similarity.width)
     routes = _routes(_prefixes(sets, similarity), similarity)
-    found = staged(_links(sets, routes, similarity, count_links, block_nodes))
-
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    related = staged(
-        nodes.join(connected_components(found), "node", "left")
-        .where("label IS NOT NULL OR copies > 1")
-        .join(links, "node", "left")
-        .select(
-            *_SET,
-            "first",
-            F.coalesce("label", "node").alias("label"),
-            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-        )
-    )
-    keepers = related.groupBy("label").agg(F.min("first").alias("keeper"))
-    groups = join_dimension(related, keepers, ["label"]).select(*_SET, "keeper", "n_links")
-    return join_dimension(members, groups, _SET, "left").withColumns(
-        {
-            "keeper": F.coalesce("keeper", F.struct(*DOCUMENT_KEY)),
-            "n_links": F.zeroifnull("n_links"),
-        }
+    routes = staged(routes.join(_further_prefixes(sets, similarity), "node"))
+
+    is_early = F.array_contains("early_leaders", F.col("leader"))
+    visits = routes.withColumn("leader", F.explode(F.array_distinct("prefix.leader"))).select(
+        "node", "size", "leader", F.when(is_early, 0).otherwise(PASSIVE).alias("traits")
     )
+    outlines = routes.select("node", "prefix", "shuffled")
+    meetings = Meetings(sets, outlines, share_prefixes, similarity, block_nodes)
+    found = _counted_links(meetings, visits) if count_links else meetings.spanning_links(visits)
+    return with_keepers(members, nodes, found)
 
 
 def _screened(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -142,17 +106,11 @@ def _screened(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Data
     share = min(1.0, _SCREEN_MARGIN * (100 - similarity.percent) / 100)
     highest = min(int((2 * share - 1) * 2**63), LARGEST_LONG)
 
-    def describe(rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            shingles = shingle_set(row.pop("text"), similarity.width)
-            digest = dict(zip(_SET, np.frombuffer(xxh3_128_digest(shingles), np.int64).tolist()))
-            yield row | digest | {"size": len(shingles), "lowest": shingles[shingles <= highest]}
-
-    numbers = ", ".join(f"{name} bigint" for name in (*DOCUMENT_KEY, *_SET, "size"))
-    with staged_briefly(map_rows(texts, describe, f"{numbers}, lowest array<bigint>")) as described:
-        members = staged(described.drop("lowest"))
+    sets = described_sets(texts, similarity.width, lambda own: own[own <= highest], "array<bigint>")
+    with staged_briefly(sets) as described:
+        members = staged(described.drop("summary"))
         private = (
-            described.select("set_high", F.explode("lowest").alias("shingle"))
+            described.select("set_high", F.explode("summary").alias("shingle"))
             .groupBy("shingle")
             .agg(F.min("set_high").alias("set_high"), F.max("set_high").alias("last_holder"))
             .where("set_high = last_holder")
@@ -162,27 +120,20 @@ def _screened(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Data
         # The counts go by half a digest, so they prove nothing about sets that share that half.
         is_pooled = F.count("*").over(Window.partitionBy("set_high")) > 1
         may_link = similarity.can_spare(F.zeroifnull("private"), F.col("size")) | is_pooled
-        nodes = (
-            members.where("size > 0")
-            .groupBy(*_SET, "size")
-            .agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"), F.count("*").alias("copies"))
-            .join(private, "set_high", "left")
-            .withColumn("may_link", may_link)
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        return members, staged(nodes.drop("private"))
+        nodes = distinct_sets(members).join(private, "set_high", "left")
+        return members, numbered_nodes(nodes.withColumn("may_link", may_link).drop("private"))
 
 
-def _sets_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Shingle one text of each node again, which is cheaper than storing the sets of all."""
+def _further_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node's prefixes under the ``shuffled`` orders."""
 
-    def shingle(rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            yield {"shingles": shingle_set(row.pop("text"), similarity.width)} | row
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [shuffled_prefixes(s.values.to_numpy(), similarity) for s in batch["shingles"]]
+            shuffled = pa.array(own, pa.list_(pa.list_(pa.int32())))
+            yield batch.select(["node"]).append_column("shuffled", shuffled)
 
-    wanted = join_dimension(texts, nodes.select("first.*", "node", "copies"), DOCUMENT_KEY)
-    schema = "node bigint, copies bigint, shingles array<bigint>"
-    return staged(map_rows(wanted.dropDuplicates(["node"]), shingle, schema))
+    return sets.mapInArrow(cut, "node bigint, shuffled array<array<int>>")
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -228,7 +179,7 @@ def _routes(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         .where("is_meeting")
         .select("shingle", "leader")
     )
-    return staged(
+    return (
         join_dimension(postings, leaders, ["shingle"])
         .groupBy("node", "size")
         .agg(
@@ -238,54 +189,18 @@ def _routes(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _links(
-    sets: DataFrame, routes: DataFrame, similarity: Similarity, count_links: bool, block_nodes: int
-) -> DataFrame:
-    """Rows of ``node``, ``other`` and ``links``, as ``link_tile`` gives them."""
-    load = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_NODE, F.lit(1)))
-    blocks = F.ceil(load / block_nodes).cast("int").alias("blocks")
-    is_early = F.array_contains("early_leaders", F.col("leader"))
-    visits = routes.withColumn("leader", F.explode(F.array_distinct("prefix.leader"))).select(
-        "node", "size", "leader", F.when(is_early, 0).otherwise(_PASSIVE).alias("traits")
-    )
-    crowded = Dimension.measure(visits.groupBy("leader").agg(blocks).where("blocks > 1"))
-    visits, within_cores = visits.withColumn("core", -1 - F.col("node")), []
-    if not crowded.rows.isEmpty():
-        is_close = similarity.lies_within_half if count_links else similarity.links
-        cores = _cores(visits, crowded, sets, is_close)
-        visits, within_cores = _with_cores(visits, cores), [_links_within(cores)]
-
-    by_traits = [F.sum(F.when(F.col("traits") == n, F.col("blocks"))) for n in range(_TRAITS)]
-    layouts = (
-        crowded.join_onto(visits, ["leader"], "semi")
-        .groupBy("leader", "traits")
-        .agg(blocks)
-        .groupBy("leader")
-        .agg(F.array(*map(F.zeroifnull, by_traits)).alias("layout"))
-    )
-    itineraries = (
-        join_dimension(visits, layouts, ["leader"], "left")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("leader", "traits", "layout", "core")).alias("stops"))
-    )
-    block, partners = _block_and_partners(F.col("layout"), F.col("traits"))
-    tiled = (
-        sets.join(routes.select("node", "prefix"), "node")
-        .join(itineraries, "node")
-        .select("node", "copies", "shingles", "prefix", F.inline("stops"))
-        .select("*", block.alias("block"), F.explode(partners).alias("partner"))
-        .withColumn("low_block", F.least("block", "partner"))
-        .withColumn("high_block", F.greatest("block", "partner"))
-        .drop("traits", "layout", "partner")
-    )
-    verified = tiled.groupBy("leader", "low_block", "high_block").applyInArrow(
-        lambda tile: link_tile(tile, similarity), "node bigint, other bigint, links bigint"
-    )
-    return reduce(DataFrame.unionByName, within_cores, verified)
+def _counted_links(meetings: Meetings, visits: DataFrame) -> DataFrame:
+    """Stored rows of ``node``, ``other`` and ``links``, in which every link counts once."""
+    crowded = Dimension.measure(visits.groupBy("leader").agg(meetings.blocks()).where("blocks > 1"))
+    visits = visits.withColumn("core", -1 - F.col("node"))
+    if crowded.rows.isEmpty():
+        return staged(meetings.counted_links(visits))
+    cores = _cores(visits, crowded, meetings.sets, meetings.similarity)
+    return staged(meetings.counted_links(_with_cores(visits, cores)).union(_links_within(cores)))
 
 
 def _cores(
-    visits: DataFrame, crowded: Dimension, sets: DataFrame, is_close: Callable[..., Column]
+    visits: DataFrame, crowded: Dimension, sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The ``core`` of each ``node`` that has one: the most crowded leader to which it is close."""
     own_sets = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("leading"))
@@ -294,7 +209,7 @@ def _cores(
     return staged(
         join_dimension(guests, crowded.join_onto(own_sets, ["leader"]), ["leader"])
         .withColumn("shared", evaluated_once(shared))
-        .where(is_close(F.col("shared"), F.col("size"), F.size("leading")))
+        .where(similarity.lies_within_half(F.col("shared"), F.col("size"), F.size("leading")))
         .groupBy("node", "copies")
         .agg(F.max_by("leader", F.struct("blocks", "leader")).alias("core"))
     )
@@ -307,7 +222,7 @@ def _with_cores(visits: DataFrame, cores: DataFrame) -> DataFrame:
         visits.select("leader").distinct(), "leader", "semi"
     )
     marked = join_dimension(visits.join(own, "node", "left"), leaders, ["leader"], "left")
-    traits = F.col("traits") + F.when(F.col("own") == F.col("leaders"), _SETTLED).otherwise(0)
+    traits = F.col("traits") + F.when(F.col("own") == F.col("leaders"), SETTLED).otherwise(0)
     core = F.coalesce("own", "core").alias("core")
     return staged(marked.select("node", "size", "leader", traits.alias("traits"), core))
 
@@ -316,18 +231,3 @@ def _links_within(cores: DataFrame) -> DataFrame:
     totals = cores.groupBy("core").agg(F.sum("copies").alias("total"))
     members = join_dimension(cores, totals, ["core"])
     return members.selectExpr("node", "core AS other", "total - copies AS links")
-
-
-def _block_and_partners(layout: Column, traits: Column) -> tuple[Column, Column]:
-    """A visitor's block, and the blocks that it must meet. ``layout`` counts blocks by traits.
-
-    A leader with few visitors has no layout and only one block.
-    """
-
-    def blocks_with(count: Column, theirs: Column) -> Column:
-        numbers = F.sequence(theirs.cast("bigint"), count * _TRAITS - 1, F.lit(_TRAITS))
-        return F.when((count > 0) & (theirs.bitwiseAND(traits) == 0), numbers).otherwise(F.array())
-
-    block = traits + _TRAITS * F.pmod(F.xxhash64("node"), layout[traits])
-    partners = F.flatten(F.transform(layout, blocks_with))
-    return F.zeroifnull(block), F.coalesce(partners, F.array(F.lit(0)))

@@ -1,14 +1,14 @@
-"""Array routines of the Jaccard join: a text's shingle set, and the links within one tile."""
+"""Array routines of the similarity joins: a text's shingle set, and the links within one tile."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from landloom.llm.tasks import sorted_distinct
+from landloom.llm.tasks import byte_rows, sorted_distinct
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLANK = re.compile(rb"\s|\Z")
@@ -75,33 +75,81 @@ def _word_hashes(text: bytes) -> Iterator[np.ndarray]:
         start = stop
 
 
-def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Find the links between the two blocks of a tile, or within its only block.
+def mark_candidates(
+    tile: pa.Table, similarity: Similarity, sift: Callable[[np.ndarray], np.ndarray]
+) -> pa.Table:
+    """Find the candidate pairs between the two blocks of a tile, or within its only block.
 
-    Returns, for each linked ``node``, how many documents it ``links`` with here, and one ``other``
-    node that stands for all it reaches here. The pairs themselves never leave the task. Links
-    within one ``core`` are already known, and are left out.
+    Sets of one ``core`` are known to be connected, and are no candidates. Returns the rows that
+    have a partner, each with a ``seat`` and a bit for each seat among its ``partners``.
     """
-    nodes, copies, blocks, cores = (tile[n].to_numpy() for n in ("node", "copies", "block", "core"))
-    sets = [scalar.values.to_numpy() for scalar in tile["shingles"]]
-    sizes = np.array([len(shingles) for shingles in sets])
-    is_diagonal = tile["low_block"][0] == tile["high_block"][0]
-    sides = nodes if is_diagonal else blocks
+    nodes, sizes, blocks, cores = (tile[n].to_numpy() for n in ("node", "size", "block", "core"))
+    sides = nodes if tile["low_block"][0] == tile["high_block"][0] else blocks
     pairs = np.stack(np.nonzero((sides[:, None] < sides) & (cores[:, None] != cores)))
     pairs = pairs[:, similarity.links(sizes[pairs].min(axis=0), *sizes[pairs])]
+    if pairs.size:
+        pairs = sift(pairs)
 
-    pairs = pairs[:, _first_meet_here(tile, pairs)]
-    for order in range(1, similarity.orders):
+    has_partner = np.bincount(pairs.ravel(), minlength=len(nodes)) > 0
+    seats = np.cumsum(has_partner) - 1
+    marks = np.zeros((has_partner.sum(),) * 2, bool)
+    marks[tuple(seats[pairs])] = True
+    partners = pa.array(map(bytes, np.packbits(marks, axis=1)), pa.binary())
+    kept = tile.select(["leader", "low_block", "high_block", "node", "core"]).filter(has_partner)
+    return kept.append_column("seat", [seats[has_partner]]).append_column("partners", partners)
+
+
+def verify_candidates(tile: pa.Table, similarity: Similarity, vertex: str) -> pa.Table:
+    """Verify the marked pairs of a tile on their whole sets.
+
+    Returns, for each linked value of the column ``vertex``, how many documents it ``links`` with
+    here, and one ``other`` that stands for all it reaches here. Pairs never leave the task.
+    """
+    tile = tile.sort_by("seat")
+    sets = _arrays(tile["shingles"])
+    sizes = np.array([len(shingles) for shingles in sets])
+    pairs = np.stack(np.unpackbits(byte_rows(tile["partners"]), axis=1).nonzero())
+    pairs = pairs[:, similarity.links(_overlaps(sets, pairs), *sizes[pairs])]
+
+    vertices, ranks = np.unique(tile[vertex].to_numpy(), return_inverse=True)
+    links = np.zeros(len(vertices), np.int64)
+    np.add.at(links, ranks[pairs].ravel(), tile["copies"].to_numpy()[pairs[::-1]].ravel())
+    reached = vertices[_smallest_reached(len(vertices), ranks[pairs])]
+    return pa.table({"node": vertices, "other": reached, "links": links}).filter(links > 0)
+
+
+def share_prefixes(tile: pa.Table, pairs: np.ndarray, is_complete: bool) -> np.ndarray:
+    """The pairs that share a prefix shingle in the order of rarity and in every ``shuffled`` one.
+
+    If the pass ``is_complete``, a pair is let through at only one of its meetings.
+    """
+    if is_complete:
+        pairs = pairs[:, _first_meet_here(tile, pairs)]
+    else:
+        rarest = [prefix.values.field("shingle").to_numpy() for prefix in tile["prefix"]]
+        pairs = pairs[:, _overlaps(rarest, pairs) > 0]
+    for prefixes in zip(*(_arrays(orders.values) for orders in tile["shuffled"])):
         if pairs.size:
-            prefixes = [_shuffled_prefix(shingles, order, similarity) for shingles in sets]
             pairs = pairs[:, _overlaps(prefixes, pairs) > 0]
-    if pairs.size:
-        pairs = pairs[:, similarity.links(_overlaps(sets, pairs), *sizes[pairs])]
+    return pairs
 
-    links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, pairs.ravel(), copies[pairs[::-1]].ravel())
-    result = pa.table({"node": nodes, "other": _smallest_reached(nodes, pairs), "links": links})
-    return result.filter(links > 0)
+
+def shuffled_prefixes(shingles: np.ndarray, similarity: Similarity) -> list[np.ndarray]:
+    """A set's prefix under each further order: an unrelated permutation of all 64-bit values.
+
+    Only half of each value is kept, which can let more pairs through but never fewer.
+    """
+    prefixes = []
+    for order in range(1, similarity.orders):
+        ranks = shingles.view(np.uint64) * (_MULTIPLIER + np.uint64(2 * order))
+        ranks = (ranks ^ ranks >> np.uint64(32)) * _MULTIPLIER
+        first = np.sort(ranks)[similarity.can_spare(np.arange(len(ranks)), len(ranks))]
+        prefixes.append(sorted_distinct(first.astype(np.int32)))
+    return prefixes
+
+
+def _arrays(lists: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
+    return [scalar.values.to_numpy() for scalar in lists]
 
 
 def _first_meet_here(tile: pa.Table, pairs: np.ndarray) -> np.ndarray:
@@ -124,13 +172,6 @@ def _first_meet_here(tile: pa.Table, pairs: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _shuffled_prefix(shingles: np.ndarray, order: int, similarity: Similarity) -> np.ndarray:
-    """A set's prefix under one of a family of unrelated permutations of all 64-bit values."""
-    ranks = shingles.view(np.uint64) * (_MULTIPLIER + np.uint64(2 * order))
-    ranks = (ranks ^ ranks >> np.uint64(32)) * _MULTIPLIER
-    return np.sort(ranks)[similarity.can_spare(np.arange(len(ranks)), len(ranks))]
-
-
 def _overlaps(sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
     values = np.concatenate(sets)
     owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
@@ -166,14 +207,12 @@ def _shared_bits(bits: np.ndarray, pairs: np.ndarray) -> Iterator[np.ndarray]:
         yield bits.take(left, axis=0) & bits.take(right, axis=0)
 
 
-def _smallest_reached(nodes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    ascending = np.sort(nodes)
-    ranks = ascending.searchsorted(nodes)
-    parents, ends = np.arange(len(nodes)), ranks[pairs]
+def _smallest_reached(count: int, ends: np.ndarray) -> np.ndarray:
+    parents = np.arange(count)
     while ends.size:
         np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
         while (parents[parents] != parents).any():
             parents = parents[parents]
         ends = parents[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return ascending[parents[ranks]]
+    return parents

@@ -67,6 +67,19 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[is_new]
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A permutation of all 64-bit integers that looks random: the finaliser of SplitMix64."""
+    bits = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    bits = (bits ^ bits >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ bits >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return bits ^ bits >> np.uint64(31)
+
+
+def byte_rows(values: pa.Array) -> np.ndarray:
+    """One or more binary values of equal length as the rows of a matrix."""
+    return np.frombuffer(b"".join(values.to_pylist()), np.uint8).reshape(len(values), -1)
+
+
 def map_rows(
     rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str
 ) -> DataFrame:

@@ -39,8 +39,8 @@ def edited(text: list[str], edits: int, chance: random.Random) -> list[str]:
     return copy
 
 
-@pytest.fixture(scope="module")
-def rows():
+def varied_rows() -> list[tuple]:
+    """A loose crowd, small groups, a template, a chain, pairs at the threshold, and odd rows."""
     chance = random.Random(3)
     texts = [edited(words(90, "crowd"), chance.randrange(4), chance) for _ in range(150)]
     texts += [edited(words(20 + 9 * (n % 25), n % 25), n % 4, chance) for n in range(150)]
@@ -51,9 +51,15 @@ def rows():
     odd = [None, "", " \n", "Two words", "two\tWORDS ", "É x", "é x", "a a a a a", "a a a a a a a"]
     odd += [prose(30_000, "long"), prose(30_000, "long") + " more", "two\xa0words"]
     numbered = list(enumerate([*map(" ".join, texts), *odd], start=-5))
+    numbered += [(2**63 - 1, "the largest id"), (None, "the largest id")]
     return [*numbered, numbered[7], (None, "two words"), (None, "alone"), (3, "a reused id")]
 
 
+@pytest.fixture(scope="module")
+def rows():
+    return varied_rows()
+
+
 def test_components_and_links_equal_brute_force(spark, rows):
     found = similar_documents(with_clashes(documents(spark, rows), "size", "keeper"))
     assert tuples(found) == brute_force(rows, Similarity())
