@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from landloom.distributed.ranking import number_rows
 from landloom.distributed.staging import fresh_folder
+from landloom.llm.chosen_paths import Forest, minhash_groups
 from landloom.llm.columns import text_or_empty
 from landloom.llm.decontamination import find_leaks
 from landloom.llm.digest_index import DigestIndex
@@ -20,6 +21,7 @@ from landloom.llm.jaccard_join import similar_documents
 from landloom.llm.kd_sharding import shard_documents
 from landloom.llm.language_id import identify_languages, train_language_model
 from landloom.llm.personal_data import find_personal_data
+from landloom.llm.shingle_sets import Similarity
 from landloom.llm.tables import load_corpus_table
 from landloom.llm.temperature_mix import mix_sources
 from landloom.llm.token_store import write_token_store
@@ -133,9 +135,20 @@ def exact_duplicates(spark: SparkSession, data_dir: str, output: str | None = No
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return similar_documents(load_corpus_table(spark, data_dir, "documents"), count_links=False)
+
+
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of ``near_duplicates``, with the number of documents that each links with."""
     return similar_documents(load_corpus_table(spark, data_dir, "documents"))
 
 
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles have a Jaccard similarity of 0.85 or more."""
+    forest = Forest(Similarity(width=3, percent=85))
+    return minhash_groups(load_corpus_table(spark, data_dir, "documents"), forest)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it holds test items, which ones, and how completely."""
     documents = load_corpus_table(spark, data_dir, "documents")

@@ -12,7 +12,7 @@ FROM digests
 WINDOW copies AS (PARTITION BY text_sha256)
 """
 
-NEAR_DUPLICATES = r"""
+_LINKED_DOCUMENTS = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -23,8 +23,9 @@ WITH RECURSIVE worded AS (
     FROM worded
 ), shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
-        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
-    FROM words QUALIFY place <= greatest(n_words - 5, 0)
+        PARTITION BY doc_id ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND {width} - 1 FOLLOWING) AS shingle
+    FROM words QUALIFY place <= greatest(n_words - {width}, 0)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
     FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -33,7 +34,7 @@ WITH RECURSIVE worded AS (
     FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
     JOIN sizes sa ON sa.doc_id = a.doc_id JOIN sizes sb ON sb.doc_id = b.doc_id
     GROUP BY a.doc_id, b.doc_id, sa.n_shingles, sb.n_shingles
-    HAVING 100 * count(*) >= 80 * (sa.n_shingles + sb.n_shingles - count(*))
+    HAVING 100 * count(*) >= {percent} * (sa.n_shingles + sb.n_shingles - count(*))
 ), reached AS (
     SELECT doc_id, doc_id AS other FROM documents
     UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
@@ -44,6 +45,15 @@ SELECT doc_id, n_shingles,
 FROM sizes
 """
 
+NEAR_DUPLICATE_LINKS = _LINKED_DOCUMENTS.format(width=5, percent=80)
+
+NEAR_DUPLICATES = f"SELECT doc_id, n_shingles, component_id FROM ({NEAR_DUPLICATE_LINKS})"
+
+MINHASH_DUPLICATES = f"""
+SELECT doc_id, n_shingles, component_id, doc_id = component_id AS kept
+FROM ({_LINKED_DOCUMENTS.format(width=3, percent=85)})
+"""
+
 ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,

@@ -17,7 +17,13 @@ from landloom.llm import queries, queries_sql
 from tests.llm.test_personal_data import plain_spans
 from tests.support import assert_same_rows
 
-STATED_IN_SQL = ["exact_duplicates", "near_duplicates", "archived_pages"]
+STATED_IN_SQL = [
+    "exact_duplicates",
+    "near_duplicates",
+    "near_duplicate_links",
+    "minhash_duplicates",
+    "archived_pages",
+]
 OTHERS = [
     "document_shards",
     "predicted_languages",
