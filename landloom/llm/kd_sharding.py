@@ -2,51 +2,58 @@
 
 A k-d tree is grown a level at a time. Every node is cut along the dimension in which it is widest,
 at the median of its bytes; a node that must yield an odd number of shards is cut at the matching
-quantile. The cut is found by narrowing histograms over a thin table of keys, so no row is sorted
-or moved to grow the tree. Rows with equal values are ordered by a hash of their content, which
-lets a cut pass through a source that is larger than a shard.
+quantile. Every distinct value has a coordinate of its own: an integer is one already, and other
+values are ranked by a distributed sort, however many there are. The median is then selected by
+narrowing histograms over a thin table of coordinates, so no document is moved to grow the tree.
+Only the one value that holds the median can be divided, by a hash of each row's content, which lets
+a cut pass through a source that is larger than a shard.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landloom.distributed.staging import staged, staged_briefly
+from landloom.distributed.joins import Dimension
+from landloom.distributed.ranking import number_rows
+from landloom.distributed.staging import run_together, staged, staged_briefly
 from landloom.functions.columns import as_column, evaluated_once, long_array
-from landloom.llm.columns import LARGEST_LONG, packed_row, rank_among, text_or_empty, unpacked
+from landloom.llm.columns import LARGEST_LONG, let, packed_row, rank_among, text_or_empty, unpacked
 from landloom.llm.offsets import with_offsets
 from landloom.schema import require_columns
 
 # What a document takes in a shard besides its text: its id.
 _ROW_BYTES = 8
 
-# A key is a coordinate followed by a tie-breaker, each of this many bits.
-_HALF_BITS = 31
-_LAST_COORDINATE = 2**_HALF_BITS - 1
-
-_LANDMARKS = 256
+_NULL_KEY = -LARGEST_LONG - 1
 _HISTOGRAM_CELLS = 1 << 20
 _LEAST_BINS, _MOST_BINS = 16, 2048
 
+# The bits of a double's fraction; the rest of a long breaks ties.
+_FRACTION_BITS = 53
+
 
 @dataclass
 class _Node:
-    """A box that must yield ``shards`` shards. Keys along ``axis`` up to ``cut`` go left.
+    """A box that must yield ``shards`` shards.
 
-    While ``searching``, the cut lies from ``low`` to ``high``, and the left side still lacks
-    ``wanted`` bytes of that range.
+    Rows go left whose key along ``axis`` is below ``cut``, or equals it with a tie-breaker up to
+    ``tie_cut``. While ``searching``, the median lies from ``low`` to ``high`` among the keys, or
+    later ``among_ties``, and the left side still lacks ``wanted`` bytes of that range.
     """
 
     first_shard: int
     shards: int
     axis: int = 0
     cut: int = LARGEST_LONG
+    tie_cut: int = LARGEST_LONG
     searching: bool = False
+    among_ties: bool = False
     low: int = 0
     high: int = -1
     wanted: float = 0.0
@@ -61,9 +68,58 @@ class _Node:
         index = min(int(reached.searchsorted(self.wanted)), len(bins) - 1)
         self.low, self.high, size = map(int, bins[index])
         self.wanted -= int(reached[index]) - size
-        if self.low == self.high or size <= precision:
-            self.cut = self.high if 2 * self.wanted >= size else self.low - 1
-            self.searching = False
+        if size > precision and self.low < self.high:
+            return
+        if size > precision and not self.among_ties:
+            self.cut, self.among_ties, self.low, self.high = self.low, True, 0, LARGEST_LONG
+            return
+        goes_left = 2 * self.wanted >= size
+        if self.among_ties:
+            self.tie_cut = self.high if goes_left else self.low - 1
+        else:
+            self.cut, self.tie_cut = (self.high, LARGEST_LONG) if goes_left else (self.low, -1)
+        self.searching, self.low, self.high = False, 0, -1
+
+
+class _Axis:
+    """A dimension: the column ``value_<n>``, and an integer ``key_<n>`` that has the same order."""
+
+    def __init__(self, measured: DataFrame, number: int):
+        self._number, self._value, self._key = number, f"value_{number}", f"key_{number}"
+        self._type = measured.schema[self._value].dataType
+        self._ranks = None
+        if not isinstance(self._type, T.IntegralType):
+            distinct = measured.select(self._value).dropna().distinct()
+            self._ranks = Dimension.of_stored(number_rows(distinct, [self._value], self._key))
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Add the key, and the ``span`` on which widths are measured: the number, or the rank."""
+        value = F.col(self._value)
+        if self._ranks:
+            rows = self._ranks.join_onto(rows, [self._value], "left")
+        key = F.col(self._key) if self._ranks else value
+        # Halved, so that the distance between the extreme doubles is still finite.
+        half = (key if isinstance(self._type, T.StringType) else value) / 2
+        span = F.when(F.abs(half) < math.inf, half)
+        return rows.withColumn(f"span_{self._number}", span).withColumn(self._key, _or_lowest(key))
+
+    def key_for(self, levels: list[list[_Node]]) -> Column:
+        """A key that compares with every cut as the true one does, and needs no join."""
+        value = F.col(self._value)
+        if not self._ranks:
+            return _or_lowest(value).alias(self._key)
+        cuts = {node.cut for nodes in levels for node in nodes if node.axis == self._number}
+        ranks = self._ranks.rows
+        wanted = ranks.sparkSession.range(1).select(F.explode(long_array(cuts)).alias(self._key))
+        landmarks = sorted(ranks.join(wanted, self._key, "semi").collect())
+        keys = long_array([0, *(key for key, _ in landmarks)])
+        values = F.lit([own for _, own in landmarks]).cast(T.ArrayType(self._type))
+
+        def key(passed: Column) -> Column:
+            return keys[passed] + F.when(F.get(values, passed - 1) < value, 1).otherwise(0)
+
+        found = let(rank_among(value, values, len(landmarks)), key)
+        return _or_lowest(F.when(value.isNotNull(), found)).alias(self._key)
 
 
 def shard_documents(
@@ -72,37 +128,52 @@ def shard_documents(
     target_bytes: int = 1 << 30,
     shards: int | None = None,
     tolerance: float = 0.002,
+    progress: str | None = None,
 ) -> DataFrame:
     """Add each document's ``size`` in bytes, its ``shard``, and its ``slot`` there, both from 0.
 
     Leaves hold about ``target_bytes``, or an equal share if the number of ``shards`` is given.
     They miss it by at most the largest document or ``tolerance`` times the target. ``dimensions``
-    name metadata columns: numbers lie on a linear scale, anything else in the order of its text.
-    Slots are gapless and in a pseudo-random order. The result does not depend on partitioning.
+    name metadata columns: numbers lie on a linear scale, anything else evenly in the order of its
+    text. Slots are gapless. They ascend by the column ``progress``, whose values should be spread
+    from 0 to 1, or else in a pseudo-random order. The result does not depend on partitioning.
 
     The size is the UTF-8 length of the text (0 for null) plus 8. A text is never divided, so a very
-    long one, or too few rows, can leave shards empty. Null and NaN lie below all other values of a
-    dimension, and a null id is like any other. Repeats of a row take consecutive slots of one
-    shard. Columns named like the three results are replaced. No documents give no rows.
+    long one, or too few rows, can leave shards empty. Null and NaN come first in a dimension and in
+    ``progress``, and a null id is like any other. Of equally wide dimensions the first is cut.
+    Repeats of a row take consecutive slots of one shard. Columns named like the three results are
+    replaced. No documents give no rows.
     """
-    require_columns(documents, ["doc_id", "text", *dimensions], "the documents")
+    schedule = [progress] if progress else []
+    require_columns(documents, ["doc_id", "text", *dimensions, *schedule], "the documents")
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("sharding needs a dimension and a positive target")
     values = [_comparable(documents, name) for name in dimensions]
     measures = [
         (F.octet_length(text_or_empty()).cast("bigint") + _ROW_BYTES).alias("size"),
-        F.xxhash64("doc_id", "text", *values).alias("tie"),
+        F.xxhash64("doc_id", "text", *values).alias("content"),
+        *(_comparable(documents, name).alias("progress") for name in schedule),
         *(value.alias(f"value_{axis}") for axis, value in enumerate(values)),
     ]
-    with staged_briefly(documents.select(*measures)) as measured:
-        keys = [_key(measured, axis) for axis in range(len(dimensions))]
-        points = staged(measured.select("size", "tie", *keys))
-    total = points.agg(F.sum("size")).first()[0] or 0
+    derived = {
+        "tie": F.col("content").bitwiseAND(LARGEST_LONG),
+        "order": _by_progress() if progress else F.xxhash64("content"),
+    }
+    with staged_briefly(documents.select(*measures).withColumns(derived)) as points:
+        axes = run_together(
+            documents.sparkSession, *(partial(_Axis, points, n) for n in range(len(values)))
+        )
+        for axis in axes:
+            points = axis.placed(points)
+        points = staged(points.drop(*_named(points, "value_")))
+    total, full_widths = points.agg(F.zeroifnull(F.sum("size")), _widths(points)).first()
     shards = shards or max(1, math.ceil(total / target_bytes))
 
     levels, nodes = [], [_Node(0, shards)]
     while any(node.shards > 1 for node in nodes):
-        _cut_level(_descend(points, levels), nodes, tolerance * total / shards)
+        inside = _descend(points, levels)
+        _choose_axes(inside, nodes, [width or 1.0 for width in full_widths])
+        _find_cuts(inside, nodes, tolerance * total / shards)
         levels.append(nodes)
         nodes = [child for node in nodes for child in node.children()]
 
@@ -110,8 +181,11 @@ def shard_documents(
         shard = _of_node([leaf.first_shard for leaf in nodes]).cast("int")
         return _descend(rows, levels).withColumn("shard", evaluated_once(shard))
 
-    rows = with_shard(documents.select(packed_row(), *measures).select("*", *keys))
-    slotted = with_offsets(rows, ["shard"], "tie", F.lit(1), "slot", outline=with_shard(points))
+    keys = [axis.key_for(levels) for axis in axes]
+    rows = documents.select(packed_row(), *measures).withColumns(derived).select("*", *keys)
+    slotted = with_offsets(
+        with_shard(rows), ["shard"], "order", F.lit(1), "slot", outline=with_shard(points)
+    )
     return unpacked(slotted, "size", "shard", "slot")
 
 
@@ -125,35 +199,28 @@ def write_shards(placed: DataFrame, path: str) -> None:
 
 
 def _comparable(documents: DataFrame, name: str) -> Column:
-    if isinstance(documents.schema[name].dataType, T.NumericType):
+    data_type = documents.schema[name].dataType
+    if isinstance(data_type, T.IntegralType):
+        return as_column(name).cast("bigint")
+    if isinstance(data_type, T.NumericType):
         return F.nanvl(as_column(name).cast("double"), F.lit(None).cast("double"))
     return as_column(name).cast("string")
 
 
-def _key(measured: DataFrame, axis: int) -> Column:
-    """A key that keeps a dimension's order, scaled so that all dimensions start equally wide."""
-    name = f"value_{axis}"
-    value = F.col(name)
-    if isinstance(measured.schema[name].dataType, T.StringType):
-        # The heaviest values are spaced evenly; any other lies with the one that precedes it.
-        weights = measured.where(value.isNotNull()).groupBy(name).agg(F.sum("size").alias("size"))
-        heaviest = weights.orderBy(F.desc("size"), name).take(_LANDMARKS)
-        landmarks = F.lit(sorted(row[name] for row in heaviest)).cast("array<string>")
-        rank = rank_among(value, landmarks, len(heaviest))
-        share = (rank - 1) / max(len(heaviest) - 1, 1)
-    else:
-        # Halved, so that the distance between the extreme doubles is still finite.
-        finite = F.when(F.abs(value) < math.inf, value / 2)
-        low, high = (end or 0.0 for end in measured.agg(F.min(finite), F.max(finite)).first())
-        share = (value / 2 - low) / ((high - low) or 1.0)
-    scaled = F.greatest(F.least(share, F.lit(1.0)), F.lit(0.0)) * (_LAST_COORDINATE - 1)
-    coordinate = F.when(value.isNull(), 0).otherwise(1 + F.floor(scaled))
-    key = F.shiftleft(coordinate, _HALF_BITS) + F.col("tie").bitwiseAND(_LAST_COORDINATE)
-    return key.alias(f"key_{axis}")
+def _or_lowest(key: Column) -> Column:
+    return F.coalesce(key, F.lit(_NULL_KEY))
+
+
+def _by_progress() -> Column:
+    """``progress`` stretched over all longs, as evenly as a hash."""
+    steps, spare_bits = 1 << _FRACTION_BITS, 64 - _FRACTION_BITS
+    share = F.greatest(F.least(F.zeroifnull("progress"), F.lit(1 - 1 / steps)), F.lit(0.0))
+    step = F.floor(share * steps) - steps // 2
+    return F.shiftleft(step, spare_bits) + F.pmod("content", F.lit(1 << spare_bits))
 
 
-def _key_names(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name.startswith("key_")]
+def _named(rows: DataFrame, prefix: str) -> list[str]:
+    return [name for name in rows.columns if name.startswith(prefix)]
 
 
 def _of_node(values: Sequence[int]) -> Column:
@@ -161,48 +228,60 @@ def _of_node(values: Sequence[int]) -> Column:
 
 
 def _key_on_axis(rows: DataFrame, nodes: list[_Node]) -> Column:
-    return F.array(*_key_names(rows))[_of_node([node.axis for node in nodes])]
+    return F.array(*_named(rows, "key_"))[_of_node([node.axis for node in nodes])]
 
 
 def _descend(rows: DataFrame, levels: list[list[_Node]]) -> DataFrame:
     """Add ``node``: the position, in the level below ``levels``, of the box that holds the row."""
     rows = rows.withColumn("node", F.lit(0))
     for nodes in levels:
-        goes_right = _key_on_axis(rows, nodes) > _of_node([node.cut for node in nodes])
+        key, cut = _key_on_axis(rows, nodes), _of_node([node.cut for node in nodes])
+        past_tie = F.col("tie") > _of_node([node.tie_cut for node in nodes])
+        goes_right = (key > cut) | ((key == cut) & past_tie)
         rows = rows.withColumn("node", 2 * F.col("node") + goes_right.cast("int"))
     return rows
 
 
-def _cut_level(points: DataFrame, nodes: list[_Node], precision: float) -> None:
-    """Choose the axis and the cut of every node. What is collected depends only on their number."""
-    keys = _key_names(points)
+def _widths(points: DataFrame) -> Column:
+    return F.array(*(F.zeroifnull(F.max(span) - F.min(span)) for span in _named(points, "span_")))
+
+
+def _choose_axes(points: DataFrame, nodes: list[_Node], full_widths: list[float]) -> None:
+    """Start each node's search along the axis in which it is widest, relative to the root."""
+    keys = _named(points, "key_")
     extents = points.groupBy("node").agg(
-        F.sum("size"), F.array(*map(F.min, keys)), F.array(*map(F.max, keys))
+        F.sum("size"), F.array(*map(F.min, keys)), F.array(*map(F.max, keys)), _widths(points)
     )
-    for position, size, lows, highs in extents.collect():
+    for position, size, lows, highs, widths in extents.collect():
         node = nodes[position]
         if node.shards > 1:
-            widths = (np.array(highs) >> _HALF_BITS) - (np.array(lows) >> _HALF_BITS)
-            node.axis, node.searching = int(widths.argmax()), True
+            ranking = list(zip(np.divide(widths, full_widths), np.less(lows, highs)))
+            node.axis, node.searching = ranking.index(max(ranking)), True
             node.low, node.high = lows[node.axis], highs[node.axis]
             node.wanted = size * node.children()[0].shards / node.shards
 
+
+def _find_cuts(points: DataFrame, nodes: list[_Node], precision: float) -> None:
+    """Select the weighted median of every node. What is collected depends only on their number."""
     points = points.withColumn("key", _key_on_axis(points, nodes))
     while searching := sum(node.searching for node in nodes):
         bins = min(max(_HISTOGRAM_CELLS // searching, _LEAST_BINS), _MOST_BINS)
+        tie_at_cut = F.when(F.col("key") == _of_node([node.cut for node in nodes]), F.col("tie"))
+        among_ties = _of_node([int(node.among_ties) for node in nodes]) == 1
         ranged = points.withColumns(
             {
+                "at": F.when(among_ties, tie_at_cut).otherwise(F.col("key")),
                 "low": _of_node([node.low for node in nodes]),
-                "high": _of_node([node.high if node.searching else -1 for node in nodes]),
-                "step": _of_node([max(node.high - node.low, 0) // bins + 1 for node in nodes]),
+                "high": _of_node([node.high for node in nodes]),
+                "shift": _of_node([((n.high - n.low) // bins).bit_length() for n in nodes]),
             }
         )
         # Grouping the other rows too is cheaper than a filter, into which Spark would copy the
         # whole descent once for every use of the node.
-        in_range = F.expr("if(key BETWEEN low AND high, (key - low) div step, NULL)")
+        in_range = F.expr("if(at BETWEEN low AND high, shiftright(at, int(shift)), NULL)")
         cells = (
             ranged.groupBy("node", in_range.alias("bin"))
-            .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("size"))
+            .agg(F.min("at").alias("low"), F.max("at").alias("high"), F.sum("size").alias("size"))
             .toArrow()
             .drop_null()
             .sort_by([("node", "ascending"), ("bin", "ascending")])

@@ -1,9 +1,11 @@
 """Small corpora for the tests. All of their texts are made up."""
 
 import random
+import struct
 
 import pyarrow as pa
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 DOCUMENTS = pa.schema(
     {
@@ -53,3 +55,18 @@ def words(count: int, seed: object, syllables: str = SYLLABLES) -> list[str]:
 
 def prose(count: int, seed: object, *syllables: str) -> str:
     return " ".join(words(count, seed, *syllables))
+
+
+def spark_hash(*values: object) -> int:
+    """Spark's ``xxhash64`` of texts, longs and bytes. Nulls are skipped."""
+    state = 42
+    for value in values:
+        if value is not None:
+            content = struct.pack("<q", value) if isinstance(value, int) else value
+            state = xxh64_intdigest(content.encode() if isinstance(value, str) else content, state)
+    return state - (state >> 63 << 64)
+
+
+def as_int(value: int) -> bytes:
+    """A 32-bit integer as ``spark_hash`` takes it."""
+    return struct.pack("<i", value)

@@ -1,14 +1,14 @@
 import math
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from landloom.llm.kd_sharding import shard_documents, write_shards
-from tests.llm.corpus import CLASHING, documents, records, with_clashes
+from tests.llm.corpus import CLASHING, documents, records, spark_hash, with_clashes
 
 DIMENSIONS = ["source", "n_chars"]
 
@@ -57,6 +57,53 @@ def test_shards_are_boxes_that_only_touch(shards):
     assert all(apart) and {"source"} in apart and {"n_chars"} in apart
 
 
+def plain_tree(points: list[dict], shards: int, full: list[float] | None = None) -> list[set]:
+    """The ids in each leaf of a k-d tree that is grown by sorting."""
+    if shards == 1:
+        return [{point["id"] for point in points}]
+    widths = [max(axis) - min(axis) for axis in zip(*(point["at"] for point in points))]
+    shares = [width / whole for width, whole in zip(widths, full or widths)]
+    ordered = sorted(points, key=lambda p: (p["at"][shares.index(max(shares))], p["tie"]))
+    left = math.ceil(shards / 2)
+    sums = list(accumulate((point["size"] for point in ordered), initial=0))
+    cut = min(reversed(range(len(sums))), key=lambda n: abs(sums[n] - sums[-1] * left / shards))
+    sides = ((ordered[:cut], left), (ordered[cut:], shards - left))
+    return [leaf for side in sides for leaf in plain_tree(*side, full or widths)]
+
+
+@pytest.fixture(scope="module")
+def many_sources():
+    chance = random.Random(1)
+    names = [f"{chance.choice('aZé😀')}{chance.random()}.example" for _ in range(10_000)]
+    sources = names * 2 + [names[0]] * 10_000
+    return [
+        (number, "x" * chance.randrange(40), None, source, int(chance.paretovariate(0.5)))
+        for number, source in enumerate(sources)
+    ]
+
+
+def test_ten_thousand_sources_give_the_shards_of_a_plain_tree(spark, many_sources):
+    ranks = {name: rank for rank, name in enumerate(sorted({row[3] for row in many_sources}))}
+    points = [
+        {"id": n, "size": len(text) + 8, "at": (ranks[source], chars)}
+        | {"tie": spark_hash(n, text, source, chars) % 2**63}
+        for n, text, _, source, chars in many_sources
+    ]
+    placed = shard_documents(documents(spark, many_sources), DIMENSIONS, shards=7, tolerance=0)
+    found = [{row["doc_id"] for row in own} for _, own in sorted(shards_of(placed).items())]
+    assert found == plain_tree(points, 7)
+
+
+def test_a_cut_divides_at_most_one_source_and_slots_follow_progress(spark, many_sources):
+    corpus = documents(spark, many_sources).withColumn("due", F.col("doc_id") * 7 % 1001 / 1000)
+    shards = shards_of(shard_documents(corpus, ["source"], shards=8, progress="due"))
+    sources = [sorted(row["source"] for row in shards[shard]) for shard in range(8)]
+    assert all(earlier[-1] <= later[0] for earlier, later in zip(sources, sources[1:]))
+    for own in shards.values():
+        due = [row["due"] for row in sorted(own, key=lambda row: row["slot"])]
+        assert due == sorted(due)
+
+
 def test_partitioning_changes_nothing(spark, rows, shards, nothing_fits):
     again = shard_documents(documents(spark, rows[::-1]).repartition(5), DIMENSIONS, shards=6)
     first = {(row["doc_id"], row["shard"], row["slot"]) for own in shards.values() for row in own}
