@@ -1,81 +1,137 @@
 """Threshold retrieval from an inverted index by block-max WAND, for many queries in lockstep.
 
-Posting lists are cut into blocks of eight consecutive entries of the index, and each block knows
-its largest impact (Ding and Suel, 2011). A query skips every block whose maxima cannot add up to
-the threshold. In the others it moves one cursor per term from pivot to pivot, and scores only the
-pivots. No entry that reaches the threshold is missed.
+The postings are in two tiers (Rossi and others, 2013). An entry's commonest terms, as many as stay
+well below the threshold together, are *trailing*, and its others are *leading*. So a common word
+has almost no leading postings, and no entry can be a hit without some. A query then
+
+1. reads only the leading lists of its terms, and bounds what the trailing ones could add by the
+   upper bounds of those terms and by the entry's own;
+2. moves a cursor per term to each block of eight entries that can still hold a hit, through skip
+   pointers and past everything between, and drops the block if its maxima fall short (Ding and
+   Suel, 2011);
+3. moves the cursors from pivot to pivot within the block, and scores only the pivots.
+
+No term is ignored, and no entry that reaches the threshold is missed.
 """
 
-from dataclasses import dataclass
+from collections import Counter
 
 import numpy as np
 
-from landloom.llm.tasks import bounded_slices, concatenated_ranges
+from landloom.llm.tasks import bounded_slices, concatenated_ranges, sorted_distinct
 
 BLOCK = 8
 
+# Trailing postings add up to less than this share of the threshold. The gap exceeds the impact of
+# one rare word, which a text often shares with an entry by chance.
+_TRAILING_SHARE = 0.7
+
 # A cursor is the set of a block's places that its term has yet to visit, as the bits of a byte.
 _FIRST_PLACE = np.array([(bits & -bits).bit_length() - 1 for bits in range(256)], np.int8)
 _PLACES_AFTER = np.array([0xFF << place + 1 & 0xFF for place in range(BLOCK)], np.uint8)
 
-_CURSORS_AT_ONCE = 1 << 17
+_IMPACT_BITS = 21
+_CURSORS_AT_ONCE = 1 << 16
 
 
-@dataclass(frozen=True)
 class BlockMaxIndex:
-    """The posting blocks of term ``t`` are the rows from ``bounds[t]`` up to ``bounds[t + 1]``."""
-
-    n_blocks: int
-    bounds: np.ndarray
-    blocks: np.ndarray
-    places: np.ndarray
-    maxima: np.ndarray
-    impacts: np.ndarray
-
-    @classmethod
-    def of(cls, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, n_terms: int):
-        """Index postings given as arrays. Impacts are positive integers, so sums are exact."""
-        n_blocks = int(entries.max(initial=0)) // BLOCK + 1
-        keys = terms.astype(np.int64) * n_blocks + entries // BLOCK
-        keys, rows = np.unique(keys, return_inverse=True)
-        table = np.zeros((len(keys), BLOCK), np.int32)
+    """Postings given as arrays, indexed to find the scores of at least ``threshold``.
+
+    Impacts are positive integers below two million, so sums are exact. ``reads`` counts the leading
+    ``postings`` and the posting ``blocks`` that searches have looked at.
+    """
+
+    def __init__(
+        self,
+        terms: np.ndarray,
+        entries: np.ndarray,
+        impacts: np.ndarray,
+        n_terms: int,
+        threshold: float,
+    ):
+        self.reads: Counter[str] = Counter()
+        self._threshold = threshold
+        self._n_blocks = int(entries.max(initial=0)) // BLOCK + 1
+        self._entry_bits = (self._n_blocks * BLOCK).bit_length()
+
+        blocks = terms.astype(np.int64) * self._n_blocks + entries // BLOCK
+        blocks, rows = np.unique(blocks, return_inverse=True)
+        table = np.zeros((len(blocks), BLOCK), np.int32)
         table[rows, entries % BLOCK] = impacts
-        return cls(
-            n_blocks=n_blocks,
-            bounds=keys.searchsorted(np.arange(n_terms + 1) * n_blocks),
-            blocks=keys % n_blocks,
-            places=np.packbits(table > 0, axis=1, bitorder="little").ravel(),
-            maxima=table.max(axis=1).astype(np.float64),
-            impacts=table.ravel(),
-        )
-
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> np.ndarray:
-        """Rows of query, entry and score, for every score of at least ``threshold``.
+        self._skips = np.append(blocks, n_terms * self._n_blocks)
+        self._places = np.packbits(table > 0, axis=1, bitorder="little").ravel()
+        self._maxima = table.max(axis=1)
+        self._impacts = table.ravel()
+
+        trails = _is_trailing(terms, entries, impacts, _TRAILING_SHARE * threshold)
+        self._term_bounds = np.zeros(n_terms, np.int64)
+        np.maximum.at(self._term_bounds, terms[trails], impacts[trails])
+        self._entry_bounds = np.bincount(entries, impacts * trails).astype(np.int32)
+        by_term = np.flatnonzero(~trails)[terms[~trails].argsort()]
+        self._leading = entries[by_term].astype(np.int64) << _IMPACT_BITS | impacts[by_term]
+        self._leading_lengths = np.bincount(terms[by_term], minlength=n_terms)
+        self._leading_starts = np.cumsum(self._leading_lengths) - self._leading_lengths
+
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """Rows of query, entry and score, for every score that reaches the threshold.
 
         ``queries`` ascends, and ``terms`` holds the distinct terms of each beside it.
         """
-        lengths = np.diff(self.bounds)[terms]
-        costs = np.bincount(queries, lengths).astype(np.int64) + self.n_blocks
-        found = [np.empty((0, 3), np.int64)]
+        sizes = np.bincount(queries)
+        firsts = np.cumsum(sizes) - sizes
+        # Each query costs something, so that its number within a run fits the bits left for it.
+        least_cost = 1 + (_CURSORS_AT_ONCE >> 62 - _IMPACT_BITS - self._entry_bits)
+        costs = np.bincount(queries, self._leading_lengths[terms]).astype(np.int64) + least_cost
+        visits = [np.empty((2, 0), np.int64)]
         for run in bounded_slices(costs, _CURSORS_AT_ONCE):
             own = slice(*queries.searchsorted([run.start, run.stop]))
-            rows = concatenated_ranges(self.bounds[terms[own]], lengths[own])
-            visits = np.repeat((queries[own] - run.start) * self.n_blocks, lengths[own])
-            visits += self.blocks[rows]
-            is_live = np.bincount(visits, self.maxima[rows]) >= threshold
-            visit, place, score = self._pivot_through(is_live, visits, rows, threshold)
-            query, block = np.divmod(visit, self.n_blocks)
-            found.append(np.stack([run.start + query, block * BLOCK + place, score], axis=1))
+            askers, blocks = self._promising_blocks(queries[own] - run.start, terms[own])
+            visits.append(np.stack([run.start + askers, blocks]))
+
+        askers, blocks = np.hstack(visits)
+        found = [np.empty((0, 3), np.int64)]
+        for run in bounded_slices(sizes[askers], _CURSORS_AT_ONCE):
+            query, block = askers[run], blocks[run]
+            owners = np.repeat(np.arange(len(query)), sizes[query])
+            own_terms = terms[concatenated_ranges(firsts[query], sizes[query])]
+            rows, has_postings = self._skip_to(own_terms, block[owners])
+            owners, rows = owners[has_postings], rows[has_postings]
+            is_live = np.bincount(owners, self._maxima[rows]) >= self._threshold
+            visit, place, score = self._pivot_through(is_live, owners, rows)
+            found.append(np.stack([query[visit], block[visit] * BLOCK + place, score], axis=1))
         return np.concatenate(found)
 
-    def _pivot_through(
-        self, is_live: np.ndarray, owners: np.ndarray, rows: np.ndarray, threshold: float
-    ) -> np.ndarray:
+    def _promising_blocks(self, queries: np.ndarray, terms: np.ndarray) -> tuple:
+        """Each query beside the blocks in which the bound of some entry reaches the threshold."""
+        lengths = self._leading_lengths[terms]
+        postings = self._leading[concatenated_ranges(self._leading_starts[terms], lengths)]
+        postings |= np.repeat(queries << self._entry_bits + _IMPACT_BITS, lengths)
+        postings.sort()
+        self.reads["postings"] += len(postings)
+
+        met = postings >> _IMPACT_BITS
+        lasts = np.flatnonzero(np.diff(met, append=-1))
+        scores = np.diff(np.cumsum(postings & (1 << _IMPACT_BITS) - 1)[lasts], prepend=0)
+        stands_out = np.flatnonzero(scores >= int((1 - _TRAILING_SHARE) * self._threshold))
+        query, entry = np.divmod(met[lasts[stands_out]], 1 << self._entry_bits)
+        by_terms = np.bincount(queries, self._term_bounds[terms])[query]
+        bounds = scores[stands_out] + np.minimum(by_terms, self._entry_bounds[entry])
+        visits = (query * self._n_blocks + entry // BLOCK)[bounds >= self._threshold]
+        return np.divmod(sorted_distinct(visits), self._n_blocks)
+
+    def _skip_to(self, terms: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each term's list reaches a block, and whether it has postings in that block."""
+        wanted = terms.astype(np.int64) * self._n_blocks + blocks
+        rows = self._skips.searchsorted(wanted)
+        self.reads["blocks"] += len(rows)
+        return rows, self._skips[rows] == wanted
+
+    def _pivot_through(self, is_live: np.ndarray, owners: np.ndarray, rows: np.ndarray):
         """WAND within every live visit of a query to a block. Each cursor belongs to one visit."""
         found = [np.empty((3, 0), np.int64)]
         visits = np.arange(len(is_live))
         moving = np.flatnonzero(is_live[owners])
-        cursors = self.places[rows]
+        cursors = self._places[rows]
         while len(moving):
             visits = visits[is_live]
             owners = (np.cumsum(is_live) - 1)[owners[moving]]
@@ -83,15 +139,27 @@ class BlockMaxIndex:
 
             # The pivot is the first place that enough cursors have reached, going by their maxima.
             arrivals = owners * BLOCK + _FIRST_PLACE[cursors]
-            bounds = np.bincount(arrivals, self.maxima[rows], len(visits) * BLOCK)
-            is_enough = bounds.reshape(-1, BLOCK).cumsum(axis=1) >= threshold
+            bounds = np.bincount(arrivals, self._maxima[rows], len(visits) * BLOCK)
+            is_enough = bounds.reshape(-1, BLOCK).cumsum(axis=1) >= self._threshold
             is_live, pivots = is_enough[:, -1], is_enough.argmax(axis=1)
 
             own_pivots = pivots[owners]
-            scores = np.bincount(owners, self.impacts[rows * BLOCK + own_pivots], len(visits))
-            hits = np.flatnonzero(is_live & (scores >= threshold))
+            scores = np.bincount(owners, self._impacts[rows * BLOCK + own_pivots], len(visits))
+            hits = np.flatnonzero(is_live & (scores >= self._threshold))
             found.append(np.stack([visits[hits], pivots[hits], scores[hits].astype(np.int64)]))
 
             cursors &= _PLACES_AFTER[own_pivots]
             moving = np.flatnonzero(is_live[owners] & (cursors > 0))
         return np.concatenate(found, axis=1)
+
+
+def _is_trailing(
+    terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, limit: float
+) -> np.ndarray:
+    """Marks each entry's postings from the longest list on, while they total under ``limit``."""
+    order = np.lexsort((-np.bincount(terms)[terms], entries))
+    totals = np.bincount(entries, impacts).astype(np.int64)
+    so_far = np.cumsum(impacts[order]) - (np.cumsum(totals) - totals)[entries[order]]
+    is_trailing = np.empty(len(order), bool)
+    is_trailing[order] = so_far < limit
+    return is_trailing

@@ -2,38 +2,45 @@
 
 Spark builds a BM25 inverted index of the items. Every passage of every document is a query against
 it, answered by block-max WAND, and what it retrieves is verified by how much of the item's question
-and answer the text really holds. The index travels to the documents, which are read once and not
-shuffled as long as it fits one part.
+and answer the text really holds.
+
+The index is built by tasks, in shards of bounded size. A single small shard is broadcast, and the
+documents stay where they are. A larger index never reaches the driver: the documents are dealt into
+parties, and the shards are joined to them and streamed past each party's passages. Either way, the
+documents are read and cut into words once.
 """
 
 import math
+import pickle
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial
 from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from landloom.distributed.joins import join_dimension
+from landloom.distributed.joins import Dimension, join_dimension
 from landloom.distributed.staging import staged
 from landloom.functions.columns import evaluated_once
-from landloom.llm.columns import (
-    DOCUMENT_KEY,
-    document_key,
-    let,
-    packed_row,
-    text_or_empty,
-    unpacked,
+from landloom.llm.columns import let, packed_row, unpacked
+from landloom.llm.leak_search import (
+    FULL_SCORE,
+    LEAK,
+    LeakRules,
+    LeakSearch,
+    Passages,
+    terms_of,
+    words_of,
 )
-from landloom.llm.leak_search import FULL_SCORE, LEAK, LeakRules, LeakSearch, words_of
 from landloom.llm.tasks import bounded_slices, map_rows
 from landloom.schema import require_columns
 
 _LEAKS = pa.list_(LEAK)
-_TEXT_BYTES_AT_ONCE = 1 << 19
+_FOUND = pa.schema({"row": pa.int64(), "leak": LEAK})
+_TEXT_BYTES_AT_ONCE = 1 << 20
 
 
 def find_leaks(
@@ -41,6 +48,7 @@ def find_leaks(
     benchmark: DataFrame,
     rules: LeakRules = LeakRules(),
     index_words: int = 500_000,
+    party_bytes: int = 1 << 26,
 ) -> DataFrame:
     """Add to each document whether it is ``contaminated``, and its ``leaks`` by ``item_id``.
 
@@ -50,57 +58,52 @@ def find_leaks(
     ``fragment``), the retrieval ``score`` and both overlaps. Case, spacing and punctuation do not
     matter.
 
-    The index is broadcast in parts of about ``index_words`` words, with one pass over the documents
-    for each. All parts use the statistics of the whole benchmark, so their number changes nothing.
+    A task holds a shard of about ``index_words`` words, and up to about ``party_bytes`` of text.
+    All shards use the statistics of the whole benchmark, so neither number changes the result.
 
-    A null or empty text is clean, and a long text or item is searched whole. An item without words
-    matches nothing; one without an answer or question is judged by the other part, and has a null
-    overlap there. Repeats of an item count once, and repeats of a document get equal results. Ids
-    may be null. Columns named like the two results are replaced. Without items all documents are
-    clean, and no documents give no rows.
+    A null or empty text is clean, and a long text or item is searched whole. An item too short to
+    be evidence matches nothing, and ``unsearched_items`` lists it. One without an answer or
+    question is judged by the other part, and has a null overlap there. Where a text leaks an item
+    twice, the larger overlap is reported, and in a tie the earlier place. Repeats of an item count
+    once, and repeats of a document get equal results. Ids may be null. Columns named like the two
+    results are replaced. Without items all documents are clean, and no documents give no rows.
     """
     require_columns(documents, ["doc_id", "text"], "the documents")
-    items = staged(_items(benchmark))
-    excerpts = items.select("item", F.posexplode(_excerpts(rules)).alias("excerpt", "words"))
-    n_excerpts, n_words = excerpts.agg(F.count("*"), F.sum(F.size("words"))).first()
-    postings = staged(_postings(excerpts, n_excerpts, n_words or 1, rules))
-
-    parts = math.ceil((n_words or 1) / index_words)
-
-    def leaks_of_part(part: int) -> Column:
-        is_own = F.pmod("item", F.lit(parts)) == part
-        own_items = items.where(is_own).toArrow().sort_by("item_id")
-        search = LeakSearch(own_items, postings.where(is_own).toArrow(), rules)
-        return _leaks_in_text(documents.sparkSession, search)
-
-    rows = documents.select(packed_row(), "doc_id", "text")
-    rows = rows.withColumn("leaks", evaluated_once(leaks_of_part(0)))
-    if parts > 1:
-        passes = (
-            staged(documents.select(*document_key(), F.explode(leaks_of_part(part)).alias("leak")))
-            for part in range(1, parts)
-        )
-        further = reduce(DataFrame.union, passes).groupBy(*DOCUMENT_KEY)
-        rows = join_dimension(
-            rows.select("*", *document_key()).drop("text"),
-            further.agg(F.collect_set("leak").alias("further")),
-            DOCUMENT_KEY,
-            "left",
-        ).withColumn("leaks", F.concat("leaks", F.coalesce("further", F.array())))
-    marked = rows.withColumns(
+    items = staged(_items(benchmark).where(_n_words() >= max(rules.least_words, 1)))
+    shards = _index_shards(items, rules, index_words)
+    rows = documents.select(packed_row())
+    if shards.count() <= 1 and Dimension.of_stored(shards).fits:
+        searched = rows.withColumn("leaks", evaluated_once(_search_in_place(shards, rules)))
+    else:
+        searched = _search_in_parties(rows, shards, rules, party_bytes)
+    marked = searched.withColumns(
         {"contaminated": F.size("leaks") > 0, "leaks": F.sort_array(F.array_distinct("leaks"))}
     )
     return unpacked(marked, "contaminated", "leaks")
 
 
+def unsearched_items(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items too short to show that a text has seen them."""
+    lengths = _items(benchmark).select("item_id", _n_words().alias("n_words"))
+    return lengths.where(F.col("n_words") < max(rules.least_words, 1))
+
+
+def _n_words() -> Column:
+    return F.size("question") + F.size("answer")
+
+
+def _text() -> Column:
+    return F.coalesce("packed_row.text", F.lit("")).alias("text")
+
+
 def _items(benchmark: DataFrame) -> DataFrame:
-    """The distinct items with the words of both parts, under a key ``item`` that is never null."""
+    """The distinct items with the terms of both parts, under a key ``item`` that is never null."""
     fields = ["question", "answer"] if {"question", "answer"} <= {*benchmark.columns} else ["text"]
     require_columns(benchmark, ["item_id", *fields], "the benchmark")
     items = map_rows(
         benchmark.select(F.col("item_id").cast("bigint"), *fields),
         _split_items,
-        "item_id bigint, question array<string>, answer array<string>",
+        "item_id bigint, question array<bigint>, answer array<bigint>",
     )
     key = F.xxhash64("item_id", F.size("question"), "question", "answer")
     return items.distinct().withColumn("item", key)
@@ -110,8 +113,8 @@ def _split_items(items: Iterator[dict]) -> Iterator[dict]:
     for item in items:
         if "text" in item:
             item["question"], _, item["answer"] = (item["text"] or "").rpartition("?")
-        question, answer = (list(chain(*words_of(item[part]))) for part in ("question", "answer"))
-        if "text" in item and not question:
+        question, answer = (terms_of(chain(*words_of(item[p]))) for p in ("question", "answer"))
+        if "text" in item and not len(question):
             cut = len(answer) - len(answer) // 3
             question, answer = answer[:cut], answer[cut:]
         yield {"item_id": item["item_id"], "question": question, "answer": answer}
@@ -154,13 +157,88 @@ def _postings(excerpts: DataFrame, n_excerpts: int, n_words: int, rules: LeakRul
     )
 
 
-def _leaks_in_text(spark: SparkSession, search: LeakSearch) -> Column:
-    shared = spark.sparkContext.broadcast(search)
+def _index_shards(items: DataFrame, rules: LeakRules, index_words: int) -> DataFrame:
+    """A stored table with a file for each ``shard``: a pickled ``LeakSearch`` of whole items."""
+    excerpts = items.select("item", F.posexplode(_excerpts(rules)).alias("excerpt", "words"))
+    n_excerpts, n_words = excerpts.agg(F.count("*"), F.sum(F.size("words"))).first()
+    postings = (
+        _postings(excerpts, n_excerpts, n_words or 1, rules)
+        .groupBy("item")
+        .agg(F.collect_list(F.struct("excerpt", "term", "impact")).alias("postings"))
+    )
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if own := list(batches):
+            search = LeakSearch(pa.Table.from_batches(own), rules)
+            yield pa.record_batch({"shard": [pickle.dumps(search)]})
+
+    n_shards = math.ceil((n_words or 1) / index_words)
+    return staged(
+        items.select("item", "item_id", F.array("question", "answer").alias("parts"))
+        .join(postings, "item")
+        .repartitionById(n_shards, F.pmod("item", F.lit(n_shards)).cast("int"))
+        .mapInArrow(build, "shard binary")
+    )
+
+
+def _in_passages(texts: pa.Array, rules: LeakRules) -> Iterator[tuple[slice, Passages]]:
+    for run in bounded_slices(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_AT_ONCE):
+        yield run, Passages(texts[run].to_pylist(), rules)
+
+
+def _search_in_place(shards: DataFrame, rules: LeakRules) -> Column:
+    only = shards.first()
+    if not only:
+        return F.array().cast(from_arrow_type(_LEAKS))
+    shared = shards.sparkSession.sparkContext.broadcast(pickle.loads(only.shard))
 
     @F.arrow_udf(from_arrow_type(_LEAKS))
     def leaks(texts: pa.Array) -> pa.Array:
-        runs = bounded_slices(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_AT_ONCE)
-        found = (shared.value.leaks(texts[run].to_pylist()) for run in runs)
-        return pa.array(list(chain(*found)), _LEAKS)
+        found = (shared.value.leaks(passages) for _, passages in _in_passages(texts, rules))
+        return pa.array(list(chain.from_iterable(found)), _LEAKS)
 
-    return leaks(text_or_empty())
+    return leaks(_text())
+
+
+def _search_in_parties(
+    rows: DataFrame, shards: DataFrame, rules: LeakRules, party_bytes: int
+) -> DataFrame:
+    """Add ``leaks`` by a fragment-and-replicate join, in which a text moves only once."""
+    rows = staged(
+        rows.withColumns({"row": F.monotonically_increasing_id(), "size": F.octet_length(_text())})
+    )
+    parties = math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / party_bytes)
+    texts = rows.select(F.pmod(F.hash("row"), F.lit(parties)).alias("party"), "row", _text())
+
+    # Shards are copied in two steps, so that no one task writes a copy for every party.
+    relays = math.isqrt(parties)
+    copies = (
+        shards.withColumn("relay", F.explode(F.sequence(F.lit(0), F.lit(relays - 1))))
+        .repartitionById(relays, "relay")
+        .selectExpr("shard", f"explode(sequence(relay, {parties - 1}, {relays})) AS party")
+    )
+    found = (
+        texts.unionByName(copies, allowMissingColumns=True)
+        .repartitionById(parties, "party")
+        .sortWithinPartitions(F.isnull("row"))
+        .mapInArrow(partial(_search_party, rules), from_arrow_schema(_FOUND))
+        .groupBy("row")
+        .agg(F.collect_list("leak").alias("leaks"))
+    )
+    joined = join_dimension(rows, found, ["row"], "left")
+    return joined.withColumn("leaks", F.coalesce("leaks", F.array()))
+
+
+def _search_party(rules: LeakRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold the passages of a party's texts, which come first, and ask each shard that follows."""
+    held: list[tuple[list[int], Passages]] = []
+    for batch in batches:
+        texts = batch.select(["row", "text"]).drop_null()
+        for run, passages in _in_passages(texts["text"], rules):
+            held.append((texts["row"][run].to_pylist(), passages))
+        for shard in batch["shard"].drop_null():
+            search = pickle.loads(shard.as_buffer())
+            for rows, passages in held:
+                each = zip(rows, search.leaks(passages))
+                found = [{"row": row, "leak": leak} for row, leaks in each for leak in leaks]
+                yield pa.RecordBatch.from_pylist(found, _FOUND)

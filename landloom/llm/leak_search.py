@@ -1,13 +1,15 @@
 """Searching texts for test items inside a task: retrieve by passage, then verify by overlap."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, repeat
+from itertools import chain, count, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 from landloom.llm.block_max_wand import BlockMaxIndex
 from landloom.llm.tasks import concatenated_ranges, sorted_distinct
@@ -30,8 +32,6 @@ _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(f"[^\\W_{_UNSPACED}]+|[{_UNSPACED}]")
 _WORD_BREAK = re.compile(r"\W|\Z")
 _CHARS_AT_ONCE = 1 << 20
-_PASSAGES_AT_ONCE = 1 << 12
-_UNKNOWN = -1
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,10 @@ class LeakRules:
     words also found near the passage. Both must reach ``joint_overlap``, or one that has
     ``distinctive_words`` or more must reach ``sole_overlap``. Failing that, any ``verbatim_words``
     consecutive words of an item are a leak. Excerpts overlap so that such a run holds one whole.
+
+    The words of a short item occur near each other by chance. So one of under ``distinctive_words``
+    must be found whole, in order and side by side, and one of under ``least_words`` is no evidence
+    at all.
     """
 
     passage_words: int = 56
@@ -58,6 +62,7 @@ class LeakRules:
     sole_overlap: float = 0.8
     distinctive_words: int = 13
     verbatim_words: int = 24
+    least_words: int = 6
 
     def __post_init__(self) -> None:
         if not 0 < self.excerpt_words < self.passage_words or not 0 < self.min_score <= 1:
@@ -80,71 +85,91 @@ def words_of(text: str | None) -> Iterator[list[str]]:
         start = stop
 
 
+def terms_of(words: Iterable[str]) -> np.ndarray:
+    """Words as 64-bit hashes, which mean the same in every task."""
+    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64).view(np.int64)
+
+
+class Passages:
+    """Some texts, cut into passages once for any number of searches.
+
+    Passage ``p`` begins at word ``starts[p]`` of the text ``owners[p]``.
+    """
+
+    def __init__(self, texts: Sequence[str | None], rules: LeakRules):
+        numbers: dict[str, int] = defaultdict(count().__next__)
+        self._texts = [
+            np.fromiter(map(numbers.__getitem__, chain.from_iterable(words_of(text))), np.int32)
+            for text in texts
+        ]
+        self.vocabulary = terms_of(numbers)
+
+        width, reach = rules.passage_words, rules.excerpt_words
+        sizes = np.array([len(words) for words in self._texts])
+        counts = np.maximum(-((reach - sizes) // (width - reach)), 1)
+        self.owners = np.repeat(np.arange(len(texts)), counts)
+        self.starts = concatenated_ranges(np.zeros_like(counts), counts) * (width - reach)
+        lengths = np.minimum(sizes[self.owners] - self.starts, width)
+        offsets = (np.cumsum(sizes) - sizes)[self.owners] + self.starts
+        words = np.concatenate(self._texts)[concatenated_ranges(offsets, lengths)]
+        distinct = sorted_distinct(np.repeat(np.arange(len(lengths)) << 32, lengths) | words)
+        self._sizes, self._words = np.bincount(distinct >> 32), distinct.astype(np.int32)
+
+    def __len__(self) -> int:
+        return len(self._texts)
+
+    def as_queries(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each passage beside the ``numbers`` of its distinct words, leaving out negative ones."""
+        passages, terms = np.repeat(np.arange(len(self._sizes)), self._sizes), numbers[self._words]
+        return passages[terms >= 0], terms[terms >= 0]
+
+    def terms(self, text: int, stretch: slice) -> np.ndarray:
+        return self.vocabulary[self._texts[text][stretch]]
+
+
 class LeakSearch:
-    """Some test items (``item_id``, ``question``, ``answer``) with their excerpts' ``postings``."""
+    """A shard of the index: some test items, each with its ``parts`` and its ``postings``."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table, rules: LeakRules):
+    def __init__(self, items: pa.Table, rules: LeakRules):
         self._rules = rules
-        self._terms: dict[str, int] = {}
         self._item_ids = items["item_id"].to_pylist()
-        self._parts = [
-            [self._numbered(part.as_py()) for part in parts]
-            for parts in zip(items["question"], items["answer"])
-        ]
-        item_of_key = {key: item for item, key in enumerate(items["item"].to_pylist())}
-        owners = np.array([item_of_key[key] for key in postings["item"].to_pylist()], np.int64)
-        excerpts, entries = np.unique(
-            owners << 32 | postings["excerpt"].to_numpy(), return_inverse=True
-        )
+        parts = items["parts"].combine_chunks().flatten()
+        self._item_terms = parts.flatten().to_numpy()
+        self._part_bounds = np.append(0, np.cumsum(parts.value_lengths()))
+
+        postings = items["postings"].combine_chunks()
+        excerpts, terms, impacts = (field.to_numpy() for field in postings.flatten().flatten())
+        owners = np.repeat(np.arange(len(items)), postings.value_lengths())
+        excerpts, entries = np.unique(owners << 32 | excerpts, return_inverse=True)
         self._item_of_entry = excerpts >> 32
-        terms = self._numbered(postings["term"].to_pylist())
-        impacts = postings["impact"].to_numpy()
-        self._index = BlockMaxIndex.of(terms, entries, impacts, len(self._terms))
+        self._vocabulary, terms = np.unique(terms, return_inverse=True)
+        threshold = rules.min_score * FULL_SCORE
+        self.index = BlockMaxIndex(terms, entries, impacts, len(self._vocabulary), threshold)
 
-    def leaks(self, texts: Sequence[str | None]) -> list[list[tuple]]:
+    def leaks(self, passages: Passages) -> list[list[tuple]]:
         """For each text, the strongest ``LEAK`` of every item that it leaks."""
-        documents = [self._known_terms(text) for text in texts]
-        found: list[list[tuple]] = [[] for _ in texts]
-        for (document, item), hits in groupby(sorted(self._hits(documents)), itemgetter(0, 1)):
+        found: list[list[tuple]] = [[] for _ in range(len(passages))]
+        for (text, item), hits in groupby(sorted(self._hits(passages)), itemgetter(0, 1)):
             stretches = self._stretches(item, hits)
-            verdicts = (self._verify(item, documents[document][at], s) for at, s in stretches)
+            verdicts = (self._verify(item, passages.terms(text, at), s) for at, s in stretches)
             if leak := max(filter(None, verdicts), key=_total_overlap, default=None):
-                found[document].append(leak)
+                found[text].append(leak)
         return found
 
-    def _numbered(self, words: list[str]) -> np.ndarray:
-        terms = self._terms
-        return np.array([terms.setdefault(word, len(terms)) for word in words], np.int32)
-
-    def _known_terms(self, text: str | None) -> np.ndarray:
-        stretches = (
-            np.fromiter(map(self._terms.get, words, repeat(_UNKNOWN)), np.int32, len(words))
-            for words in words_of(text)
-        )
-        return np.concatenate([np.empty(0, np.int32), *stretches])
-
-    def _hits(self, documents: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
-        """Query every passage. A hit is a document, an item, the passage's start and the score."""
-        width, reach = self._rules.passage_words, self._rules.excerpt_words
-        sizes = np.array([len(terms) for terms in documents])
-        counts = np.maximum(-((reach - sizes) // (width - reach)), 1)
-        owners = np.repeat(np.arange(len(documents)), counts)
-        starts = concatenated_ranges(np.zeros_like(counts), counts) * (width - reach)
-        lengths = np.minimum(sizes[owners] - starts, width)
-        offsets = (np.cumsum(sizes) - sizes)[owners] + starts
-        words = np.concatenate(documents)
-        for first in range(0, len(starts), _PASSAGES_AT_ONCE):
-            run = slice(first, first + _PASSAGES_AT_ONCE)
-            terms = words[concatenated_ranges(offsets[run], lengths[run])]
-            queries = np.repeat(np.arange(len(lengths[run])) << 32, lengths[run])
-            keys = sorted_distinct((queries | terms)[terms != _UNKNOWN])
-            threshold = self._rules.min_score * FULL_SCORE
-            for query, entry, score in self._index.search(keys >> 32, keys & 0xFFFFFFFF, threshold):
-                yield owners[run][query], self._item_of_entry[entry], starts[run][query], score
+    def _parts(self, item: int) -> tuple[np.ndarray, np.ndarray]:
+        start, middle, end = self._part_bounds[2 * item : 2 * item + 3]
+        return self._item_terms[start:middle], self._item_terms[middle:end]
+
+    def _hits(self, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
+        """Query every passage. A hit is a text, an item, the passage's start and the score."""
+        places = self._vocabulary[:-1].searchsorted(passages.vocabulary)
+        numbers = np.where(self._vocabulary[places] == passages.vocabulary, places, -1)
+        hit, entry, score = self.index.search(*passages.as_queries(numbers)).T
+        return zip(passages.owners[hit], self._item_of_entry[entry], passages.starts[hit], score)
 
     def _stretches(self, item: int, hits: Iterator[tuple]) -> list[tuple[slice, float]]:
         """Widen each hit until the whole item would fit on either side, and merge what touches."""
-        margin = sum(map(len, self._parts[item]))
+        margin = sum(map(len, self._parts(item)))
         merged: list[tuple[slice, float]] = []
         for _, _, start, score in hits:
             first, share = max(start - margin, 0), min(score / FULL_SCORE, 1.0)
@@ -155,14 +180,17 @@ class LeakSearch:
         return merged
 
     def _verify(self, item: int, nearby: np.ndarray, score: float) -> tuple | None:
-        rules, parts = self._rules, self._parts[item]
+        rules, parts = self._rules, self._parts(item)
+        whole = np.concatenate(parts)
+        if len(whole) < rules.distinctive_words and not _overlap(whole, nearby, len(whole)):
+            return None
         overlaps = [_overlap(part, nearby, rules.ngram) for part in parts]
         if all(overlap is None or overlap >= rules.joint_overlap for overlap in overlaps):
             return self._item_ids[item], "item", score, *overlaps
         for name, part, overlap in zip(("question", "answer"), parts, overlaps):
             if len(part) >= rules.distinctive_words and overlap >= rules.sole_overlap:
                 return self._item_ids[item], name, score, *overlaps
-        if any(overlaps) and _overlap(np.concatenate(parts), nearby, rules.verbatim_words):
+        if any(overlaps) and _overlap(whole, nearby, rules.verbatim_words):
             return self._item_ids[item], "fragment", score, *overlaps
         return None
 

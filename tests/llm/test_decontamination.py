@@ -6,10 +6,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
 from landloom.llm import block_max_wand
 from landloom.llm.block_max_wand import BlockMaxIndex
-from landloom.llm.decontamination import find_leaks
+from landloom.llm.decontamination import find_leaks, unsearched_items
 from landloom.llm.leak_search import LeakRules
 from tests.llm.corpus import CLASHING, by_id, documents, frame, prose, records, with_clashes, words
 from tests.support import shuffles
@@ -33,10 +34,30 @@ def test_block_max_wand_retrieves_exactly_what_full_scoring_does(threshold, monk
     chance = np.random.default_rng(threshold)
     impacts = chance.integers(1, 100, (60, 75)) * (chance.random((60, 75)) < 0.2)
     asked = chance.random((200, 60)) < chance.random((200, 1)) / 3
-    index = BlockMaxIndex.of(*impacts.nonzero(), impacts[impacts > 0], n_terms=60)
+    index = BlockMaxIndex(*impacts.nonzero(), impacts[impacts > 0], 60, threshold)
     scores = asked @ impacts
     expected = [[*hit, scores[tuple(hit)]] for hit in np.argwhere(scores >= threshold)]
-    assert expected and sorted(index.search(*asked.nonzero(), threshold).tolist()) == expected
+    assert expected and sorted(index.search(*asked.nonzero()).tolist()) == expected
+
+
+def test_the_lists_of_common_words_are_mostly_skipped():
+    chance, ranks = np.random.default_rng(0), np.arange(1, 5001)
+
+    def texts(count, length):
+        held = np.zeros((count, len(ranks)), bool)
+        drawn = chance.choice(len(ranks), (count, length), p=1 / ranks / (1 / ranks).sum())
+        np.put_along_axis(held, drawn, True, axis=1)
+        return held
+
+    entries, asked = texts(4000, 16), texts(300, 56)
+    asked[:30] |= entries[::100][:30]
+    weights = entries * np.log(len(entries) / (entries.sum(axis=0) + 0.5))
+    impacts = np.ceil(1000 * weights.T / weights.sum(axis=1)).astype(np.int64)
+    index = BlockMaxIndex(*impacts.nonzero(), impacts[impacts > 0], len(ranks), threshold=600)
+    scores = asked @ impacts.astype(np.float32)
+    expected = [[*hit, scores[tuple(hit)]] for hit in np.argwhere(scores >= 600)]
+    assert len(expected) >= 30 and sorted(index.search(*asked.nonzero()).tolist()) == expected
+    assert index.reads.total() < 0.02 * (asked @ entries.sum(axis=0)).sum()
 
 
 @pytest.mark.parametrize("index_words", [500_000, 500])
@@ -117,6 +138,35 @@ def test_the_score_is_bm25_and_other_columns_pass_through(spark):
     assert all(row[name] == "extra" for row in rows for name in CLASHING)
 
 
+def test_short_items_condemn_no_clean_text(spark):
+    items = enumerate(["Why? No", "And? The", "Was the train late? No, it was early", None], 1)
+    texts = ["No one knows why the train was late.", "Why? No. And the rest."]
+    texts += ["No it was early, or was the train late", "So: was the train late? No, it was early."]
+    benchmark = frame(spark, ITEMS, items)
+    assert leaks_in(spark, texts, benchmark) == [[], [], [], [(3, "item")]]
+    assert sorted(unsearched_items(benchmark).collect()) == [(1, 2), (2, 2), (4, 0)]
+
+
+def test_a_sharded_index_is_joined_to_texts_that_are_read_once(spark, monkeypatch):
+    items = [(n, prose(40, ("item", n))) for n in range(30)]
+    rows = [(n % 50, f"{prose(70, n)} {items[n % 30][1] * (n % 2)}") for n in range(100)]
+    corpus = with_clashes(documents(spark, [*rows, (None, None), rows[1]]), "size", "party")
+    benchmark, read = frame(spark, ITEMS, items), spark.sparkContext.accumulator(0)
+    expected = sorted(records(find_leaks(corpus, benchmark)), key=str)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    watched = corpus.selectExpr("struct(*) AS whole")
+    watched = watched.mapInArrow(counted, watched.schema).select("whole.*")
+    monkeypatch.delattr(SparkContext, "broadcast")
+    found = records(find_leaks(watched, benchmark, index_words=400, party_bytes=12_000))
+    assert sorted(found, key=str) == expected and read.value == 102
+    assert sum(row["contaminated"] for row in found) == 51
+
+
 def test_empty_tables(spark):
     assert leaks_in(spark, ["some text"], frame(spark, ITEMS, [])) == [[]]
     assert leaks_in(spark, [], frame(spark, ITEMS, [(1, "some text")])) == []
