@@ -1,97 +1,89 @@
-"""A cuckoo filter over digests (Fan, Andersen, Kaminsky and Mitzenmacher, 2014)."""
+"""A cuckoo filter over SHA-256 digests (Fan, Andersen, Kaminsky and Mitzenmacher, 2014)."""
 
-from array import array
 from collections.abc import Sequence
-from random import Random
+
+import numpy as np
+
+from landloom.llm.tasks import scrambled
 
 _SLOTS = 4
-_MOST_EVICTIONS = 500
+_MOST_EVICTIONS = 1000
 _EMPTY = 0
 
 
 class CuckooFilter:
     """Keeps a 16-bit fingerprint of each digest in one of two cells of four slots.
 
-    It never misses a digest that was added, and wrongly reports about one other in 8,000. Once a
-    fingerprint finds no place the filter has ``overflowed``: it stays right by holding that one and
-    all later ones aside, but must be rebuilt from its keys before it can be stored.
+    Every method takes a batch of digests, and needs memory only for that and the slots. The filter
+    never misses a digest that was added, and wrongly reports about one other in 8,000. Once a
+    fingerprint finds no place the filter has ``overflowed``: it then reports every digest, and must
+    be rebuilt from its keys before it can be stored.
     """
 
     def __init__(self, content: bytes):
-        self._slots = array("H", content)
-        self._mask = len(self._slots) // _SLOTS - 1
-        self._homeless: set[tuple[int, int]] = set()
-        self._chance = Random(0)
+        self._cells = np.frombuffer(content, "<u2").reshape(-1, _SLOTS).copy()
+        self._chance = np.random.default_rng(0)
+        self.overflowed = False
 
     @classmethod
     def empty(cls, capacity: int) -> "CuckooFilter":
         """A filter of at least ``capacity`` slots; their number is a power of two."""
         return cls(bytes(2 << (max(capacity, _SLOTS) - 1).bit_length()))
 
-    @classmethod
-    def holding(cls, digests: Sequence[bytes], capacity: int) -> "CuckooFilter":
-        """A filter of distinct ``digests``, with ``capacity`` doubled until all have a place."""
-        while True:
-            grown = cls.empty(capacity)
-            for digest in digests:
-                grown.add(digest)
-            if not grown.overflowed:
-                return grown
-            capacity = 2 * grown.capacity
-
     @property
     def capacity(self) -> int:
-        return len(self._slots)
-
-    @property
-    def overflowed(self) -> bool:
-        return bool(self._homeless)
+        return self._cells.size
 
     def to_bytes(self) -> bytes:
         if self.overflowed:
             raise OverflowError("an overflowed filter must be rebuilt from its keys")
-        return self._slots.tobytes()
-
-    def __contains__(self, digest: bytes) -> bool:
-        fingerprint, cells = self._places(digest)
-        return any(
-            fingerprint in self._cell(cell) or (cell, fingerprint) in self._homeless
-            for cell in cells
-        )
-
-    def add(self, digest: bytes) -> None:
-        fingerprint, cells = self._places(digest)
-        if any(self._swap(cell, _EMPTY, fingerprint) for cell in cells):
-            return
-        cell = self._chance.choice(cells)
-        for _ in range(0 if self.overflowed else _MOST_EVICTIONS):
-            slot = cell * _SLOTS + self._chance.randrange(_SLOTS)
-            fingerprint, self._slots[slot] = self._slots[slot], fingerprint
-            cell = self._other_cell(cell, fingerprint)
-            if self._swap(cell, _EMPTY, fingerprint):
+        return self._cells.tobytes()
+
+    def may_hold(self, digests: Sequence[bytes]) -> np.ndarray:
+        fingerprints, cells = self._places(digests)
+        both = np.hstack([self._cells[cells], self._cells[self._other_cells(cells, fingerprints)]])
+        return (both == fingerprints[:, None]).any(axis=1) | self.overflowed
+
+    def add(self, digests: Sequence[bytes]) -> None:
+        """In each step, every waiting fingerprint claims a slot, whose occupant then waits."""
+        fingerprints, cells = self._places(digests)
+        for _ in range(_MOST_EVICTIONS):
+            if self.overflowed or not len(cells):
                 return
-        self._homeless.add((cell, fingerprint))
-
-    def remove(self, digest: bytes) -> None:
-        """Forget a digest that is known to have been added; any other might evict a stranger."""
-        fingerprint, cells = self._places(digest)
-        if not any(self._swap(cell, fingerprint, _EMPTY) for cell in cells):
-            raise KeyError(digest.hex())
-
-    def _places(self, digest: bytes) -> tuple[int, tuple[int, int]]:
-        fingerprint = int.from_bytes(digest[:4], "big") % 0xFFFF + 1
-        cell = int.from_bytes(digest[4:12], "big") & self._mask
-        return fingerprint, (cell, self._other_cell(cell, fingerprint))
-
-    def _other_cell(self, cell: int, fingerprint: int) -> int:
-        return cell ^ (fingerprint * 0x9E3779B97F4A7C15 >> 24) & self._mask
-
-    def _cell(self, cell: int) -> array:
-        return self._slots[cell * _SLOTS : (cell + 1) * _SLOTS]
-
-    def _swap(self, cell: int, old: int, new: int) -> bool:
-        content = self._cell(cell)
-        if old not in content:
-            return False
-        self._slots[cell * _SLOTS + content.index(old)] = new
-        return True
+            is_free = self._cells[cells] == _EMPTY
+            any_slot = self._chance.integers(_SLOTS, size=len(cells))
+            slots = np.where(is_free.any(axis=1), is_free.argmax(axis=1), any_slot)
+            won = _first_claims(cells, slots)
+            evicted = self._cells[cells[won], slots[won]]
+            self._cells[cells[won], slots[won]] = fingerprints[won]
+            fingerprints[won], cells[won] = evicted, self._other_cells(cells[won], evicted)
+            waits = fingerprints != _EMPTY
+            cells, fingerprints = cells[waits], fingerprints[waits]
+        self.overflowed = len(cells) > 0
+
+    def remove(self, digests: Sequence[bytes]) -> None:
+        """Forget digests that are known to have been added; any other might evict a stranger."""
+        fingerprints, cells = self._places(digests)
+        while len(cells) and not self.overflowed:
+            is_here = (self._cells[cells] == fingerprints[:, None]).any(axis=1)
+            cells = np.where(is_here, cells, self._other_cells(cells, fingerprints))
+            matches = self._cells[cells] == fingerprints[:, None]
+            if not matches.any(axis=1).all():
+                raise KeyError("a digest that was never added cannot be removed")
+            slots = matches.argmax(axis=1)
+            self._cells[cells, slots] = _EMPTY
+            done = _first_claims(cells, slots)
+            cells, fingerprints = np.delete(cells, done), np.delete(fingerprints, done)
+
+    def _places(self, digests: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # The first of a digest's four words is left to choose among filters.
+        words = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 4)
+        fingerprints = (words[:, 1] % 0xFFFF + 1).astype(np.uint16)
+        return fingerprints, (words[:, 2] % len(self._cells)).astype(np.intp)
+
+    def _other_cells(self, cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+        return cells ^ (scrambled(fingerprints) % len(self._cells)).astype(np.intp)
+
+
+def _first_claims(cells: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return np.unique(cells * _SLOTS + slots, return_index=True)[1]

@@ -1,9 +1,14 @@
 """Exact deduplication against a lasting index of texts that can be added and withdrawn.
 
-The index is divided into buckets by digest. A bucket has a cuckoo filter of its live digests and
-Parquet files of their content. A digest that misses the filter is new, and costs no read of stored
-content; a hit is believed only after the texts themselves have been compared. A filter that
-overflows is rebuilt, larger, from the bucket's stored keys.
+The index is divided into buckets by the leading bits of the digests. A bucket has a cuckoo filter
+of its live digests, and its content is a range of Parquet files that are sorted by digest. A digest
+that misses the filter is new, and costs no read of stored content; a hit is believed only after the
+texts themselves have been compared.
+
+Filters are sized from the count of live texts, and one that overflows is rebuilt, larger, by
+streaming its stored keys through a task. When the buckets are full, each splits by further bits of
+the digest, which moves no content. So a task holds one bounded filter and one batch of keys,
+however large the index grows.
 
 Each change is written to a new folder and takes effect through one numbered record, created last.
 So a stop or a lost executor leaves the previous version whole. One writer at a time is assumed.
@@ -11,40 +16,43 @@ A deletion only masks content; compacting the index leaves that content behind.
 """
 
 import json
+import math
 from collections.abc import Iterator
 from copy import copy
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.distributed.joins import Dimension, join_dimension
-from landloom.distributed.staging import shuffle_partitions, staged
-from landloom.llm.columns import LARGEST_LONG, id_or_last, text_or_empty
+from landloom.distributed.staging import shuffle_partitions, staged, staged_briefly
+from landloom.llm.columns import text_or_empty
 from landloom.llm.cuckoo_filter import CuckooFilter
-from landloom.llm.tasks import map_rows, ship_library
+from landloom.llm.tasks import ship_library
 from landloom.schema import require_columns
 from landloom.sources.folders import Location, OwnFolder
 
 # Every run of white space that is not already a single space.
 _UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
-# What a bucket's task receives, in this order within a digest.
-_FILTER, _STORED, _OFFERED = range(3)
+# A change holds new ``content``, a ``match`` per digest that was verified to be live, and filters.
+_ENTRIES = "digest binary, prefix int, doc_id bigint, text string, version int"
+_FILTERS = "bucket int, slots binary"
 
-# What it returns, by ``kind``: new ``content``, a ``match`` per digest that was verified to be
-# live, and the bucket's ``filter``, whose ``slots`` are null if it overflowed.
-_CHANGES = """
-    kind string, bucket int, version int, digest binary, text string, id bigint, copies bigint,
-    was_stored boolean, slots binary
-"""
+# The leading bits of a digest that place it, and the fewer by which reads of content are narrowed.
+_PREFIX_BITS = 28
+_SECTOR_BITS = 7
 
 
 class DigestIndex:
-    """The index at ``path``. ``buckets`` and ``capacity`` (first slots per filter) shape a new one.
+    """The index at ``path``. The other arguments shape a new one, and change no answer.
+
+    It starts with ``buckets``, which split when they hold ``bucket_keys`` digests on average. A
+    filter has at least ``capacity`` slots.
 
     Texts are equal if they are identical once each run of ASCII white space is one space. A null
     text is empty, and a text of any length is compared whole. A null ``doc_id`` ranks after all
@@ -54,215 +62,264 @@ class DigestIndex:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, buckets: int | None = None, capacity: int = 1 << 12
+        self,
+        spark: SparkSession,
+        path: str,
+        buckets: int | None = None,
+        capacity: int = 1 << 12,
+        bucket_keys: int = 1 << 20,
     ):
         ship_library(spark)
         self._spark = spark
         self._root = Location(spark, path)
         self._records = self._root / "_versions"
         names = [name for name in self._records.names() if name.endswith(".json")]
-        new = {"buckets": buckets or shuffle_partitions(spark), "capacity": capacity, "changes": []}
+        new = {"buckets": buckets or shuffle_partitions(spark), "bucket_keys": bucket_keys}
+        new |= {"capacity": capacity, "live": 0, "changes": []}
         self._state = json.loads((self._records / names[-1]).read_text()) if names else new
         self._version = int(names[-1].removesuffix(".json")) if names else 0
+        if self._state.keys() != new.keys():
+            raise ValueError(f"{path} holds an index of an older layout; fill a new one")
 
-    def insert(self, documents: DataFrame) -> DataFrame:
+    def insert(self, documents: DataFrame, batches: int = 1) -> DataFrame:
         """Add the texts that are new, and say of every row whether it is ``kept``.
 
         ``keep_id`` is the document that the index holds for the text: the one stored earlier, else
-        the smallest ``doc_id`` here. ``group_size`` counts the rows here with that text.
+        the smallest ``doc_id`` here. ``group_size`` counts the rows here with that text. Several
+        ``batches`` of ascending ids give the same result with less scratch space: each is probed
+        against those before it, and is committed on its own.
         """
-        members = staged(self._digested(documents).select("id", "digest", _row_number()))
-        matches = self._apply("insert", documents)
-        repeats = (
-            members.groupBy("digest", "id")
-            .agg(F.min("row").alias("first_row"), F.count("*").alias("rows"))
-            .where("rows > 1")
-        )
-        groups = matches.join(repeats, ["digest", "id"], "left").withColumnRenamed("id", "keeper")
-        keeper = F.coalesce("keeper", "id")
-        is_first = (F.col("id") == keeper) & (F.col("row") == F.coalesce("first_row", "row"))
+        members, matches = [], []
+        for batch in _by_ascending_id(documents, batches):
+            with staged_briefly(_digested(batch)) as offers:
+                matches.append(self._apply("insert", offers))
+                row = F.struct(F.lit(len(members)), F.monotonically_increasing_id()).alias("row")
+                members.append(staged(offers.select("doc_id", "digest", row)))
+        members, matches = reduce(DataFrame.union, members), reduce(DataFrame.union, matches)
+
+        rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row")
+        copies = members.groupBy("digest").agg(F.count("*").alias("n"), F.min(rank).alias("first"))
+        earlier = matches.where(F.col("version") <= self._version - batches)
+        stored = earlier.select("digest", F.struct("doc_id").alias("stored")).distinct()
+        groups = copies.where("n > 1").join(stored, "digest", "full")
+        is_new, first = F.isnull("stored"), F.coalesce("first", rank)
         return join_dimension(members, groups, ["digest"], "left").select(
-            _doc_id(F.col("id")).alias("doc_id"),
-            _doc_id(keeper).alias("keep_id"),
-            F.coalesce("copies", F.lit(1)).alias("group_size"),
-            (is_first & ~F.coalesce("was_stored", F.lit(False))).alias("kept"),
+            "doc_id",
+            F.when(is_new, first["doc_id"]).otherwise(F.col("stored.doc_id")).alias("keep_id"),
+            F.coalesce("n", F.lit(1)).alias("group_size"),
+            (is_new & (first["row"] == F.col("row"))).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
     def delete(self, documents: DataFrame) -> DataFrame:
         """Withdraw these texts, so that a later copy is kept again; return the entries removed."""
-        return self._entries(self._apply("delete", documents))
+        with staged_briefly(_digested(documents)) as offers:
+            return _listed(self._apply("delete", offers))
+
+    def lookup(self, documents: DataFrame) -> DataFrame:
+        """The live entries (``text_sha256``, ``keep_id``) that have one of these texts."""
+        return _listed(self._compared(_digested(documents), adds_content=False))
 
     def compact(self, buckets: int | None = None) -> list[str]:
-        """Rewrite the live texts as a single change, in another number of ``buckets`` if given.
+        """Rewrite the live texts as a single change, starting from other ``buckets`` if given.
 
         No answer changes. Returns the folders that the index no longer reads. They hold all
         withdrawn content, and are left for the caller to clear once older readers have finished.
         """
-        changes = self._state["changes"]
-        live = self._live_content(changes).select(F.col("id").alias("doc_id"), "text")
-        emptied = copy(self)
-        emptied._state = self._state | {"buckets": buckets or self._state["buckets"], "changes": []}
-        emptied._apply("insert", live)
+        changes, emptied = self._state["changes"], copy(self)
+        buckets = buckets or self._state["buckets"]
+        emptied._state = self._state | {"buckets": buckets, "live": 0, "changes": []}
+        emptied._apply("insert", self._live_content(changes).drop("version"))
         self._state, self._version = emptied._state, emptied._version
         return [(self._root / change["folder"]).path for change in changes]
 
-    def lookup(self, documents: DataFrame) -> DataFrame:
-        """The live entries (``text_sha256``, ``keep_id``) that have one of these texts."""
-        return self._entries(self._settle("lookup", documents).where("kind = 'match'"))
-
     def entries(self) -> DataFrame:
         """All live entries."""
-        return self._entries(self._live_content(self._state["changes"]))
+        return _listed(self._live_content(self._state["changes"]))
 
     def filters(self) -> DataFrame:
         """The current ``slots`` of every ``bucket`` that has been used."""
-        stored = self._read(self._state["changes"], "filter").where("slots IS NOT NULL")
+        since_split = [c for c in self._state["changes"] if c["buckets"] == self._state["buckets"]]
+        stored = self._read(since_split, "filter", f"{_FILTERS}, version int").dropna()
         return stored.groupBy("bucket").agg(F.max_by("slots", "version").alias("slots"))
 
-    def _digested(self, documents: DataFrame) -> DataFrame:
-        require_columns(documents, ["doc_id", "text"], "the documents")
-        text = F.regexp_replace(text_or_empty(), _UNEVEN_SPACE, " ")
-        bucket = F.pmod(F.xxhash64("digest"), F.lit(self._state["buckets"])).cast("int")
-        return (
-            documents.select(id_or_last("doc_id").alias("id"), text.alias("text"))
-            .withColumn("digest", F.unhex(F.sha2("text", 256)))
-            .withColumn("bucket", bucket)
-        )
-
-    def _apply(self, action: str, documents: DataFrame) -> DataFrame:
-        """Write and commit one change, and return its matches."""
-        version = self._version + 1
+    def _apply(self, action: str, offers: DataFrame) -> DataFrame:
+        """Write and commit one change. Returns its matches, each with its stored ``version``."""
+        version, is_insert = self._version + 1, action == "insert"
         folder = OwnFolder(self._root, f"v{version}")
-        change = {"folder": folder.name, "action": action}
+        entries = self._compared(offers, adds_content=is_insert).fillna(version, ["version"])
+        entries.write.partitionBy("kind").parquet(folder.path, compression="zstd")
+
+        change = {"folder": folder.name, "action": action, "buckets": self._state["buckets"]}
+        keys = self._read([change], "content" if is_insert else "match")
+        live = self._state["live"] + keys.count() * (1 if is_insert else -1)
+        while live > change["buckets"] * self._state["bucket_keys"]:
+            change["buckets"] *= 2
         changes = [*self._state["changes"], change]
+        state = self._state | {"buckets": change["buckets"], "live": live, "changes": changes}
+        self._write_filters(state, keys, version)
 
-        def write(rows: DataFrame) -> None:
-            versioned = rows.withColumn("version", F.lit(version))
-            writer = versioned.write.mode("append").option("compression", "zstd")
-            writer.partitionBy("kind").parquet(folder.path)
-
-        write(self._settle(action, documents))
-        overflowed = self._read([change], "filter").where("slots IS NULL")
-        if not overflowed.isEmpty():
-            write(self._resized_filters(overflowed.select("bucket"), changes))
-        state = self._state | {"changes": changes}
         (self._records / f"{version:012d}.json").create_text(json.dumps(state))
         self._state, self._version = state, version
-        return self._read([change], "match").select("digest", "id", "copies", "was_stored")
-
-    def _settle(self, action: str, documents: DataFrame) -> DataFrame:
-        """Bring each bucket's filter, the stored content that was hit and the offers together."""
-        digested = self._digested(documents)
-        offers = digested.mapInArrow(_fold_copies, f"{digested.schema.toDDL()}, copies bigint")
-        parts = [offers.withColumn("role", F.lit(_OFFERED))]
-        if self._state["changes"]:
-            filters = staged(self.filters()).withColumn("role", F.lit(_FILTER))
-            stored = self._content_of_hits(digested.select("bucket", "digest").distinct(), filters)
-            parts += [filters, stored.withColumn("role", F.lit(_STORED))]
-        settle = partial(_settle_buckets, action, self._state["capacity"])
-        return map_rows(self._by_bucket(parts, "digest", "role", "id"), settle, _CHANGES)
-
-    def _content_of_hits(self, digests: DataFrame, filters: DataFrame) -> DataFrame:
-        probes = self._by_bucket([filters, digests], "digest")
-        hits = staged(map_rows(probes, _probe_buckets, "bucket int, digest binary"))
-        buckets = [row.bucket for row in hits.select("bucket").distinct().collect()]
-        content = self._live_content(self._state["changes"]).where(F.col("bucket").isin(buckets))
-        wanted = Dimension.of_stored(hits.select("digest")).join_onto(content, ["digest"], "semi")
-        return wanted.select("bucket", "digest", "text", "id")
-
-    def _resized_filters(self, buckets: DataFrame, changes: list[dict]) -> DataFrame:
-        keys = self._live_content(changes).select("bucket", "digest")
-        own_keys = join_dimension(keys, buckets, ["bucket"], "semi")
-        return map_rows(self._by_bucket([own_keys], "digest"), _rebuild_filters, _CHANGES)
-
-    def _by_bucket(self, parts: list[DataFrame], *order: str) -> DataFrame:
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        dealt = rows.repartitionById(self._state["buckets"], "bucket")
-        return dealt.sortWithinPartitions("bucket", *order)
-
-    def _read(self, changes: list[dict], kind: str) -> DataFrame:
+        return self._read([change], "match")
+
+    def _compared(self, offers: DataFrame, adds_content: bool) -> DataFrame:
+        """An entry per offered digest, by ``kind``, once all texts that have it are found equal."""
+        stored = self._read([], "content")
+        if self._state["live"]:
+            hits = self._hits(offers)
+            stored = self._content_of(hits)
+            if not adds_content:
+                offers = hits.join_onto(offers, ["digest", "prefix"], "semi")
+        partitions = shuffle_partitions(self._spark)
+        is_stored = F.col("version").isNotNull()
+        entries = (
+            offers.mapInArrow(_fold_copies, offers.schema.toNullable())
+            .unionByName(stored, allowMissingColumns=True)
+            .withColumn("range", _bucket(partitions))
+            .repartitionById(partitions, "range")
+            .groupBy("range", "prefix", "digest")
+            .agg(
+                F.min(F.struct(~is_stored, F.isnull("doc_id"), "doc_id")).alias("holder"),
+                F.min("text").alias("text"),
+                F.max("text").alias("other_text"),
+                F.max("version").alias("version"),
+            )
+        )
+        clash = F.raise_error(F.concat(F.lit("different texts have the digest "), F.hex("digest")))
+        kind = F.when(F.col("text") != F.col("other_text"), clash).when(is_stored, "match")
+        return entries.select(
+            *("digest", "prefix", "holder.doc_id", "version"),
+            F.when(~is_stored, F.col("text")).alias("text"),
+            kind.otherwise("content").alias("kind"),
+        ).where(F.lit(adds_content) | (F.col("kind") == "match"))
+
+    def _hits(self, offers: DataFrame) -> Dimension:
+        """The offered digests that the filters report, rightly or not."""
+        keys = offers.select("digest", "prefix").distinct()
+        probes = _by_bucket(self._state["buckets"], keys, self.filters())
+        return Dimension.of_stored(staged(probes.mapInArrow(_probe, "digest binary, prefix int")))
+
+    def _content_of(self, hits: Dimension) -> DataFrame:
+        """The live content of the hits. Ranges of digests without any hit are not read."""
+        width = 1 << _PREFIX_BITS - _SECTOR_BITS
+        starts = hits.rows.select(F.col("prefix").bitwiseAND(-width)).distinct().collect()
+        edges = sorted({start for (start,) in starts} ^ {start + width for (start,) in starts})
+        lows, highs = edges[::2], edges[1::2]
+        ranges = (f"prefix >= {low} AND prefix < {high}" for low, high in zip(lows, highs))
+        content = self._live_content(self._state["changes"]).where(" OR ".join(ranges) or "false")
+        return hits.join_onto(content, ["digest", "prefix"], "semi")
+
+    def _write_filters(self, state: dict, keys: DataFrame, version: int) -> None:
+        """Store the filters that a change touches, and rebuild those that split or overflow."""
+        buckets, change = state["buckets"], state["changes"][-1]
+        capacity = max(state["capacity"], math.ceil(2 * state["live"] / buckets))
+        filters = [self.filters()]
+        if buckets != self._state["buckets"]:
+            keys, filters = self._live_content(state["changes"]), []
+        while True:
+            update = partial(_update_filters, change["action"], capacity)
+            updated = _by_bucket(buckets, keys, *filters).mapInArrow(update, _FILTERS)
+            path = (self._root / change["folder"] / "kind=filter").path
+            updated.withColumn("version", F.lit(version)).write.parquet(path, mode="append")
+
+            written = self._read([change], "filter", _FILTERS).groupBy("bucket")
+            overflowed = written.agg(F.count("slots").alias("n")).where("n = 0").select("bucket")
+            if overflowed.isEmpty():
+                return
+            live = self._live_content(state["changes"]).withColumn("bucket", _bucket(buckets))
+            keys = join_dimension(live, overflowed, ["bucket"], "semi")
+            capacity, filters = capacity if filters else 2 * capacity, []
+
+    def _read(self, changes: list[dict], kind: str, schema: str = _ENTRIES) -> DataFrame:
         folders = [self._root / change["folder"] / f"kind={kind}" for change in changes]
         paths = [folder.path for folder in folders if folder.exists()]
-        return self._spark.read.schema(_CHANGES).parquet(*paths)
+        return self._spark.read.schema(schema).parquet(*paths)
 
     def _live_content(self, changes: list[dict]) -> DataFrame:
         content = self._read(changes, "content")
         deletions = [change for change in changes if change["action"] == "delete"]
         if not deletions:
             return content
-        ends = self._read(deletions, "match").groupBy("digest").agg(F.max("version").alias("end"))
-        return join_dimension(content, ends, ["digest"], "left").where("version > nvl(end, 0)")
+        withdrawn = self._read(deletions, "match").select("digest", "version")
+        return Dimension.of_stored(withdrawn).join_onto(content, withdrawn.columns, "anti")
+
+
+def _digested(documents: DataFrame) -> DataFrame:
+    require_columns(documents, ["doc_id", "text"], "the documents")
+    text = F.regexp_replace(text_or_empty(), _UNEVEN_SPACE, " ")
+    leading_digits = F.left(F.hex("digest"), F.lit(_PREFIX_BITS // 4))
+    return (
+        documents.select(F.col("doc_id").cast("bigint"), text.alias("text"))
+        .withColumn("digest", F.unhex(F.sha2("text", 256)))
+        .withColumn("prefix", F.conv(leading_digits, 16, 10).cast("int"))
+    )
+
 
-    @staticmethod
-    def _entries(rows: DataFrame) -> DataFrame:
-        digest = F.lower(F.hex("digest")).alias("text_sha256")
-        return rows.select(digest, _doc_id(F.col("id")).alias("keep_id"))
+def _by_ascending_id(documents: DataFrame, batches: int) -> list[DataFrame]:
+    """Ranges of ids with about equally many rows. Those without an id are in the last."""
+    require_columns(documents, ["doc_id"], "the documents")
+    if batches == 1:
+        return [documents]
+    quantiles = F.percentile_approx("doc_id", [n / batches for n in range(1, batches)])
+    cuts = documents.agg(quantiles).first()[0] or []
+    passed = sum(((F.col("doc_id") > cut).cast("int") for cut in cuts), F.lit(0))
+    return [documents.where(F.coalesce(passed, F.lit(batches - 1)) == n) for n in range(batches)]
 
 
-def _row_number() -> Column:
-    return F.monotonically_increasing_id().alias("row")
+def _listed(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr("lower(hex(digest)) AS text_sha256", "doc_id AS keep_id")
 
 
-def _doc_id(ranked_id: Column) -> Column:
-    return F.nullif(ranked_id, F.lit(LARGEST_LONG))
+def _bucket(buckets: int) -> Column:
+    """One of so many equal ranges of digests. With twice as many, each range is cut in two."""
+    return F.shiftright(F.col("prefix").cast("bigint") * buckets, _PREFIX_BITS).cast("int")
+
+
+def _by_bucket(buckets: int, keys: DataFrame, *filters: DataFrame) -> DataFrame:
+    """A partition per bucket, in which its filter comes before its keys."""
+    placed = keys.select("digest", "prefix", _bucket(buckets).alias("bucket"))
+    rows = placed.withColumn("slots", F.lit(None).cast("binary"))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), filters, rows)
+    return rows.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "digest")
 
 
 def _fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Offer each text of a batch once, so that a huge group of copies never meets in one task."""
     for batch in batches:
-        texts = pa.table(batch).group_by(["text", "digest", "bucket"], use_threads=False)
-        folded = texts.aggregate([("id", "min"), ([], "count_all")])
-        named = folded.rename_columns({"id_min": "id", "count_all": "copies"})
-        yield from named.select([*batch.schema.names, "copies"]).to_batches()
-
-
-def _probe_buckets(rows: Iterator[dict]) -> Iterator[dict]:
-    for _, own in groupby(rows, itemgetter("bucket")):
-        if slots := next(own)["slots"]:
-            live = CuckooFilter(slots)
-            yield from (row for row in own if row["digest"] in live)
-
-
-def _settle_buckets(action: str, capacity: int, rows: Iterator[dict]) -> Iterator[dict]:
-    for bucket, own in groupby(rows, itemgetter("bucket")):
-        live = CuckooFilter.empty(capacity)
-        for digest, alike in groupby(own, itemgetter("digest")):
-            if digest is None:
-                live = CuckooFilter(next(alike)["slots"])
-            else:
-                yield from _settle_digest(action, live, digest, alike)
-        slots = None if live.overflowed else live.to_bytes()
-        yield {"kind": "filter", "bucket": bucket, "slots": slots}
-
-
-def _settle_digest(
-    action: str, live: CuckooFilter, digest: bytes, rows: Iterator[dict]
-) -> Iterator[dict]:
-    held, copies, is_matched = None, 0, False
-    for row in rows:
-        if row["role"] == _STORED:
-            held = row
-            continue
-        copies += row["copies"]
-        # A hit for which the bucket holds no content is the filter's error.
-        if digest in live and held:
-            if row["text"] != held["text"]:
-                raise ValueError(f"different texts have the digest {digest.hex()}")
-            is_matched = True
-        elif action == "insert":
-            live.add(digest)
-            held, is_matched = row, copies > 1
-            yield row | {"kind": "content"}
-    if is_matched:
-        if action == "delete":
-            live.remove(digest)
-        was_stored = held["role"] == _STORED
-        yield held | {"kind": "match", "text": None, "copies": copies, "was_stored": was_stored}
-
-
-def _rebuild_filters(keys: Iterator[dict]) -> Iterator[dict]:
-    for bucket, own in groupby(keys, itemgetter("bucket")):
-        digests = [row["digest"] for row in own]
-        grown = CuckooFilter.holding(digests, 2 * len(digests))
-        yield {"kind": "filter", "bucket": bucket, "slots": grown.to_bytes()}
+        texts = pa.table(batch).group_by(["text", "digest", "prefix"], use_threads=False)
+        folded = texts.aggregate([("doc_id", "min")]).rename_columns({"doc_id_min": "doc_id"})
+        yield from folded.select(batch.schema.names).to_batches()
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Runs of one bucket's keys, each as the bucket, the filter before the run if any, and it."""
+    for batch in batches:
+        buckets = batch["bucket"].to_numpy()
+        for first, stop in pairwise([*np.flatnonzero(np.diff(buckets, prepend=-1)), len(batch)]):
+            keys = batch.slice(first, stop - first).select(["digest", "prefix"]).drop_null()
+            yield int(buckets[first]), batch["slots"][first].as_py(), keys
+
+
+def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, pieces in groupby(_pieces(batches), itemgetter(0)):
+        live = CuckooFilter.empty(0)
+        for _, slots, keys in pieces:
+            live = CuckooFilter(slots) if slots else live
+            yield keys.filter(live.may_hold(keys["digest"].to_pylist()))
+
+
+def _update_filters(
+    action: str, capacity: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The new ``slots`` of each bucket that got keys; null if its filter overflowed."""
+    schema = pa.schema({"bucket": pa.int32(), "slots": pa.binary()})
+    for bucket, pieces in groupby(_pieces(batches), itemgetter(0)):
+        live, changed = CuckooFilter.empty(capacity), 0
+        for _, slots, keys in pieces:
+            live = CuckooFilter(slots) if slots else live
+            (live.add if action == "insert" else live.remove)(keys["digest"].to_pylist())
+            changed += len(keys)
+        if changed:
+            slots = None if live.overflowed else live.to_bytes()
+            yield pa.record_batch([[bucket], [slots]], schema=schema)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landloom.distributed.joins import join_dimension
 from landloom.distributed.ranking import number_rows
 from landloom.distributed.staging import fresh_folder
 from landloom.llm.chosen_paths import Forest, minhash_groups
@@ -30,6 +31,8 @@ from landloom.llm.warc_archive import read_archive, write_archive
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 
+INSERT_BATCHES = 2
+
 SHARDS = 24
 SHARD_DIMENSIONS = ("lang", "source", "n_chars", "doc_id")
 
@@ -128,9 +131,27 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Insert all documents into a digest index, and say which stays for each group of copies."""
+    """Insert all documents into a digest index, and say which stays for each group of copies.
+
+    The later half of the ids is probed against the filters that the earlier half has filled.
+    """
+    index = DigestIndex(spark, output or fresh_folder(spark, "digests"))
+    return index.insert(load_corpus_table(spark, data_dir, "documents"), INSERT_BATCHES)
+
+
+def readmitted_copies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Withdraw the largest source from a deduplicated corpus, and offer all other documents again.
+
+    Returns a row for each of those. ``kept`` marks the copies that were dropped in favour of that
+    source and now take its place; the others are still held by their ``keep_id``.
+    """
+    documents = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    largest = documents.groupBy("source").count().orderBy(F.desc("count"), "source").first()
+    is_withdrawn = F.col("source").eqNullSafe(largest and largest.source)
     index = DigestIndex(spark, output or fresh_folder(spark, "digests"))
-    return index.insert(load_corpus_table(spark, data_dir, "documents"))
+    holders = index.insert(documents).where("kept").select("doc_id")
+    index.delete(join_dimension(documents.where(is_withdrawn), holders, ["doc_id"], "semi"))
+    return index.insert(documents.where(~is_withdrawn))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

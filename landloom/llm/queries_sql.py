@@ -12,6 +12,18 @@ FROM digests
 WINDOW copies AS (PARTITION BY text_sha256)
 """
 
+READMITTED_COPIES = f"""
+WITH withdrawn AS (
+    SELECT doc_id FROM documents WHERE source IS NOT DISTINCT FROM (
+        SELECT source FROM documents GROUP BY ALL ORDER BY count(*) DESC, source NULLS FIRST LIMIT 1
+    )
+)
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = min(doc_id) OVER copies AND NOT earlier.kept AS kept, text_sha256
+FROM ({EXACT_DUPLICATES}) AS earlier ANTI JOIN withdrawn USING (doc_id)
+WINDOW copies AS (PARTITION BY text_sha256)
+"""
+
 _LINKED_DOCUMENTS = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(

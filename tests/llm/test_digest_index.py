@@ -6,24 +6,34 @@ import pytest
 from landloom.llm.cuckoo_filter import CuckooFilter
 from landloom.llm.digest_index import DigestIndex
 from tests.llm.corpus import documents, with_clashes
-from tests.support import tuples
+from tests.support import data_files, settings, tuples
 
 DECISION = ("doc_id", "keep_id", "group_size", "kept")
+LARGEST = 2**63 - 1
 
 
 def digest(text: object) -> bytes:
     return sha256(str(text).encode()).digest()
 
 
-def test_equal_texts_keep_their_smallest_id(spark, tmp_path):
+def filled(keys: list[bytes], capacity: int) -> CuckooFilter:
+    live = CuckooFilter.empty(capacity)
+    live.add(keys)
+    return live
+
+
+@pytest.mark.parametrize("batches", [1, 3])
+def test_equal_texts_keep_their_smallest_id(spark, tmp_path, batches):
     long = "word " * 100_000
     rows = [(5, "a  b"), (4, "a\t\r\n\x0b\x0cb"), (6, "a b "), (7, "A b"), (8, "a\xa0b")]
     rows += [(2, None), (3, ""), (1, " "), (9, "twice"), (9, "twice"), (None, "twice"), (None, "z")]
     rows += [(10, long + "x"), (11, long + "y"), *((number, "hot") for number in range(100, 400))]
-    decided = DigestIndex(spark, str(tmp_path)).insert(with_clashes(documents(spark, rows), "kept"))
+    corpus = with_clashes(documents(spark, [*rows, (LARGEST, "last"), (None, "last")]), "kept")
+    decided = DigestIndex(spark, str(tmp_path)).insert(corpus, batches)
     assert tuples(decided, *DECISION) == [
         (None, None, 1, True),
         (None, 9, 3, False),
+        (None, LARGEST, 2, False),
         (1, 1, 1, True),
         (2, 2, 2, True),
         (3, 2, 2, False),
@@ -34,6 +44,7 @@ def test_equal_texts_keep_their_smallest_id(spark, tmp_path):
         (9, 9, 3, True),
         *((number, number, 1, True) for number in (10, 11)),
         *((number, 100, 300, number == 100) for number in range(100, 400)),
+        (LARGEST, LARGEST, 2, True),
     ]
     assert decided.where("doc_id = 4").first().text_sha256 == digest("a b").hex()
 
@@ -49,7 +60,7 @@ def test_texts_come_and_go_while_the_filters_grow(spark, tmp_path):
     gone = documents(spark, [(0, "text  100"), (0, "text 101"), (0, "never there")])
     assert tuples(opened().delete(gone), "keep_id") == [(100,), (101,)]
     for row in opened().filters().collect():
-        assert digest("text 100") not in CuckooFilter(row.slots)
+        assert not CuckooFilter(row.slots).may_hold([digest("text 100")]).any()
 
     later = opened().insert(documents(spark, [(1, "text 100"), (2, "text 102"), (103, "text 103")]))
     assert tuples(later, *DECISION) == [(1, 1, 1, True), (2, 102, 1, False), (103, 103, 1, False)]
@@ -57,6 +68,25 @@ def test_texts_come_and_go_while_the_filters_grow(spark, tmp_path):
     assert tuples(opened().entries(), "keep_id") == [(n,) for n in (1, *range(102, 300))]
 
 
+def test_filters_are_rebuilt_and_buckets_split_without_moving_content(spark, tmp_path):
+    def texts(first, stop):
+        return spark.range(first, stop).selectExpr("id AS doc_id", "string(id) AS text")
+
+    def capacities():
+        return [CuckooFilter(row.slots).capacity for row in index.filters().collect()]
+
+    index = DigestIndex(spark, str(tmp_path), buckets=1, capacity=4, bucket_keys=256)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 16}):
+        index.insert(texts(0, 30))
+        assert capacities() == [64]
+        index.insert(texts(30, 200))
+        assert capacities() == [512]
+        before = data_files(tmp_path)
+        assert index.insert(texts(100, 1500)).where("kept").count() == 1300
+    assert capacities() == [512] * 8 and before.items() <= data_files(tmp_path).items()
+    assert tuples(index.lookup(texts(0, 3000)), "keep_id") == [(n,) for n in range(1500)]
+
+
 def test_compacting_changes_the_buckets_and_leaves_withdrawn_texts_behind(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=1)
     index.insert(documents(spark, [(None, "no  id"), *((n, f"text {n}") for n in range(30))]))
@@ -74,8 +104,8 @@ def test_compacting_changes_the_buckets_and_leaves_withdrawn_texts_behind(spark,
 
 
 def test_a_false_hit_neither_drops_nor_deletes_a_text(spark, tmp_path):
-    tiny = CuckooFilter.holding([digest("first")], 4)
-    twin = next(str(number) for number in range(10**7) if digest(number) in tiny)
+    is_hit = filled([digest("first")], 4).may_hold([digest(n) for n in range(500_000)])
+    twin = str(is_hit.nonzero()[0][0])
     index = DigestIndex(spark, str(tmp_path), buckets=1, capacity=4)
     index.insert(documents(spark, [(1, "first")]))
     assert index.delete(documents(spark, [(2, twin)])).isEmpty()
@@ -90,18 +120,24 @@ def test_no_documents_change_nothing(spark, tmp_path):
 
 def test_a_filter_never_misses_and_rarely_errs():
     keys = [digest(number) for number in range(3800)]
-    live = CuckooFilter(CuckooFilter.holding(keys, 4).to_bytes())
+    live = CuckooFilter(filled(keys, 4000).to_bytes())
     assert live.capacity == 4096
-    for key in keys[::2]:
-        live.remove(key)
-    assert all(key in live for key in keys[1::2])
-    assert sum(key in live for key in keys[::2]) < 5
+    live.remove(keys[::2])
+    assert live.may_hold(keys[1::2]).all() and live.may_hold(keys[::2]).sum() < 5
+
+
+def test_digests_with_one_fingerprint_are_removed_one_by_one():
+    twins = [bytes([number]) + digest("twin")[1:] for number in range(3)]
+    live = filled(twins, 64)
+    live.remove(twins[:2])
+    assert live.may_hold(twins[2:]).all()
+    live.remove(twins[2:])
+    assert not live.may_hold(twins).any()
 
 
 def test_an_overflowed_filter_stays_right_but_cannot_be_stored():
-    live = CuckooFilter.empty(8)
-    for number in range(100):
-        live.add(digest(number))
-    assert live.overflowed and all(digest(number) in live for number in range(100))
+    keys = [digest(number) for number in range(100)]
+    live = filled(keys, 8)
+    assert live.overflowed and live.may_hold(keys).all()
     with pytest.raises(OverflowError):
         live.to_bytes()

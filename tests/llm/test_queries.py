@@ -19,6 +19,7 @@ from tests.support import assert_same_rows
 
 STATED_IN_SQL = [
     "exact_duplicates",
+    "readmitted_copies",
     "near_duplicates",
     "near_duplicate_links",
     "minhash_duplicates",
