@@ -70,7 +70,8 @@ class Meetings:
                 F.count("*"), F.count_distinct("core"), F.zeroifnull(F.max("outside"))
             ).first()
             is_scattered = trial == 0 and n_visits > _FEW_VISITS * n_cores
-            if not (is_scattered or largest > self.block_nodes) or n_cores > _PROGRESS * cores_before:
+            is_stuck = n_cores > _PROGRESS * cores_before
+            if is_stuck or not (is_scattered or largest > self.block_nodes):
                 break
             cores_before = n_cores
             found.append(staged(self._links(self._trial_seats(visits, trial), False, "core")))

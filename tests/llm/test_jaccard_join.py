@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from landloom.llm import meetings
 from landloom.llm.components import connected_components
 from landloom.llm.jaccard_join import drop_near_duplicates, similar_documents
 from landloom.llm.shingle_sets import Similarity, shingle_set
@@ -86,6 +87,33 @@ def test_a_crowd_of_near_copies_costs_work_in_proportion_to_its_size(spark):
     assert max(shuffled) < 3 * 3000
 
 
+def loose_group(spark, size: int):
+    """Texts of 200 words that each differ from one original in three, so that few pairs link."""
+    chance, original = random.Random(size), words(200, "loose")
+    return documents(spark, [(n, " ".join(edited(original, 3, chance))) for n in range(size)])
+
+
+def test_the_sets_sent_to_tiles_grow_no_faster_than_a_loose_group(spark, monkeypatch):
+    seated = spark.sparkContext.accumulator(0)
+
+    def counting(function):
+        def counted(tile, *arguments):
+            seated.add(len(tile))
+            return function(tile, *arguments)
+
+        return counted
+
+    for name in ("mark_candidates", "verify_candidates"):
+        monkeypatch.setattr(meetings, name, counting(getattr(meetings, name)))
+    per_document = []
+    for size in (2000, 16_000):
+        seated.value = 0
+        found = similar_documents(loose_group(spark, size), count_links=False)
+        assert found.where("component_id = 0").count() > 0.99 * size
+        per_document.append(seated.value / size)
+    assert per_document[1] < 1.5 * per_document[0] < 15
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(50, 1)
     rows = [(3, text), (2, text + " end"), (2, text + " end"), (None, text), (4, None), (4, None)]
