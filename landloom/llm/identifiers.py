@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from landloom.llm.columns import let
 
-_CONTEXT_CHARS = 48
 _SUMS_PER_BLOCK = 256
 
 # A digit's share of the Luhn sum where it is doubled.
@@ -75,8 +74,8 @@ RULES = (EMAIL, IP, CARD, PHONE)
 def located_matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches: ``start``, ``end``, ``value``, ``before``, ``after``.
 
-    Positions count code points, and ``end`` is exclusive. ``before`` and ``after`` hold a little
-    of the text beside the match, as far as the neighbouring match.
+    Positions count code points, and ``end`` is exclusive. ``before`` and ``after`` hold the text
+    beside the match, as far as the neighbouring match.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -85,8 +84,8 @@ def located_matches(text: Column, pattern: str) -> Column:
                 (end - F.length(values[index])).alias("start"),
                 end.alias("end"),
                 values[index].alias("value"),
-                F.right(gaps[index], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[index + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                gaps[index].alias("before"),
+                gaps[index + 1].alias("after"),
             )
 
         steps = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))

@@ -9,6 +9,7 @@ number that no rule describes. Everything runs as built-in Spark expressions.
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ _LEAST_CHARS = 6
 
 # How many words before and after a mention make up each of its patterns.
 _PATTERN_WORDS = ((1, 0), (2, 0), (3, 0), (1, 1), (0, 2))
+_WORD_OR_SIGN = r"[\p{L}\p{N}]++|\S"
 
 _LEARNED = "array<struct<start: int, end: int, kind: string, confidence: double>>"
 
@@ -41,12 +43,14 @@ class Bootstrap:
     Its confidence is the evidence for its best kind, over the evidence for all kinds and for
     lookalikes, plus ``unknown_weight`` per unknown instance, plus ``prior``. Evidence is the sum
     of the confidences of distinct instances, so copies of a document add nothing.
+
+    Iterations go on until nothing more is promoted, unless ``max_iterations`` stops them sooner.
     """
 
     min_confidence: float = 0.75
     prior: float = 2.0
     unknown_weight: float = 0.25
-    max_iterations: int = 5
+    max_iterations: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.min_confidence < 1 or self.prior <= 0:
@@ -127,8 +131,12 @@ def _rule_kind(value: Column) -> Column:
 def _patterns(before: Column, after: Column) -> Column:
     """Hashes of the words and signs nearest to a mention. Signs alone make no pattern."""
 
+    def opening(context: Column) -> Column:
+        most = max(map(max, _PATTERN_WORDS))
+        return F.regexp_extract(context, rf"\A(?:\s*+(?:{_WORD_OR_SIGN})){{0,{most}}}", 0)
+
     def words(context: Column) -> Column:
-        return F.regexp_extract_all(F.lower(context), F.lit(r"[\p{L}\p{N}]+|\S"), 0)
+        return F.regexp_extract_all(F.lower(context), F.lit(_WORD_OR_SIGN), 0)
 
     def patterns(sides: Column) -> Column:
         hashes = []
@@ -139,7 +147,8 @@ def _patterns(before: Column, after: Column) -> Column:
             hashes.append(F.when(is_pattern, F.xxhash64(F.lit(left), wording)))
         return F.array_compact(F.array(*hashes))
 
-    return let(F.array(F.reverse(words(before)), words(after)), patterns)
+    ending = F.reverse(opening(F.reverse(before)))
+    return let(F.array(F.reverse(words(ending)), words(opening(after))), patterns)
 
 
 def _seed_instances(mentions: DataFrame, seeds: DataFrame | None) -> DataFrame:
@@ -157,7 +166,7 @@ def _bootstrap(mentions: DataFrame, seeds: DataFrame, settings: Bootstrap) -> Di
     """The seeds and all instances promoted from them, each with its ``kind`` and ``confidence``."""
     links = staged(mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct())
     known = Dimension.of_stored(staged(seeds))
-    for _ in range(settings.max_iterations):
+    for _ in islice(count(), settings.max_iterations):
         labelled = known.join_onto(links, ["instance"], "left")
         trusted = staged(_trusted_patterns(labelled, settings))
         if trusted.isEmpty():

@@ -1,7 +1,9 @@
 """All addresses, numbers and keys here are made up for the tests."""
 
+import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -87,6 +89,41 @@ def test_patterns_find_unseen_identifiers_which_lead_to_more(spark, iterations,
     assert found == {("phone", number) for number in LOCAL + second_hand}
 
 
+def plain_bootstrap(texts: list[str]) -> dict[str, float]:
+    """The fixed point of promoting numbers, for texts of one word and one phone number."""
+    holders = defaultdict(set)
+    for word, number in (text.split(" ", 1) for text in texts):
+        holders[word].add(number)
+    known = {number: 1.0 for own in holders.values() for number in own if plain_spans(number)}
+    while True:
+        doubts = defaultdict(list)
+        for own in holders.values():
+            evidence = sum(known.get(number, 0) for number in own)
+            confidence = evidence / (evidence + 0.25 * len(own - known.keys()) + 2)
+            for number in own - known.keys() if confidence >= 0.75 else ():
+                doubts[number].append(1 - confidence)
+        if not doubts:
+            return {number: value for number, value in known.items() if value < 1}
+        known |= {number: 1 - math.prod(own) for number, own in doubts.items()}
+
+
+def test_a_chain_of_ten_patterns_reaches_the_plain_fixed_point(spark):
+    # The words differ only in their first letter, far from the number.
+    cues = [letter + "x" * 60 for letter in "abcdefghijk"]
+    numbers = [[f"+44 20 7946 {n:04d}" for n in range(40)]]
+    numbers += [[f"55{step}-{n:04d}" for n in range(8)] for step in range(10)]
+    texts = [f"{cues[0]} {number}" for number in numbers[0]]
+    for step, cue in enumerate(cues[:10]):
+        texts += [f"{cue} {n}" for n in (*numbers[0][:8], *numbers[step][:8], *numbers[step + 1])]
+    texts.append(f"{cues[10]} 999-0000")
+    found = {
+        texts[doc_id][span["start"] : span["end"]]: span["confidence"]
+        for doc_id, row in by_id(find_personal_data(documents(spark, enumerate(texts)))).items()
+        for span in row["learned_spans"]
+    }
+    assert len(found) == 80 and found == pytest.approx(plain_bootstrap(texts), abs=1e-4)
+
+
 def test_copies_and_mixed_evidence_earn_no_trust_but_given_seeds_do(spark):
     keys = [f"zq-{number:06d}" for number in range(10)]
     texts = ["write to a@b.org"] * 50 + ["write to ROOM-12345"]
