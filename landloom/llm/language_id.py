@@ -4,15 +4,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landloom.distributed.joins import join_dimension
 from landloom.functions.columns import evaluated_once
 from landloom.llm.columns import packed_row, uniform_draw, unpacked
 from landloom.llm.output_codes import PASSAGE_CHARS, LanguageModel
 from landloom.llm.tasks import ship_library
 from landloom.schema import require_columns
 
-# At 80 classifiers, for this many languages, the broadcast model measures 42 MB.
-MOST_LANGUAGES = 1000
-
 # Finding a character's place takes as long as the text before it, so long texts are cut up first.
 _STRETCH_CHARS = 1 << 16
 _STRETCH = f"(?s).{{1,{_STRETCH_CHARS}}}+"
@@ -28,28 +26,24 @@ def train_language_model(labelled: DataFrame, sample_passages: int = 24_000) ->
     The passages are drawn by hash from anywhere in any ``text``, in equal numbers per ``lang`` as
     far as each has them, so the model does not depend on partitioning. Copies of a text yield the
     same passages, which count once. Rows with a null ``lang`` or without letters teach nothing, and
-    other columns are ignored. A model without any example predicts ``und`` throughout.
+    other columns are ignored. A model without any example predicts ``und`` throughout. There may be
+    any number of languages; the model grows by 4 MB each time those in the sample double.
     """
     require_columns(labelled, ["text", "lang"], "the labelled documents")
     texts = labelled.where(F.col("lang").isNotNull() & (F.col("text") != "")).select(
         "lang", "text", F.length("text").alias("chars")
     )
-    places = F.sum(F.ceil(F.col("chars") / _PASSAGE_STEP))
-    supply = dict(texts.groupBy("lang").agg(places).orderBy("lang").take(MOST_LANGUAGES + 1))
-    if len(supply) > MOST_LANGUAGES:
-        raise ValueError(f"the column lang holds more than {MOST_LANGUAGES} languages")
-    if not supply:
-        return LanguageModel.fit([], [])
+    places = F.sum(F.ceil(F.col("chars") / _PASSAGE_STEP)).alias("places")
 
     # Within every language, about one place in all has a rank between any two whole numbers.
-    places_of_language = F.map_from_arrays(F.lit(list(supply)), F.lit(list(supply.values())))
-    rank = uniform_draw("seed", "start") * places_of_language[F.col("lang")]
+    rank = uniform_draw("seed", "start") * F.col("places")
     length = _SHORTEST_PASSAGE * F.pow(PASSAGE_CHARS / _SHORTEST_PASSAGE, uniform_draw("rank"))
     whole, stretches = F.array("text"), F.regexp_extract_all("text", F.lit(_STRETCH), 0)
     in_stretches = F.when(F.col("chars") > _STRETCH_CHARS, stretches).otherwise(whole)
     starts = F.sequence(F.lit(1), F.length("text"), F.lit(_PASSAGE_STEP))
     sample = (
-        texts.select("lang", F.explode(in_stretches).alias("text"))
+        join_dimension(texts, texts.groupBy("lang").agg(places), ["lang"])
+        .select("lang", "places", F.explode(in_stretches).alias("text"))
         .withColumn("seed", F.xxhash64("text"))
         .withColumn("start", F.explode(starts))
         .withColumn("rank", rank)

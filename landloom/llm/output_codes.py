@@ -6,7 +6,7 @@ against a codeword counts in proportion to how often it is right for that langua
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -19,9 +19,11 @@ _LONGEST_NGRAM = 4
 _BUCKET_BITS = 17
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARS_AT_ONCE = 1 << 15
+_BLANK = np.uint32(1)
 
 _MOST_EXHAUSTIVE_LANGUAGES = 6
 _RANDOM_CODE_TRIALS = 64
+_CODEWORDS_AT_ONCE = 256
 
 _EPOCHS = 3
 _LEARNING_RATE = 0.3
@@ -42,7 +44,8 @@ class LanguageModel:
         """Learn from shuffled passages. Every eighth first serves to measure the classifiers."""
         usable = [pair for pair in zip(passages, labels) if any(map(str.isalpha, pair[0]))]
         languages = tuple(sorted({label for _, label in usable}))
-        examples = [(*_features(text), languages.index(label)) for text, label in usable]
+        numbers = {label: number for number, label in enumerate(languages)}
+        examples = [(*_features(text), numbers[label]) for text, label in usable]
         code = codewords(len(languages))
         weights = np.zeros((1 << _BUCKET_BITS, code.shape[1]), np.float32)
         squares = np.full_like(weights, 1e-3)
@@ -63,11 +66,10 @@ class LanguageModel:
     def margins(self, text: str) -> np.ndarray | None:
         """Every classifier's margin on a whole text; none if it has no letter."""
         total, ngrams = np.zeros(self.code.shape[1]), 0
-        for start in range(0, len(text), _CHARS_AT_ONCE):
-            buckets = ngram_buckets(text[start : start + _CHARS_AT_ONCE])
+        for buckets in ngram_buckets(text):
             total += np.ones(len(buckets), np.float32) @ self.weights.take(buckets, axis=0)
             ngrams += len(buckets)
-        return total * _scale(ngrams) if ngrams else None
+        return total * _scale(ngrams) if ngrams > 1 else None
 
     def decode(self, margins: np.ndarray) -> tuple[str, float, float]:
         """The nearest codeword's language, its score from 0 to 1, and its lead over the next."""
@@ -92,21 +94,34 @@ def codewords(languages: int) -> np.ndarray:
     halves = np.resize(np.float32([1, -1]), languages)
     columns = np.tile(halves[:, None], round(8 * np.log2(languages)))
     trials = (generator.permuted(columns, axis=0) for _ in range(_RANDOM_CODE_TRIALS))
-    return min(trials, key=lambda code: np.triu(code @ code.T, 1).max())
+    return min(trials, key=_closest_agreement)
 
 
-def ngram_buckets(text: str) -> np.ndarray:
-    """Hashed character n-grams of the lower-cased letters, with one blank for all between them."""
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-    is_letter = _letters().take(points)
-    if not is_letter.any():
-        return np.empty(0, np.uint32)
-    is_kept = np.concatenate([[True], is_letter[1:] | is_letter[:-1]])
-    symbols = (points * is_letter)[is_kept] + np.uint32(1)
-    hashes = [symbols * _MULTIPLIER]
-    for known in range(1, _LONGEST_NGRAM):
-        hashes.append((hashes[-1][:-1] + symbols[known:]) * _MULTIPLIER)
-    return np.concatenate(hashes) >> (32 - _BUCKET_BITS)
+def _closest_agreement(code: np.ndarray) -> float:
+    return max(
+        np.triu(code[first : first + _CODEWORDS_AT_ONCE] @ code[first:].T, 1).max()
+        for first in range(0, len(code), _CODEWORDS_AT_ONCE)
+    )
+
+
+def ngram_buckets(text: str) -> Iterator[np.ndarray]:
+    """Hashed character n-grams of the lower-cased letters, with one blank for all between them.
+
+    They come a stretch of the text at a time. Each stretch begins with the last symbols of the one
+    before it, so the cuts change no n-gram. A text without letters has one n-gram, the blank.
+    """
+    padded, symbols = f" {text.lower()} ", np.empty(0, np.uint32)
+    for start in range(0, len(padded), _CHARS_AT_ONCE):
+        points = np.frombuffer(padded[start : start + _CHARS_AT_ONCE].encode("utf-32-le"), "u4")
+        carried = symbols[1 - _LONGEST_NGRAM :]
+        symbols = np.concatenate([carried, points * _letters().take(points) + _BLANK])
+        is_letter = symbols != _BLANK
+        symbols = symbols[np.concatenate([[True], is_letter[1:] | is_letter[:-1]])]
+        hashes = [symbols * _MULTIPLIER]
+        for known in range(1, _LONGEST_NGRAM):
+            hashes.append((hashes[-1][:-1] + symbols[known:]) * _MULTIPLIER)
+        unseen = [own[max(len(carried) - known, 0) :] for known, own in enumerate(hashes)]
+        yield np.concatenate(unseen) >> (32 - _BUCKET_BITS)
 
 
 @cache
@@ -115,7 +130,7 @@ def _letters() -> np.ndarray:
 
 
 def _features(passage: str) -> tuple[np.ndarray, np.ndarray]:
-    buckets, counts = np.unique(ngram_buckets(passage), return_counts=True)
+    buckets, counts = np.unique(np.concatenate([*ngram_buckets(passage)]), return_counts=True)
     return buckets, (counts * _scale(counts.sum())).astype(np.float32)
 
 

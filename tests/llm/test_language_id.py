@@ -1,9 +1,10 @@
+import math
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from landloom.llm import language_id
+from landloom.llm import language_id, output_codes
 from landloom.llm.language_id import identify_languages, train_language_model
 from landloom.llm.output_codes import LanguageModel, codewords
 from tests.llm.corpus import CLASHING, documents, prose, records, with_clashes
@@ -54,6 +55,40 @@ def test_odd_texts_have_defined_results(spark, model):
     assert all(rows[0][name] == "extra" for name in (*CLASHING, "lead"))
 
 
+def plain_margins(model, text: str) -> np.ndarray:
+    letters = "".join(sign if sign.isalpha() else " " for sign in text.lower())
+    symbols = [1 if sign == " " else ord(sign) + 1 for sign in f" {' '.join(letters.split())} "]
+    buckets = []
+    for start in range(len(symbols)):
+        state = 0
+        for symbol in symbols[start : start + 4]:
+            state = (state + symbol) * 0x9E3779B1 % 2**32
+            buckets.append(state >> 15)
+    scale = math.sqrt(min(len(buckets), 1024)) / len(buckets)
+    return model.weights[buckets].sum(axis=0, dtype=float) * scale
+
+
+@pytest.mark.parametrize("chars_at_once", [1, 2, 7, 1 << 15])
+def test_margins_and_decoding_equal_plain_ones_wherever_cut(model, monkeypatch, chars_at_once):
+    monkeypatch.setattr(output_codes, "_CHARS_AT_ONCE", chars_at_once)
+    for number, syllables in enumerate(SYLLABLES.values()):
+        text = f"{prose(number * 9, 1, syllables)} 12, … {prose(3, 2, syllables).upper()}"
+        margins = plain_margins(model, text)
+        assert model.margins(text) == pytest.approx(margins, abs=1e-3)
+        losses = [
+            sum(r * math.log1p(math.exp(-bit * m)) for bit, r, m in zip(bits, trust, margins))
+            for bits, trust in zip(model.code, model.reliability)
+        ]
+        assert model.predict(text)[0] == model.languages[losses.index(min(losses))]
+
+
+def test_more_than_a_thousand_languages_are_learned(spark):
+    rows = [(n, chr(0x4E00 + n) * 9, f"lang{n}") for n in range(1001)]
+    learned = train_language_model(documents(spark, rows))
+    assert len(learned.languages) == 1001
+    assert np.mean([learned.predict(text[:5])[0] == lang for _, text, lang in rows]) > 0.95
+
+
 def test_wrong_bits_are_corrected_and_a_tie_has_no_lead(model):
     margins = 4.0 * model.code[2]
     margins[:3] *= -1
