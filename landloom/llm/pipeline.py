@@ -8,6 +8,8 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landloom.distributed.staging import fresh_folder
 from landloom.llm.columns import packed_row, unpacked
@@ -17,7 +19,8 @@ from landloom.llm.kd_sharding import shard_documents
 from landloom.llm.language_id import identify_languages, train_language_model
 from landloom.llm.queries import SHARD_DIMENSIONS, SHARDS
 from landloom.llm.tables import load_corpus_table
-from landloom.llm.temperature_mix import mix_sources
+from landloom.llm.temperature_mix import mix_sources, schedule_draws
+from landloom.schema import quoted
 from landloom.sources.folders import Location, OwnFolder
 from landloom.sources.tables import table_path
 
@@ -31,10 +34,14 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """Learn the languages from the labels, and drop what cannot be assigned to one of them.
 
     That is a null, empty or letterless text, or one that is ambiguous between languages, as in a
-    tie. A document needs no label of its own to stay, but if none has one, all go. Texts are read
-    whole, and repeated rows stay or go together.
+    tie. A document needs no label of its own to stay. If no language can be learned, there is
+    nothing to judge by, and all texts with a letter stay. Texts are read whole, and repeated rows
+    stay or go together.
     """
-    identified = identify_languages(docs.select(packed_row(), "text"), train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(docs.select(packed_row(), "text"), model)
     return unpacked(identified.where("NOT ambiguous"))
 
 
@@ -50,7 +57,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark anywhere in their text.
 
-    Null and empty texts stay, and repeated rows stay or go together.
+    Null and empty texts stay, and repeated rows stay or go together. Each row is judged alone, so
+    tied or null ids change nothing.
     """
     benchmark = load_corpus_table(spark, data_dir, "benchmark")
     searched = find_leaks(docs.select(packed_row(), "doc_id", "text"), benchmark)
@@ -61,17 +69,25 @@ def even_out_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Draw the same number of words in a more even mix, with a row for each draw of a document.
 
     Large sources are thinned, and documents of small ones may come twice. Null is one source.
-    Documents are drawn whole, repeated rows together, and those without words not at all.
+    Documents are drawn whole, repeated rows together, and those without words not at all. Sources
+    of equal size get equal weights, and a hash of id and text decides between documents.
     """
     return unpacked(mix_sources(docs.select(packed_row(), "doc_id", "text", "source")).draws)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add, or replace, each row's ``size``, ``shard`` and ``slot`` in 24 shards of similar bytes.
+    """Place the draws in 24 shards of similar bytes, each in the order of the mix's schedule.
 
+    Adds, or replaces, ``epoch``, ``progress``, ``size``, ``shard`` and ``slot``. Slots ascend by
+    ``progress``, so a source is read through once before any of its documents comes again.
     Every row gets a slot of its own, also with nulls, an empty or huge text, a tie or a repeat.
     """
-    return shard_documents(docs, SHARD_DIMENSIONS, shards=SHARDS)
+    scheduled = schedule_draws(docs)
+    return shard_documents(scheduled, SHARD_DIMENSIONS, shards=SHARDS, progress="progress")
+
+
+def _write_table(rows: DataFrame, path: str) -> None:
+    rows.write.parquet(path)
 
 
 def run_stages(
@@ -79,9 +95,11 @@ def run_stages(
     data_dir: str,
     stages: Sequence[tuple[str, Stage]],
     output: str | None = None,
+    write_last: Callable[[DataFrame, str], None] = _write_table,
 ) -> DataFrame:
     """Pass the folder's documents through ``stages``, each writing a new table below ``output``.
 
+    ``write_last`` may lay out the final Parquet table in its own way, such as by shard.
     A table counts once a record names it, which is written last. So after a stop, a call with the
     same ``output`` goes on at the first unfinished stage. It is refused if the names of the stages
     or the files of the documents or the benchmark have changed.
@@ -97,8 +115,9 @@ def run_stages(
         record = root / _FINISHED / str(number)
         if not record.exists():
             attempt = OwnFolder(root, f"{number}-{name}")
-            stage(spark, docs, data_dir).write.parquet(attempt.path)
-            record.create_text(attempt.name)
+            kept = stage(spark, docs, data_dir)
+            (write_last if number == len(stages) else _write_table)(kept, attempt.path)
+            record.create_text(json.dumps([attempt.name, kept.schema.jsonValue()]))
         docs = read_stage(spark, root.path, number)
     return docs
 
@@ -109,4 +128,7 @@ def read_stage(spark: SparkSession, output: str, number: int) -> DataFrame:
     record = root / _FINISHED / str(number)
     if not record.exists():
         raise FileNotFoundError(f"stage {number} has not finished in {output}")
-    return spark.read.parquet((root / record.read_text()).path)
+    folder, fields = json.loads(record.read_text())
+    schema = StructType.fromJson(fields)
+    table = spark.read.schema(schema).parquet((root / folder).path)
+    return table.select(*map(quoted, schema.names))

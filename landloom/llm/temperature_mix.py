@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landloom.distributed.joins import Dimension, join_dimension
+from landloom.distributed.ranking import number_within
 from landloom.distributed.staging import staged
 from landloom.functions.columns import evaluated_once
-from landloom.llm.columns import LARGEST_LONG, packed_row, text_or_empty, unpacked
+from landloom.llm.columns import LARGEST_LONG, packed_row, text_or_empty, uniform_draw, unpacked
 from landloom.llm.offsets import with_offsets
 from landloom.schema import require_columns
 
@@ -126,13 +127,7 @@ def mix_sources(
     give no sources and no draws.
     """
     require_columns(documents, ["doc_id", "text", "source"], "the documents")
-    if tokens is None:
-        tokens = F.regexp_count(text_or_empty(), F.lit(r"\S+"))
-    keys = [
-        F.xxhash64("source").alias("source_key"),
-        F.xxhash64(F.lit(target.seed), "doc_id", "text").alias("key"),
-        tokens.cast("bigint").alias("n_tokens"),
-    ]
+    keys = _keys(target.seed, tokens)
     outline = staged(documents.select("doc_id", "source", *keys)).where("n_tokens > 0")
     sizes = staged(outline.groupBy("source_key", "source").agg(F.sum("n_tokens").alias("tokens")))
     exponent, sources = _plan_sources(sizes, target)
@@ -152,6 +147,59 @@ def mix_sources(
     return Mix(exponent, sources.drop("source_key"), unpacked(drawn(whole), *_RESULTS), listing)
 
 
+def schedule_draws(
+    draws: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None
+) -> DataFrame:
+    """Give an ``epoch`` and a ``progress`` back to draws that were stored as plain documents.
+
+    A document's draws fall in successive epochs, and each epoch visits its source's blocks in the
+    permutation of ``mix_sources``. For a source that was drawn whole, that is the very order of the
+    mix; a thinned one has as many blocks as its draws fill. Documents are spread over their block's
+    turn, so ``progress`` is even from 0 to 1, without ties.
+
+    Every row stays, also with a null, empty or very long text, or a null id or source. Repeats of
+    a row are further draws. Columns named like the two results are replaced. No draws give no rows.
+    """
+    require_columns(draws, ["doc_id", "text", "source"], "the draws")
+    keys = _keys(target.seed, tokens)
+    outline = staged(draws.groupBy(*keys).count())
+    blocks = outline.groupBy("source_key").agg(_blocks(F.sum("n_tokens"), target.block_tokens))
+    ends = (
+        join_dimension(outline, blocks, ["source_key"])
+        .groupBy("source_key", "blocks")
+        .agg(F.max(_visit((F.col("count") - 1).cast("int"), target.seed)).alias("last_visit"))
+    )
+
+    # Repeats are interchangeable, so where they were read may part them among sorted ranges.
+    rows = draws.select(packed_row(), *keys, F.spark_partition_id().alias("piece")).drop("n_tokens")
+    repeated = Dimension.of_stored(outline.where("count > 1").select("key"))
+    again = number_within(repeated.join_onto(rows, ["key"], "semi"), ["key"], ["piece"], "draw")
+    once = repeated.join_onto(rows, ["key"], "anti").withColumn("draw", F.lit(1))
+    turn = _visit(F.col("epoch"), target.seed) + uniform_draw("key", "epoch")
+    scheduled = (
+        join_dimension(once.unionByName(again), ends, ["source_key"])
+        .withColumn("epoch", (F.col("draw") - 1).cast("int"))
+        .withColumn("progress", turn / (F.col("last_visit") + 1))
+    )
+    return unpacked(scheduled, "epoch", "progress")
+
+
+def _keys(seed: int, tokens: Column | None) -> list[Column]:
+    if tokens is None:
+        tokens = F.regexp_count(text_or_empty(), F.lit(r"\S+"))
+    return [
+        F.xxhash64("source").alias("source_key"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"),
+        tokens.cast("bigint").alias("n_tokens"),
+    ]
+
+
+def _blocks(tokens: Column, block_tokens: int) -> Column:
+    """How many ``blocks`` a source has: a power of two."""
+    bits = F.zeroifnull(F.ceil(F.log2(F.ceil(tokens / block_tokens))))
+    return F.pow(2, F.least(bits, F.lit(_MOST_BLOCK_BITS))).cast("bigint").alias("blocks")
+
+
 def _plan_sources(sizes: DataFrame, target: MixTarget) -> tuple[float, DataFrame]:
     # However many sources there are, a corpus of n tokens has under sqrt(2n) distinct sizes.
     tally = sizes.groupBy("tokens").count().toArrow().sort_by("tokens")
@@ -164,11 +212,10 @@ def _plan_sources(sizes: DataFrame, target: MixTarget) -> tuple[float, DataFrame
 
 
 def _budgets(sources: DataFrame, block_tokens: int) -> Dimension:
-    """The ``_BUDGET`` of each source that is drawn from. Its blocks number a power of two."""
-    bits = F.ceil(F.log2(F.ceil(F.col("tokens") / block_tokens)))
+    """The ``_BUDGET`` of each source that is drawn from."""
     budgets = sources.where("quota > 0").select(
         "source_key",
-        F.pow(2, F.least(bits, F.lit(_MOST_BLOCK_BITS))).cast("bigint").alias("blocks"),
+        _blocks(F.col("tokens"), block_tokens),
         F.expr("(quota - 1) div tokens").cast("int").alias("last_epoch"),
         F.expr("(quota - 1) % tokens + 1").alias("rest"),
     )

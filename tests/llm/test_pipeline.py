@@ -1,4 +1,5 @@
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from landloom.distributed.staging import staged
-from landloom.llm.pipeline import read_stage, run_stages
+from landloom.llm.kd_sharding import write_shards
+from landloom.llm.pipeline import keep_identified, read_stage, run_stages
 from tests.llm.corpus import CLASHING, DOCUMENTS, documents, prose, records, with_clashes
 from tests.support import tuples
 
@@ -47,12 +49,54 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     assert set(kept[3]) < set(kept[2]) and kept[4] == kept[3]
     placed = records(docs)
     assert len({(row["shard"], row["slot"]) for row in placed}) == len(placed)
-    assert all(row[name] == "extra" for row in placed for name in (*CLASHING, *results))
+    assert all(row[name] == "extra" for row in placed for name in (*CLASHING, "score", "leaks"))
+
+    placed.sort(key=lambda row: row["progress"])
+    for shard in range(24):
+        slots = [row["slot"] for row in placed if row["shard"] == shard]
+        assert slots == list(range(len(slots)))
+    small = [(row["epoch"], row["doc_id"]) for row in placed if row["source"] == "small"]
+    assert small == sorted(small, key=lambda draw: draw[0]) and len(set(small)) == len(small)
+
+
+def test_each_stage_alone_has_a_defined_result_for_odd_rows(spark, folder):
+    worded = [(n, prose(30, n), "aa", source) for n, source in ((None, None), (3, "tie"))]
+    worded += [(4, prose(15, 4), None, "twice")] * 2
+    wordless = [(1, None), (2, "", "aa", "tie"), (2, "", "aa", "tie")]
+    docs = with_clashes(documents(spark, worded + wordless))
+
+    def kept_by(stage):
+        rows = records(stage(spark, docs, str(folder)))
+        assert all(row[name] == "extra" for row in rows for name in CLASHING)
+        return Counter(row["doc_id"] for row in rows)
+
+    with ThreadPoolExecutor(5) as pool:
+        kept = list(pool.map(kept_by, dict(corpus_pipeline.STAGES).values()))
+    expected = [worded, worded[:-1] + wordless, worded + wordless, worded, worded + wordless]
+    assert kept == [Counter(row[0] for row in rows) for rows in expected]
+
+
+def test_an_unlabelled_corpus_stays_but_a_tie_between_languages_goes(spark, folder):
+    unlabelled = documents(spark, [(1, "some words"), (2, "12 !"), (3, None), (4, "文字")])
+    assert tuples(keep_identified(spark, unlabelled, str(folder)), "doc_id") == [(1,), (4,)]
+    rows = [(n, prose(60, n), "aa") for n in range(40)]
+    rows += [(n, prose(60, n, OTHER_LANGUAGE), "bb") for n in range(40, 80)]
+    rows += [(99, prose(2000, "both", "qy jx"), lang) for lang in ("aa", "bb")]
+    kept = keep_identified(spark, documents(spark, rows), str(folder))
+    assert tuples(kept, "doc_id") == [(n,) for n in range(80)]
+
+
+def test_the_last_stage_can_be_written_as_a_folder_per_shard(spark, folder, tmp_path):
+    placed = spark.range(6).selectExpr("int(id % 2) AS shard", "id div 2 AS slot")
+    stages = [("place", lambda *_: placed)]
+    assert tuples(run_stages(spark, str(folder), stages, tmp_path, write_shards)) == tuples(placed)
+    assert sorted(path.name for path in tmp_path.glob("1-*/shard=*")) == ["shard=0", "shard=1"]
 
 
 def test_an_empty_corpus_passes_through_every_written_stage(spark, folder, tmp_path):
     placed = corpus_pipeline.run(spark, str(folder), str(tmp_path))
-    assert placed.isEmpty() and placed.columns == [*DOCUMENTS.names, "size", "shard", "slot"]
+    added = ["epoch", "progress", "size", "shard", "slot"]
+    assert placed.isEmpty() and placed.columns == [*DOCUMENTS.names, *added]
     assert len(list(tmp_path.glob("[1-5]-*"))) == 5
 
 

@@ -1,13 +1,15 @@
+import math
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import count
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from landloom.distributed.joins import BROADCAST_SETTING
-from landloom.llm.temperature_mix import MixTarget, mix_sources, solve_exponent
-from tests.llm.corpus import CLASHING, documents, prose, records, with_clashes
+from landloom.llm.temperature_mix import MixTarget, mix_sources, schedule_draws, solve_exponent
+from tests.llm.corpus import CLASHING, as_int, documents, prose, records, spark_hash, with_clashes
 from tests.support import NOTHING_FITS, physical_plan, settings, shuffles, tuples
 
 SIZES, SOURCES = np.array([100.0, 1000.0, 20_000.0]), np.array([2.0, 1.0, 1.0])
@@ -61,6 +63,44 @@ def test_every_source_fills_its_weight_of_the_budget(mix, draws):
     assert sum(row["weight"] for row in records(mix.sources)) == pytest.approx(1)
 
 
+def plain_draws(source: str, quota: int) -> list[tuple]:
+    """A source's draws as id, epoch and visit, from walking its blocks until the quota is spent."""
+    seed, own = as_int(TARGET.seed), [row for row in ROWS if row[3] == source]
+    keyed = [(spark_hash(seed, n, text), n, len(text.split())) for n, text, *_ in own]
+    tokens = sum(length for *_, length in keyed)
+    blocks = 1 << (math.ceil(tokens / TARGET.block_tokens) - 1).bit_length()
+
+    def turn(block, epoch):
+        for step in range(2):
+            chance = spark_hash(seed, spark_hash(source), as_int(epoch), as_int(step))
+            block = (block * (chance % blocks | 1) + (chance >> 32)) % blocks
+            block ^= 0 if step else block >> 1
+        return epoch * blocks + block
+
+    drawn = []
+    for epoch in count():
+        for visit, _, n, length in sorted((turn(row[0] % blocks, epoch), *row) for row in keyed):
+            if (quota := quota - length) < 0:
+                return drawn
+            drawn.append((n, epoch, visit))
+
+
+def test_draws_equal_a_plain_walk_through_the_blocks(mix, draws):
+    for plan in records(mix.sources):
+        visits = {draw[:2]: draw[2] for draw in plain_draws(plan["source"], plan["quota"])}
+        own = [(row["doc_id"], row["epoch"]) for row in draws if row["source"] == plan["source"]]
+        assert sorted(own) == sorted(visits) and own == sorted(own, key=visits.get)
+
+
+def test_stored_draws_get_their_epochs_and_order_back(mix, draws):
+    stored = mix.draws.drop("n_tokens", "epoch", "progress")
+    restored = sorted(records(schedule_draws(stored, TARGET)), key=lambda row: row["progress"])
+    due = {(row["doc_id"], row["epoch"]): row["progress"] for row in draws}
+    assert sorted((row["doc_id"], row["epoch"]) for row in restored) == sorted(due)
+    small = [due[row["doc_id"], row["epoch"]] for row in restored if row["source"] == "xs"]
+    assert small == sorted(small) and 0 <= restored[0]["progress"] < restored[-1]["progress"] < 1
+
+
 def test_epochs_are_fresh_permutations_and_sources_interleave(draws):
     small = [(row["epoch"], row["doc_id"]) for row in draws if row["source"] == "xs"]
     first, second = ([doc_id for epoch, doc_id in small if epoch == wanted] for wanted in (0, 1))
