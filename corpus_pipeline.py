@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landloom import build_session
 from landloom.llm import pipeline
+from landloom.llm.kd_sharding import write_shards
 
 STAGES = [
     ("language_id", pipeline.keep_identified),
@@ -18,8 +19,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``, writing each result as Parquet."""
-    return pipeline.run_stages(spark, sf_dir, STAGES, output)
+    """Apply the stages to the documents in ``sf_dir``, writing each result as Parquet.
+
+    The last result has a folder per shard, whose files hold the rows in training order.
+    """
+    return pipeline.run_stages(spark, sf_dir, STAGES, output, write_shards)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
