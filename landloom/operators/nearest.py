@@ -1,15 +1,15 @@
 """Each run's most similar run in its study, found exactly and without listing pairs of runs.
 
-The distance is the sum of absolute differences over all series and years. A run's areas added up
-with a fixed sign per land class can differ between two runs by no more than that distance, so a
-few such sums serve as the run's coordinates.
+The distance is the sum of absolute differences over all series and years. It is a metric, so two
+runs' distances to a third differ by no more than their own. A run's true distances to a few *pivot*
+runs of its study therefore serve as its coordinates.
 
 1. Identical runs are paired off, and the first of them stands for the rest.
-2. A study's runs are ordered along a space-filling curve through their coordinates and cut into
-   blocks of bounded size. Most studies are a single block.
+2. A large study's runs are ordered along a space-filling curve through their coordinates and cut
+   into blocks of bounded size. Most studies are a single block, and need no pivots.
 3. A task finds each run's nearest run in its own block. Any nearer run lies within that radius.
-4. A grid join finds the other blocks that reach into the radius, and the run sends its
-   series' totals there. Its yearly areas follow only to the blocks that these cannot rule out.
+4. A grid join finds the other blocks with a run that no pivot places outside the radius, and the
+   run sends its series' totals there. Its yearly areas follow only where these rule nothing out.
 
 Nothing is capped: a block or run is skipped only when a lower bound proves it cannot win or tie.
 """
@@ -26,8 +26,8 @@ from landloom.functions.distances import ROUNDING, nearest_residents
 from landloom.functions.years import add_years, year_names, years_of
 from landloom.operators.ensemble import PLACE_AND_CLASS, with_study
 
-# Every axis can rule a block out, but only the first few span the curve and the grid.
-_AXES = tuple(f"axis_{number}" for number in range(12))
+# An axis is the distance to one pivot. All can rule a run out; the first few span curve and grid.
+_AXES = tuple(f"axis_{number}" for number in range(16))
 _GRID_AXES = _AXES[:3]
 _CELL = tuple(f"{axis}_cell" for axis in _GRID_AXES)
 _CURVE_BITS = 20
@@ -48,13 +48,14 @@ def nearest_runs(series: DataFrame, runs: DataFrame, block_runs: int = 256) -> D
     """
     years = year_names(years_of(series))
     series = checkpointed(with_study(series, runs).fillna(0.0, years))
-    areas = series.select(
+    studied = series.select(
+        "study",
         "scenario",
         F.concat_ws(" ", *PLACE_AND_CLASS).alias("series"),
         F.array(*years).alias("areas"),
     )
-    profiles = checkpointed(_profiles(series))
-    placed = _in_blocks(_originals(profiles), block_runs)
+    areas, profiles = studied.drop("study"), checkpointed(_profiles(series))
+    placed = _in_blocks(_originals(profiles), studied, block_runs)
 
     residents = areas.join(placed.select("scenario", *_BLOCK), "scenario")
     residents = residents.withColumn("radius", F.lit(float("inf")))
@@ -76,32 +77,27 @@ def nearest_runs(series: DataFrame, runs: DataFrame, block_runs: int = 256) -> D
 
 
 def _profiles(series: DataFrame) -> DataFrame:
-    """Per run: its series, total absolute area, coordinates and a 128-bit digest of its areas."""
+    """Per run: its series, total absolute area and a 128-bit digest of its areas."""
     years = years_of(series)
     size = F.col("size")
     digests = [
         F.bit_xor(F.when(size != 0, F.xxhash64(F.lit(seed), *PLACE_AND_CLASS, *year_names(years))))
         for seed in range(2)
     ]
-    coordinates = [
-        F.expr(f"sum(signum(xxhash64('{axis}', landclass)) * total) AS {axis}") for axis in _AXES
-    ]
-    sums = {"size": add_years("abs({area})", years), "total": add_years("{area}", years)}
     return (
-        series.withColumns(sums)
+        series.withColumn("size", add_years("abs({area})", years))
         .groupBy("study", "scenario")
         .agg(
             F.count("*").alias("series_count"),
             F.sum(size).alias("size"),
             F.concat_ws(":", *digests).alias("digest"),
-            *coordinates,
         )
     )
 
 
 def _originals(profiles: DataFrame) -> DataFrame:
     """The first of each set of identical runs."""
-    first = F.min(F.struct("scenario", "series_count", "size", *_AXES)).alias("first")
+    first = F.min(F.struct("scenario", "series_count", "size")).alias("first")
     return profiles.groupBy("study", "digest").agg(first).select("study", "digest", "first.*")
 
 
@@ -116,22 +112,50 @@ def _twins(profiles: DataFrame, originals: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(runs: DataFrame, block_runs: int) -> DataFrame:
-    """Add each run's ``block``, and the number of ``blocks`` in its study."""
+def _in_blocks(runs: DataFrame, areas: DataFrame, block_runs: int) -> DataFrame:
+    """Add each run's ``block``, its study's number of ``blocks`` and, if several, its axes."""
     capacity = F.least(F.floor(_BLOCK_SERIES / F.max("series_count")), F.lit(block_runs))
     studies = runs.groupBy("study").agg(
         F.ceil(F.count("*") / F.greatest(capacity, F.lit(_LEAST_BLOCK_RUNS))).alias("blocks"),
         F.count("*").alias("run_count"),
-        *_bounding_box(_GRID_AXES),
     )
     sized = checkpointed(join_dimension(runs, studies, ["study"]))
     whole = sized.where("blocks = 1").selectExpr(*runs.columns, "blocks", "0L AS block")
     large = sized.where("blocks > 1")
     if large.isEmpty():
         return whole
-    ranked = number_within(_along_curve(large), ["study"], ["curve", "scenario"], "rank")
+    large = checkpointed(_with_pivot_distances(large, areas))
+    boxed = join_dimension(large, large.groupBy("study").agg(*_bounding_box(_GRID_AXES)), ["study"])
+    ranked = number_within(_along_curve(boxed), ["study"], ["curve", "scenario"], "rank")
     block = "(rank - 1) * blocks DIV run_count AS block"
-    return checkpointed(whole.unionByName(ranked.selectExpr(*runs.columns, "blocks", block)))
+    divided = ranked.selectExpr(*runs.columns, *_AXES, "blocks", block)
+    return checkpointed(whole.unionByName(divided, allowMissingColumns=True))
+
+
+def _with_pivot_distances(runs: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add each run's distance to every pivot of its study, all from one pass over the areas.
+
+    Pivots are drawn by hash, so that they lie where the runs are and not among the failed ones. A
+    distance is the sum of both runs' sizes, less what they have in common in each shared series.
+    """
+    run = F.struct("scenario", "size")
+    chosen = (F.min_by(run, F.xxhash64(F.lit(axis), "scenario")) for axis in _AXES)
+    studies = Dimension.measure(runs.groupBy("study").agg(F.array(*chosen).alias("pivots")))
+    pivots = studies.rows.select(F.posexplode("pivots.scenario").alias("pivot", "scenario"))
+    theirs = Dimension.of_stored(pivots).join_onto(areas, ["scenario"])
+    theirs = theirs.selectExpr("study", "series", "pivot", "areas AS theirs")
+
+    yearly = "zip_with(areas, theirs, (a, b) -> abs(a) + abs(b) - abs(a - b))"
+    sums = (F.expr(f"sum(common) FILTER (WHERE pivot = {n})") for n in range(len(_AXES)))
+    shared = (
+        join_dimension(areas, theirs, ["study", "series"])
+        .withColumn("common", F.expr(f"aggregate({yearly}, 0D, (total, part) -> total + part)"))
+        .groupBy("scenario")
+        .agg(F.array(*sums).alias("common"))
+    )
+    distances = (f"size + pivots[{n}].size - nvl(common[{n}], 0)" for n in range(len(_AXES)))
+    measured = studies.join_onto(runs, ["study"]).join(shared, "scenario", "left")
+    return measured.selectExpr(*runs.columns, *distances).toDF(*runs.columns, *_AXES)
 
 
 def _along_curve(runs: DataFrame) -> DataFrame:
@@ -163,26 +187,29 @@ def _blocks_in_reach(placed: DataFrame, at_home: DataFrame) -> DataFrame:
     at most two cells per axis. Every block is entered in each grid that its study searches.
     """
     radii = at_home.selectExpr("scenario", "distance AS radius")
+    magnitude = F.col("radius") + F.col("size") + F.greatest(*_AXES)
     seekers = (
         placed.withColumnRenamed("block", "home")
         .join(radii, "scenario")
-        .withColumn("reach", F.col("radius") + ROUNDING * (F.col("radius") + F.col("size")))
+        .withColumn("reach", F.col("radius") + ROUNDING * magnitude)
         .withColumn("width", F.pow(2.0, F.ceil(F.log2(2 * F.col("reach")))))
     )
     own_cell = [F.expr(f"floor({axis} / width) AS {axis}_cell") for axis in _GRID_AXES]
     entries = (
         join_dimension(placed, seekers.select("study", "width").distinct(), ["study"])
         .groupBy(*_BLOCK, "width", *own_cell)
-        .agg(*_bounding_box(_AXES))
+        .agg(*_bounding_box(_AXES), F.collect_list(F.struct(*_AXES)).alias("residents"))
     )
     probes = seekers
     for axis, cell in zip(_GRID_AXES, _CELL):
         ends = f"floor(({axis} - reach) / width), floor(({axis} + reach) / width)"
         probes = probes.withColumn(cell, F.expr(f"explode(array_distinct(array({ends})))"))
     overlaps = (f"{axis} BETWEEN {axis}_low - reach AND {axis}_high + reach" for axis in _AXES)
+    is_in_reach = " AND ".join(f"abs({axis} - other.{axis}) <= reach" for axis in _AXES)
     return (
         join_dimension(probes, entries, ["study", "width", *_CELL])
         .where(" AND ".join(["block != home", *overlaps]))
+        .where(f"exists(residents, other -> {is_in_reach})")
         .select("scenario", "series_count", "radius", "reach", *_BLOCK)
         .distinct()
     )

@@ -45,12 +45,9 @@ def test_nearest_runs_with_ties_gaps_and_negative_areas(spark, nothing_fits, blo
     assert nearest_in_one_study(spark, areas, block_runs) == nearest_by_brute_force(areas)
 
 
-def test_runs_of_a_large_study_with_many_copies_visit_few_blocks(spark, monkeypatch):
-    draw = np.random.default_rng(1)
-    responses = draw.normal(size=(3, 8, 1)) * np.array([20, 40])
-    areas = np.round(8 * (100 + np.tensordot(draw.random((1500, 3)), responses, axes=1))) / 8
-    areas[500:1000] = areas[1200]
-
+@pytest.fixture
+def visit_counts(monkeypatch):
+    """The visits to other blocks that are made with totals, and then with yearly areas."""
     visit, counts = nearest._visit, []
 
     def counting(visits, *tables):
@@ -58,8 +55,25 @@ def test_runs_of_a_large_study_with_many_copies_visit_few_blocks(spark, monkeypa
         return visit(visits, *tables)
 
     monkeypatch.setattr(nearest, "_visit", counting)
+    return counts
+
+
+def test_runs_of_a_large_study_with_many_copies_visit_few_blocks(spark, visit_counts):
+    draw = np.random.default_rng(1)
+    responses = draw.normal(size=(3, 8, 1)) * np.array([20, 40])
+    areas = np.round(8 * (100 + np.tensordot(draw.random((1500, 3)), responses, axes=1))) / 8
+    areas[500:1000] = areas[1200]
+    assert nearest_in_one_study(spark, areas, block_runs=32) == nearest_by_brute_force(areas)
+    assert 0 < sum(visit_counts) < 3 * len(areas)
+
+
+@pytest.mark.parametrize("runs", [500, 4000])
+def test_pivots_tell_apart_runs_whose_totals_are_all_equal(spark, visit_counts, runs):
+    draw = np.random.default_rng(2)
+    moved = np.round(draw.random((runs, 3)) @ draw.normal(size=(3, 8)) * 800) / 8
+    areas = 500 + moved[:, :, None] * np.array([1, -1])
     assert nearest_in_one_study(spark, areas, block_runs=32) == nearest_by_brute_force(areas)
-    assert 0 < sum(counts) < 3 * len(areas)
+    assert 0 < visit_counts[0] < runs
 
 
 def test_lineage_of_long_chains_loops_and_a_popular_baseline(spark):
