@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +58,14 @@ class Location:
                 return found
         return None
 
+    def find(self, pattern: str) -> Iterator[str]:
+        """The paths at any depth below this folder whose last name matches a glob."""
+        levels = "/"
+        while self._files.globStatus(self._path.suffix(f"{levels}*")):
+            for entry in self._files.globStatus(self._path.suffix(levels + pattern)) or []:
+                yield entry.getPath().toString()
+            levels += "*/"
+
     def signature(self) -> list:
         """Path, size, file count and age of each match: changes when the data is replaced."""
         facts = []

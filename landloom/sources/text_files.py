@@ -1,5 +1,6 @@
 """Folders of text files as numbered lines."""
 
+import re
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,17 +12,26 @@ from landloom.sources.folders import Location
 
 _SPLIT = ("path", "split_start")
 
+# The names that Spark's readers pass over, and those among them that never hold delivered data.
+_HIDDEN = "{_*,.*,*._COPYING_}"
+_HARMLESS = re.compile(r"/(_SUCCESS|_COMPLETE|\.DS_Store|\.[^/]*\.crc)$")
+_READ_ANYWAY = re.compile(r"/_[^/]*=[^/]*$")
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` (the path below ``folder``), ``line_no`` from 1 and ``line_text`` of all files.
 
     Only a line feed ends a line. Many tasks read one large file, each numbering its own lines, and
     the counts of the splits before it turn those numbers into the file's. A byte order mark is
-    dropped, and names that begin with a dot or an underscore count as hidden.
+    dropped. Spark cannot read a file or folder whose name begins with a dot or an underscore, so
+    any such name is refused, except for markers and checksums.
     """
     root = Location(spark, folder)
     if root.is_file() or not root.exists():
         raise ValueError(f"{root.path} is not a folder")
+    hidden = (path for path in root.find(_HIDDEN) if not _READ_ANYWAY.search(path))
+    if unread := [path for path in hidden if not _HARMLESS.search(path)]:
+        raise ValueError(f"these would not be read; rename or move them: {', '.join(unread)}")
     lines = staged(
         spark.read.text(root.path, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("path"),

@@ -113,3 +113,12 @@ def test_the_command_line_reports_loads_extracts_and_splits_real_files(spark, tm
 def test_a_path_that_is_no_folder_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="not a folder"):
         ingest_folder(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
+
+
+def test_files_that_spark_would_pass_over_are_refused_by_name(spark, tmp_path):
+    files = {"a.csv": "a\n", "_SUCCESS": "", "_day=1/b.csv": "b\n", "deep/.DS_Store": ""}
+    records = ingest_folder(spark, write_files(tmp_path / "fine", files), str(tmp_path / "out"))
+    assert tuples(records, "file_name") == [("_day=1/b.csv",), ("a.csv",)]
+    hidden = {"_b.csv": "b\n", "_late/c.csv": "c\n", "deep/er/.d.csv": "d\n"}
+    with pytest.raises(ValueError, match=r"in/_b\.csv, .*in/_late, .*in/deep/er/\.d\.csv$"):
+        ingest_folder(spark, write_files(tmp_path / "in", files | hidden), str(tmp_path / "out"))
