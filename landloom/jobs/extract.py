@@ -14,10 +14,7 @@ from landloom.distributed.staging import checkpointed, run_together, shuffle_par
 from landloom.functions.labels import STANDARD_GRAMMAR, LabelGrammar
 from landloom.functions.years import ascending_years, year_names
 from landloom.operators.extraction import (
-    RAW_SERIES_KEY,
     drop_unmapped,
-    identify,
-    pivot_years,
     project_identified,
     project_series,
     raw_series,
@@ -27,9 +24,9 @@ from landloom.operators.extraction import (
 from landloom.operators.lookups import Lookups
 from landloom.operators.provenance import (
     MADE_FROM,
+    fingerprinted_series,
     run_fingerprint,
     run_fingerprints,
-    series_fingerprint,
 )
 from landloom.operators.revisions import newest
 from landloom.schema import MODEL_YEARS, SUBREGION, quoted
@@ -155,8 +152,7 @@ def extract_runs(
         rows = join_dimension(rows, finished_runs(spark, output), ["scenario"], "anti")
 
     # One pass over the export gives the sums, the list of runs and their fingerprints.
-    raw = pivot_years(rows, ["scenario", *RAW_SERIES_KEY], years, series_fingerprint())
-    series = checkpointed(identify(raw, lookups, grammar))
+    series = checkpointed(fingerprinted_series(rows, lookups, years, grammar))
     is_listed = F.coalesce(*year_names(years)).isNotNull()
     bad_label = F.when(is_listed & F.col("glu_name").isNull(), F.struct("land_allocation"))
     run_count, culprit = series.agg(F.count_distinct("scenario"), F.min(bad_label)).first()

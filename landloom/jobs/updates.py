@@ -13,13 +13,14 @@ from landloom.distributed.joins import Dimension
 from landloom.distributed.staging import checkpointed
 from landloom.functions.years import year_names, years_of
 from landloom.jobs.extract import extract_runs
-from landloom.operators.extraction import extract_land
+from landloom.operators.extraction import extract_land, project_identified
 from landloom.operators.lookups import Lookups
 from landloom.operators.provenance import (
     MADE_FROM,
     fingerprint,
+    fingerprinted_series,
     part_fingerprints,
-    run_fingerprints,
+    run_fingerprint,
 )
 from landloom.operators.replays import received_by
 from landloom.operators.resurveys import merge_cover_updates, resplit_rows, share_changes
@@ -72,27 +73,31 @@ def refresh_revised_runs(
     spark = allocations.sparkSession
     folder = Location(spark, f"{output}/runs")
     revisions = valid_revisions(revisions)
-    exported = checkpointed(run_fingerprints(allocations, lookups))
+    is_first_call = not folder.is_complete()
+    series = fingerprinted_series(allocations, lookups, MODEL_YEARS)
+    if is_first_call:
+        series = checkpointed(series)
+    exported = checkpointed(series.groupBy("scenario").agg(run_fingerprint()))
 
-    def with_origins(rows: DataFrame, origins: DataFrame) -> DataFrame:
+    def with_origins(projected: DataFrame, origins: DataFrame) -> DataFrame:
         """Each folder also gets a row without a class, which says what the folder was made from.
 
         So a run is emptied, too, when its rows are all gone.
         """
-        projected = extract_land(rows, lookups, MODEL_YEARS, ["scenario"])
         return projected.unionByName(origins, allowMissingColumns=True)
 
+    listed = series.dropna("all", subset=year_names(MODEL_YEARS))
     origins = exported.withColumn(_REVISED_BY, F.lit(None).cast("bigint"))
-    unrevised = with_origins(allocations, origins)
+    unrevised = with_origins(project_identified(listed, MODEL_YEARS, ["scenario"]), origins)
 
     def stored() -> DataFrame:
         return spark.read.schema(unrevised.schema).parquet(folder.path, recursiveFileLookup=True)
 
-    if folder.is_complete():
-        origins = stored().where("landclass IS NULL")
-    else:
+    if is_first_call:
         write_table_by_run(unrevised, folder.path, PROJECTED_KEY)
         folder.mark_complete()
+    else:
+        origins = stored().where("landclass IS NULL")
 
     feeds = revisions.groupBy("scenario").agg(fingerprint(*revisions.columns).alias(_REVISED_BY))
     origin = F.struct(MADE_FROM, _REVISED_BY)
@@ -100,7 +105,8 @@ def refresh_revised_runs(
     runs = checkpointed(exported.join(feeds, "scenario", "full").join(written, "scenario", "full"))
     outdated = Dimension.of_stored(runs.where(~origin.eqNullSafe(F.col("written"))).drop("written"))
     own = (outdated.join_onto(rows, ["scenario"], "semi") for rows in (allocations, revisions))
-    fresh = checkpointed(with_origins(merge_revisions(*own), outdated.rows))
+    revised = extract_land(merge_revisions(*own), lookups, MODEL_YEARS, ["scenario"])
+    fresh = checkpointed(with_origins(revised, outdated.rows))
     write_table_by_run(fresh, folder.path, PROJECTED_KEY, keep_other_runs=True)
 
     flags = runs.select("scenario", F.isnotnull(_REVISED_BY).alias("refreshed"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landloom.functions.columns import as_column
 from landloom.functions.labels import STANDARD_GRAMMAR, LabelGrammar
-from landloom.operators.extraction import RAW_SERIES_KEY, identify
+from landloom.operators.extraction import RAW_SERIES_KEY, identify, pivot_years
 from landloom.operators.lookups import Lookups
 from landloom.schema import SUBREGION
 
@@ -32,6 +32,17 @@ def run_fingerprint() -> Column:
     return fingerprint(*RAW_SERIES_KEY, *SUBREGION, MADE_FROM)
 
 
+def fingerprinted_series(
+    allocations: DataFrame,
+    lookups: Lookups,
+    years: Sequence[int],
+    grammar: LabelGrammar = STANDARD_GRAMMAR,
+) -> DataFrame:
+    """From one pass, each run's identified series with their sums in ``years`` and fingerprints."""
+    series = pivot_years(allocations, ["scenario", *RAW_SERIES_KEY], years, series_fingerprint())
+    return identify(series, lookups, grammar)
+
+
 def run_fingerprints(
     allocations: DataFrame, lookups: Lookups, grammar: LabelGrammar = STANDARD_GRAMMAR
 ) -> DataFrame:

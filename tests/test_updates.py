@@ -4,7 +4,7 @@ from landloom.operators.allocation_audits import repeated_keys
 from landloom.operators.resurveys import merge_cover_updates
 from landloom.operators.revisions import merge_revisions, revision_history
 from landloom.plans import updates
-from landloom.plans.inputs import BARREN, BARREN_CLASSES, load_projected_by
+from landloom.plans.inputs import BARREN, BARREN_CLASSES, load_lookups, load_projected_by
 from landloom.sources.stored import StoredTable
 from landloom.sources.tables import load_table, with_bare_years
 from tests.support import assert_same_rows, at, data_files, shuffled_rows, table, tuples
@@ -83,6 +83,20 @@ def test_a_refresh_rewrites_only_revised_runs(spark, tmp_path):
     assert data_files(calm) == untouched
 
 
+def test_a_first_refresh_reads_the_export_only_twice(spark, odd_dir, tmp_path):
+    exported, read = load_table(spark, odd_dir, "allocations"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    feed = load_table(spark, odd_dir, "allocation_revisions")
+    watched = exported.mapInArrow(counted, exported.schema)
+    refresh_revised_runs(watched, load_lookups(spark, odd_dir), feed, str(tmp_path)).count()
+    assert read.value == 2 * exported.count()
+
+
 def test_a_refresh_follows_new_runs_changed_rows_and_corrected_lookups(spark, tmp_path):
     def refresh(areas, south):
         rows = [
