@@ -26,7 +26,8 @@ def newest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Dat
     return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
 
 
-def _flaw() -> Column:
+def revision_flaw() -> Column:
+    """Why a revision cannot be applied; null for a valid one."""
     kind_known = F.coalesce(F.col("change_kind").isin(SET, DELETE), F.lit(False))
     key_has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in ALLOCATION_KEY))
     return F.when(key_has_null, "null_in_key").when(~kind_known, "unknown_change_kind")
@@ -34,14 +35,14 @@ def _flaw() -> Column:
 
 def valid_revisions(revisions: DataFrame) -> DataFrame:
     """The revisions that set or delete a complete key."""
-    return revisions.where(_flaw().isNull()).select(
+    return revisions.where(revision_flaw().isNull()).select(
         *ALLOCATION_KEY, "revision_id", "change_kind", "value", "units", "revised_at"
     )
 
 
 def invalid_revisions(revisions: DataFrame) -> DataFrame:
     """All other revisions, with the ``reason`` why they cannot be applied."""
-    return revisions.withColumn("reason", _flaw()).dropna(subset=["reason"])
+    return revisions.withColumn("reason", revision_flaw()).dropna(subset=["reason"])
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landloom.distributed.staging import fresh_folder, shuffle_partitions
 from landloom.plans.inputs import BARREN, BARREN_CLASSES, load_lookups
-from landloom.sources.arrivals import replay_table
+from landloom.sources.arrivals import replay_as_received, replay_table
 from landloom.sources.folders import Location
 from landloom.sources.tables import load_table, table_path, with_bare_years
+from landloom.streaming.coincidences import start_revisions_near_surveys
 from landloom.streaming.projections import start_extraction, start_split
+from landloom.streaming.releases import release_log, start_quiet_runs
 from landloom.streaming.resurveys import start_daily_progress, start_observed_fractions
 from landloom.streaming.revisions import (
     bursts_table,
@@ -78,12 +80,36 @@ def stream_revision_bursts(
     return bursts_table(job).read()
 
 
+def stream_quiet_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Extract a run again whenever its corrections stop arriving, and log each release."""
+    feed = "allocation_revisions"
+    job = _sized_job(spark, data_dir, output, feed)
+    static = load_table(spark, data_dir, "allocations"), load_lookups(spark, data_dir)
+    for arrived in replay_as_received(spark, data_dir, feed, f"{job.output}/arrivals"):
+        await_all(start_quiet_runs(job, arrived, *static))
+    return release_log(job)
+
+
+def stream_revisions_near_surveys(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Count per subregion the corrections made within a day of a resurvey there."""
+    job, revisions = _replay(spark, data_dir, output, "allocation_revisions", "cover_updates")
+    updates = replay_table(spark, data_dir, "cover_updates", f"{job.output}/survey_arrivals")
+    await_all(start_revisions_near_surveys(job, revisions, updates, load_lookups(spark, data_dir)))
+    return job.table("counts").read()
+
+
 def _replay(
     spark: SparkSession, data_dir: str, output: str | None, feed: str, *seeds: str
 ) -> tuple[StreamJob, DataFrame]:
     """The feed as a stream, and a job sized for it and for the tables that seed its state."""
-    output = output or fresh_folder(spark, f"stream_{feed}")
-    size = sum(Location(spark, table_path(data_dir, name)).size() for name in (feed, *seeds))
+    job = _sized_job(spark, data_dir, output, feed, *seeds)
+    return job, replay_table(spark, data_dir, feed, f"{job.output}/arrivals")
+
+
+def _sized_job(spark: SparkSession, data_dir: str, output: str | None, *tables: str) -> StreamJob:
+    output = output or fresh_folder(spark, f"stream_{tables[0]}")
+    size = sum(Location(spark, table_path(data_dir, name)).size() for name in tables)
     needed = min(math.ceil(size / _PARTITION_BYTES), shuffle_partitions(spark))
-    job = StreamJob(spark, output, partitions=max(needed, _LEAST_PARTITIONS))
-    return job, replay_table(spark, data_dir, feed, f"{output}/arrivals")
+    return StreamJob(spark, output, partitions=max(needed, _LEAST_PARTITIONS))

@@ -1,9 +1,9 @@
 """The final results of the streaming jobs in DuckDB SQL, as if each feed arrived at once."""
 
 from landloom.plans.extraction_sql import EXTRACT_LAND
-from landloom.plans.inputs_sql import shares
+from landloom.plans.inputs_sql import KEPT, MAPPED, area_sum, shares
 from landloom.plans.splitting_sql import BARREN_ROWS, split_columns
-from landloom.plans.updates_sql import KEY, LATEST_REVISIONS, MERGE_COVER_UPDATES
+from landloom.plans.updates_sql import KEY, LATEST_REVISIONS, MERGE_COVER_UPDATES, VALID_REVISIONS
 
 STREAM_EXTRACT_LAND = EXTRACT_LAND
 
@@ -43,3 +43,45 @@ STREAM_REVISION_BURSTS = """
         count(*) AS revision_count, count(*) FILTER (change_kind = 'delete') AS delete_count
     FROM numbered GROUP BY scenario, burst
 """
+
+STREAM_QUIET_RUNS = f"""
+    WITH valid AS {VALID_REVISIONS}, releases AS (
+        SELECT *, lag(quiet_at) OVER (PARTITION BY scenario ORDER BY quiet_at) AS previous_at
+        FROM (SELECT DISTINCT scenario, received_at + INTERVAL 30 MINUTE AS quiet_at FROM valid) due
+        WHERE quiet_at < (SELECT max(received_at) FROM allocation_revisions) AND NOT EXISTS (
+            FROM valid WHERE scenario = due.scenario
+                AND received_at > quiet_at - INTERVAL 30 MINUTE AND received_at <= quiet_at
+        )
+    ), known AS (
+        SELECT * FROM releases JOIN valid USING (scenario) WHERE received_at <= quiet_at
+    ), merged AS (
+        SELECT quiet_at, {KEY}, value, units
+        FROM (FROM releases JOIN allocations USING (scenario))
+        ANTI JOIN known USING (quiet_at, {KEY})
+        UNION ALL
+        SELECT quiet_at, {KEY}, value, units FROM known
+        QUALIFY change_kind = 'set' AND 1 = row_number()
+            OVER (PARTITION BY quiet_at, {KEY} ORDER BY revised_at DESC, revision_id DESC)
+    ), sizes AS (
+        WITH allocations AS (SELECT * FROM merged)
+        SELECT scenario, quiet_at, count(DISTINCT (region, glu_name, landclass)) AS row_count,
+            {area_sum("value")} AS total_area
+        FROM {KEPT} GROUP BY ALL
+    )
+    SELECT scenario, quiet_at, count(*) AS revision_count,
+        count(*) FILTER (revised_at <= previous_at) AS late_count,
+        coalesce(max(row_count), 0) AS row_count, coalesce(max(total_area), 0) AS total_area
+    FROM known LEFT JOIN sizes USING (scenario, quiet_at)
+    WHERE previous_at IS NULL OR received_at > previous_at GROUP BY scenario, quiet_at
+"""
+
+STREAM_REVISIONS_NEAR_SURVEYS = f"""
+    WITH allocations AS {VALID_REVISIONS}
+    SELECT r.region_id, r.metric_id, count(DISTINCT revision_id) AS revision_count,
+        count(DISTINCT revision_id) FILTER (update_id IS NOT NULL) AS near_revisions,
+        count(DISTINCT update_id) AS near_updates
+    FROM {MAPPED} r LEFT JOIN cover_updates u
+        ON u.region_id = r.region_id AND u.basin_id = r.metric_id
+        AND observed_at BETWEEN revised_at - INTERVAL 24 HOUR AND revised_at + INTERVAL 24 HOUR
+    GROUP BY ALL
+"""

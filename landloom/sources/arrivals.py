@@ -2,13 +2,17 @@
 
 import json
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landloom.sources.folders import Location
+from landloom.sources.folders import Location, OwnFolder
 from landloom.sources.outputs import replacing
 from landloom.sources.tables import load_table, table_path, table_schema
 
+_ALL_FILES = 2**31 - 1
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
@@ -30,12 +34,7 @@ def replay_table(
     """
     rows = load_table(spark, data_dir, table)
     source, copy = Location(spark, table_path(data_dir, table)), Location(spark, spool)
-    origin = json.dumps(source.signature() if source.is_file() else source.uri())
-    if not (copy.parent() / f"_{copy.name}.source").keeps_text(origin):
-        raise ValueError(
-            f"{source.path} is not the table with which {copy.parent().path} was begun; "
-            "use a new output, or keep the table as a folder to which files are only added"
-        )
+    _tie_to_source(copy, source, source.signature() if source.is_file() else source.uri())
     if not source.is_file():
         files = len(rows.inputFiles())
         return read_arrivals(spark, source.path, table, math.ceil(files / batches))
@@ -46,3 +45,38 @@ def replay_table(
         copy.mark_complete()
     pieces = sum(name.endswith(".parquet") for name in copy.names())
     return read_arrivals(spark, spool, table, math.ceil(pieces / batches))
+
+
+def replay_as_received(
+    spark: SparkSession, data_dir: str, table: str, spool: str, instalments: int = 3
+) -> Iterator[DataFrame]:
+    """Let a stored feed arrive in ``spool`` in the order of its ``received_at``, for a backfill.
+
+    Yields the stream after each instalment, and the job must catch up before it takes the next. A
+    later call goes on at the first instalment that is missing. A changed table is refused.
+    """
+    rows, copy = load_table(spark, data_dir, table), Location(spark, spool)
+    source = Location(spark, table_path(data_dir, table))
+    _tie_to_source(copy, source, source.signature())
+    received, record = F.unix_micros("received_at"), copy / "_cuts.json"
+    if not record.exists():
+        quantiles = F.percentile_approx(received, [n / instalments for n in range(instalments)])
+        record.create_text(json.dumps((rows.agg(quantiles).first()[0] or [])[1:]))
+    cuts = json.loads(record.read_text())
+    passed = sum(((received > cut).cast("int") for cut in cuts), F.lit(0))
+
+    pieces = {number: copy / f"instalment-{number}" for number in range(len(cuts) + 1)}
+    missing = {number: piece for number, piece in pieces.items() if not piece.is_complete()}
+    # A restarted stream acts on its watermark only when a file arrives, if only an empty one.
+    for number, piece in (missing or {len(pieces): OwnFolder(copy, "instalment")}).items():
+        replacing(rows.where(passed == number), piece.path).parquet(piece.path)
+        piece.mark_complete()
+        yield read_arrivals(spark, f"{spool}/instalment-*", table, _ALL_FILES)
+
+
+def _tie_to_source(copy: Location, source: Location, origin: object) -> None:
+    if not (copy.parent() / f"_{copy.name}.source").keeps_text(json.dumps(origin)):
+        raise ValueError(
+            f"{source.path} is not the table with which {copy.parent().path} was begun; "
+            "use a new output, or keep the table as a folder to which files are only added"
+        )

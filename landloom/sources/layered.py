@@ -26,6 +26,9 @@ class LayeredTable:
         """The current rows. ``narrow`` may pick out whole keys before they are resolved."""
         return self._resolve(narrow(self._layers.read()))
 
+    def exists(self) -> bool:
+        return self._layers.exists()
+
     def has_batch(self, batch_id: int) -> bool:
         return self._layers.has_batch(batch_id)
 

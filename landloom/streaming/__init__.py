@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored results current while feeds arrive.
 
-No row is ever too late in these feeds, so there are no watermarks and state lives in RocksDB, off
-the heap. Each job keeps its checkpoint beside its results: started again with the same ``output``,
-it resumes, and a batch that is replayed after a stop is recognised and not applied twice.
+No row is ever too late in these feeds, so a watermark only ever says when something falls due, and
+state lives in RocksDB, off the heap. Each job keeps its checkpoint beside its results: started
+again with the same ``output``, it resumes, and a batch that is replayed after a stop is recognised
+and not applied twice.
 """
