@@ -2,6 +2,7 @@
 
 from landloom.jobs.extract import UndecodableLabelError, extract, extract_runs, finished_runs
 from landloom.jobs.intake import ingest_folder
+from landloom.jobs.publish import publish_runs, published_runs
 from landloom.jobs.split import extract_then_split, fractions, split
 from landloom.operators.extraction import extract_land
 from landloom.operators.lookups import Lookups
@@ -24,6 +25,8 @@ __all__ = [
     "fractions",
     "ingest_folder",
     "observed_fractions",
+    "publish_runs",
+    "published_runs",
     "split",
     "split_landclass",
 ]

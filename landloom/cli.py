@@ -15,6 +15,7 @@ from landloom.jobs.intake import (
     report_ingested,
     split_ingested,
 )
+from landloom.jobs.publish import publish_runs
 from landloom.jobs.split import extract_then_split, fractions, split
 from landloom.plans.catalogue import all_queries
 from landloom.schema import MODEL_YEARS
@@ -78,16 +79,18 @@ def _parser() -> argparse.ArgumentParser:
     splitting.add_argument("--output", required=True)
 
     both = command("prepare", extract_then_split, _extraction_options(), _share_options())
-    both.add_argument("--target", required=True)
+    publish = command("publish", publish_runs, _extraction_options(), _share_options())
+    for options in (both, publish):
+        options.add_argument("--target", required=True)
     for options in (single, both):
         options.add_argument(
             "--keep-empty-years", action="store_true", help="give years without rows a column of 0"
         )
     for options in (single, per_run, both):
         options.add_argument("--strict", action="store_true", help="stop at an undecodable label")
-    for options in (shares, splitting, both):
+    for options in (shares, splitting, both, publish):
         options.add_argument("--observed", required=True, help="observed cover, Parquet or CSV")
-    for options in (single, per_run, shares, splitting, both):
+    for options in (single, per_run, shares, splitting, both, publish):
         options.add_argument(
             "--line-breaks", action="store_true", help="quoted CSV fields may span lines"
         )

@@ -1,10 +1,11 @@
-"""Queries that restate the archived projections."""
+"""Queries that restate the archived projections and the runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.distributed.staging import fresh_folder
 from landloom.operators import projections
-from landloom.plans.inputs import load_projected_by
+from landloom.operators.harmonisation import harmonise
+from landloom.plans.inputs import load_projected_by, load_series
 from landloom.sources.outputs import write_table
 from landloom.sources.tables import load_projected, load_table
 
@@ -36,3 +37,13 @@ def basin_to_aez_projection(
 def interpolate_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-year projections expanded to yearly values, for models that step annually."""
     return projections.interpolate_annual(load_projected(spark, data_dir))
+
+
+def harmonise_to_observed(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store every run shifted to start from the observed mix of land in each subregion."""
+    output = output or fresh_folder(spark, "harmonise_to_observed")
+    class_map, observed = (load_table(spark, data_dir, n) for n in ("class_map", "observed_cover"))
+    harmonised = harmonise(load_series(spark, data_dir), class_map, observed)
+    return write_table(harmonised, f"{output}/harmonised")

@@ -1,6 +1,16 @@
 """The results of the queries on archived projections in DuckDB SQL."""
 
-from landloom.plans.inputs_sql import PROJECTED_AREAS, area_sum, known, or_zero, per_year
+from landloom.plans.inputs_sql import (
+    COVER_AREAS,
+    PROJECTED_AREAS,
+    area_sum,
+    cell_classes,
+    known,
+    listed,
+    or_zero,
+    per_year,
+)
+from landloom.schema import COVER_CLASSES
 
 PROJECTED_TO_LONG = f"SELECT * FROM {PROJECTED_AREAS} WHERE area IS NOT NULL"
 
@@ -39,3 +49,36 @@ INTERPOLATE_ANNUAL = f"""
     ASOF LEFT JOIN points a ON a.row_id = y.row_id AND y.year >= a.year
     ASOF LEFT JOIN points b ON b.row_id = y.row_id AND y.year <= b.year
 """
+
+HARMONISE_TO_OBSERVED = f"""
+    WITH sums AS (
+        SELECT scenario, region_id, metric_id, year, cover_class, sum(area) AS area
+        FROM {COVER_AREAS} WHERE cover_class IN ({listed(COVER_CLASSES)}) GROUP BY ALL
+    ), model AS (
+        SELECT scenario, region_id, metric_id, year, cover_class,
+            greatest(coalesce(area, 0), 0) AS model_area,
+            sum(model_area) OVER (PARTITION BY scenario, region_id, metric_id, year) AS total
+        FROM (
+            SELECT DISTINCT scenario, region_id, metric_id, year,
+                unnest([{listed(COVER_CLASSES)}]) AS cover_class
+            FROM sums
+        ) LEFT JOIN sums USING (scenario, region_id, metric_id, year, cover_class)
+    ), seen AS (
+        SELECT region_id, basin_id AS metric_id, cover_class, sum(if(km2 > 0, km2, 0)) AS part,
+            part / nullif(sum(part) OVER (PARTITION BY region_id, basin_id), 0) AS share
+        FROM {cell_classes()} GROUP BY region_id, basin_id, cover_class
+    ), shifted AS (
+        SELECT *, greatest(model_area + shift, 0) AS moved,
+            sum(moved) OVER (PARTITION BY scenario, region_id, metric_id, year) AS moved_total
+        FROM model LEFT JOIN (
+            SELECT scenario, region_id, metric_id, cover_class, share * total - model_area AS shift
+            FROM model JOIN seen USING (region_id, metric_id, cover_class)
+            WHERE year = 2010 AND total > 0
+        ) USING (scenario, region_id, metric_id, cover_class)
+    )
+    SELECT scenario, region_id, metric_id, year, cover_class, model_area,
+        CASE WHEN shift IS NULL THEN model_area
+             WHEN moved_total > 0 THEN moved * total / moved_total ELSE 0 END AS area,
+        shift IS NOT NULL AS is_harmonised
+    FROM shifted
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landloom.distributed.staging import fresh_folder
 from landloom.jobs import updates as jobs
+from landloom.jobs.publish import publish_runs
 from landloom.operators import replays, resurveys, revisions
 from landloom.plans.inputs import BARREN, BARREN_CLASSES, load_lookups, load_projected_by
 from landloom.sources.outputs import write_table
@@ -99,6 +100,24 @@ def explain_delivery_changes(
     )
 
 
+def publish_run_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each run as one finished CSV file, with all corrections and resurveys applied."""
+    allocations, corrections, observed, updates = (
+        load_table(spark, data_dir, name)
+        for name in ("allocations", "allocation_revisions", "observed_cover", "cover_updates")
+    )
+    cells = observed.select("cell_id", "region_id", "basin_id", *BARREN_CLASSES)
+    return publish_runs(
+        spark,
+        revisions.merge_revisions(allocations, corrections),
+        *load_lookups(spark, data_dir),
+        resurveys.merge_cover_updates(cells, updates),
+        BARREN,
+        BARREN_CLASSES,
+        output or fresh_folder(spark, "publish_run_files"),
+    )
+
+
 def cover_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How resurveyed cells moved from one dominant cover class to another, per region."""
     return resurveys.cover_transitions(

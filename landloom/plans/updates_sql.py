@@ -139,6 +139,17 @@ EXPLAIN_DELIVERY_CHANGES = f"""
     WHERE abs(old_area - new_area) > 1e-6 OR (old_area IS NULL) != (new_area IS NULL)
 """
 
+# The manifest of the published files without their names, which are new in every delivery.
+PUBLISHED_TOTALS = f"""
+    WITH runs AS ({_extracted(MERGE_ALLOCATION_REVISIONS)}), cells AS ({MERGE_COVER_UPDATES})
+    SELECT scenario, count(*) FILTER (year = 2010) AS row_count,
+        count(*) FILTER (year = 2010 AND source_class = 'RockIceDesert') AS split_rows,
+        count(*) FILTER (year = 2010 AND area IS NULL) AS unobserved_rows,
+        count(DISTINCT (region_id, metric_id)) AS subregion_count,
+        coalesce(sum(area), 0) AS total_area
+    FROM {_delivered("runs", "cells", "area")} GROUP BY scenario
+"""
+
 COVER_TRANSITIONS = f"""
     WITH latest AS {LATEST_UPDATES}
     SELECT o.region_id, coalesce(earlier.cover_class, 'none') AS from_class,

@@ -7,6 +7,7 @@ in the requested order. Missing values are empty fields, and text is never trimm
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landloom.sources.folders import Location
@@ -82,6 +83,30 @@ def write_arranged_csv(rows: DataFrame, path: str, keep_other_runs: bool = False
     _csv_writer(rows, path, keep_other_runs).partitionBy(RUN_FOLDER).csv(path)
 
 
+def write_numbered_csv(rows: DataFrame, path: str, wave: int) -> None:
+    """Write each partition as one file, whose name holds its number and the ``wave``.
+
+    Wave 0 replaces earlier output, and later waves add to it.
+    """
+    writer = rows.write.mode("append").options(**_DIALECT) if wave else _csv_writer(rows, path)
+    named = writer.option("mapreduce.output.basename", f"run-{wave}")
+    named.option("maxRecordsPerFile", 0).csv(path, compression="none")
+
+
+def write_no_files(spark: SparkSession, path: str) -> None:
+    """Replace earlier output by an empty folder. Only a partitioned write leaves no empty file."""
+    _csv_writer(spark.range(0).withColumn("part", F.lit(0)), path).partitionBy("part").csv(path)
+
+
+def numbered_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Each ``file_name`` of ``write_numbered_csv`` with its ``wave``, ``file`` and ``records``."""
+    files = read_csv(spark, path, schema).select("_metadata.file_name").groupBy("file_name")
+    parts = F.split("file_name", "-")
+    return files.agg(F.count("*").alias("records")).withColumns(
+        {"wave": parts[1].cast("int"), "file": parts[2].cast("int")}
+    )
+
+
 def write_csv_lines(lines: DataFrame, path: str, folder_column: str) -> None:
     """Write one column of finished CSV text as it is, in a folder per value of the other."""
     replacing(lines, path).partitionBy(folder_column).text(path)

@@ -26,6 +26,7 @@ NOT_STATED_IN_SQL = {
     "discover_loss_drivers",
     "emulate_forest_change",
     "predict_missing_aez",
+    "publish_run_files",
     "recover_cell_subregions",
     "recovered_fractions_basin",
     "sampled_cover_shares",
@@ -37,6 +38,7 @@ SIZE_DEPENDENT = [
     "delta_from_parent_run",
     "ensemble_spread",
     "extract_land_per_run",
+    "harmonise_to_observed",
     "load_projected_files",
     "merge_allocation_revisions",
     "nearest_run",
@@ -44,6 +46,8 @@ SIZE_DEPENDENT = [
     "outlier_areas",
     "split_by_rules",
     "split_conserving_area",
+    "stream_quiet_runs",
+    "stream_revisions_near_surveys",
     "stream_split_landclass",
     "unmapped_names",
 ]
