@@ -79,6 +79,8 @@ class Meetings:
             visits = join_dimension(visits, merged, ["core"], "left").select(
                 "node", "size", "leader", "traits", F.coalesce("label", "core").alias("core")
             )
+        if largest > self.block_nodes:
+            visits = self._with_aloof_passive(visits)
         settled = F.when(F.col("core") == F.col("main"), SETTLED).otherwise(0)
         seats = self._all_seats(visits.withColumn("traits", F.col("traits") + settled))
         return reduce(DataFrame.union, found, staged(self._links(seats, True, "core")))
@@ -127,6 +129,25 @@ class Meetings:
         seats = guests.union(hosts.select(*seat, F.explode(tiles))).toDF(*seat, "block")
         return seats.withColumns({"low_block": F.col("block"), "high_block": F.col("block")})
 
+    def _with_aloof_passive(self, visits: DataFrame) -> DataFrame:
+        """Mark the sets in a crowd that have too many shingles of their own to be the smaller one.
+
+        Pages of one template, each with its own insertions, form a crowd that no trial contracts.
+        """
+        in_crowd = F.col("outside") > self.block_nodes
+        private = (
+            self.sets.join(visits.where(in_crowd), "node", "semi")
+            .select("node", F.explode("shingles").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+            .where("holders = 1")
+            .groupBy("node")
+            .agg(F.count("*").alias("private"))
+        )
+        is_aloof = in_crowd & ~self.similarity.smaller_can_spare(F.col("private"), F.col("size"))
+        traits = F.when(is_aloof, PASSIVE).otherwise(F.col("traits"))
+        return staged(visits.join(private, "node", "left").withColumn("traits", traits))
+
     def _all_seats(self, visits: DataFrame) -> DataFrame:
         """Seat the visitors so that any two without a trait in common share one tile."""
         by_traits = [F.sum(F.when(F.col("traits") == n, F.col("blocks"))) for n in range(_TRAITS)]

@@ -53,6 +53,15 @@ def test_a_crowd_of_near_copies_becomes_one_group(spark):
     assert tuples(found) == [(number, 57, 0, number == 0) for number in range(3000)]
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, seated):
+    template = prose(100, "template")
+    rows = [(n, f"{template} page{n} {prose(11, n)}") for n in range(1500)]
+    rows += [(1500, f"{rows[7][1]} more"), (1501, f"{template} page9 {prose(5, 9)}")]
+    found = minhash_groups(documents(spark, rows), Forest(TRIPLES, leaf_sets=16))
+    assert tuples(found) == expected_groups(rows, TRIPLES)
+    assert seated.value < 40 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(50, 1)
     rows = [(3, text), (2, text + " end"), (2, text + " end"), (None, text), (4, None), (4, None)]

@@ -4,7 +4,6 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from landloom.llm import meetings
 from landloom.llm.components import connected_components
 from landloom.llm.jaccard_join import drop_near_duplicates, similar_documents
 from landloom.llm.shingle_sets import Similarity, shingle_set
@@ -93,18 +92,7 @@ def loose_group(spark, size: int):
     return documents(spark, [(n, " ".join(edited(original, 3, chance))) for n in range(size)])
 
 
-def test_the_sets_sent_to_tiles_grow_no_faster_than_a_loose_group(spark, monkeypatch):
-    seated = spark.sparkContext.accumulator(0)
-
-    def counting(function):
-        def counted(tile, *arguments):
-            seated.add(len(tile))
-            return function(tile, *arguments)
-
-        return counted
-
-    for name in ("mark_candidates", "verify_candidates"):
-        monkeypatch.setattr(meetings, name, counting(getattr(meetings, name)))
+def test_the_sets_sent_to_tiles_grow_no_faster_than_a_loose_group(spark, seated):
     per_document = []
     for size in (2000, 16_000):
         seated.value = 0
