@@ -169,4 +169,5 @@ def test_a_sharded_index_is_joined_to_texts_that_are_read_once(spark, monkeypatc
 
 def test_empty_tables(spark):
     assert leaks_in(spark, ["some text"], frame(spark, ITEMS, [])) == [[]]
+    assert leaks_in(spark, [None, "!"], frame(spark, ITEMS, [(1, prose(9, 1))])) == [[], []]
     assert leaks_in(spark, [], frame(spark, ITEMS, [(1, "some text")])) == []

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from landloom.distributed.staging import staged
+from landloom.llm import pipeline
 from landloom.llm.kd_sharding import write_shards
+from landloom.llm.output_codes import LanguageModel
 from landloom.llm.pipeline import keep_identified, read_stage, run_stages
 from tests.llm.corpus import CLASHING, DOCUMENTS, documents, prose, records, with_clashes
 from tests.support import tuples
@@ -76,14 +78,13 @@ def test_each_stage_alone_has_a_defined_result_for_odd_rows(spark, folder):
     assert kept == [Counter(row[0] for row in rows) for rows in expected]
 
 
-def test_an_unlabelled_corpus_stays_but_a_tie_between_languages_goes(spark, folder):
+def test_an_unlabelled_corpus_stays_but_a_tie_between_languages_goes(spark, folder, monkeypatch):
     unlabelled = documents(spark, [(1, "some words"), (2, "12 !"), (3, None), (4, "文字")])
     assert tuples(keep_identified(spark, unlabelled, str(folder)), "doc_id") == [(1,), (4,)]
-    rows = [(n, prose(60, n), "aa") for n in range(40)]
-    rows += [(n, prose(60, n, OTHER_LANGUAGE), "bb") for n in range(40, 80)]
-    rows += [(99, prose(2000, "both", "qy jx"), lang) for lang in ("aa", "bb")]
-    kept = keep_identified(spark, documents(spark, rows), str(folder))
-    assert tuples(kept, "doc_id") == [(n,) for n in range(80)]
+    model = LanguageModel.fit(["some", "words"], ["aa", "bb"])
+    model.weights[:] = 0
+    monkeypatch.setattr(pipeline, "train_language_model", lambda _: model)
+    assert keep_identified(spark, unlabelled, str(folder)).isEmpty()
 
 
 def test_the_last_stage_can_be_written_as_a_folder_per_shard(spark, folder, tmp_path):
