@@ -28,7 +28,7 @@ from landloom.operators.deliveries import (
 from landloom.operators.shares import check_classes
 from landloom.operators.split import BLOCK, block_order
 from landloom.schema import SUBREGION
-from landloom.sources.csv_files import write_csv_lines
+from landloom.sources.csv_files import is_plain_line, write_csv_lines
 from landloom.sources.outputs import FILE_FOLDER, folder_name, write_table
 from landloom.sources.stored import StoredTable
 
@@ -114,29 +114,31 @@ def _write_files(rows: DataFrame, headers: DataFrame, path: str) -> None:
     header = without_carriage_return(F.col("line_text")).alias("header")
     files = Dimension.measure(headers.select("file_name", header))
     body = files.join_onto(rows.select("file_name", BLOCK, "line_no", "line_text"), ["file_name"])
+    texts = rows.select("line_text").union(files.rows.select("header"))
+    all_plain = texts.where(~is_plain_line(F.col("line_text"))).isEmpty()
     order = [FILE_FOLDER, F.isnotnull("line_no"), block_order(), "line_no"]
+    headed = f"{FILE_FOLDER} string, header string, text string, place bigint"
     text = (
         body.unionByName(files.rows, allowMissingColumns=True)
         .withColumn(FILE_FOLDER, folder_name(F.col("file_name")))
         .repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
         .sortWithinPartitions(*order)
         .select(FILE_FOLDER, "header", "line_text", F.monotonically_increasing_id().alias("place"))
-        .mapInArrow(_with_headers, f"{FILE_FOLDER} string, place bigint, text string")
-        .sortWithinPartitions(FILE_FOLDER, "place")
-        .drop("place")
+        .mapInArrow(_with_headers, headed)
+        .select(FILE_FOLDER, "place", F.posexplode(F.array_compact(F.array("header", "text"))))
+        .sortWithinPartitions(FILE_FOLDER, "place", "pos")
+        .drop("place", "pos")
     )
-    write_csv_lines(text, path, FILE_FOLDER)
+    write_csv_lines(text, path, FILE_FOLDER, all_plain)
 
 
 def _with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put a file's header before the first of its lines that this task writes."""
+    """Keep a file's header only beside the first of its lines that this task writes."""
     previous = pa.nulls(1, pa.string())
     for batch in batches:
         folders = batch[FILE_FOLDER]
         is_first = pc.not_equal(folders, pa.concat_arrays([previous, folders[:-1]])).fill_null(True)
-        headed = pc.binary_join_element_wise(
-            batch["header"], batch["line_text"], "\n", null_handling="skip"
-        )
-        text = pc.if_else(is_first, headed, batch["line_text"])
-        yield batch.select([FILE_FOLDER, "place"]).append_column("text", text)
+        header = pc.if_else(is_first, batch["header"], None)
+        columns = [folders, header, batch["line_text"], batch["place"]]
+        yield pa.record_batch(columns, names=[FILE_FOLDER, "header", "text", "place"])
         previous = folders[-1:]

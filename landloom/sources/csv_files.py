@@ -23,6 +23,10 @@ _DIALECT = {
 # With a null token that no file holds, an empty field is null but a quoted empty name survives.
 _UNUSED_NULL_TOKEN = "\0"
 
+# With these settings the CSV writer passes a text through, unless it holds a special character.
+_VERBATIM = {**_DIALECT, "header": False, "quote": "", "escape": "", "sep": "\1", "comment": "\1"}
+_SPECIAL = r"[\x00\x01\r\n]"
+
 
 def read_csv(
     spark: SparkSession,
@@ -107,10 +111,22 @@ def numbered_csv_files(spark: SparkSession, path: str, schema: StructType) -> Da
     )
 
 
-def write_csv_lines(lines: DataFrame, path: str, folder_column: str) -> None:
-    """Write one column of finished CSV text as it is, in a folder per value of the other."""
-    replacing(lines, path).partitionBy(folder_column).text(path)
-    Location(lines.sparkSession, path).change_suffixes(".txt", ".csv")
+def is_plain_line(text: Column) -> Column:
+    """Whether finished CSV text is a single line that the CSV writer would leave as it is."""
+    return ~text.rlike(_SPECIAL)
+
+
+def write_csv_lines(lines: DataFrame, path: str, folder_column: str, all_plain: bool) -> None:
+    """Write one column of finished CSV text as it is, in a folder per value of the other.
+
+    Text that is not ``all_plain`` needs Spark's text writer, whose parts must then be renamed.
+    """
+    writer = replacing(lines, path).partitionBy(folder_column)
+    if all_plain:
+        writer.options(**_VERBATIM).csv(path)
+    else:
+        writer.text(path)
+        Location(lines.sparkSession, path).change_suffixes(".txt", ".csv")
 
 
 def _csv_writer(rows: DataFrame, path: str, keep_other_folders: bool = False) -> DataFrameWriter:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from landloom.functions.csv_text import decimal_number, field_text, raw_fields, whole_number
 from landloom.jobs.deliveries import DeliveryTable, report_deliveries, split_deliveries
 from landloom.operators.deliveries import ALLOCATION_FILES, PROJECTED_FILES
+from landloom.sources.folders import Location
 from tests.support import csv_rows, table, tuples
 
 
@@ -214,3 +215,13 @@ def test_split_files_keep_their_own_columns(spark, tmp_path):
         ("o1", 3, "bad_number"),
         ("useless", 2, "missing_columns"),
     ]
+
+
+def test_plain_lines_are_written_as_they_are_without_any_renaming(spark, tmp_path, monkeypatch):
+    notes = ["#first", " padded ", '"a, ""b"""', "back\\slash", "", "tab\té"]
+    texts = ["note,region_id,metric_id,landclass,2010", *(f"{note},1,1,Corn,2" for note in notes)]
+    monkeypatch.delattr(Location, "change_suffixes")
+    split_deliveries(inbox(spark, ("f", "projected", texts)), "Ice", ["snow"], str(tmp_path))
+    parts = [part.read_text().splitlines() for part in sorted(tmp_path.glob("split/*/part-*.csv"))]
+    assert {part[0] for part in parts} == {texts[0]}
+    assert [line for part in parts for line in part[1:]] == texts[1:]
