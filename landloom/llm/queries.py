@@ -21,8 +21,10 @@ from landloom.llm.identifiers import RULES
 from landloom.llm.jaccard_join import similar_documents
 from landloom.llm.kd_sharding import shard_documents
 from landloom.llm.language_id import identify_languages, train_language_model
+from landloom.llm.merkle_manifest import write_manifest
 from landloom.llm.personal_data import find_personal_data
 from landloom.llm.shingle_sets import Similarity
+from landloom.llm.spelling_variants import group_variants, letter_runs
 from landloom.llm.tables import load_corpus_table
 from landloom.llm.temperature_mix import mix_sources
 from landloom.llm.token_store import write_token_store
@@ -190,3 +192,14 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = mix_sources(load_corpus_table(spark, data_dir, "documents"))
     order = ["progress", "source", F.xxhash64("doc_id", "epoch"), "n_tokens"]
     return number_rows(mix.listing, order, "position").withColumn("exponent", F.lit(mix.exponent))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the words of all documents under the far commoner spellings one edit away."""
+    return group_variants(letter_runs(load_corpus_table(spark, data_dir, "documents")))
+
+
+def document_proofs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the Merkle manifest of all documents, and give each its proof of membership."""
+    documents = load_corpus_table(spark, data_dir, "documents")
+    return write_manifest(documents, output or fresh_folder(spark, "manifest")).proofs()
