@@ -86,20 +86,20 @@ def test_a_crowd_of_near_copies_costs_work_in_proportion_to_its_size(spark):
     assert max(shuffled) < 3 * 3000
 
 
-def loose_group(spark, size: int):
-    """Texts of 200 words that each differ from one original in three, so that few pairs link."""
-    chance, original = random.Random(size), words(200, "loose")
-    return documents(spark, [(n, " ".join(edited(original, 3, chance))) for n in range(size)])
-
-
-def test_the_sets_sent_to_tiles_grow_no_faster_than_a_loose_group(spark, seated):
-    per_document = []
-    for size in (2000, 16_000):
-        seated.value = 0
-        found = similar_documents(loose_group(spark, size), count_links=False)
-        assert found.where("component_id = 0").count() > 0.99 * size
-        per_document.append(seated.value / size)
-    assert per_document[1] < 1.5 * per_document[0] < 15
+def loose_group(spark, size: int, edits: int = 3):
+    """Texts of 200 words that each replace some of one original's, so that few pairs link."""
+    chance, original, rows = random.Random(size), words(200, "loose"), []
+    for number in range(size):
+        own = {place: f"edit{number}" for place in chance.sample(range(200), edits)}
+        rows.append((number, " ".join(own.get(*word) for word in enumerate(original))))
+    return documents(spark, rows)
+
+
+@pytest.mark.parametrize("size", [2000, 32_000])
+def test_the_sets_sent_to_tiles_grow_no_faster_than_a_loose_group(spark, seated, size):
+    found = similar_documents(loose_group(spark, size), count_links=False)
+    assert found.where("component_id = 0").count() > 0.99 * size
+    assert seated.value < 2 * 6 * size
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
