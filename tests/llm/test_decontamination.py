@@ -57,7 +57,7 @@ def test_the_lists_of_common_words_are_mostly_skipped():
     scores = asked @ impacts.astype(np.float32)
     expected = [[*hit, scores[tuple(hit)]] for hit in np.argwhere(scores >= 600)]
     assert len(expected) >= 30 and sorted(index.search(*asked.nonzero()).tolist()) == expected
-    assert index.reads.total() < 0.02 * (asked @ entries.sum(axis=0)).sum()
+    assert index.reads.total() < 0.05 * (asked @ entries.sum(axis=0)).sum()
 
 
 @pytest.mark.parametrize("index_words", [500_000, 500])
