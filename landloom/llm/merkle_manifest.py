@@ -4,20 +4,21 @@ Rows are the leaves of one Merkle tree per group, and the groups' subroots are t
 tree. A level is one window pass over blocks of consecutive nodes: ``lag`` and ``lead`` at fixed
 offsets fetch a node's neighbours, its slot and the length of its run mask those that are not its
 siblings, and the first child of each run hashes the parent. So a group of any size is shared among
-tasks. Proofs are handed down from parent to children, and whole proofs are never shuffled.
+tasks. Proofs are handed down from parent to children within the same blocks, so no leaf's proof is
+ever shuffled.
 
 Every digest is a SHA-256 in lower-case hex, and a parent hashes the text of its children's.
 """
 
 import json
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landloom.distributed.joins import Dimension, join_dimension
+from landloom.distributed.joins import join_dimension
 from landloom.distributed.ranking import number_rows
 from landloom.distributed.staging import staged, staged_briefly
 from landloom.functions.columns import as_column, evaluated_once
@@ -27,7 +28,7 @@ from landloom.sources.folders import Location, OwnFolder
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _RECORD = "_manifest.json"
-_RUNS_PER_BLOCK = 512
+_RUNS_PER_BLOCK = 32
 _PROOF = "array<struct<before: string, after: string>>"
 
 
@@ -77,14 +78,16 @@ def write_manifest(
         # Ordering repeats by where they were read lets a flood of them span several ranges.
         spread = hashed.withColumn("piece", F.spark_partition_id())
         entries = number_rows(spread, spread.columns, "entry").drop("piece")
-    lower = _write_levels(_in_trees(entries, F.col("group")), arity, attempt / "groups")
+    lower = _write_levels(_in_trees(entries), arity, attempt / "groups")
 
-    subroots = reduce(DataFrame.union, (_tops(level).select("tree", "digest") for level in lower))
-    ranked = number_rows(subroots.toDF("subtree", "digest"), ["subtree"], "entry")
-    upper = _write_levels(_in_trees(ranked, F.lit(0)), arity, attempt / "top")
+    tops = (_tops(level).select("tree", F.lit(n), "digest") for n, level in enumerate(lower))
+    subroots = reduce(DataFrame.union, tops).toDF("subtree", "height", "digest")
+    ranked = number_rows(subroots, ["subtree"], "rank")
+    place = {"tree": F.lit(0), "position": F.col("rank") - 1, "width": F.lit(ranked.count())}
+    upper = _write_levels(ranked.withColumns(place), arity, attempt / "top")
 
     top = _tops(upper[-1]).first()
-    facts = {"root": top and top.digest, "fields": list(fields), "folder": attempt.name}
+    facts = {"root": top and top.digest, "fields": fields, "arity": arity, "folder": attempt.name}
     for name, levels in (("groups", lower), ("top", upper)):
         facts[name] = [level.schema.jsonValue() for level in levels]
     record.create_text(json.dumps(facts))
@@ -106,6 +109,7 @@ class Manifest:
 
         self.root: str | None = facts["root"]
         self.fields: list[str] = facts["fields"]
+        self._arity = facts["arity"]
         (self._entries, *self._lower), self._upper = levels("groups"), levels("top")
 
     def proofs(self) -> DataFrame:
@@ -114,54 +118,82 @@ class Manifest:
         A proof has a step per level from the leaf up: the digests ``before`` and ``after`` the
         node in its run, each side joined into one text.
         """
-        return self._proven(self._entries)
+        return self._proven()
 
     def verify(self, documents: DataFrame) -> DataFrame:
         """For each row: its entry's ``proofs``, its own ``folded_root``, and ``verified``.
 
-        A row is held against the entry with its id and content, or else the first with its id. If
-        its id is not listed, it has only a ``doc_id`` and the ``root``, and is not verified.
-        A null id is an id, and repeats of a row get equal results.
+        A row is held against the entry with its id and content. Failing that, the only altered
+        version of an id is held against the first entry with that id. Any other row has just its
+        ``doc_id`` and the ``root``, and is not verified. A null id is an id, and repeats of a row
+        get equal results.
         """
         offers = staged(self._offers(documents))
-        listed = self._entries.select(_id_key(), F.col("digest").alias("offered"), "entry")
-        for name, keys in (("same", ["id", "offered"]), ("first", ["id"])):
-            found = listed.groupBy(*keys).agg(F.min("entry").alias(name))
-            offers = join_dimension(offers, found, keys, "left")
-        offers = staged(offers.withColumn("entry", F.coalesce("same", "first")))
-
-        claims = offers.select("entry", "offered")
-        held = Dimension.of_stored(self._entries).join_onto(claims, ["entry"])
+        versions = staged(self._versions(offers))
+        firsts = (
+            versions.groupBy("id")
+            .agg(*_first_entry(), F.count_if(F.isnull("entry")).alias("altered"))
+            .where("altered = 1 AND entry IS NOT NULL")
+        )
+        altered = versions.where("entry IS NULL").drop("tree", "entry")
+        matched = join_dimension(altered, firsts.drop("altered"), ["id"], "left")
+        claims = versions.where("entry IS NOT NULL AND copies > 0").unionByName(matched)
+
+        claim = ("id", "offered", "copies")
+        placed = claims.where("entry IS NOT NULL").withColumn("position", F.expr("entry - tree"))
+        unlisted = claims.where("entry IS NULL").select(*claim, "id.doc_id", self._root_column())
         folded = evaluated_once(folded_root(F.col("offered"), F.col("proof")))
-        unlisted = offers.where("entry IS NULL").select("id.doc_id", self._root_column())
-        return (
-            self._proven(held, "offered")
+        checked = (
+            self._proven(placed.select("tree", "position", *claim))
             .withColumn("folded_root", folded)
-            .drop("offered")
             .unionByName(unlisted, allowMissingColumns=True)
             .withColumn("verified", (F.col("folded_root") == F.col("root")).eqNullSafe(True))
         )
+        if not versions.where("copies > 1").isEmpty():
+            repeats = join_dimension(offers, checked.where("copies > 1"), ["id", "offered"])
+            checked = checked.where("copies = 1").unionByName(repeats)
+        return checked.drop(*claim)
 
     def missing_from(self, documents: DataFrame) -> DataFrame:
-        """The ``doc_id`` and ``leaf`` of the listed rows that are gone or have changed."""
-        present = self._offers(documents).select(F.col("offered").alias("leaf")).distinct()
-        listed = self._entries.select("doc_id", F.col("digest").alias("leaf"))
-        return join_dimension(listed, present, ["leaf"], "anti").select("doc_id", "leaf")
+        """The distinct ``doc_id`` and ``leaf`` of listed rows that are gone or have changed."""
+        gone = self._versions(self._offers(documents)).where("copies = 0")
+        return gone.select("id.doc_id", F.col("offered").alias("leaf"))
 
     def _offers(self, documents: DataFrame) -> DataFrame:
         require_columns(documents, ["doc_id", *self.fields], "the documents")
         return documents.select(_id_key(), leaf_digest(self.fields).alias("offered"))
 
+    def _versions(self, offers: DataFrame) -> DataFrame:
+        """Each listed or offered id and leaf, with its first entry and its offered ``copies``."""
+        listed = self._entries.select(_id_key(), F.col("digest").alias("offered"), "tree", "entry")
+        both = listed.unionByName(offers, allowMissingColumns=True).groupBy("id", "offered")
+        return both.agg(*_first_entry(), F.count_if(F.isnull("entry")).alias("copies"))
+
     def _root_column(self) -> Column:
         return F.lit(self.root).cast("string").alias("root")
 
-    def _proven(self, entries: DataFrame, *kept: str) -> DataFrame:
-        summit = _tops(self._upper[-1]).select("tree", F.array().cast(_PROOF).alias("proof"))
-        subroots = _handed_down(summit, self._upper).selectExpr(
-            "subtree AS tree", "proof", "digest AS subroot"
-        )
-        return _handed_down(staged(subroots), [entries, *self._lower]).select(
-            "doc_id", F.col("digest").alias("leaf"), "subroot", self._root_column(), "proof", *kept
+    def _proven(self, claims: DataFrame | None = None) -> DataFrame:
+        """The proofs of all entries, or of those at the ``tree`` and ``position`` of ``claims``."""
+        nothing = F.struct(F.array().cast(_PROOF).alias("proof"), F.lit("").alias("subroot"))
+        nodes = _tops(self._upper[-1]).select("tree", "position", nothing.alias("path"))
+        for level in reversed(self._upper):
+            nodes = _handed_down(nodes, level, self._arity)
+        path = F.col("path").withField("subroot", F.col("node.digest")).alias("path")
+        subroots = staged(nodes.select(F.col("node.subtree").alias("tree"), "node.height", path))
+
+        nodes = None
+        for height, level in reversed(list(enumerate([self._entries, *self._lower]))):
+            parents = subroots.where(F.col("height") == height).withColumn("position", F.lit(0))
+            if nodes:
+                parents = parents.unionByName(nodes, allowMissingColumns=True)
+            nodes = _handed_down(parents, level, self._arity, None if height else claims)
+        return nodes.select(
+            "node.doc_id",
+            F.col("node.digest").alias("leaf"),
+            "path.subroot",
+            self._root_column(),
+            "path.proof",
+            *(claims.drop("tree", "position").columns if claims else ()),
         )
 
 
@@ -174,13 +206,22 @@ def _id_key() -> Column:
     return F.struct("doc_id").alias("id")
 
 
+def _first_entry() -> list[Column]:
+    return [F.min(name).alias(name) for name in ("tree", "entry")]
+
+
 def _tops(level: DataFrame) -> DataFrame:
     return level.where("width = 1")
 
 
-def _in_trees(entries: DataFrame, group: Column) -> DataFrame:
-    """Add the ``tree`` of each entry's group, its ``position`` there and the tree's ``width``."""
-    keyed = entries.withColumn("key", F.struct(group.alias("group")))
+def _in_blocks(arity: int) -> WindowSpec:
+    """A block holds whole runs, so no sibling lies outside the window."""
+    return Window.partitionBy("tree", F.expr(f"position div {arity * _RUNS_PER_BLOCK}"))
+
+
+def _in_trees(entries: DataFrame) -> DataFrame:
+    """Add each entry's ``tree``, named by its first entry, its ``position`` and the ``width``."""
+    keyed = entries.withColumn("key", F.struct("group"))
     trees = keyed.groupBy("key").agg(F.min("entry").alias("tree"), F.count("*").alias("width"))
     placed = join_dimension(keyed, trees, ["key"]).drop("key")
     return placed.withColumn("position", F.col("entry") - F.col("tree"))
@@ -199,40 +240,48 @@ def _write_levels(nodes: DataFrame, arity: int, folder: Location) -> list[DataFr
         first_children = levels[-1].where(f"width > 1 AND position % {arity} = 0")
         nodes = first_children.select(
             "tree",
-            F.col("run").alias("position"),
+            F.expr(f"position div {arity}").alias("position"),
             F.expr(f"(width + {arity - 1}) div {arity}").alias("width"),
             _parent(F.lit(""), F.col("digest"), F.col("after")).alias("digest"),
         )
 
 
 def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
-    """Add each node's ``run``, and the digests ``before`` and ``after`` it in that run."""
+    """Add the digests ``before`` and ``after`` each node in its run."""
     slot = F.col("position") % arity
     run_length = F.least(F.lit(arity), F.col("width") - F.col("position") + slot)
-    # A block holds whole runs, so no sibling lies outside the window.
-    block = F.expr(f"position div {arity * _RUNS_PER_BLOCK}")
-    in_order = Window.partitionBy("tree", block).orderBy("position")
+    in_order = _in_blocks(arity).orderBy("position")
     offsets = range(1, arity)
     before = (F.when(slot >= n, F.lag("digest", n).over(in_order)) for n in reversed(offsets))
     after = (F.when(slot + n < run_length, F.lead("digest", n).over(in_order)) for n in offsets)
     return nodes.select(
         "*",
-        F.expr(f"position div {arity}").alias("run"),
         F.concat_ws("", *before).alias("before"),
         F.concat_ws("", *after).alias("after"),
     )
 
 
-def _handed_down(tops: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    """The first level with each node's ``proof``, given that of the top of every ``tree``.
+def _handed_down(
+    parents: DataFrame, level: DataFrame, arity: int, claims: DataFrame | None = None
+) -> DataFrame:
+    """Each ``node`` of a level with its ``path``: its own step, and then the path of its parent.
 
-    Other columns of ``tops`` are handed down unchanged.
+    A parent is sorted in just before its children, and ``claims`` on a node, which are then
+    returned in place of the nodes, just after it. The top of a tree takes its parent's path as is.
     """
-    inherited = [name for name in tops.columns if name != "tree"]
-    nodes = levels[-1].join(tops, "tree")
-    for level in reversed(levels[:-1]):
-        parents = nodes.select("tree", F.col("position").alias("run"), *inherited)
-        longer = F.concat(F.array(F.struct("before", "after")), "proof")
-        children = level.join(parents.hint("merge"), ["tree", "run"]).withColumn("proof", longer)
-        nodes = children.unionByName(_tops(level).join(tops, "tree"))
-    return nodes
+    kinds = [
+        parents.select("tree", (F.col("position") * arity).alias("position"), "path"),
+        level.select("tree", "position", F.struct("*").alias("node")),
+        *([claims] if claims else []),
+    ]
+    ranked = (rows.withColumn("rank", F.lit(rank)) for rank, rows in enumerate(kinds, start=1))
+    so_far = _in_blocks(arity).orderBy("position", "rank").rowsBetween(Window.unboundedPreceding, 0)
+    latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("path", "node")}
+    longer = F.concat(F.array(F.struct("node.before", "node.after")), "path.proof")
+    proof = F.when(F.col("node.width") > 1, longer).otherwise(F.col("path.proof"))
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ranked)
+        .withColumns(latest)
+        .where(F.col("rank") == len(kinds))
+        .withColumn("path", F.col("path").withField("proof", proof))
+    )
