@@ -5,7 +5,7 @@ it, answered by block-max WAND, and what it retrieves is verified by how much of
 and answer the text really holds.
 
 The index is built by tasks, in shards of bounded size. A single small shard is broadcast, and the
-documents stay where they are. A larger index never reaches the driver: the documents are dealt into
+documents stay where they are. A larger index is never collected: the documents are dealt into
 parties, and the shards are joined to them and streamed past each party's passages. Either way, the
 documents are read and cut into words once.
 """

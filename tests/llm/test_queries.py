@@ -1,6 +1,7 @@
 """The ready-made corpus queries on the stored tables, against SQL or a plain computation."""
 
 import os
+import re
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -14,7 +15,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from landloom.llm import queries, queries_sql
+from tests.llm.corpus import DOCUMENTS
+from tests.llm.test_merkle_manifest import plain_proofs
 from tests.llm.test_personal_data import plain_spans
+from tests.llm.test_spelling_variants import is_near
 from tests.support import assert_same_rows
 
 STATED_IN_SQL = [
@@ -32,6 +36,8 @@ OTHERS = [
     "stored_token_ids",
     "benchmark_leaks",
     "mixed_sources",
+    "spelling_groups",
+    "document_proofs",
 ]
 
 
@@ -127,3 +133,19 @@ def test_the_mix_is_more_even_and_within_the_budget(results, corpus):
     assert sorted(row["position"] for row in draws) == list(range(1, len(draws) + 1))
     assert 0.95 * before.total() < after.total() <= before.total()
     assert np.std(list(after.values())) < 0.7 * np.std(list(before.values()))
+
+
+def test_all_words_are_counted_and_meet_their_near_words(results, corpus):
+    texts = (document["text"].encode().lower().decode() for document in corpus)
+    counts = Counter(run for text in texts for run in re.findall("[a-zÀ-ÿ]{7,}", text))
+    counts = {word: n for word, n in counts.items() if n > 1}
+    rows = results["spelling_groups"].result().sort_by("word").to_pylist()
+    assert {row["word"]: row["n"] for row in rows} == counts
+    for row in rows[::100]:
+        assert row["n_near"] == sum(is_near(row["word"], other) for other in counts)
+
+
+def test_every_document_has_the_proof_of_a_plain_tree(paired, corpus):
+    expected = plain_proofs([tuple(map(document.get, DOCUMENTS.names)) for document in corpus])
+    found = [row for row, _ in paired("document_proofs")]
+    assert found == sorted(expected, key=lambda row: row["doc_id"])
