@@ -29,7 +29,7 @@ _PIECES = """
     segments array<struct<text: string, loss: boolean>>
 """
 _SUMMARIES = """
-    chat bigint, block bigint, turns bigint,
+    chat string, block bigint, turns bigint,
     runs array<struct<start: string, state: string, clean: boolean>>
 """
 _ENTRY = "struct<position: bigint, state: string, clean: boolean, is_last: boolean>"
@@ -67,7 +67,7 @@ def format_chats(
     require_columns(turns, ["conv_id", "turn", "role", "text"], "the conversations")
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
-        id_or_last("conv_id").alias("chat"),
+        F.concat_ws("", F.col("conv_id").cast("bigint")).alias("chat"),
         id_or_last("turn").alias("turn"),
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
@@ -134,7 +134,7 @@ def _with_entries(rows: DataFrame, machine: RoleMachine) -> DataFrame:
     entries = map_rows(
         summaries.repartition("chat").sortWithinPartitions(*_BLOCK),
         partial(_chain_summaries, machine),
-        f"chat bigint, block bigint, entry {_ENTRY}",
+        f"chat string, block bigint, entry {_ENTRY}",
     )
     return join_dimension(rows, entries, _BLOCK, "left")
 

@@ -29,6 +29,7 @@ CHATS = {
     6: (DIALOGUE, True),
     7: ([*DIALOGUE[:9], *DIALOGUE[8:]], False),
     None: ([("user", "no id"), ("assistant", "none")], True),
+    2**63 - 1: ([("user", "the largest id"), ("assistant", "apart")], True),
 }
 ROWS = [(chat, n, *turn) for chat, (turns, _) in CHATS.items() for n, turn in enumerate(turns)]
 ROWS += [(8, None, "assistant", "z"), (8, 0, "user", "b"), (8, 0, "user", "a"), (8, 0, "user", "a")]
