@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from landloom.distributed.joins import Dimension, join_dimension
 from landloom.distributed.staging import staged
+from landloom.functions.columns import evaluated_once
 from landloom.llm.columns import ascii_lower
 from landloom.llm.frequency_trie import MOVES, NOTHING_SPENT, near_pairs
 from landloom.llm.tasks import ship_library
@@ -102,9 +103,9 @@ def near_words(words: DataFrame, spelling: Spelling = Spelling()) -> DataFrame:
     """
     ship_library(words.sparkSession)
     groups = spelling.letter_groups
-    walkers = words.select(
-        "word", "n", F.lit("").alias("node"), F.lit(NOTHING_SPENT).alias("spent")
-    )
+    # As a plain constant, the root's name would make Spark plan its join as a nested loop.
+    root = evaluated_once(F.lit("")).alias("node")
+    walkers = words.select("word", "n", root, F.lit(NOTHING_SPENT).alias("spent"))
     subtrees = []
     for depth in range(groups + 1):
         nodes = Dimension.measure(_node_loads(walkers, spelling.task_letters))

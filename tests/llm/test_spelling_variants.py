@@ -9,7 +9,7 @@ import pytest
 
 from landloom.llm.spelling_variants import Spelling, group_variants, letter_runs, near_words
 from tests.llm.corpus import documents, frame, with_clashes, words
-from tests.support import NOTHING_FITS, settings, tuples
+from tests.support import NOTHING_FITS, physical_plan, settings, tuples
 
 COUNTED = pa.schema({"word": pa.string(), "n": pa.int64()})
 
@@ -65,6 +65,7 @@ def test_small_tasks_and_crowded_leaves_lose_no_pair(spark, counts, groups, task
     spelling = Spelling(letter_groups=groups, task_letters=task_letters)
     with settings(spark, NOTHING_FITS):
         found = near_words(frame(spark, COUNTED, [(word, 2) for word in vocabulary]), spelling)
+        assert "NestedLoop" not in physical_plan(found)
         pairs = sorted(map(sorted, tuples(found, "word", "other")))
     assert pairs == [[a, b] for a in vocabulary for b in vocabulary if a < b and is_near(a, b)]
 
