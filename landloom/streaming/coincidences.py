@@ -24,6 +24,7 @@ from landloom.operators.coincidences import (
 from landloom.operators.lookups import Lookups
 from landloom.operators.revisions import newest
 from landloom.schema import SUBREGION
+from landloom.sources.folders import Location
 from landloom.sources.layered import LayeredTable
 from landloom.streaming.running import StreamJob
 
@@ -45,6 +46,8 @@ def start_revisions_near_surveys(
     reach_micros = reach // timedelta(microseconds=1)
     if reach_micros < 1:
         raise ValueError("the reach must be a positive length of time")
+    if not Location(job.spark, f"{job.output}/_reach").keeps_text(str(reach_micros)):
+        raise ValueError(f"{job.output} was begun with another reach; use a new output")
     messages = LayeredTable(job.spark, f"{job.output}/messages", _distinct_by_time)
     slots = LayeredTable(
         job.spark, f"{job.output}/slots", lambda rows: newest(rows, SLOT_KEY, ["batch_id"])

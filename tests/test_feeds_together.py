@@ -1,5 +1,7 @@
 """Releases of quiet runs, and corrections near resurveys. Every delivery restarts the job."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -126,3 +128,5 @@ def test_late_rows_find_their_matches_without_any_state(spark, tmp_path, lookups
         (8, "undecodable_label"),
         (9, "unknown_region"),
     ]
+    with pytest.raises(ValueError, match="another reach"):
+        start_revisions_near_surveys(inbox.job, None, None, lookups, timedelta(hours=1))
