@@ -63,7 +63,9 @@ def whole_sets(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 
     wanted = join_dimension(texts, nodes.select("first.*", "node", "copies"), DOCUMENT_KEY)
     schema = "node bigint, copies bigint, shingles array<bigint>"
-    return staged(map_rows(wanted.dropDuplicates(["node"]), shingle, schema))
+    sets = staged(map_rows(wanted, shingle, schema))
+    # Only the repeats of a row share its key, and only then must the sets be shuffled.
+    return sets if sets.count() == nodes.count() else staged(sets.dropDuplicates(["node"]))
 
 
 def with_keepers(members: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:

@@ -35,9 +35,9 @@ _TRAITS = 4
 _SHINGLES_PER_NODE = 1000
 _TILE = ("leader", "low_block", "high_block")
 
-# A first trial pays if sets visit more meetings than this on average, and a further one only if
-# the last left at most this share of the cores.
-_FEW_VISITS = 2
+# A trial of all meetings pays if sets visit more than this many on average. Otherwise only crowds
+# are tried, for as long as each trial leaves at most this share of their cores.
+_FEW_VISITS = 4
 _PROGRESS = 0.9
 
 
@@ -66,20 +66,21 @@ class Meetings:
         visits, found, cores_before = visits.withColumn("core", F.col("node")), [], math.inf
         for trial in count():
             visits = staged(_still_open(visits))
-            n_visits, n_cores, largest = visits.agg(
-                F.count("*"), F.count_distinct("core"), F.zeroifnull(F.max("outside"))
+            counted = (F.col("node"), F.when(self._is_crowd(), F.col("core")))
+            n_visits, n_nodes, crowded_cores = visits.agg(
+                F.count("*"), *(F.approx_count_distinct(own, rsd=0.03) for own in counted)
             ).first()
-            is_scattered = trial == 0 and n_visits > _FEW_VISITS * n_cores
-            is_stuck = n_cores > _PROGRESS * cores_before
-            if is_stuck or not (is_scattered or largest > self.block_nodes):
+            is_scattered = trial == 0 and n_visits > _FEW_VISITS * n_nodes
+            if not is_scattered and not 0 < crowded_cores <= _PROGRESS * cores_before:
                 break
-            cores_before = n_cores
-            found.append(staged(self._links(self._trial_seats(visits, trial), False, "core")))
+            cores_before = crowded_cores
+            tried = visits if is_scattered else visits.where(self._is_crowd())
+            found.append(staged(self._links(self._trial_seats(tried, trial), False, "core")))
             merged = connected_components(found[-1]).toDF("core", "label")
             visits = join_dimension(visits, merged, ["core"], "left").select(
                 "node", "size", "leader", "traits", F.coalesce("label", "core").alias("core")
             )
-        if largest > self.block_nodes:
+        if crowded_cores:
             visits = self._with_aloof_passive(visits)
         settled = F.when(F.col("core") == F.col("main"), SETTLED).otherwise(0)
         seats = self._all_seats(visits.withColumn("traits", F.col("traits") + settled))
@@ -93,6 +94,10 @@ class Meetings:
         """Aggregate: the number of ``blocks`` that some visitors fill."""
         return F.ceil(F.sum(load()) / self.block_nodes).cast("int").alias("blocks")
 
+    def _is_crowd(self) -> Column:
+        """Whether more than a block of a meeting's visitors are outside its main core."""
+        return F.col("outside") > self.block_nodes
+
     def _links(self, seats: DataFrame, is_complete: bool, vertex: str) -> DataFrame:
         sift, similarity = self.sift, self.similarity
 
@@ -103,9 +108,9 @@ class Meetings:
             return verify_candidates(tile, similarity, vertex)
 
         numbers = ", ".join(f"{name} bigint" for name in (*_TILE, "node", "core", "seat"))
-        outlined = seats.join(self.outlines, "node").groupBy(*_TILE)
+        outlined = join_dimension(self.outlines, seats, ["node"]).groupBy(*_TILE)
         marked = outlined.applyInArrow(mark, f"{numbers}, partners binary")
-        fetched = marked.join(self.sets, "node").groupBy(*_TILE)
+        fetched = join_dimension(self.sets, marked, ["node"]).groupBy(*_TILE)
         return fetched.applyInArrow(verify, "node bigint, other bigint, links bigint")
 
     def _trial_seats(self, visits: DataFrame, trial: int) -> DataFrame:
@@ -134,7 +139,7 @@ class Meetings:
 
         Pages of one template, each with its own insertions, form a crowd that no trial contracts.
         """
-        in_crowd = F.col("outside") > self.block_nodes
+        in_crowd = self._is_crowd()
         private = (
             self.sets.join(visits.where(in_crowd), "node", "semi")
             .select("node", F.explode("shingles").alias("shingle"))
