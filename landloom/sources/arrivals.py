@@ -3,6 +3,7 @@
 import json
 import math
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def replay_table(
     """
     rows = load_table(spark, data_dir, table)
     source, copy = Location(spark, table_path(data_dir, table)), Location(spark, spool)
-    _tie_to_source(copy, source, source.signature() if source.is_file() else source.uri())
+    _tie_to_source(copy, source)
     if not source.is_file():
         files = len(rows.inputFiles())
         return read_arrivals(spark, source.path, table, math.ceil(files / batches))
@@ -53,29 +54,39 @@ def replay_as_received(
     """Let a stored feed arrive in ``spool`` in the order of its ``received_at``, for a backfill.
 
     Yields the stream after each instalment, and the job must catch up before it takes the next. A
-    later call goes on at the first instalment that is missing. A changed table is refused.
+    later call goes on at the first instalment that is missing, and then with any files that were
+    added to the table's folder. As in ``replay_table``, a change to a single file is refused.
     """
-    rows, copy = load_table(spark, data_dir, table), Location(spark, spool)
-    source = Location(spark, table_path(data_dir, table))
-    _tie_to_source(copy, source, source.signature())
-    received, record = F.unix_micros("received_at"), copy / "_cuts.json"
-    if not record.exists():
-        quantiles = F.percentile_approx(received, [n / instalments for n in range(instalments)])
-        record.create_text(json.dumps((rows.agg(quantiles).first()[0] or [])[1:]))
-    cuts = json.loads(record.read_text())
-    passed = sum(((received > cut).cast("int") for cut in cuts), F.lit(0))
+    source, copy = Location(spark, table_path(data_dir, table)), Location(spark, spool)
+    _tie_to_source(copy, source)
+    rows, received = load_table(spark, data_dir, table), F.unix_micros("received_at")
 
-    pieces = {number: copy / f"instalment-{number}" for number in range(len(cuts) + 1)}
-    missing = {number: piece for number, piece in pieces.items() if not piece.is_complete()}
+    def read(files: list[str]) -> DataFrame:
+        return spark.read.parquet(*map(unquote, files)).to(rows.schema)
+
+    records = copy / "_plans"
+    plans = [json.loads((records / n).read_text()) for n in records.names() if n.endswith(".json")]
+    if added := sorted(set(rows.inputFiles()).difference(*(files for files, _ in plans))):
+        quantiles = F.percentile_approx(received, [n / instalments for n in range(instalments)])
+        plans.append([added, (read(added).agg(quantiles).first()[0] or [])[1:]])
+        (records / f"{len(plans):06d}.json").create_text(json.dumps(plans[-1]))
+
+    missing = []
+    for plan, (files, cuts) in enumerate(plans):
+        passed = sum(((received > cut).cast("int") for cut in cuts), F.lit(0))
+        for number in range(len(cuts) + 1):
+            if not (piece := copy / f"instalment-{plan}-{number}").is_complete():
+                missing.append((piece, read(files).where(passed == number)))
     # A restarted stream acts on its watermark only when a file arrives, if only an empty one.
-    for number, piece in (missing or {len(pieces): OwnFolder(copy, "instalment")}).items():
-        replacing(rows.where(passed == number), piece.path).parquet(piece.path)
+    for piece, own in missing or [(OwnFolder(copy, "instalment"), rows.where(F.lit(False)))]:
+        replacing(own, piece.path).parquet(piece.path)
         piece.mark_complete()
         yield read_arrivals(spark, f"{spool}/instalment-*", table, _ALL_FILES)
 
 
-def _tie_to_source(copy: Location, source: Location, origin: object) -> None:
-    if not (copy.parent() / f"_{copy.name}.source").keeps_text(json.dumps(origin)):
+def _tie_to_source(copy: Location, source: Location) -> None:
+    origin = json.dumps(source.signature() if source.is_file() else source.uri())
+    if not (copy.parent() / f"_{copy.name}.source").keeps_text(origin):
         raise ValueError(
             f"{source.path} is not the table with which {copy.parent().path} was begun; "
             "use a new output, or keep the table as a folder to which files are only added"

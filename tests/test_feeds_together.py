@@ -109,6 +109,19 @@ def test_a_stopped_backfill_neither_loses_nor_doubles_a_release(
         assert_same_rows(resumed.toArrow(), run_sql(odd_dir, streams_sql.STREAM_QUIET_RUNS))
 
 
+def test_a_backfill_follows_a_feed_that_grows_in_the_order_received(spark, odd_dir, tmp_path):
+    data, feed = tmp_path / "the data", "allocation_revisions"
+    data.mkdir()
+    for name in ("allocations", "region_lookup", "basin_lookup"):
+        (data / f"{name}.parquet").symlink_to(f"{odd_dir}/{name}.parquet")
+    for minutes in ([100, 0], [500, 110]):
+        rows = [revision(minute, minute, scenario="base") for minute in minutes]
+        save_table(data / f"{feed}.parquet", feed, rows, f"until {minutes[0]}")
+        log = streams.stream_quiet_runs(spark, str(data), str(tmp_path / "out")).toArrow()
+        assert_same_rows(log, run_sql(data, streams_sql.STREAM_QUIET_RUNS))
+    assert sorted(log["quiet_at"].to_pylist()) == [at(30), at(140)]
+
+
 def test_late_rows_find_their_matches_without_any_state(spark, tmp_path, lookups):
     inbox = Inboxes(spark, tmp_path, lambda *both: start_revisions_near_surveys(*both, lookups))
 

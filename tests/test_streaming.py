@@ -187,6 +187,8 @@ def test_every_stream_query_follows_a_table_that_grows(spark, odd_dir, tmp_path)
     for name in ("region_lookup", "basin_lookup", "observed_cover"):
         (data / f"{name}.parquet").symlink_to(f"{odd_dir}/{name}.parquet")
     names = [name for name in vars(streams) if name.startswith("stream_")]
+    # Releases are final, so that feed must grow in the order received. It has a test of its own.
+    names.remove("stream_quiet_runs")
 
     def check(name):
         result = getattr(streams, name)(spark, str(data), str(tmp_path / name))
@@ -200,7 +202,7 @@ def test_every_stream_query_follows_a_table_that_grows(spark, odd_dir, tmp_path)
                 piece = rows.take(list(range(number, len(rows), 4)))
                 pq.write_table(piece, data / f"{feed}.parquet" / f"{number}.parquet")
         with ThreadPoolExecutor(len(names)) as pool:
-            assert len(list(pool.map(check, names))) == 6
+            assert len(list(pool.map(check, names))) == 7
 
 
 def test_a_changed_single_file_is_refused(spark, tmp_path):
