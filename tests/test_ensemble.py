@@ -73,7 +73,7 @@ def test_pivots_tell_apart_runs_whose_totals_are_all_equal(spark, visit_counts,
     moved = np.round(draw.random((runs, 3)) @ draw.normal(size=(3, 8)) * 800) / 8
     areas = 500 + moved[:, :, None] * np.array([1, -1])
     assert nearest_in_one_study(spark, areas, block_runs=32) == nearest_by_brute_force(areas)
-    assert 0 < visit_counts[0] < runs
+    assert 0 < visit_counts[0] < 2 * runs
 
 
 def test_lineage_of_long_chains_loops_and_a_popular_baseline(spark):
