@@ -17,7 +17,7 @@ from hashlib import sha256
 from itertools import count, groupby
 from operator import itemgetter
 
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ from landloom.distributed.joins import join_dimension
 from landloom.distributed.staging import shuffle_partitions, staged, staged_briefly
 from landloom.functions.columns import long_array
 from landloom.llm.columns import id_or_last, rank_among, text_or_empty, uniform_draw
+from landloom.llm.task_storage import StorageOpener, open_storage
 from landloom.llm.tasks import map_rows
 from landloom.llm.warc_records import (
     Capture,
@@ -69,13 +70,17 @@ class ArchiveSettings:
 
 
 def write_archive(
-    pages: DataFrame, path: str, settings: ArchiveSettings = ArchiveSettings()
+    pages: DataFrame,
+    path: str,
+    settings: ArchiveSettings = ArchiveSettings(),
+    opener: StorageOpener = open_storage,
 ) -> DataFrame:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``); return the manifest.
 
     In the order of their names, the files hold ascending ``page_id``s. Of equal payloads, that with
     the smallest id is a response and the others are revisits of it. A finished archive is never
-    overwritten; an unfinished one is completed. Tasks reach ``path`` through PyArrow.
+    overwritten; an unfinished one is completed. Tasks reach ``path`` through PyArrow; pass an
+    ``opener`` where that needs an endpoint or credentials of its own.
 
     Null HTML is an empty payload, and a long page stays one record. A null or empty URL becomes
     ``about:blank``, and characters that no URI may hold are percent-encoded. Null ids come last.
@@ -100,10 +105,11 @@ def write_archive(
     try:
         with staged_briefly(records.withColumn("size", size).drop("payload")) as outline:
             ordered = _in_ranges(records, outline, settings)
-            write = partial(_write_drafts, drafts.uri(), settings)
+            write = partial(_write_drafts, opener, drafts.uri(), settings)
+            publish = partial(_publish, opener, folder.uri())
             with staged_briefly(map_rows(ordered, write, f"{_FILES}, draft string")) as written:
                 tasks = written.count() // _FILES_PER_COMMIT_TASK + 1
-                files = map_rows(written.coalesce(tasks), partial(_publish, folder.uri()), _FILES)
+                files = map_rows(written.coalesce(tasks), publish, _FILES)
                 files.sortWithinPartitions("file").write.json(manifest.path)
         folder.mark_complete(manifest.name)
     finally:
@@ -120,21 +126,25 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_FILES).json(manifest.path)
 
 
-def read_archive(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
+def read_archive(
+    spark: SparkSession, path: str, with_payloads: bool = True, opener: StorageOpener = open_storage
+) -> DataFrame:
     """One row per page record; ``payload`` is null for a revisit. Damage fails the read."""
     files = read_manifest(spark, path).repartition(shuffle_partitions(spark))
     schema = f"{_RECORDS}, payload binary" if with_payloads else _RECORDS
-    return map_rows(files, partial(_read_files, Location(spark, path).uri()), schema)
+    return map_rows(files, partial(_read_files, opener, Location(spark, path).uri()), schema)
 
 
-def restore_pages(spark: SparkSession, path: str) -> DataFrame:
+def restore_pages(
+    spark: SparkSession, path: str, opener: StorageOpener = open_storage
+) -> DataFrame:
     """The archived ``page_id``, ``url`` and ``html``, each revisit with its original's payload.
 
     The archive is read once, and only payloads that are revisited take part in a join. Nulls and
     URLs come back as ``write_archive`` stored them. An archive without files gives no rows.
     """
-    key = ["payload_digest"]
-    records = staged(read_archive(spark, path).select("page_id", "url", *key, "payload"))
+    key, archived = ["payload_digest"], read_archive(spark, path, opener=opener)
+    records = staged(archived.select("page_id", "url", *key, "payload"))
     responses = records.where("payload IS NOT NULL")
     revisits = records.where("payload IS NULL").drop("payload")
     revisited = join_dimension(responses, revisits.select(*key).distinct(), key, "semi")
@@ -196,8 +206,10 @@ def _members(rows: Iterator[dict], settings: ArchiveSettings) -> Iterator[tuple[
                 original = original or page
 
 
-def _write_drafts(uri: str, settings: ArchiveSettings, rows: Iterator[dict]) -> Iterator[dict]:
-    storage, drafts = FileSystem.from_uri(uri)
+def _write_drafts(
+    opener: StorageOpener, uri: str, settings: ArchiveSettings, rows: Iterator[dict]
+) -> Iterator[dict]:
+    storage, drafts = opener(uri)
     storage.create_dir(drafts)
     for shard, own in groupby(rows, itemgetter("shard")):
         members, serial = _members(own, settings), count()
@@ -223,9 +235,9 @@ def _write_drafts(uri: str, settings: ArchiveSettings, rows: Iterator[dict]) ->
             yield entry | {"file": f"{stem}-{checksum[:16]}.warc.gz", "sha256": checksum}
 
 
-def _publish(uri: str, entries: Iterator[dict]) -> Iterator[dict]:
+def _publish(opener: StorageOpener, uri: str, entries: Iterator[dict]) -> Iterator[dict]:
     """Give drafts their names. A name holds the content's digest, so one that exists is done."""
-    storage, folder = FileSystem.from_uri(uri)
+    storage, folder = opener(uri)
     for entry in entries:
         name = f"{folder}/{entry['file']}"
         if storage.get_file_info(name).type == FileType.NotFound:
@@ -233,8 +245,8 @@ def _publish(uri: str, entries: Iterator[dict]) -> Iterator[dict]:
         yield entry
 
 
-def _read_files(uri: str, entries: Iterator[dict]) -> Iterator[dict]:
-    storage, folder = FileSystem.from_uri(uri)
+def _read_files(opener: StorageOpener, uri: str, entries: Iterator[dict]) -> Iterator[dict]:
+    storage, folder = opener(uri)
     for entry in entries:
         name, records = entry["file"], 0
         with storage.open_input_stream(f"{folder}/{name}", None, buffer_size=1 << 20) as packed:

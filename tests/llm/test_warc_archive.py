@@ -6,6 +6,7 @@ from hashlib import sha1, sha256
 
 import pyarrow as pa
 import pytest
+from pyarrow.fs import SubTreeFileSystem
 
 from landloom.llm import warc_archive
 from landloom.llm.warc_archive import (
@@ -15,6 +16,7 @@ from landloom.llm.warc_archive import (
     restore_pages,
     write_archive,
 )
+from landloom.llm.task_storage import arrow_uri, open_storage
 from tests.llm.corpus import frame, prose, records, with_clashes
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -110,6 +112,27 @@ def test_small_payloads_can_stay_responses_and_damage_is_noticed(spark, tmp_path
         read_archive(spark, str(tmp_path)).collect()
 
 
+def test_object_stores_are_named_as_pyarrow_names_them():
+    # The buckets and accounts are made up for the test.
+    assert arrow_uri("s3a://my.blob.bucket/a%20b") == "s3://my.blob.bucket/a%20b"
+    assert arrow_uri("s3n://bucket/a") == "s3://bucket/a"
+    assert arrow_uri("wasbs://box@shop.blob.core.test/a") == "abfss://box@shop.dfs.core.test/a"
+    for shared in ("file:/a%20b", "hdfs://names:8020/a", "gs://bucket/a", "s3://bucket/a"):
+        assert arrow_uri(shared) == shared
+
+
+def test_tasks_reach_the_files_only_through_the_opener(spark, archive, tmp_path):
+    path, mirror = tmp_path / "archive", tmp_path / "mirror"
+
+    def opener(uri):
+        storage, folder = open_storage(uri)
+        return SubTreeFileSystem(str(mirror), storage), folder.lstrip("/")
+
+    write_archive(frame(spark, PAGES, ROWS), str(path), SETTINGS, opener)
+    assert not contents(path) and contents(mirror / path.relative_to("/")) == contents(archive)
+    assert restore_pages(spark, str(path), opener).count() == len(ROWS)
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     assert write_archive(frame(spark, PAGES, []), str(tmp_path)).isEmpty()
     assert read_archive(spark, str(tmp_path)).isEmpty()
