@@ -1,14 +1,14 @@
 """Searching texts for test items inside a task: retrieve by passage, then verify by overlap."""
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, count, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from landloom.llm.block_max_wand import BlockMaxIndex
@@ -30,9 +30,13 @@ LEAK = pa.struct(
 # Kana and ideographs are written without spaces, so each counts as a word.
 _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(f"[^\\W_{_UNSPACED}]+|[{_UNSPACED}]")
+_WORD_OR_LINE_END = re.compile(f"{_WORD.pattern}|\n")
 _WORD_BREAK = re.compile(r"\W|\Z")
 _CHARS_AT_ONCE = 1 << 20
 
+# Translates UTF-8 bytes: A to Z to lower case, and ASCII that is no letter or digit to a space.
+_FOLD_ASCII = re.sub(rb"[^a-z0-9\x80-\xff]", b" ", bytes(range(256)).lower())
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -76,12 +80,12 @@ class LeakRules:
         return min(self.verbatim_words - self.excerpt_words + 1, self.excerpt_words)
 
 
-def words_of(text: str | None) -> Iterator[list[str]]:
+def words_of(text: str | None, word: re.Pattern = _WORD) -> Iterator[list[str]]:
     """The case-folded runs of letters and digits, a stretch of the text at a time."""
     start = 0
     while text and start < len(text):
         stop = _WORD_BREAK.search(text, start + _CHARS_AT_ONCE).start()
-        yield _WORD.findall(text[start:stop].casefold())
+        yield word.findall(text[start:stop].casefold())
         start = stop
 
 
@@ -90,6 +94,28 @@ def terms_of(words: Iterable[str]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64).view(np.int64)
 
 
+def numbered_words(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted terms of some texts, each word's place among them, and the words per text.
+
+    The words are those of ``words_of``. Arrow cuts the texts wherever ASCII parts two words, so
+    Python has to fold, cut and hash only the distinct pieces, which it reads one to a line.
+    """
+    folded = [(text or "").encode().translate(_FOLD_ASCII) for text in texts]
+    pieces = pc.ascii_split_whitespace(pa.array(folded, pa.large_string()))
+    encoded = pieces.flatten().dictionary_encode()
+
+    lines = "\n".join([*encoded.dictionary.to_numpy(zero_copy_only=False), ""])
+    terms = terms_of(chain.from_iterable(words_of(lines, _WORD_OR_LINE_END)))
+    is_word = terms != terms_of(["\n"])
+    vocabulary, numbers = np.unique(terms[is_word], return_inverse=True)
+    bounds = np.append(0, np.cumsum(is_word)[~is_word])
+
+    own = encoded.indices.to_numpy()
+    lengths = np.diff(bounds)[own]
+    sizes = np.bincount(pieces.value_parent_indices(), lengths, len(texts)).astype(np.int64)
+    return vocabulary, numbers.astype(np.int32)[concatenated_ranges(bounds[own], lengths)], sizes
+
+
 class Passages:
     """Some texts, cut into passages once for any number of searches.
 
@@ -97,21 +123,16 @@ class Passages:
     """
 
     def __init__(self, texts: Sequence[str | None], rules: LeakRules):
-        numbers: dict[str, int] = defaultdict(count().__next__)
-        self._texts = [
-            np.fromiter(map(numbers.__getitem__, chain.from_iterable(words_of(text))), np.int32)
-            for text in texts
-        ]
-        self.vocabulary = terms_of(numbers)
+        self.vocabulary, numbers, sizes = numbered_words(texts)
+        self._texts = np.split(numbers, np.cumsum(sizes))[:-1]
 
         width, reach = rules.passage_words, rules.excerpt_words
-        sizes = np.array([len(words) for words in self._texts])
         counts = np.maximum(-((reach - sizes) // (width - reach)), 1)
         self.owners = np.repeat(np.arange(len(texts)), counts)
         self.starts = concatenated_ranges(np.zeros_like(counts), counts) * (width - reach)
         lengths = np.minimum(sizes[self.owners] - self.starts, width)
         offsets = (np.cumsum(sizes) - sizes)[self.owners] + self.starts
-        words = np.concatenate(self._texts)[concatenated_ranges(offsets, lengths)]
+        words = numbers[concatenated_ranges(offsets, lengths)]
         distinct = sorted_distinct(np.repeat(np.arange(len(lengths)) << 32, lengths) | words)
         self._sizes, self._words = np.bincount(distinct >> 32), distinct.astype(np.int32)
 
