@@ -2,6 +2,7 @@
 
 import json
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ _BLANK_LEAD_BYTES = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _BEGINS_WORD = ~np.isin(np.arange(256), _BLANK_LEAD_BYTES)
 _SPACE = ord(" ")
 
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_CLOSING_MARKS = b'.,;:!?)"\n'
+
 _MEMORY_BYTES = 48 << 20
 _BYTES_PER_CALL = 1 << 13
 
@@ -38,8 +42,9 @@ class WholeTextEncoder:
 class WordwiseEncoder(WholeTextEncoder):
     """Gives the same ids for a byte-level BPE, but passes each distinct word through it only once.
 
-    Such a tokenizer always starts a token at a space that precedes a word. Texts are cut there,
-    and the ids of the resulting pieces are remembered until ``_MEMORY_BYTES`` are full.
+    Such a tokenizer always starts a token at a space that precedes a word, and at a mark that
+    follows a letter. Texts are cut there, and the ids of the resulting pieces are remembered until
+    ``_MEMORY_BYTES`` are full.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -51,6 +56,14 @@ class WordwiseEncoder(WholeTextEncoder):
         self._ids = np.empty(_MEMORY_BYTES // 4, np.int32)
         self._bounds = np.zeros(1, np.int32)
 
+        # An added token is split off first and whole, and leaves a space to the piece before it.
+        self._begins_word = _BEGINS_WORD.copy()
+        self._closes_word = bytearray(byte in _CLOSING_MARKS for byte in range(256))
+        for token in tokenizer.get_added_tokens_decoder().values():
+            self._begins_word[ord(token.content[0])] = False
+            for byte in token.content.encode():
+                self._closes_word[byte] = False
+
     @staticmethod
     def suits(definition: dict) -> bool:
         """Whether cutting before words cannot change this tokenizer's result."""
@@ -81,20 +94,19 @@ class WordwiseEncoder(WholeTextEncoder):
         piece_starts = np.concatenate([[0], np.cumsum(lengths)])
         return ids[concatenated_ranges(starts[codes], lengths)], piece_starts[text_ends]
 
-    def _word_starts(self, content: np.ndarray) -> np.ndarray:
+    def _token_starts(self, content: np.ndarray) -> np.ndarray:
         """For each byte and the end, whether a token is sure to start there."""
-        begins_word = _BEGINS_WORD.copy()
-        # An added token is split off first, which leaves the space before it to the previous piece.
-        for token in self._tokenizer.get_added_tokens_decoder().values():
-            begins_word[ord(token.content[0])] = False
         starts = np.zeros(len(content) + 1, bool)
         spaces = np.flatnonzero(content[:-1] == _SPACE)
-        starts[spaces] = begins_word[content[spaces + 1]]
+        starts[spaces] = self._begins_word[content[spaces + 1]]
+        is_mark = np.frombuffer(content[1:].tobytes().translate(self._closes_word), bool)
+        before_marks = np.flatnonzero(is_mark)
+        starts[before_marks + 1] = _IS_LETTER[content[before_marks]]
         return starts
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         content, bounds = _bytes_of(texts)
-        is_cut = self._word_starts(content)
+        is_cut = self._token_starts(content)
         # A space that ends one text does not precede the first word of the next.
         is_cut[bounds[bounds > 0] - 1] = False
         is_cut[bounds] = True
@@ -126,7 +138,7 @@ class WordwiseEncoder(WholeTextEncoder):
         """Encode runs of pieces as one text each, and tell their ids apart by counting bytes."""
         content, bounds = _bytes_of(pieces)
         sizes = np.diff(bounds)
-        begins_run = ~self._word_starts(content)[bounds[:-1]] | (sizes == 1)
+        begins_run = ~self._token_starts(content)[bounds[:-1]] | (sizes == 1)
         begins_run[[run.start for run in bounded_slices(sizes, _BYTES_PER_CALL)]] = True
         runs = np.split(content, bounds[:-1][begins_run][1:])
         ids = np.concatenate([self._tokenise(run.tobytes().decode()) for run in runs])

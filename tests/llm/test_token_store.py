@@ -92,6 +92,7 @@ def test_an_empty_store_can_be_read_and_an_unfinished_one_cannot(spark, vocabula
 
 
 SNIPPETS = [*"  \n\t\xa0　\x85\x1caé7'.<😀語", "'s", " the", "<|endoftext|>"]
+SNIPPETS += [*',?)"', "...", "a.", "s\n", "'l", "<|endoftext", "|>"]
 
 
 @settings(max_examples=400, deadline=None)
@@ -102,6 +103,13 @@ def test_encoding_word_by_word_changes_no_id(vocabulary, tokenizer, texts):
     assert_encodes_like(encoder, tokenizer, texts)
 
 
+def test_an_added_token_with_marks_in_it_is_not_cut(vocabulary):
+    tokenizer = Tokenizer.from_file(str(vocabulary))
+    tokenizer.add_tokens(["e.g.", "[role:user]"])
+    texts = ["See e.g. this, or that.", "a[role:user]b, e", ".g. why?"]
+    assert_encodes_like(WordwiseEncoder(tokenizer), tokenizer, texts)
+
+
 def test_a_full_memory_of_words_changes_no_id(tokenizer, monkeypatch):
     monkeypatch.setattr(token_encoder, "_MEMORY_BYTES", 3000)
     encoder = WordwiseEncoder(tokenizer)
