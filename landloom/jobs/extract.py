@@ -2,10 +2,10 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.distributed.joins import Dimension, join_dimension
@@ -43,6 +43,11 @@ from landloom.sources.readers import (
 )
 from landloom.sources.stored import StoredTable
 
+_WAVE = "_wave"
+
+# A wave is shared among all cores, and among more tasks if each would write over this many rows.
+_TASK_ROWS = 500_000
+
 
 class UndecodableLabelError(ValueError):
     """A strict extraction met a label that names no basin."""
@@ -161,19 +166,18 @@ def extract_runs(
     if resumed:
         ledger.refuse_emptied(drop_unmapped(series.where(is_listed)))
 
-    def projected(own: DataFrame) -> DataFrame:
-        table = project_identified(own.where(is_listed), years, ["scenario"])
-        return rename_fields(table, fields.region_name, fields.basin_name)
+    table = project_identified(series.where(is_listed), years, ["scenario"])
+    table = rename_fields(table, fields.region_name, fields.basin_name)
 
-    def numbered(table: DataFrame) -> DataFrame:
+    def numbered(table: DataFrame, *first_by: Column) -> DataFrame:
         placed = table.withColumn(RUN_FOLDER, folder_name(F.col("scenario")))
-        order = [RUN_FOLDER, *key_order(fields)]
+        order = [*first_by, RUN_FOLDER, *key_order(fields)]
         return number_rows(placed, order, "line_no", shuffle_partitions(spark))
 
-    def write_wave(own: DataFrame, lines: DataFrame) -> None:
+    def write_wave(lines: DataFrame, entries: DataFrame) -> None:
         files = lines.sortWithinPartitions(RUN_FOLDER, "line_no").drop("line_no")
         write_arranged_csv(files, f"{output}/runs", keep_other_runs=True)
-        ledger.enter(own.groupBy("scenario").agg(run_fingerprint()), lines)
+        ledger.finished.append(entries)
 
     def set_aside() -> None:
         ledger.set_aside(undecodable_rows(rows, years, grammar).where(F.lit(culprit is not None)))
@@ -182,19 +186,46 @@ def extract_runs(
         restarted = restart_numbers(lines, ["scenario"], "line_no")
         return restarted.select("scenario", "line_no", *map(quoted, table.columns[1:]))
 
-    table, waves = projected(series), math.ceil(run_count / runs_per_wave)
+    # One sort orders the files of all waves and numbers the result. A sort per wave would send
+    # the driver a sample of each wave's keys, which is most of a wave.
+    waves = math.ceil(run_count / runs_per_wave)
+    wave = F.pmod(F.xxhash64("scenario"), F.lit(max(waves, 1)))
+    lines, _ = run_together(spark, lambda: numbered(table, wave), set_aside)
+    entries = _ledger_entries(series, lines)
     if waves <= 1 and not resumed:
-        # The one sort that orders the files also numbers the result.
-        lines, _ = run_together(spark, lambda: numbered(table), set_aside)
-        return run_together(spark, lambda: per_run(lines), lambda: write_wave(series, lines))[0]
+        return run_together(spark, lambda: per_run(lines), lambda: write_wave(lines, entries))[0]
 
-    set_aside()
-    wave = F.pmod(F.xxhash64("scenario"), F.lit(max(waves, 1)))
-    by_wave = staged(series.withColumn("wave", wave).hint("rebalance", "wave"), "wave")
+    for own in _in_waves(lines, entries, wave, waves):
+        write_wave(*own)
+    if resumed:
+        lines = numbered(read_csv(spark, f"{output}/runs", table.schema))
+    return per_run(lines)
+
+
+def _ledger_entries(series: DataFrame, lines: DataFrame) -> DataFrame:
+    fingerprints = series.groupBy("scenario").agg(run_fingerprint())
+    counts = lines.groupBy("scenario").agg(F.count("*").alias("row_count"))
+    return fingerprints.join(counts, "scenario", "left").fillna(0, ["row_count"])
+
+
+def _in_waves(
+    lines: DataFrame, entries: DataFrame, wave: Column, waves: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Each wave's lines, cut into ranges by their consecutive ``line_no``, and its entries."""
+    if waves <= 1:
+        yield from [(lines, entries)] * waves
+        return
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    lines = staged(lines.withColumn(_WAVE, wave), _WAVE)
+    entries = staged(entries.withColumn(_WAVE, wave).hint("rebalance", _WAVE), _WAVE)
+    extents = lines.groupBy(_WAVE).agg(F.min("line_no"), F.count("*")).collect()
+    spans = {number: (first, count) for number, first, count in extents}
     for number in range(waves):
-        own = by_wave.where(F.col("wave") == number)
-        write_wave(own, numbered(projected(own)))
-    return per_run(numbered(read_csv(spark, f"{output}/runs", table.schema)))
+        first, count = spans.get(number, (1, 1))
+        tasks = max(cores, math.ceil(count / _TASK_ROWS))
+        task = F.expr(f"int((line_no - {first}L) * {tasks} div {count}L)")
+        own, listed = (rows.where(F.col(_WAVE) == number).drop(_WAVE) for rows in (lines, entries))
+        yield own.repartitionById(tasks, task), listed
 
 
 def finished_runs(spark: SparkSession, output: str) -> DataFrame:
@@ -237,7 +268,3 @@ class _Ledger:
             earlier = finished.join_onto(self._undecodable.read(), ["scenario"], "semi")
             pending_rows = pending_rows.unionByName(earlier)
         self._undecodable.replace(pending_rows)
-
-    def enter(self, fingerprints: DataFrame, lines: DataFrame) -> None:
-        counts = lines.groupBy("scenario").agg(F.count("*").alias("row_count"))
-        self.finished.append(fingerprints.join(counts, "scenario", "left").fillna(0, ["row_count"]))

@@ -90,9 +90,14 @@ def shuffles(frame) -> int:
     return len(re.findall(r"(?<!Broadcast)Exchange", physical_plan(frame)))
 
 
-@contextmanager
 def shuffled_rows(spark):
     """Gives a list that afterwards holds the rows which each stage of the block shuffled."""
+    return stage_figures(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+@contextmanager
+def stage_figures(spark, figure):
+    """Gives a list that afterwards holds the ``figure`` of each stage of the block."""
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -105,7 +110,7 @@ def shuffled_rows(spark):
     for stage in {stage for job in jobs for stage in job.stageIds}:
         # In a long session Spark soon forgets the stages that it skipped, which shuffled nothing.
         with suppress(Py4JJavaError):
-            counts.append(store.lastStageAttempt(stage).shuffleWriteRecords())
+            counts.append(figure(store.lastStageAttempt(stage)))
 
 
 @contextmanager

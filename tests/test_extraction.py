@@ -19,7 +19,7 @@ from landloom.plans import extraction as queries
 from landloom.plans.inputs import load_lookups
 from landloom.sources.stored import StoredTable
 from landloom.sources.tables import load_table
-from tests.support import csv_rows, data_files, physical_plan, tuples
+from tests.support import csv_rows, data_files, physical_plan, stage_figures, tuples
 from tests.worked_example import ALLOCATIONS, PROJECTED, as_rows, write_example
 
 LABELS = {
@@ -263,3 +263,18 @@ def test_waves_stay_small_however_many_runs_there_are(spark, tmp_path, ensemble,
     with pytest.raises(InterruptedError) as stop:
         extract_runs(spark, many, *lookups, str(tmp_path), years=[2010], runs_per_wave=40)
     assert 20 < stop.value.args[0] < 60
+
+
+def test_more_waves_collect_no_more_keys(spark, tmp_path, ensemble):
+    allocations, *lookups = ensemble
+    export = spark.range(12_000).selectExpr(
+        "string(id % 24)", "'North'", "repeat(sha2(string(id), 512), 4) || '_Alpha'", "2010", "1D"
+    )
+    inputs, collected = (export.toDF(*allocations.columns), *lookups), []
+    for size in (24, 6):
+        with stage_figures(spark, lambda stage: stage.resultSize()) as results:
+            extract_runs(spark, *inputs, f"{tmp_path}/{size}", years=[2010], runs_per_wave=size)
+        collected.append(sum(results))
+    assert collected[1] < 1.5 * collected[0]
+    at_once, in_waves = (sorted(tmp_path.glob(f"{size}/runs/run_folder=*")) for size in (24, 6))
+    assert len(at_once) == 24 and list(map(csv_rows, in_waves)) == list(map(csv_rows, at_once))
