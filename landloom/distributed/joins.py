@@ -47,7 +47,7 @@ class Dimension:
     def of_stored(cls, rows: DataFrame) -> "Dimension":
         """Like ``measure``, for rows that come straight from a table or a checkpoint."""
         size = rows.agg(F.sum(_row_bytes(rows.schema))).first()[0] or 0
-        return cls(rows, size <= _broadcast_limit(rows.sparkSession))
+        return cls(rows, size <= broadcast_limit(rows.sparkSession))
 
     def join_onto(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts`` to this table; ``how`` is inner, left, semi or anti."""
@@ -70,12 +70,13 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``facts`` to a hand-kept table, whose small files spare the cost of measuring it."""
     file_bytes = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if file_bytes * _FILE_EXPANSION <= _broadcast_limit(lookup.sparkSession):
+    if file_bytes * _FILE_EXPANSION <= broadcast_limit(lookup.sparkSession):
         return Dimension(lookup, fits=True).join_onto(facts, on, how)
     return join_dimension(facts, lookup, on, how)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that a table may have to be broadcast."""
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 

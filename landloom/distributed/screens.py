@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.columns import long_array
+from landloom.distributed.staging import checkpointed
+from landloom.functions.columns import as_column, long_array
 
 # Half a megabyte at most. With more keys than words, the screen slowly lets more strangers pass.
 _MOST_WORDS = 1 << 16
 
+# A key sets one bit in each word of its block. Under one stranger in 200 passes a full block.
+_BLOCK_WORDS = 4
+_BLOCK_KEYS = 16
+_BLOCK_BYTES = 72
+
 
 def may_be_among(keys: DataFrame, on: Sequence[str]) -> Column:
     """A Bloom filter as a condition: true for every row whose columns ``on`` occur in ``keys``.
@@ -27,3 +33,30 @@ def may_be_among(keys: DataFrame, on: Sequence[str]) -> Column:
     filled = dict(keys.groupBy(word).agg(F.bit_or(marks)).collect())
     bitmap = long_array(filled.get(index, 0) for index in range(words))
     return bitmap[word].bitwiseAND(marks) == marks
+
+
+def sift(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], most_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose columns ``on`` may occur in ``keys``, and those that surely do not.
+
+    Like ``may_be_among``, for millions of keys: the Bloom filter is a broadcast table that grows
+    with them up to ``most_bytes``. Both sides must have the same types in ``on``.
+    """
+    key = F.xxhash64(*map(as_column, on))
+    blocks = min(keys.count() // _BLOCK_KEYS, most_bytes // _BLOCK_BYTES) + 1
+    block = F.pmod("_key", F.lit(blocks))
+    marks = {
+        f"_word{n}": F.expr(f"shiftleft(1L, int(shiftrightunsigned(_key, {58 - 6 * n}) & 63))")
+        for n in range(_BLOCK_WORDS)
+    }
+    words = (F.bit_or(mark).alias(word) for word, mark in marks.items())
+    screen = keys.select(key.alias("_key")).groupBy(block.alias("_block")).agg(*words)
+    marked = rows.withColumn("_key", key).join(
+        F.broadcast(checkpointed(screen)), block == F.col("_block"), "left"
+    )
+    passes = F.lit(True)
+    for word, mark in marks.items():
+        passes &= F.zeroifnull(word).bitwiseAND(mark) != 0
+    columns = [as_column(name) for name in rows.columns]
+    return marked.where(passes).select(columns), marked.where(~passes).select(columns)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landloom.distributed.screens import may_be_among
+from landloom.distributed.joins import broadcast_limit
+from landloom.distributed.screens import may_be_among, sift
 from landloom.distributed.staging import checkpointed
 from landloom.functions.areas import area_sum, known
 from landloom.functions.years import ascending_years, stack_years, year_names, years_of
@@ -17,6 +18,9 @@ from landloom.schema import ALLOCATION_KEY, MODEL_YEARS, SUBREGION
 
 _YEARS_PER_MASK = 63
 
+# A task that groups rows by their whole key gets about this many of them.
+_TASK_ROWS = 500_000
+
 
 def extract_area_balance(
     allocations: DataFrame, lookups: Lookups, years: Sequence[int] = MODEL_YEARS
@@ -71,6 +75,7 @@ def unmapped_names(allocations: DataFrame, lookups: Lookups, max_edits: int = 2)
 def repeated_keys(allocations: DataFrame) -> DataFrame:
     """The keys exported more than once, nulls being equal, and whether their values conflict.
 
+    Only the series that may repeat a year are grouped by key, in tasks of bounded size.
     One aggregation of fixed size per key settles nearly everything: its extremes show whether a
     key has one distinct value or more. Values are counted one by one only for the few keys that
     conflict in three rows or more, which a Bloom filter picks out without a further shuffle of all.
@@ -78,13 +83,22 @@ def repeated_keys(allocations: DataFrame) -> DataFrame:
     key = F.struct(*ALLOCATION_KEY).alias("key")
     value = known("value") + 0.0
     repeats = checkpointed(
-        allocations.groupBy(*ALLOCATION_KEY)
+        _possible_repeats(allocations)
+        .groupBy(*ALLOCATION_KEY, "_piece")
         .agg(
             F.count("*").alias("row_count"),
             F.count(value).alias("known_count"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
         )
+        .where("row_count > 1 OR _piece IS NOT NULL")
+        .groupBy(*ALLOCATION_KEY)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("known_count").alias("known_count"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+        )
         .where("row_count > 1")
         .withColumn("is_conflict", F.expr("NOT min_value <=> max_value"))
     )
@@ -106,6 +120,40 @@ def repeated_keys(allocations: DataFrame) -> DataFrame:
     )
 
 
+def _possible_repeats(allocations: DataFrame) -> DataFrame:
+    """The rows of every series that may have a year twice, partitioned by key and ``_piece``.
+
+    Each row sets its year's bit in its series' masks, and a series with as many bits as rows has no
+    repeat. Years that share a bit, or series that share a hash, only let more rows through.
+    ``_piece`` is null, except in a series too long for one task, whose keys it divides further.
+    """
+    spark = allocations.sparkSession
+    rows = allocations.select(
+        *ALLOCATION_KEY, "value", F.xxhash64("scenario", *RAW_SERIES_KEY).alias("_series")
+    )
+    # With a prime number of bits, years at any regular step use them all before two share one.
+    place = "pmod(nvl(year, 0), 127)"
+    bits = " + ".join(
+        f"bit_count(bit_or(if({place} div 64 = {mask}, shiftleft(1L, int({place} % 64)), 0L)))"
+        for mask in range(2)
+    )
+    suspects = checkpointed(
+        rows.groupBy("_series")
+        .agg(F.count("*").alias("_rows"), F.expr(bits).alias("_bits"))
+        .where("_rows > _bits")
+        .drop("_bits")
+    )
+    total = suspects.agg(F.sum("_rows")).first()[0] or 0
+    tasks = max(total // _TASK_ROWS + 1, spark.sparkContext.defaultParallelism)
+    is_long = may_be_among(suspects.where(F.col("_rows") > _TASK_ROWS), ["_series"])
+    candidates, _ = sift(rows, suspects, ["_series"], broadcast_limit(spark))
+    return (
+        candidates.withColumn("_piece", F.when(is_long, F.spark_partition_id()))
+        .select(*ALLOCATION_KEY, "_piece", "value")
+        .repartition(tasks, *ALLOCATION_KEY, "_piece")
+    )
+
+
 def run_completeness(
     allocations: DataFrame, runs: DataFrame, years: Sequence[int] = MODEL_YEARS
 ) -> DataFrame:
