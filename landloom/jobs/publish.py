@@ -14,7 +14,13 @@ from landloom.operators.extraction import extract_land, rename_fields
 from landloom.operators.shares import check_classes
 from landloom.operators.split import BLOCK, UNTOUCHED, block_order, split_in_blocks
 from landloom.schema import MODEL_YEARS, SUBREGION, quoted
-from landloom.sources.csv_files import numbered_csv_files, write_no_files, write_numbered_csv
+from landloom.sources.csv_files import (
+    numbered_csv_files,
+    write_mounted_csv,
+    write_no_files,
+    write_numbered_csv,
+)
+from landloom.sources.folders import Location
 from landloom.sources.readers import (
     STANDARD_FIELDS,
     LookupFields,
@@ -46,7 +52,8 @@ def publish_runs(
     its ``file_name`` and control totals. A call replaces the earlier delivery. The manifest is
     emptied before any file is touched, and filled once every file has been read back and counted.
 
-    A task writes one run, streaming it from a sort that can spill, and a job ``runs_per_wave``.
+    Runs are streamed from a sort that can spill. On a mounted file system a task writes many of
+    them. On storage that only Hadoop reaches, a task writes one, and a job ``runs_per_wave``.
     """
     check_classes(classes)
     years = ascending_years(years)
@@ -73,16 +80,19 @@ def publish_runs(
         return manifest.read()
     places = Dimension.of_stored(runs.select("scenario", "wave", "file"))
     rows = places.join_onto(rows, ["scenario"])
-    if run_count > runs_per_wave:
-        rows = staged(rows.hint("rebalance", "wave"), "wave")
-    table = projected.drop("scenario")
-    for wave, first in enumerate(range(0, run_count, runs_per_wave)):
-        files = (
-            rows.where(F.col("wave") == wave)
-            .repartitionById(min(run_count - first, runs_per_wave), "file")
-            .sortWithinPartitions(block_order(), *key_order(fields))
-        )
-        write_numbered_csv(files.select(*map(quoted, table.columns)), folder, wave)
+    table, order = projected.drop("scenario"), [block_order(), *key_order(fields)]
+    if Location(spark, folder).mounted_path():
+        write_mounted_csv(rows, folder, table.columns, order)
+    else:
+        if run_count > runs_per_wave:
+            rows = staged(rows.hint("rebalance", "wave"), "wave")
+        for wave, first in enumerate(range(0, run_count, runs_per_wave)):
+            files = (
+                rows.where(F.col("wave") == wave)
+                .repartitionById(min(run_count - first, runs_per_wave), "file")
+                .sortWithinPartitions(*order)
+            )
+            write_numbered_csv(files.select(*map(quoted, table.columns)), folder, wave)
 
     failure = F.raise_error(F.concat(F.lit("the written file lacks rows of the run "), "scenario"))
     name = F.when(F.expr("records = row_count"), F.col("file_name")).otherwise(failure)

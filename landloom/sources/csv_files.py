@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landloom.schema import quoted
 from landloom.sources.folders import Location
 from landloom.sources.outputs import RUN_FOLDER, arranged_by_run, replacing
+from landloom.sources.task_files import FILE_PATH, write_text_files
 
 _DIALECT = {
     "header": True,
@@ -97,6 +99,21 @@ def write_numbered_csv(rows: DataFrame, path: str, wave: int) -> None:
     named.option("maxRecordsPerFile", 0).csv(path, compression="none")
 
 
+def write_mounted_csv(
+    rows: DataFrame, path: str, columns: Sequence[str], order_by: Sequence[Column | str]
+) -> None:
+    """``write_numbered_csv`` for every ``wave`` and ``file`` of ``rows`` at once, many to a task.
+
+    ``path`` must have a ``mounted_path``. Earlier output is replaced.
+    """
+    spark = rows.sparkSession
+    write_no_files(spark, path)
+    header = spark.range(1).select(F.to_csv(F.struct(*map(F.lit, columns)), _DIALECT)).first()[0]
+    line = F.to_csv(F.struct(*map(quoted, columns)), _DIALECT)
+    named = rows.withColumn(FILE_PATH, F.format_string("run-%d-%05d.csv", "wave", "file"))
+    write_text_files(named, Location(spark, path).mounted_path(), order_by, header, line)
+
+
 def write_no_files(spark: SparkSession, path: str) -> None:
     """Replace earlier output by an empty folder. Only a partitioned write leaves no empty file."""
     _csv_writer(spark.range(0).withColumn("part", F.lit(0)), path).partitionBy("part").csv(path)
@@ -105,7 +122,7 @@ def write_no_files(spark: SparkSession, path: str) -> None:
 def numbered_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Each ``file_name`` of ``write_numbered_csv`` with its ``wave``, ``file`` and ``records``."""
     files = read_csv(spark, path, schema).select("_metadata.file_name").groupBy("file_name")
-    parts = F.split("file_name", "-")
+    parts = F.split("file_name", "[-.]")
     return files.agg(F.count("*").alias("records")).withColumns(
         {"wave": parts[1].cast("int"), "file": parts[2].cast("int")}
     )

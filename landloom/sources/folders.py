@@ -29,6 +29,11 @@ class Location:
         """The path with its scheme and authority, which means the same on every machine."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system opens it; none if only Hadoop can."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

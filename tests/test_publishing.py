@@ -8,7 +8,8 @@ from landloom.jobs import publish
 from landloom.operators.harmonisation import harmonise
 from landloom.plans import updates, updates_sql
 from landloom.schema import MODEL_YEARS, PROJECTED_KEY
-from tests.support import NAN, assert_same_rows, run_sql, table, tuples
+from landloom.sources.folders import Location
+from tests.support import NAN, assert_same_rows, run_sql, stage_figures, table, tuples
 from tests.worked_example import write_example
 
 
@@ -69,6 +70,31 @@ def test_a_delivery_in_waves_replaces_the_last_and_a_stop_lists_nothing(
     assert deliver([]).isEmpty() and delivered(spark, tmp_path) == {}
 
 
+def test_few_tasks_write_many_runs_with_the_bytes_of_sparks_writer(spark, tmp_path, monkeypatch):
+    # Names made up to be awkward in CSV.
+    names = ['N, "A"', " padded ", "", "#two\nlines\r", "é\\"]
+    regions = [{"line_no": n, "region_name": name, "region_id": n} for n, name in enumerate(names)]
+    row = {"land_allocation": "Ice_A", "year": 2010, "value": 1e-9}
+    rows = [row | {"scenario": str(run), "region": name} for run in range(40) for name in names]
+    inputs = (
+        table(spark, "allocations", rows),
+        table(spark, "region_lookup", regions),
+        table(spark, "basin_lookup", [{"line_no": 1, "glu_name": "A", "basin_id": 1}]),
+        table(spark, "observed_cover", [{"region_id": 1, "basin_id": 1, "snow": 1.0}]),
+    )
+
+    def deliver(output):
+        manifest = publish_runs(spark, *inputs, "Ice", ["snow"], str(output), years=[2010])
+        listed = tuples(manifest, "scenario", "file_name")
+        return {run: (output / "files" / name).read_bytes() for run, name in listed}
+
+    with stage_figures(spark, lambda stage: stage.numCompleteTasks()) as tasks:
+        mounted = deliver(tmp_path / "on a mount")
+    assert len(mounted) == 40 and max(tasks) <= 16
+    monkeypatch.setattr(Location, "mounted_path", lambda _: None)
+    assert deliver(tmp_path / "elsewhere") == mounted
+
+
 def test_the_command_line_publishes_csv_inputs(spark, tmp_path):
     example = write_example(tmp_path)
     arguments = ["--allocations", example.allocations, "--observed", example.observed]
