@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landloom.distributed.screens import sift
 from landloom.distributed.staging import checkpointed, shuffle_partitions
 from landloom.functions.columns import as_column
 
@@ -57,6 +58,18 @@ class Dimension:
             return facts.join(F.broadcast(rows), list(on), how)
         return _salted_join(facts, rows, on, how)
 
+    def join_sparsely(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """``join_onto`` for a table that few ``facts`` match. The others skip the shuffle."""
+        # Equal values hash alike only if they are of one type.
+        alike = [n for n in on if facts.schema[n].dataType == self.rows.schema[n].dataType]
+        if self.fits or not alike:
+            return self.join_onto(facts, on, how)
+        candidates, others = sift(facts, self.rows, alike, broadcast_limit(facts.sparkSession))
+        joined = self.join_onto(candidates, on, how)
+        if how in ("left", "anti"):
+            return joined.unionByName(others, allowMissingColumns=True)
+        return joined
+
 
 def join_dimension(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"

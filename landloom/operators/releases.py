@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landloom.distributed.joins import Dimension, join_dimension
+from landloom.distributed.joins import Dimension
 from landloom.distributed.staging import checkpointed
 from landloom.functions.years import add_years
 from landloom.operators.extraction import extract_land, sum_management
@@ -91,7 +91,7 @@ def _with_spans(allocations: DataFrame, known: DataFrame) -> DataFrame:
         .where(F.col("change_kind") == SET)
     )
     replaced = known.groupBy(*ALLOCATION_KEY).agg(F.min("since").alias("until"))
-    originals = join_dimension(allocations, replaced, ALLOCATION_KEY, "left")
+    originals = Dimension.measure(replaced).join_sparsely(allocations, ALLOCATION_KEY, "left")
     columns = [*ALLOCATION_KEY, "value", "since", "until"]
     spans = originals.withColumn("since", F.lit(0)).select(columns).union(versions.select(columns))
     return spans.fillna(_FOREVER, ["until"]).where("since < until")
