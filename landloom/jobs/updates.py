@@ -94,7 +94,7 @@ def refresh_revised_runs(
         return spark.read.schema(unrevised.schema).parquet(folder.path, recursiveFileLookup=True)
 
     if is_first_call:
-        write_table_by_run(unrevised, folder.path, PROJECTED_KEY)
+        write_table_by_run(checkpointed(unrevised), folder.path, PROJECTED_KEY)
         folder.mark_complete()
     else:
         origins = stored().where("landclass IS NULL")

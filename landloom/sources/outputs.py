@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from landloom.distributed.joins import join_dimension
 from landloom.distributed.staging import shuffle_partitions
 from landloom.sources.folders import Location
+from landloom.sources.task_files import FILE_PATH, sole_parquet_files
 
 RUN_FOLDER = "run_folder"
 FILE_FOLDER = "file_folder"
 
+# A run of up to this many rows can be a single Parquet file.
+_FILE_ROWS = 500_000
+_SOLE_PART = "/part-00000.parquet"
+
 
 def folder_name(name: Column) -> Column:
     """A folder name that is short, portable and unique, whatever characters ``name`` holds.
@@ -75,6 +81,25 @@ def write_table_by_run(
     """Write one Parquet folder per ``scenario``, replacing earlier output.
 
     With ``keep_other_runs``, only the folders of the runs in ``rows`` are replaced.
+
+    On a mounted file system the tasks write the small runs themselves, which leaves to Spark's
+    writer the large ones and those that it wrote before. ``rows`` is read several times.
     """
-    writer = replacing(arranged_by_run(rows, order_by), path, keep_other_runs)
-    writer.partitionBy(RUN_FOLDER).parquet(path)
+
+    def write(placed: DataFrame, keep_others: bool) -> None:
+        replacing(placed, path, keep_others).partitionBy(RUN_FOLDER).parquet(path)
+
+    folder = Location(rows.sparkSession, path).mounted_path()
+    if not folder:
+        write(arranged_by_run(rows, order_by), keep_other_runs)
+        return
+    name = folder_name(F.col("scenario"))
+    # A write without rows claims and creates the folder, and empties it unless runs are kept.
+    write(rows.withColumn(RUN_FOLDER, name).where(F.lit(False)), keep_other_runs)
+    named = rows.withColumn(FILE_PATH, F.concat(F.lit(f"{RUN_FOLDER}="), name, F.lit(_SOLE_PART)))
+    large = rows.groupBy("scenario").count().where(F.col("count") > _FILE_ROWS)
+    small = join_dimension(named, large, ["scenario"], "anti")
+    written = sole_parquet_files(small, folder, order_by)
+    rest = join_dimension(named, written, [FILE_PATH], "anti").drop(FILE_PATH)
+    if rest.count():
+        write(arranged_by_run(rest, order_by), keep_others=True)

@@ -14,6 +14,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 
 FILE_PATH = "_file_path"
@@ -36,6 +37,22 @@ def write_text_files(
     _written_files(lines, folder, fill, alone=False).count()
 
 
+def sole_parquet_files(rows: DataFrame, folder: str, order_by: Sequence[Column | str]) -> DataFrame:
+    """When computed, writes each ``FILE_PATH`` as the only file of its subfolder, and lists it.
+
+    A subfolder that holds other data files is left as it is, and its path is not listed.
+    """
+
+    def fill(file: Path, batches: _Batches) -> None:
+        first = next(batches)
+        with pq.ParquetWriter(file, first.schema, store_schema=False) as table:
+            table.write_batch(first)
+            for batch in batches:
+                table.write_batch(batch)
+
+    return _written_files(_by_file(rows, order_by), folder, fill, alone=True)
+
+
 def _by_file(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     return rows.repartition(FILE_PATH).sortWithinPartitions(FILE_PATH, *order_by)
 
