@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landloom.distributed.joins import Dimension
-from landloom.distributed.screens import may_be_among
 from landloom.distributed.staging import checkpointed
 from landloom.schema import ALLOCATION_KEY
 
@@ -61,13 +60,7 @@ def merge_revisions(allocations: DataFrame, revisions: DataFrame) -> DataFrame:
     """
     winners = checkpointed(latest_revisions(revisions))
     revised_keys = Dimension.of_stored(winners.select(*ALLOCATION_KEY))
-    if revised_keys.fits:
-        untouched = revised_keys.join_onto(allocations, ALLOCATION_KEY, "anti")
-    else:
-        # The join has to shuffle, so the runs without any revision go around it.
-        is_revised = may_be_among(winners, ["scenario"])
-        spared = revised_keys.join_onto(allocations.where(is_revised), ALLOCATION_KEY, "anti")
-        untouched = spared.unionByName(allocations.where(~is_revised))
+    untouched = revised_keys.join_sparsely(allocations, ALLOCATION_KEY, "anti")
     replacements = winners.where(F.col("change_kind") == SET).select(
         *ALLOCATION_KEY, "value", "units", "revision_id"
     )

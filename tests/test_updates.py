@@ -143,7 +143,7 @@ def test_a_merge_that_cannot_broadcast_shuffles_only_the_revised_runs(spark, not
     feed = table(spark, "allocation_revisions", [revision(9, 0, scenario="3", year=7)])
     with shuffled_rows(spark) as shuffled:
         assert merge_revisions(large_export(spark), feed).agg({"value": "sum"}).first()[0] == 20_008
-    assert 2000 <= sum(shuffled) < 2200
+    assert 1 <= sum(shuffled) < 100
 
 
 def test_the_repeat_check_shuffles_all_rows_at_most_once(spark, nothing_fits):
