@@ -23,6 +23,10 @@ _FILE_EXPANSION = 64
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
 
+# A screen takes a few bytes a key where a broadcast table takes hundreds, but it costs more scans.
+# It is used for tables above this share of the broadcast limit.
+_UNSCREENED_SHARE = 1 / 16
+
 # A key outside the commonest 200 holds under half a per cent of the rows.
 _HOT_KEYS = 200
 _PROBE_FRACTION = 0.01
@@ -38,6 +42,7 @@ class Dimension:
 
     rows: DataFrame
     fits: bool
+    measured_bytes: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame) -> "Dimension":
@@ -48,7 +53,7 @@ class Dimension:
     def of_stored(cls, rows: DataFrame) -> "Dimension":
         """Like ``measure``, for rows that come straight from a table or a checkpoint."""
         size = rows.agg(F.sum(_row_bytes(rows.schema))).first()[0] or 0
-        return cls(rows, size <= broadcast_limit(rows.sparkSession))
+        return cls(rows, size <= broadcast_limit(rows.sparkSession), size)
 
     def join_onto(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts`` to this table; ``how`` is inner, left, semi or anti."""
@@ -59,13 +64,17 @@ class Dimension:
         return _salted_join(facts, rows, on, how)
 
     def join_sparsely(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """``join_onto`` for a table that few ``facts`` match. The others skip the shuffle."""
+        """``join_onto`` for a table that few ``facts`` match. The others skip the shuffle.
+
+        Unless the table is very small, only a screen of its keys is collected and broadcast.
+        """
+        limit = broadcast_limit(facts.sparkSession)
         # Equal values hash alike only if they are of one type.
         alike = [n for n in on if facts.schema[n].dataType == self.rows.schema[n].dataType]
-        if self.fits or not alike:
+        if not alike or (self.fits and self.measured_bytes <= limit * _UNSCREENED_SHARE):
             return self.join_onto(facts, on, how)
-        candidates, others = sift(facts, self.rows, alike, broadcast_limit(facts.sparkSession))
-        joined = self.join_onto(candidates, on, how)
+        candidates, others = sift(facts, self.rows, alike, limit)
+        joined = Dimension(self.rows, fits=False).join_onto(candidates, on, how)
         if how in ("left", "anti"):
             return joined.unionByName(others, allowMissingColumns=True)
         return joined

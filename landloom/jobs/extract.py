@@ -152,6 +152,8 @@ def extract_runs(
 
     ledger = _Ledger(spark, output)
     resumed = ledger.finished.exists()
+    # A call that stopped in its first wave left files to replace, but no ledger.
+    all_new = not Location(spark, f"{output}/runs").exists()
     if resumed:
         ledger.withdraw_outdated(run_fingerprints(rows, lookups, grammar))
         rows = join_dimension(rows, finished_runs(spark, output), ["scenario"], "anti")
@@ -176,7 +178,7 @@ def extract_runs(
 
     def write_wave(lines: DataFrame, entries: DataFrame) -> None:
         files = lines.sortWithinPartitions(RUN_FOLDER, "line_no").drop("line_no")
-        write_arranged_csv(files, f"{output}/runs", keep_other_runs=True)
+        write_arranged_csv(files, f"{output}/runs", keep_other_runs=True, all_new=all_new)
         ledger.finished.append(entries)
 
     def set_aside() -> None:

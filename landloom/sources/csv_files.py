@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from landloom.schema import quoted
 from landloom.sources.folders import Location
 from landloom.sources.outputs import RUN_FOLDER, arranged_by_run, replacing
-from landloom.sources.task_files import FILE_PATH, write_text_files
+from landloom.sources.task_files import FILE_PATH, write_arranged_text, write_text_files
 
 _DIALECT = {
     "header": True,
@@ -29,6 +29,9 @@ _UNUSED_NULL_TOKEN = "\0"
 _VERBATIM = {**_DIALECT, "header": False, "quote": "", "escape": "", "sep": "\1", "comment": "\1"}
 _SPECIAL = r"[\x00\x01\r\n]"
 
+# What Spark's writer calls the folder of an empty value.
+_UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_csv(
     spark: SparkSession,
@@ -84,9 +87,24 @@ def write_csv_by_run(
     write_arranged_csv(arranged_by_run(rows, order_by).drop(*without), path, keep_other_runs)
 
 
-def write_arranged_csv(rows: DataFrame, path: str, keep_other_runs: bool = False) -> None:
-    """``write_csv_by_run`` for rows that already lie in sorted ranges, by ``RUN_FOLDER`` first."""
-    _csv_writer(rows, path, keep_other_runs).partitionBy(RUN_FOLDER).csv(path)
+def write_arranged_csv(
+    rows: DataFrame, path: str, keep_other_runs: bool = False, all_new: bool = False
+) -> None:
+    """``write_csv_by_run`` for rows that already lie in sorted ranges, by ``RUN_FOLDER`` first.
+
+    Spark's writer collects a report on every folder, in order to replace them one by one. Runs
+    that are ``all_new`` have no files to replace, so on a mounted file system the tasks write
+    theirs in place. A stop may then leave a run with only some of its parts.
+    """
+    folder = Location(rows.sparkSession, path).mounted_path() if all_new else None
+    # Even a write without rows claims and creates the folder.
+    writer = _csv_writer(rows.where(F.lit(False)) if folder else rows, path, keep_other_runs)
+    writer.partitionBy(RUN_FOLDER).csv(path)
+    if folder:
+        run = F.coalesce(F.nullif(RUN_FOLDER, F.lit("")), F.lit(_UNNAMED_FOLDER))
+        part = F.format_string(f"{RUN_FOLDER}=%s/part-%05d.csv", run, F.spark_partition_id())
+        header, line = _csv_text(rows.sparkSession, rows.drop(RUN_FOLDER).columns)
+        write_arranged_text(rows.withColumn(FILE_PATH, part), folder, header, line)
 
 
 def write_numbered_csv(rows: DataFrame, path: str, wave: int) -> None:
@@ -108,8 +126,7 @@ def write_mounted_csv(
     """
     spark = rows.sparkSession
     write_no_files(spark, path)
-    header = spark.range(1).select(F.to_csv(F.struct(*map(F.lit, columns)), _DIALECT)).first()[0]
-    line = F.to_csv(F.struct(*map(quoted, columns)), _DIALECT)
+    header, line = _csv_text(spark, columns)
     named = rows.withColumn(FILE_PATH, F.format_string("run-%d-%05d.csv", "wave", "file"))
     write_text_files(named, Location(spark, path).mounted_path(), order_by, header, line)
 
@@ -146,5 +163,11 @@ def write_csv_lines(lines: DataFrame, path: str, folder_column: str, all_plain:
         Location(lines.sparkSession, path).change_suffixes(".txt", ".csv")
 
 
+def _csv_text(spark: SparkSession, columns: Sequence[str]) -> tuple[str, Column]:
+    """The header for ``columns``, and each row's line."""
+    header = spark.range(1).select(F.to_csv(F.struct(*map(F.lit, columns)), _DIALECT)).first()[0]
+    return header, F.to_csv(F.struct(*map(quoted, columns)), _DIALECT)
+
+
 def _csv_writer(rows: DataFrame, path: str, keep_other_folders: bool = False) -> DataFrameWriter:
     return replacing(rows, path, keep_other_folders).options(**_DIALECT)

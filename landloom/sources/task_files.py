@@ -26,6 +26,11 @@ def write_text_files(
     rows: DataFrame, folder: str, order_by: Sequence[Column | str], header: str, line: Column
 ) -> None:
     """Write the ``header`` and each row's ``line`` into the file that its ``FILE_PATH`` names."""
+    write_arranged_text(_by_file(rows, order_by), folder, header, line)
+
+
+def write_arranged_text(rows: DataFrame, folder: str, header: str, line: Column) -> None:
+    """``write_text_files`` where each file's rows already follow one another in one partition."""
 
     def fill(file: Path, batches: _Batches) -> None:
         with file.open("wb") as text:
@@ -33,7 +38,7 @@ def write_text_files(
             for batch in batches:
                 text.write(b"\n".join(batch.column(0).to_pylist()) + b"\n")
 
-    lines = _by_file(rows, order_by).select(FILE_PATH, line.cast("binary").alias("line"))
+    lines = rows.select(FILE_PATH, line.cast("binary").alias("line"))
     _written_files(lines, folder, fill, alone=False).count()
 
 
@@ -72,10 +77,10 @@ def _written_files(
         written = []
         for path, own in groupby(pieces(batches), lambda piece: piece[0]):
             file = Path(folder, path)
-            if alone:
+            if "/" in path:
                 file.parent.mkdir(exist_ok=True)
-                if any(other != file for other in file.parent.glob("[!._]*")):
-                    continue
+            if alone and any(other != file for other in file.parent.glob("[!._]*")):
+                continue
             draft = file.with_name(f".{uuid.uuid4().hex}.draft")
             fill(draft, (batch for _, batch in own))
             draft.replace(file)

@@ -1,7 +1,12 @@
+from hashlib import sha512
+
+import pytest
+
 import landloom.jobs.extract as extract_jobs
 from landloom import Lookups
 from landloom.jobs import updates
-from tests.support import at, csv_rows, table, tuples
+from landloom.sources.folders import Location
+from tests.support import at, csv_rows, settings, stage_figures, table, tuples
 from tests.test_updates import KEY, revision
 
 
@@ -31,3 +36,74 @@ def test_an_earlier_delivery_in_waves_is_sorted_only_once(spark, tmp_path, monke
     files = map(csv_rows, sorted(tmp_path.glob("runs/run_folder=*")))
     assert [(row[0], float(row[6])) for _, row in files] == expected
     assert len(sorts) == 1
+
+
+def deliver(spark, rows, output, corrections=(revision(1, 0, scenario="0"),)):
+    lookups = Lookups(
+        table(spark, "region_lookup", [{"line_no": 1, "region_name": "North", "region_id": 1}]),
+        table(spark, "basin_lookup", [{"line_no": 1, "glu_name": "Alpha", "basin_id": 1}]),
+    )
+    export = table(spark, "allocations", [KEY | row for row in rows])
+    feed = table(spark, "allocation_revisions", list(corrections))
+    return updates.extract_as_of(export, lookups, feed, at(10), str(output))
+
+
+def run_files(output):
+    return {folder.name: csv_rows(folder) for folder in (output / "runs").iterdir()}
+
+
+def test_an_earlier_delivery_does_not_collect_the_revised_keys(spark, tmp_path):
+    labels = [f"{sha512(b'%d' % number).hexdigest()}_Alpha" for number in range(40_000)]
+    rows = [{"scenario": "run", "land_allocation": label, "value": 9.0} for label in labels[:100]]
+    feed = [revision(n, 0, "delete", land_allocation=labels[n]) for n in range(2, len(labels))]
+    feed.append(revision(1, 0, land_allocation=labels[1]))
+    with stage_figures(spark, lambda stage: stage.resultSize()) as results:
+        result = deliver(spark, rows * 2, tmp_path, feed)
+    assert tuples(result, "2010", "landclass") == [(1.0, labels[1][:128]), (18.0, labels[0][:128])]
+    assert sum(results) / len(feed) < 32
+
+
+def test_a_new_delivery_collects_no_report_per_run_folder(spark, tmp_path):
+    collected = []
+    for runs in (100, 900):
+        rows = [
+            {"scenario": str(number % runs), "land_allocation": f"Crop{number}_Alpha"}
+            for number in range(900)
+        ]
+        with stage_figures(spark, lambda stage: stage.resultSize()) as results:
+            deliver(spark, rows, tmp_path / str(runs))
+        collected.append(sum(results))
+        assert len(run_files(tmp_path / str(runs))) == runs
+    assert (collected[1] - collected[0]) / 800 < 80
+
+
+def test_a_delivery_has_the_same_files_on_any_storage(spark, tmp_path, monkeypatch):
+    # Names made up to be awkward in CSV text and as folder names.
+    names = ["", " padded ", 'a "b", c', "two\nlines", "a\rb", "#1", "a/b=\\", "1.5°", None]
+    rows = [
+        {"scenario": run, "land_allocation": f"{name}_Alpha", "value": 0.1 ** (5 * number - 20)}
+        for run in names
+        for number, name in enumerate(names)
+    ]
+    deliver(spark, rows, tmp_path / "on a mount")
+    monkeypatch.setattr(Location, "mounted_path", lambda _: None)
+    deliver(spark, rows, tmp_path / "elsewhere")
+    mounted = run_files(tmp_path / "on a mount")
+    assert len(mounted) == len(names) + 1 and mounted == run_files(tmp_path / "elsewhere")
+
+
+def test_a_delivery_stopped_in_its_first_wave_keeps_no_stale_parts(spark, tmp_path, monkeypatch):
+    write = extract_jobs.write_arranged_csv
+
+    def stop_after_writing(*arguments, **options):
+        write(*arguments, **options)
+        raise InterruptedError
+
+    rows = [{"scenario": "0", "land_allocation": f"Crop{number}_Alpha"} for number in range(9)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(extract_jobs, "write_arranged_csv", stop_after_writing)
+        deliver(spark, rows, tmp_path)
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        deliver(spark, rows, tmp_path)
+    ((_, *lines),) = run_files(tmp_path).values()
+    assert [line[5] for line in lines] == [*(f"Crop{number}" for number in range(9)), "Forest"]
