@@ -170,7 +170,9 @@ def _grouped(documents: DataFrame, forest: Forest) -> DataFrame:
     members = staged(described_sets(texts, similarity.width, forest.minwise_tokens, "binary"))
     nodes = numbered_nodes(distinct_sets(members, F.any_value("summary").alias("tokens")))
     visits = staged(_visits(nodes.select("node", "size", "tokens"), forest))
-    visitors = staged(nodes.join(visits, "node", "semi"))
+    # Most sets meet no other, and a plain join would shuffle the tokens of them all.
+    visiting = Dimension.measure(visits.select("node").distinct())
+    visitors = staged(visiting.join_sparsely(nodes, ["node"], "semi"))
     meetings = Meetings(
         whole_sets(visitors, texts, similarity.width),
         visitors.select("node", "tokens"),
@@ -217,7 +219,8 @@ def _visits(sets: DataFrame, forest: Forest) -> DataFrame:
         stopped.append(routes.select("node", "size", F.explode("leaders").alias("leader")))
         if shared.rows.where("branches").isEmpty():
             break
-        walking = sets.join(routes.where("size(places) > 0").select("node", "places"), "node")
+        onward = Dimension.of_stored(routes.where("size(places) > 0").select("node", "places"))
+        walking = onward.join_sparsely(sets, ["node"])
     return reduce(DataFrame.union, stopped).withColumn("traits", F.lit(0))
 
 

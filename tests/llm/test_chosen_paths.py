@@ -2,11 +2,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from landloom.distributed.joins import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
 from landloom.llm.chosen_paths import Forest, drop_minhash_duplicates, minhash_groups
 from landloom.llm.shingle_sets import Similarity
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.llm.test_jaccard_join import brute_force, varied_rows
-from tests.support import NOTHING_FITS, settings, tuples
+from tests.support import NOTHING_FITS, settings, stage_figures, tuples
 
 TRIPLES = Similarity(width=3, percent=85)
 
@@ -62,6 +63,24 @@ def test_pages_of_one_template_are_not_all_compared(spark, seated):
     assert seated.value < 40 * len(rows)
 
 
+@pytest.mark.parametrize("limit", [DEFAULT_BROADCAST_BYTES, 10_000], ids=["broadcast", "screened"])
+def test_the_tokens_of_unrelated_texts_are_shuffled_only_once(spark, limit):
+    rows = [(n, prose(8, n)) for n in range(1500)]
+    rows += [(1500 + n, f"{prose(60, 'crowd')} ending{n}") for n in range(12)]
+    rows += [rows[-1], (None, rows[-2][1]), (7, rows[-3][1]), (None, None), (2000, "")]
+    forest = Forest(TRIPLES, leaf_sets=8)
+
+    def moves_most_tokens(stage):
+        least_bytes = 2 * forest.tokens * stage.shuffleWriteRecords()
+        return stage.shuffleWriteRecords() > 1000 and stage.shuffleWriteBytes() > least_bytes
+
+    limits = {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, limits), stage_figures(spark, moves_most_tokens) as stages:
+        found = tuples(minhash_groups(documents(spark, rows), forest))
+    assert found == expected_groups(rows, TRIPLES)
+    assert sum(stages) == 1
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(50, 1)
     rows = [(3, text), (2, text + " end"), (2, text + " end"), (None, text), (4, None), (4, None)]
