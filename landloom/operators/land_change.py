land_transitions: shuffle the series once, by ranges of subregions

Symptom: The query shuffled 264 MB on 9.7 million allocations, about eight times the size of their files.
Evidence: After the pivot (51 MB), the series were shuffled to sum them (48 MB) and three more times to join a subregion's classes (84 MB). Each run was scattered over the tasks, so 2.6 million partial flows (79 MB) were sent for 1.3 million result rows.
Fix: One range shuffle by run and subregion serves the sums, the turnover and the pairing of classes. A run's flows are added up before they travel, and a very large run is still divided among tasks. Nothing new is broadcast.
Effect: at 1 GB of input CPU 554 -> 500 s, shuffle 2.97 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 522 -> 185 MB; at 6 GB of input CPU 1860 -> 1575 s, shuffle 19.39 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 480 -> 268 MB; with hot keys, at 1 GB of input CPU 574 -> 547 s, shuffle 2.97 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 522 -> 185 MB.

@@ -9,9 +9,16 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landloom.distributed.staging import checkpointed
+from landloom.distributed.staging import checkpointed, shuffle_partitions
 from landloom.functions.labels import HIGH_MANAGEMENT, IRRIGATED, STANDARD_GRAMMAR
-from landloom.functions.years import consecutive, each_year, known_points, stack_years, years_of
+from landloom.functions.years import (
+    consecutive,
+    each_year,
+    known_points,
+    stack_years,
+    year_names,
+    years_of,
+)
 from landloom.operators.series import forest_areas, sum_series
 from landloom.schema import BASE_YEAR, END_YEAR, SERIES_KEY, SUBREGION
 
@@ -87,7 +94,8 @@ def land_transitions(series: DataFrame) -> DataFrame:
     total gain keeps any class from sending or receiving more than it changed. All steps travel in
     one row, so a shrinking and a growing class meet once per subregion, not once per step.
     """
-    steps = [(f"`{before}`", f"`{after}`") for before, after in pairwise(years_of(series))]
+    years = years_of(series)
+    steps = [(f"`{before}`", f"`{after}`") for before, after in pairwise(years)]
     place = ["scenario", *SUBREGION]
 
     def per_step(template: str) -> list[str]:
@@ -96,8 +104,12 @@ def land_transitions(series: DataFrame) -> DataFrame:
     def as_array(template: str, name: str) -> Column:
         return F.expr(f"array({', '.join(per_step(template))}) AS {name}")
 
+    # Ranges keep a run's subregions together, so its flows are summed before they are shuffled,
+    # yet they divide a very large run among tasks. Finding their bounds reads the series once more.
+    stored = checkpointed(series.select(*SERIES_KEY, *year_names(years)).dropna(subset=place))
+    by_place = stored.repartitionByRange(shuffle_partitions(series.sparkSession), *place)
     change = as_array("coalesce({after}, 0D) - coalesce({before}, 0D)", "change")
-    changes = checkpointed(sum_series(series, *SERIES_KEY).select("*", change))
+    changes = sum_series(by_place, *SERIES_KEY).select("*", change)
 
     # A step's turnover is null, and its flows are skipped, unless both of its years have rows.
     turnover = as_array(
@@ -105,21 +117,22 @@ def land_transitions(series: DataFrame) -> DataFrame:
         " greatest(sum(greatest(change[{i}], 0D)), sum(greatest(-change[{i}], 0D))), NULL)",
         "turnover",
     )
+    classes = F.collect_list(F.struct("landclass", "change")).alias("classes")
     part = as_array("coalesce(try_divide(greatest(-change[{i}], 0D), turnover[{i}]), 0D)", "part")
     shrinking = (
-        changes.where("array_min(change) < 0")
-        .join(changes.groupBy(*place).agg(turnover), place)
-        .select(*place, F.col("landclass").alias("from_class"), part)
-    )
-    growing = changes.where("array_max(change) > 0").select(
-        *place, F.col("landclass").alias("to_class"), as_array("greatest(change[{i}], 0D)", "gain")
+        changes.groupBy(*place)
+        .agg(turnover, classes)
+        .select("*", F.inline("classes"))
+        .where("array_min(change) < 0")
+        .select("scenario", F.col("landclass").alias("from_class"), part, "classes")
     )
-    flow = F.expr(" + ".join(per_step("part[{i}] * gain[{i}]")))
+    flow = F.expr(" + ".join(per_step("part[{i}] * greatest(change[{i}], 0D)")))
     return (
-        shrinking.join(growing, place)
-        .groupBy("scenario", "from_class", "to_class")
+        shrinking.select("*", F.inline("classes"))
+        .where("array_max(change) > 0")
+        .where(flow > 0)
+        .groupBy("scenario", "from_class", F.col("landclass").alias("to_class"))
         .agg(F.sum(flow).alias("area"))
-        .where("area > 0")
     )
 
 
