@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landloom.distributed.joins import Dimension
 from landloom.distributed.medians import with_medians, yearly_medians
-from landloom.distributed.staging import checkpointed
+from landloom.distributed.staging import checkpointed, shuffle_partitions, staged
 from landloom.functions.areas import area_sum
 from landloom.functions.years import each_year, stack_years, years_of
 from landloom.operators.series import sum_series
@@ -106,28 +106,25 @@ def delta_from_parent(series: DataFrame, runs: DataFrame) -> DataFrame:
     years = years_of(series)
     regional = checkpointed(sum_series(series, "scenario", "region_id", "landclass"))
     families = runs.where("parent_scenario != scenario").select("scenario", "parent_scenario")
-    own = regional.join(families, "scenario")
+    families = staged(_with_shared_years(families, regional))
+
+    keys = ["scenario", "parent_scenario", "region_id", "landclass"]
+    if_shared = "if(both_{year}, {area}, NULL)"
+    own = regional.join(families, "scenario").select(*keys, *each_year(if_shared, years))
     # Very many runs may vary one baseline, so the runs are the side that can be skewed.
-    parents = regional.select(
-        F.col("scenario").alias("parent_scenario"),
-        "region_id",
-        "landclass",
-        *each_year("{area}", years, "parent_"),
+    parents = Dimension.of_stored(regional.withColumnRenamed("scenario", "parent_scenario"))
+    inherited = parents.join_onto(families, ["parent_scenario"]).select(
+        *keys, *each_year(if_shared, years, "parent_")
     )
-    inherited = Dimension.of_stored(parents).join_onto(families, ["parent_scenario"])
 
-    keys = ["scenario", "parent_scenario", "region_id", "landclass"]
-    in_run = "OVER (PARTITION BY scenario) > 0"
-    in_both = f"count({{area}}) {in_run} AND count(parent_{{year}}) {in_run}"
     per_year = stack_years(
         years,
         area="coalesce({area}, 0D)",
         parent_area="coalesce(parent_{year}, 0D)",
-        is_compared="both_{year} AND coalesce({area}, parent_{year}) IS NOT NULL",
+        is_compared="coalesce({area}, parent_{year}) IS NOT NULL",
     )
     return (
         own.join(inherited, keys, "full")
-        .select("*", *each_year(in_both, years, "both_"))
         .select(*keys, per_year)
         .where("is_compared")
         .drop("is_compared")
@@ -136,6 +133,24 @@ def delta_from_parent(series: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _with_shared_years(families: DataFrame, series: DataFrame) -> DataFrame:
+    """Add ``both_<year>``: whether a run and its parent each have some row in that year."""
+    years = years_of(series)
+    filled = series.groupBy(F.col("scenario").alias("member")).agg(
+        *each_year("any({area} IS NOT NULL)", years, "has_")
+    )
+    in_both = "any(has_{year} AND member = scenario) AND any(has_{year} AND member != scenario)"
+    shared = (
+        families.withColumn("member", F.explode(F.array("scenario", "parent_scenario")))
+        .join(filled, "member")
+        .groupBy("scenario")
+        .agg(*each_year(in_both, years, "both_"))
+    )
+    # Each of these few rows will draw all of its parent's, so they are spread over many tasks.
+    tasks = shuffle_partitions(series.sparkSession)
+    return families.join(shared, "scenario").repartition(tasks, "scenario")
+
+
 def parameter_sensitivity(
     series: DataFrame, runs: DataFrame, start: int = BASE_YEAR, end: int = MID_YEAR
 ) -> DataFrame:
